@@ -1,0 +1,135 @@
+"""Ordered work within a key (neighbours, running totals, ranks, runs) for keys of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from postlake.functions.times import SECOND_MICROS
+from postlake.operators.joins import is_hot
+
+_TIME_SLICE = 600 * SECOND_MICROS
+_VALUE_SLICE = 2**16
+
+
+def _earlier(keys: Sequence[str], order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Rows ordered by the integer ``position`` within ``keys``.
+
+    A window would sort each key in one task. Keys that meet ``split`` are instead cut into slices
+    of ``slice_width`` positions, which are handled in parallel; only one summary row per slice is
+    then read in order, to carry each slice's start value into it. Without ``split`` the plan is a
+    plain window.
+    """
+
+    keys: Sequence[str]
+    position: Column
+    slice_width: int
+    split: Column | None
+
+    @property
+    def _slice_keys(self) -> list[str]:
+        return [*self.keys, "_slice"]
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        start = self.position - F.pmod(self.position, F.lit(self.slice_width))
+        return rows.withColumn("_slice", F.when(self.split, start).otherwise(0))
+
+    def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add column ``name``: the last non-null ``value`` among the key's earlier rows."""
+        last = F.last(value, ignorenulls=True)
+        if self.split is None:
+            return rows.withColumn(name, last.over(_earlier(self.keys, self.position)))
+        sliced = self._sliced(rows)
+        closing = F.max_by(value, F.when(value.isNotNull(), self.position))
+        carry = F.last("_closing", ignorenulls=True).over(_earlier(self.keys, "_slice"))
+        carried = (
+            sliced.where(self.split)
+            .groupBy(self._slice_keys)
+            .agg(closing.alias("_closing"))
+            .select(*self._slice_keys, carry.alias("_carried"))
+        )
+        return (
+            sliced.withColumn(name, last.over(_earlier(self._slice_keys, self.position)))
+            .join(carried, self._slice_keys, "left")
+            .withColumn(name, F.coalesce(name, "_carried"))
+            .drop("_slice", "_carried")
+        )
+
+    def following(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add column ``name``: the first non-null ``value`` among the key's later rows."""
+        return replace(self, position=-self.position).previous(rows, value, name)
+
+    def total_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add column ``name``: the sum of ``value`` over the key's earlier rows, 0 for none."""
+        if self.split is None:
+            total = F.sum(value).over(_earlier(self.keys, self.position))
+            return rows.withColumn(name, F.coalesce(total, F.lit(0)))
+        sliced = self._sliced(rows)
+        carry = F.sum("_subtotal").over(_earlier(self.keys, "_slice"))
+        carried = (
+            sliced.where(self.split)
+            .groupBy(self._slice_keys)
+            .agg(F.sum(value).alias("_subtotal"))
+            .select(*self._slice_keys, carry.alias("_carried"))
+        )
+        return (
+            sliced.withColumn(name, F.sum(value).over(_earlier(self._slice_keys, self.position)))
+            .join(carried, self._slice_keys, "left")
+            .withColumn(name, F.coalesce(name, F.lit(0)) + F.coalesce("_carried", F.lit(0)))
+            .drop("_slice", "_carried")
+        )
+
+
+def timeline(keys: Sequence[str], micros: Column, hot: Sequence[int]) -> Ordering:
+    """Each key's rows in time order, with the ``hot`` keys cut into slices of ten minutes."""
+    return Ordering(keys, micros, _TIME_SLICE, is_hot(keys, hot) if hot else None)
+
+
+def value_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None
+) -> DataFrame:
+    """The exact distribution of a non-null 32-bit integer column within non-null ``keys``.
+
+    One row per key and distinct value: ``ties`` rows hold the value, ``below`` rows a smaller one,
+    and the key has ``total`` rows. Exact quantiles and ranks follow from these without sorting the
+    rows themselves. Values are summed within slices and then across them, so no window holds more
+    than 65,536 rows. A row counts ``weight`` times if that is given.
+    """
+    slice_keys = [*keys, "_slice"]
+    histogram = (
+        rows.groupBy(*keys, value)
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("ties"))
+        .withColumn("_slice", F.floor(F.col(value) / _VALUE_SLICE))
+    )
+    slices = (
+        histogram.groupBy(slice_keys)
+        .agg(F.sum("ties").alias("_rows"))
+        .select(
+            *slice_keys,
+            F.sum("_rows").over(_earlier(keys, "_slice")).alias("_carried"),
+            F.sum("_rows").over(Window.partitionBy(*keys)).alias("total"),
+        )
+    )
+    within = F.sum("ties").over(_earlier(slice_keys, value))
+    below = F.coalesce(within, F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return histogram.join(slices, slice_keys).select(
+        *keys, value, "ties", below.alias("below"), "total"
+    )
+
+
+def value_at(value: str, position: Column) -> Column:
+    """Aggregate over :func:`value_ranks`: the value at a sorted position, counted from 1."""
+    return F.max(F.when(F.col("below") < position, F.col(value)))
+
+
+def run_of_days(keys: Sequence[str], day: str) -> Column:
+    """A label shared by a key's rows on consecutive days, given one row per key and day."""
+    return F.date_sub(day, F.row_number().over(Window.partitionBy(*keys).orderBy(day)))

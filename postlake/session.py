@@ -1,0 +1,34 @@
+"""Starting a session, and adjusting one for the length of a step."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session for unattended runs. The library gives the same results in any other session."""
+    builder = SparkSession.builder.appName("postlake").config(
+        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(config or {})}
+    )
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Apply SQL settings inside the block and put the earlier ones back after it."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,0 +1,98 @@
+"""Folder layout and small files, on whichever file system Spark resolves a path to."""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from postlake.session import settings
+
+DAY_FOLDERS = ["year", "month", "day"]
+
+
+def day_path(root: str, day: dt.date) -> str:
+    """The folder of one batch date under ``root``."""
+    return f"{root}/year={day.year:04}/month={day.month:02}/day={day.day:02}"
+
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading or writing a partitioned zone, where the cost is per folder.
+
+    A write stays spread over all cores even when it holds few bytes, and listing uses one task
+    per core instead of one per folder.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return settings(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        },
+    )
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a dataset reads as before anything was written to it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
+def read_folders(
+    spark: SparkSession, root: str, paths: Sequence[str], file_format: str, schema: StructType
+) -> DataFrame:
+    """Read any number of ``paths`` under ``root``, with the columns that their folders name."""
+    if not paths:
+        return no_rows(spark, schema)
+    with many_folders(spark):
+        return spark.read.load(list(paths), file_format, schema, basePath=root)
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system's object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, leaving out hidden ones; none if there is no folder."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, unless the name is taken."""
+    system, location = resolve(spark, path)
+    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise FileExistsError(f"{path} was created by another writer")

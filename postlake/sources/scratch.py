@@ -1,0 +1,80 @@
+"""Working space in the folder that the cluster shares, and tables that cut lineage there."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from postlake.sources import files
+
+
+class NewFolder:
+    """A folder under a fresh random name: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.name = f"{purpose}_{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._system, self._location = files.resolve(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder and what was written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, to be deleted when the Spark application ends."""
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may lack it."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="postlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """An empty shared folder that lasts as long as the Spark application."""
+    folder = NewFolder(spark, shared_root(spark), f"postlake_{purpose}")
+    folder.remove_at_exit()
+    return folder
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Rows read back from a written table, with what was measured while writing them."""
+
+    rows: DataFrame
+    count: int
+    measures: dict[str, Any]
+    folder: NewFolder
+
+
+def write_snapshot(rows: DataFrame, folder: NewFolder, **measures: Column) -> Snapshot:
+    """Write ``rows`` as Parquet, computing their count and the given aggregates on the way."""
+    observation = Observation()
+    aggregates = [column.alias(name) for name, column in measures.items()]
+    observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
+    observed.write.mode("append").parquet(folder.path)
+    measured = dict(observation.get)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return Snapshot(written, measured.pop("_count"), measured, folder)
+
+
+def materialize(rows: DataFrame, **measures: Column) -> Snapshot:
+    """Compute ``rows`` once, into shared scratch space.
+
+    The result outlives any executor, starts a fresh plan, and has a known size for later joins.
+    """
+    return write_snapshot(rows, scratch_folder(rows.sparkSession, "rows"), **measures)
