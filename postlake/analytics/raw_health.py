@@ -36,7 +36,7 @@ def landing_gaps(lines: DataFrame, requests: DataFrame) -> DataFrame:
     requested = requests.select("community").distinct()
     landings = (
         parse_lines(lines)
-        .where(F.col("record").isNotNull())
+        .where("is_record")
         .groupBy("community", "ds")
         .count()
         .join(requested, "community")
@@ -57,10 +57,9 @@ def landing_gaps(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Every top-level field and JSON type among the lines that are objects, and when it was seen."""
-    members = F.col("json").try_cast("map<string, variant>")
     return (
-        with_json_value(lines)
-        .select("ds", F.explode(members).alias("field_name", "value"))
+        with_json_value(lines, "members", "map<string, variant>")
+        .select("ds", F.explode("members").alias("field_name", "value"))
         .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
@@ -73,7 +72,7 @@ def field_census(lines: DataFrame) -> DataFrame:
 
 def line_counts(parsed: DataFrame) -> DataFrame:
     """Records, malformed lines and blank lines per folder, from parsed lines."""
-    is_record, is_dead = F.col("record").isNotNull(), F.col("reason").isNotNull()
+    is_record, is_dead = F.col("is_record"), F.col("reason").isNotNull()
     return parsed.groupBy("ds", "community").agg(
         F.count_if(is_record).alias("record_count"),
         F.count_if(is_dead).alias("dead_count"),
@@ -85,14 +84,14 @@ def curation_counts(lines: DataFrame) -> DataFrame:
     """Account for every non-blank line of each batch: curated, or dropped and why."""
     fate = (
         F.when(is_blank(), "blank")
-        .when(F.col("reason").isNotNull(), "malformed")
+        .when(~F.col("is_record"), "malformed")
         .when(~has_valid_score(), "bad_score")
         .when(~has_creation_time(), "no_created")
         .otherwise("usable")
     )
     fates = (
         parse_lines(lines)
-        .select("ds", "payload", "reason", "record.id", "record.score", "record.created_utc")
+        .select("ds", "payload", "is_record", "record.id", "record.score", "record.created_utc")
         .select("ds", "id", fate.alias("fate"))
     )
     is_usable = F.col("fate") == "usable"

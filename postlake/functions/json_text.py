@@ -34,16 +34,15 @@ def bracketed_sql(text: str) -> str:
     return f"try_parse_json(concat('[', {text}, ',', cast(xxhash64({text}) AS string), ']'))"
 
 
-def sole_value_sql(text: str, bracketed: str) -> str:
-    """The text as a variant, or null unless it is exactly one standard JSON value."""
+def sole_value_sql(text: str, bracketed: str, as_type: str = "variant") -> str:
+    """The text's value, or null unless it is exactly one standard JSON value of ``as_type``."""
     closed = f"try_variant_get({bracketed}, '$[1]', 'bigint') = xxhash64({text})"
-    return f"CASE WHEN {closed} THEN try_variant_get({bracketed}, '$[0]') END"
+    return f"CASE WHEN {closed} THEN try_variant_get({bracketed}, '$[0]', '{as_type}') END"
 
 
-def members_sql(value: str, names: Sequence[str]) -> str:
-    """The named members of a variant as a struct of variants; null unless it is an object."""
-    members = ", ".join(f"{quoted(name)}: variant" for name in names)
-    return f"try_cast({value} AS struct<{members}>)"
+def members_type(schema: StructType) -> str:
+    """The type that any JSON object can be read as: ``schema``'s fields, each as a variant."""
+    return f"struct<{', '.join(f'{quoted(name)}: variant' for name in schema.names)}>"
 
 
 def well_typed_sql(members: str, schema: StructType) -> str:

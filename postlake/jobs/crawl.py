@@ -55,7 +55,7 @@ def _records_query(line_table: str, extra_columns: Mapping[str, str]) -> str:
         FROM {line_table}
         LATERAL VIEW explode(array({json_text.bracketed_sql("payload")})) AS bracketed
         LATERAL VIEW explode(array({json_text.sole_value_sql("payload", "bracketed")})) AS json
-        LATERAL VIEW explode(array({json_text.members_sql("json", RAW_POST.names)})) AS members
+        LATERAL VIEW explode(array(try_cast(json AS {json_text.members_type(RAW_POST)}))) AS members
         WHERE members IS NOT NULL AND {json_text.well_typed_sql("members", RAW_POST)}
     """
 

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.curation import curate
-from postlake.operators.parsing import dead_letters, is_blank, parse_lines, records
+from postlake.operators.parsing import (
+    dead_letters,
+    is_blank,
+    parse_lines,
+    records,
+    without_parsed_text,
+)
 from postlake.sources.curated_zone import CuratedZone
 from postlake.sources.raw_zone import RawZone
 
@@ -69,15 +75,10 @@ def run_quarantine(lines: DataFrame, output_path: str) -> tuple[DataFrame, DataF
     commit, so every line that is not blank ends in exactly one of the two. Both keep the line's
     other columns; a record is in the struct ``record``, a dead letter has its ``payload``.
     """
-    spark = lines.sparkSession
-    is_record = F.col("record").isNotNull()
-    routed = parse_lines(lines.where(~is_blank())).withColumns(
-        {
-            "payload": F.when(~is_record, F.col("payload")),
-            "kind": F.when(is_record, "records").otherwise("dead_letters"),
-        }
-    )
-    routed.write.option("partitionOverwriteMode", "static").parquet(output_path, "overwrite", "kind")
-    written = spark.read.schema(routed.schema).parquet(output_path)
-    good = written.where(F.col("kind") == "records").drop("kind", "payload", "reason")
-    return good, dead_letters(written.where(F.col("kind") == "dead_letters").drop("kind"))
+    kind = F.when(F.col("is_record"), "records").otherwise("dead_letters")
+    routed = without_parsed_text(parse_lines(lines.where(~is_blank()))).withColumn("kind", kind)
+    writer = routed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(output_path, mode="overwrite", partitionBy="kind")
+    written = lines.sparkSession.read.schema(routed.schema).parquet(output_path)
+    good, bad = (written.where(F.col("kind") == name) for name in ("records", "dead_letters"))
+    return good.drop("kind", "is_record", "payload", "reason"), dead_letters(bad.drop("kind"))

@@ -32,14 +32,14 @@ def usable(posts: DataFrame) -> DataFrame:
     return posts.where(has_valid_score() & has_creation_time())
 
 
-def content_order() -> Column:
-    """An arbitrary but fixed order of posts, so that a retried task breaks ties the same way."""
-    return F.xxhash64(*RAW_POST.names)
+def content_order() -> list[Column]:
+    """The last tie-break between versions, so that a retried task picks the same one again."""
+    return [F.asc_nulls_last(name) for name in RAW_POST.names if name not in ("id", *RECENCY)]
 
 
 def dedupe_posts(posts: DataFrame, *within: str) -> DataFrame:
     """The newest version of each id across communities. Null ids count as one post."""
-    order = [*map(F.desc_nulls_last, RECENCY), content_order()]
+    order = [*map(F.desc_nulls_last, RECENCY), *content_order()]
     return first_per_key(posts, [*within, "id"], order)
 
 

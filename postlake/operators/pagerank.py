@@ -1,4 +1,13 @@
-"""Weighted PageRank, iterated until it has converged."""
+"""Weighted PageRank, iterated until it has converged.
+
+A node without outgoing edges spreads its rank evenly. That only rescales the solution of
+``mass = 1 + damping * incoming mass``, so the steps need no global sum. The edges are partitioned
+once, with those of hot sources salted over all tasks, and a step shuffles only partial sums.
+
+Closed groups of nodes make plain iteration converge no faster than the damping factor. After each
+cycle of steps, reduced rank extrapolation (Sidi, 2008) combines the cycle's iterates into a much
+better one, which about halves the number of steps.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +15,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +23,13 @@ from postlake.operators.joins import hot_keys, is_hot, lookup_join
 from postlake.session import settings
 from postlake.sources.scratch import Snapshot, materialize
 
-_STEPS_PER_SNAPSHOT = 8
+_STEPS = 10
 _MIN_EDGES_PER_TASK = 10_000
 _MAX_EDGES_PER_TASK = 2_000_000
 
+# Later cycles iterate plainly, which is slower but certain to converge.
+_EXTRAPOLATED_CYCLES = 12
+
 
 def _task_count(graph: Snapshot) -> int:
     """As many tasks as there are cores, or as it takes to give each a sensible number of edges."""
@@ -25,72 +38,91 @@ def _task_count(graph: Snapshot) -> int:
     return max(1, min(cores, worthwhile), math.ceil(graph.count / _MAX_EDGES_PER_TASK))
 
 
-def _shares(graph: Snapshot, hot: Sequence[int]) -> DataFrame:
-    """Each edge's share of its source's weight. A loop of share 0 keeps each source in play."""
+def _links(graph: Snapshot, hot: Sequence[int]) -> DataFrame:
+    """Each edge with its ``share`` of its source's weight, and a loop without one at each node."""
     edges = graph.rows
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     weighted = lookup_join(edges, outgoing, ["src"], lookup_rows=graph.count, hot=hot)
-    loops = outgoing.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-    share = F.col("weight") / F.col("outgoing")
-    return weighted.select("src", "dst", share.alias("share")).unionByName(loops)
-
-
-def _step(links: DataFrame, mass: DataFrame, salts: Column | None, damping: float) -> DataFrame:
-    """Pass every node's mass along its edges once, keeping the mass it had ``before``."""
-    senders, keys = mass.withColumnRenamed("node", "src"), ["src"]
-    if salts is not None:
-        senders = senders.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("salt")
-    return (
-        links.join(senders.hint("shuffle_hash"), keys)
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
-            F.max(F.when(F.col("src") == F.col("dst"), F.col("before"))).alias("before"),
-        )
-    )
+    shares = weighted.select("src", "dst", (F.col("weight") / F.col("outgoing")).alias("share"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    return shares.unionByName(nodes.withColumn("dst", F.col("src")), allowMissingColumns=True)
+
+
+def _cycle(links: DataFrame, mass: DataFrame, salts: Column | None, damping: float) -> DataFrame:
+    """Take each ``src`` from ``mass_0`` to ``mass_1``, ``mass_2``, and so on.
+
+    A node's earlier masses travel along its loop, so the plan is one chain without branches.
+    """
+    keys, node, earlier = ["src"], F.col("dst").alias("src"), []
+    for step in range(_STEPS):
+        if salts is not None:
+            mass = mass.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys = ["src", "salt"]
+        earlier.append(F.expr(f"max(if(share IS NULL, mass_{step}, NULL)) AS mass_{step}"))
+        arriving = f"1 + {damping}D * coalesce(sum(share * mass_{step}), 0) AS mass_{step + 1}"
+        sent = links.join(mass.hint("shuffle_hash"), keys)
+        mass = sent.groupBy(node).agg(*earlier, F.expr(arriving))
+    return mass
+
+
+def _change(step: int) -> str:
+    return f"((mass_{step + 1} - mass_{step}) / mass_{_STEPS})"
+
+
+def _blend(weights: np.ndarray, terms: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms)))
+
+
+def _best_weights(masses: DataFrame, plain: np.ndarray) -> np.ndarray:
+    """Weights of sum 1 under which the steps' changes cancel best, if they clearly beat ``plain``."""
+    upper = np.triu_indices(_STEPS)
+    products = [f"sum({_change(row)} * {_change(column)})" for row, column in zip(*upper)]
+    gram = np.zeros((_STEPS, _STEPS))
+    gram[upper] = gram.T[upper] = masses.selectExpr(*products).first()
+    if not gram[-1, -1] > 0:
+        return plain
+    gram /= np.trace(gram)
+    weights = np.linalg.solve(gram + 1e-14 * np.eye(_STEPS), np.ones(_STEPS))
+    weights /= weights.sum()
+    return weights if weights @ gram @ weights < gram[-1, -1] / 4 else plain
+
+
+def _converge(links: DataFrame, salts: Column | None, damping: float, tolerance: float) -> DataFrame:
+    plain = np.eye(_STEPS)[-1]
+    mass = links.where(F.col("share").isNull()).select("src", F.lit(1.0).alias("mass_0"))
+    spent = None
+    for cycle in itertools.count():
+        state = materialize(_cycle(links, mass, salts, damping))
+        if spent:
+            spent.folder.remove()
+        weights = _best_weights(state.rows, plain) if cycle < _EXTRAPOLATED_CYCLES else plain
+        best = _blend(weights, [f"mass_{step + 1}" for step in range(_STEPS)])
+        residual = _blend(weights, [_change(step) for step in range(_STEPS)])
+        worst, total = state.rows.agg(F.max(F.abs(residual)), F.sum(best)).first()
+        if not state.count or worst <= tolerance:
+            return state.rows.select(F.col("src").alias("node"), (best / F.lit(total)).alias("rank"))
+        mass, spent = state.rows.select("src", F.greatest(best, F.lit(1.0)).alias("mass_0")), state
 
 
 def pagerank(graph: Snapshot, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """The ``rank`` of every ``node`` on ``src``/``dst`` edges of positive ``weight``; they sum to 1.
-
-    A node without outgoing edges spreads its rank evenly. That only rescales the solution of
-    ``mass = 1 + damping * incoming mass``, so the steps need no global sum. The edges are
-    partitioned once, with those of hot sources salted over all tasks, and a step shuffles only
-    partial sums. Closed groups of nodes converge at exactly the damping factor, which power
-    extrapolation (Haveliwala et al., 2003) cancels. The iteration ends when no node's mass has
-    moved by more than the fraction ``tolerance`` since the last snapshot.
+    """The ``rank`` of each ``node`` on ``src``/``dst`` edges of positive ``weight``, of sum 1.
+
+    The iteration ends when one more step would move no rank by over the fraction ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    tasks = _task_count(graph)
-    hot = hot_keys(graph.rows, ["src"])
-    links, keys, salts = _shares(graph, hot), ["src"], None
+    tasks, hot = _task_count(graph), hot_keys(graph.rows, ["src"])
+    links, keys, salts = _links(graph, hot), ["src"], None
     if hot:
         salts = F.when(is_hot(["src"], hot), tasks).otherwise(1)
         links, keys = links.withColumn("salt", F.pmod(F.hash("dst"), salts)), ["src", "salt"]
+    written = materialize(links)
 
-    decay = damping**_STEPS_PER_SNAPSHOT
-    extrapolated = (F.col("mass") - decay * F.col("before")) / (1 - decay)
-    drift = F.max(F.abs(1 - F.col("before") / F.col("mass")))
     fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
-    with settings(graph.rows.sparkSession, fixed_plan):
-        links = links.repartition(tasks, *keys).persist()
+    with settings(links.sparkSession, fixed_plan):
+        links = written.rows.repartition(tasks, *keys).persist()
         try:
-            mass = graph.rows.select(F.col("src").alias("node"), F.lit(1.0).alias("mass")).distinct()
-            spent = None
-            for attempt in itertools.count():
-                mass = mass.withColumn("before", F.col("mass"))
-                for _ in range(_STEPS_PER_SNAPSHOT):
-                    mass = _step(links, mass, salts, damping)
-                state = materialize(mass, drift=drift, total=F.sum("mass"))
-                if spent:
-                    spent.folder.remove()
-                if (state.measures["drift"] or 0) <= tolerance:
-                    break
-                mass, spent = state.rows, state
-                if attempt % 2:
-                    mass = mass.withColumn("mass", F.greatest(extrapolated, F.lit(1.0)))
+            return _converge(links, salts, damping, tolerance)
         finally:
             links.unpersist()
-    return state.rows.select("node", (F.col("mass") / F.lit(state.measures["total"])).alias("rank"))
+            written.folder.remove()

@@ -19,37 +19,51 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json_value(lines: DataFrame) -> DataFrame:
-    """Add ``json``: the ``payload`` as a variant, null unless it is exactly one JSON value."""
+def with_json_value(lines: DataFrame, name: str, as_type: str) -> DataFrame:
+    """Add column ``name``: ``payload`` if it is exactly one JSON value of ``as_type``, else null."""
     parsed = _computed_once(lines, "_bracketed", F.expr(json_text.bracketed_sql("payload")))
-    value = F.expr(json_text.sole_value_sql("payload", "_bracketed"))
-    return parsed.withColumn("json", value).drop("_bracketed")
+    value = F.expr(json_text.sole_value_sql("payload", "_bracketed", as_type))
+    return _computed_once(parsed, name, value)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``record``, the raw post in ``payload``, and ``reason``, why a line is malformed.
+    """Add ``is_record``, the raw post as ``record``, and the ``reason`` why a line is malformed.
 
     The reason is ``not_json``, ``not_object`` or ``wrong_type``. Missing and unknown fields are
-    no fault. A blank line has neither a record nor a reason.
+    no fault, and a blank line is neither a record nor malformed. Every field is checked, but only
+    those that the caller reads are converted.
     """
-    members = F.expr(json_text.members_sql("json", RAW_POST.names))
-    rows = _computed_once(with_json_value(lines), "_members", members)
+    rows = with_json_value(lines, "_members", json_text.members_type(RAW_POST))
+    is_object, is_record = F.col("_members").isNotNull(), F.col("is_record")
     well_typed = F.expr(json_text.well_typed_sql("_members", RAW_POST))
-    rows = _computed_once(rows, "record", F.when(well_typed, F.col("_members").cast(RAW_POST)))
+    fields = ", ".join(
+        f"if(is_record, cast(_members.{field.name} AS {field.dataType.simpleString()}), NULL)"
+        f" AS {field.name}"
+        for field in RAW_POST
+    )
     reason = (
-        F.when(F.col("record").isNotNull() | is_blank(), None)
-        .when(F.col("json").isNull(), "not_json")
-        .when(F.col("_members").isNull(), "not_object")
-        .otherwise("wrong_type")
+        F.when(is_record | is_blank(), None)
+        .when(is_object, "wrong_type")
+        .when(F.expr(json_text.sole_value_sql("payload", "_bracketed")).isNull(), "not_json")
+        .otherwise("not_object")
+    )
+    return (
+        _computed_once(rows, "is_record", is_object & well_typed)
+        .withColumns({"record": F.expr(f"struct({fields})"), "reason": reason})
+        .drop("_bracketed", "_members")
     )
-    return rows.withColumn("reason", reason).drop("json", "_members")
 
 
 def records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
     """The raw posts among parsed lines, after the line's columns named in ``keep``."""
-    return parsed.where(F.col("record").isNotNull()).select(*keep, "record.*")
+    return parsed.where("is_record").select(*keep, "record.*")
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
     """The malformed among parsed lines, with their origin, their text and the ``reason``."""
-    return parsed.where(F.col("reason").isNotNull()).drop("record")
+    return parsed.where(F.col("reason").isNotNull()).drop("is_record", "record")
+
+
+def without_parsed_text(parsed: DataFrame) -> DataFrame:
+    """Keep ``payload`` only for malformed lines, so that a record is not stored twice."""
+    return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))

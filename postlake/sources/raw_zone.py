@@ -42,7 +42,7 @@ class RawZone:
         """
         folders = [*FOLDERS, *subfolders]
         placed = lines.withColumns(date_partitions(F.col("ds"))).select("payload", *folders)
-        with many_folders(self.spark):
+        with many_folders(lines.sparkSession):
             (
                 placed.hint("rebalance", *FOLDERS)
                 .write.mode("overwrite")

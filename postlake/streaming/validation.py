@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.analytics.raw_health import line_counts
-from postlake.operators.parsing import dead_letters, parse_lines, records
+from postlake.operators.parsing import dead_letters, parse_lines, records, without_parsed_text
 from postlake.schemas import DATE, LONG, STRING, struct
 from postlake.sources.keyed_table import KeyedTable
 from postlake.streaming.delivery import StreamingJob, add_counts, held
@@ -26,7 +26,7 @@ class LineValidation(StreamingJob):
         self.counts = KeyedTable(spark, f"{self.root}/counts", _COUNTS, ["ds", "community"])
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        with held(parse_lines(rows)) as parsed:
+        with held(without_parsed_text(parse_lines(rows))) as parsed:
             outputs = {"records": records(parsed.rows, "ds"), "dead_letters": dead_letters(parsed.rows)}
             for name, output in outputs.items():
                 output.write.parquet(f"{self.root}/{name}/delivery={delivery}", "overwrite")
