@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import digest
+from postlake.operators.listings import in_requested_communities, invalid_requests
 
 # The number of posts that the source serves per page.
 PAGE_SIZE = 100
@@ -30,6 +31,21 @@ def ingest_stats(sightings: DataFrame) -> DataFrame:
     )
 
 
+def unserved_requests(sightings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The invalid requests, each with the number of posts that its community has to offer.
+
+    That number says which of them are worth repairing first.
+    """
+    invalid = invalid_requests(requests)
+    offered = (
+        in_requested_communities(sightings, invalid)
+        .groupBy("community")
+        .agg(F.count_distinct("id").alias("community_posts"))
+    )
+    found = invalid.join(offered, "community", "left").fillna(0, "community_posts")
+    return found.select(*invalid.columns, "community_posts")
+
+
 def _cell(name: str) -> Column:
     """A value as its ``size`` and ``content``, which together tell it from any other value."""
     value = F.col(name)
@@ -37,7 +53,8 @@ def _cell(name: str) -> Column:
         size, content = value, F.lit(None).cast("binary")
     else:
         short = F.octet_length(value) < _DIGEST_BYTES
-        size, content = F.length(value), F.when(short, value.cast("binary")).otherwise(digest(value))
+        size = F.length(value)
+        content = F.when(short, value.cast("binary")).otherwise(digest(value))
     return F.struct(
         F.lit(name).alias("column_name"), size.cast("long").alias("size"), content.alias("content")
     )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from postlake.functions.json_text import json_type
 from postlake.functions.times import day_folder
 from postlake.operators.curation import has_creation_time, has_valid_score
-from postlake.operators.parsing import is_blank, parse_lines, with_json_value
+from postlake.operators.parsing import (
+    is_blank,
+    is_malformed,
+    is_record,
+    object_members,
+    parse_lines,
+)
 
 
 def landing_manifest(lines: DataFrame, prefix: str = "raw/") -> DataFrame:
@@ -36,7 +42,7 @@ def landing_gaps(lines: DataFrame, requests: DataFrame) -> DataFrame:
     requested = requests.select("community").distinct()
     landings = (
         parse_lines(lines)
-        .where("is_record")
+        .where(is_record())
         .groupBy("community", "ds")
         .count()
         .join(requested, "community")
@@ -56,10 +62,9 @@ def landing_gaps(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def field_census(lines: DataFrame) -> DataFrame:
-    """Every top-level field and JSON type among the lines that are objects, and when it was seen."""
+    """Each top-level field and JSON type in the lines that are objects, and when it was seen."""
     return (
-        with_json_value(lines, "members", "map<string, variant>")
-        .select("ds", F.explode("members").alias("field_name", "value"))
+        object_members(lines, "ds")
         .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
@@ -72,11 +77,10 @@ def field_census(lines: DataFrame) -> DataFrame:
 
 def line_counts(parsed: DataFrame) -> DataFrame:
     """Records, malformed lines and blank lines per folder, from parsed lines."""
-    is_record, is_dead = F.col("is_record"), F.col("reason").isNotNull()
     return parsed.groupBy("ds", "community").agg(
-        F.count_if(is_record).alias("record_count"),
-        F.count_if(is_dead).alias("dead_count"),
-        F.count_if(~is_record & ~is_dead).alias("blank_count"),
+        F.count_if(is_record()).alias("record_count"),
+        F.count_if(is_malformed()).alias("dead_count"),
+        F.count_if(~is_record() & ~is_malformed()).alias("blank_count"),
     )
 
 
@@ -84,14 +88,14 @@ def curation_counts(lines: DataFrame) -> DataFrame:
     """Account for every non-blank line of each batch: curated, or dropped and why."""
     fate = (
         F.when(is_blank(), "blank")
-        .when(~F.col("is_record"), "malformed")
+        .when(~is_record(), "malformed")
         .when(~has_valid_score(), "bad_score")
         .when(~has_creation_time(), "no_created")
         .otherwise("usable")
     )
     fates = (
         parse_lines(lines)
-        .select("ds", "payload", "is_record", "record.id", "record.score", "record.created_utc")
+        .select("ds", "payload", "record", "record.id", "record.score", "record.created_utc")
         .select("ds", "id", fate.alias("fate"))
     )
     is_usable = F.col("fate") == "usable"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.engagement import is_high_engagement
-from postlake.functions.text import has_words, words
+from postlake.functions.text import words
 from postlake.functions.times import utc_day, week_start
 from postlake.operators.pairs import co_occurrences
 from postlake.operators.ranking import top_n
@@ -124,9 +124,9 @@ def trending_words(posts: DataFrame, min_posts: int = 3, limit: int = TOP_WORDS)
 
 def title_word_pairs(posts: DataFrame, min_posts: int = 5) -> DataFrame:
     """The words that share titles, and how much more often than chance would have it."""
-    title = F.col("title")
-    worded_posts = posts.agg(F.count_if(has_words(title)).cast("double")).scalar()
-    pairs = co_occurrences(posts, words(title), min_posts).toDF(
+    title_words = words(F.col("title"))
+    worded_posts = posts.agg(F.count_if(F.size(title_words) > 0).cast("double")).scalar()
+    pairs = co_occurrences(posts, title_words, min_posts).toDF(
         "word_a", "word_b", "pair_posts", "posts_a", "posts_b"
     )
     by_chance = F.col("posts_a").cast("double") * F.col("posts_b")

@@ -1,9 +1,12 @@
 """Strict reading and plain writing of JSON lines.
 
-Spark's JSON reader forgives too much to tell a record from a damaged line: it turns numbers into
-text, accepts single quotes and ignores whatever follows the first value. Reading goes through the
-variant type instead, which keeps each value's JSON type. The readers are SQL text, so that
-DataFrames and catalog views share one definition of a valid record.
+Spark's JSON parsers forgive too much to tell a record from a damaged line. They ignore whatever
+follows the first value, so a line is parsed as the first item of a list that ends with the line's
+own hash: that hash is the second item only if the line was exactly one value. They also read any
+value as text where the schema asks for text, so the few texts that look like another JSON type are
+checked through the variant type, which keeps each value's own type.
+
+The record reader is SQL text, so that DataFrames and catalog views share one definition.
 """
 
 from __future__ import annotations
@@ -12,46 +15,54 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+from postlake.functions.sql_text import literal, quoted
+
+_STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'damage')"
+)
 
-from postlake.functions.sql_text import quoted
+# What an array, an object, a boolean or a number looks like once it has been read as text.
+_COERCED = r'\A(?:[\[{]\s*[-0123456789"\[\]{}tfn]|true\z|false\z|-?\d[-+.0123456789eE]*+\z)'
 
-# The first three letters of the variant types that may fill each column type. VOID is JSON null.
-_ACCEPTED = {
-    "string": "'VOI', 'STR'",
-    "bigint": "'VOI', 'BIG'",
-    "double": "'VOI', 'BIG', 'DEC', 'DOU'",
-    "boolean": "'VOI', 'BOO'",
-}
 
+def _text_fields(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, StringType)]
 
-def bracketed_sql(text: str) -> str:
-    """Parse ``[<text>, <hash of text>]``, for :func:`sole_value_sql`.
 
-    The parser stops after one value without looking further. The closing hash is the second
-    element only if the text was exactly one value.
-    """
-    return f"try_parse_json(concat('[', {text}, ',', cast(xxhash64({text}) AS string), ']'))"
+def framed_sql(text: str, schema: StructType) -> str:
+    """Parse column ``text`` for :func:`record_sql`. The ``schema`` needs one text field at least."""
+    opening, closing = '{"framed_line":[', f',{{"{_text_fields(schema)[0]}":'
+    framed = f"concat({literal(opening)}, {text}, {literal(closing)}, xxhash64({text}), '}}]}}')"
+    frame = f"framed_line array<struct<{schema.toDDL()}>>, damage string"
+    return f"from_json({framed}, {literal(frame)}, {_STRICT_OPTIONS})"
 
 
-def sole_value_sql(text: str, bracketed: str, as_type: str = "variant") -> str:
-    """The text's value, or null unless it is exactly one standard JSON value of ``as_type``."""
-    closed = f"try_variant_get({bracketed}, '$[1]', 'bigint') = xxhash64({text})"
-    return f"CASE WHEN {closed} THEN try_variant_get({bracketed}, '$[0]', '{as_type}') END"
+def record_sql(text: str, framed: str, schema: StructType) -> str:
+    """The text as a ``schema`` struct; null unless it is one object whose fields are well typed."""
+    record, closing = f"get({framed}.framed_line, 0)", f"get({framed}.framed_line, 1)"
+    texts = _text_fields(schema)
+    checks = [
+        f"{framed}.damage IS NULL",
+        f"{closing}.{quoted(texts[0])} = string(xxhash64({text}))",
+    ]
+    for name in texts:
+        kind = f"schema_of_variant(variant_get(try_parse_json({text}), {literal('$.' + name)}))"
+        checks.append(f"if({record}.{quoted(name)} RLIKE r'{_COERCED}', {kind} = 'STRING', true)")
+    return f"CASE WHEN {' AND '.join(checks)} THEN {record} END"
 
 
-def members_type(schema: StructType) -> str:
-    """The type that any JSON object can be read as: ``schema``'s fields, each as a variant."""
-    return f"struct<{', '.join(f'{quoted(name)}: variant' for name in schema.names)}>"
+def bracketed(text: Column) -> Column:
+    """A variant list that starts with the text's value, if :func:`is_sole_value` holds."""
+    closing = F.concat(F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.try_parse_json(F.concat(F.lit("["), text, closing))
 
 
-def well_typed_sql(members: str, schema: StructType) -> str:
-    """Whether every field of ``schema`` is absent, null or of its own type in ``members``."""
-    return " AND ".join(
-        f"coalesce(left(schema_of_variant({members}.{quoted(field.name)}), 3)"
-        f" IN ({_ACCEPTED[field.dataType.simpleString()]}), true)"
-        for field in schema
-    )
+def is_sole_value(text: Column, parsed: Column) -> Column:
+    """Whether the text, ``parsed`` by :func:`bracketed`, is exactly one standard JSON value."""
+    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
 def json_type(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ BODY_LENGTH = 1000
 
 NO_HOST = "(none)"
 
-_WORD = r"(?<![\p{L}\p{N}_])[a-z]{3,}+(?![\p{L}\p{N}_])"
-_TITLE_NOISE = r"[^a-z0-9_ \x09-\x0D]+"
+# Every run of letters, numbers and underscores is consumed whole; only a word is captured.
+_RUN = r"([a-z]{3,}+)(?: |(?![\p{L}\p{N}_]))|[\p{L}\p{N}_]++ ?"
+# Listed one by one, the characters become a bit set, which matches much faster than ranges do.
+_TITLE_NOISE = f"[^{string.ascii_lowercase}{string.digits}_{string.whitespace}]+"
 _HOST = r"(?i)^https?://(?:[^/?#]*@)?([^/?#:]*)"
 
 
@@ -43,12 +47,8 @@ def words(text: Column) -> Column:
     A run that touches a digit, an underscore or a letter of another alphabet is no word, so
     ``spark3`` and ``naïve`` give none.
     """
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
-
-
-def has_words(text: Column) -> Column:
-    """Whether :func:`words` finds any; stops at the first one."""
-    return F.coalesce(F.lower(text).rlike(_WORD), F.lit(False))
+    runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_RUN), 1)
+    return F.array_remove(runs, "")
 
 
 def link_host(url: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.analytics.raw_health import field_census
-from postlake.functions import json_text
+from postlake.functions.json_text import framed_sql, record_sql
 from postlake.functions.sql_text import literal, quoted
 from postlake.functions.times import partition_date
 from postlake.schemas import RAW_POST
@@ -19,8 +19,8 @@ from postlake.sources.raw_zone import FOLDERS, LINE_SCHEMA, RawZone
 # How many fields outside the raw post get a column of their own. The rest stay in ``json``.
 MAX_EXTRA_COLUMNS = 200
 
-_POST_FIELDS = [field for field in RAW_POST if field.name not in FOLDERS]
-_FIXED_COLUMNS = [*(field.name for field in _POST_FIELDS), "json", *FOLDERS]
+_POST_COLUMNS = [name for name in RAW_POST.names if name not in FOLDERS]
+_FIXED_COLUMNS = [*_POST_COLUMNS, "json", *FOLDERS]
 _SQL_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
 
 
@@ -42,21 +42,18 @@ def _discover_extra_columns(lines: DataFrame) -> dict[str, str]:
 
 
 def _records_query(line_table: str, extra_columns: Mapping[str, str]) -> str:
-    posts = [
-        f"cast(members.{field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in _POST_FIELDS
-    ]
+    whole = "try_parse_json(payload)"
+    posts = [f"record.{name}" for name in _POST_COLUMNS]
     extras = [
-        f"try_variant_get(json, '$.{name}', '{kind}') AS {quoted(name)}"
+        f"try_variant_get({whole}, '$.{name}', '{kind}') AS {quoted(name)}"
         for name, kind in sorted(extra_columns.items())
     ]
     return f"""
-        SELECT {", ".join([*posts, *extras, "json", *FOLDERS])}
+        SELECT {", ".join([*posts, *extras, f"{whole} AS json", *FOLDERS])}
         FROM {line_table}
-        LATERAL VIEW explode(array({json_text.bracketed_sql("payload")})) AS bracketed
-        LATERAL VIEW explode(array({json_text.sole_value_sql("payload", "bracketed")})) AS json
-        LATERAL VIEW explode(array(try_cast(json AS {json_text.members_type(RAW_POST)}))) AS members
-        WHERE members IS NOT NULL AND {json_text.well_typed_sql("members", RAW_POST)}
+        LATERAL VIEW explode(array({framed_sql("payload", RAW_POST)})) AS framed
+        LATERAL VIEW explode(array({record_sql("payload", "framed", RAW_POST)})) AS record
+        WHERE record IS NOT NULL
     """
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.jobs.extract import run_extract
-from postlake.jobs.load import check_batches, publish_batches
+from postlake.jobs.load import publish, stage
 from postlake.jobs.transform import run_transform
 from postlake.sources.lake import Lake
 
@@ -40,22 +40,26 @@ def batch_history(lake: Lake) -> dict[dt.date, BatchOutcome]:
 
 
 def _run_days(
-    sightings: DataFrame, requests: DataFrame, lake: Lake, days: Sequence[dt.date], run_date: dt.date
+    sightings: DataFrame,
+    requests: DataFrame,
+    lake: Lake,
+    days: Sequence[dt.date],
+    run_date: dt.date,
 ) -> list[BatchOutcome]:
     """Take ``days`` through the three stages together. Only paths and counts pass between them."""
     manifest = run_extract(sightings.where(F.col("ds").isin(list(days))), requests, lake.raw)
     landed = [row.path for row in manifest.select("path").collect()]
     spark = sightings.sparkSession
     curated = run_transform(spark, landed, lake.curated.root, run_date) if landed else []
-    staged = check_batches(lake.curated, [batch.ds for batch in curated])
+    staging = stage(lake.curated, [batch.ds for batch in curated])
 
     outcomes = {day: BatchOutcome(day, "empty") for day in days}
-    for batch, check in zip(curated, staged, strict=True):
+    for batch, check in zip(curated, staging.batches, strict=True):
         outcomes[batch.ds] = BatchOutcome(
             batch.ds, check.status, batch.raw_count, batch.curated_count, check.misfits
         )
     record = [asdict(outcome) | {"ds": day.isoformat()} for day, outcome in outcomes.items()]
-    publish_batches(lake.warehouse, lake.curated, staged, {"batches": record})
+    publish(lake.warehouse, staging, {"batches": record})
     for outcome in outcomes.values():
         log.log(logging.INFO if outcome.status == "loaded" else logging.WARNING, "%s", outcome)
     return list(outcomes.values())

@@ -41,12 +41,12 @@ def summary(posts: DataFrame, best_posts: DataFrame) -> DataFrame:
 def run_report(spark: SparkSession, table: str, output_path: str) -> DataFrame:
     """Report on every row of the post ``table`` and return the summary as written.
 
-    Three tables are written under ``output_path``: ``points``, each community's scatter of score
-    against comments; ``best_posts``, the ten with the highest engagement; and ``summary``.
+    Three new tables are written under ``output_path``: ``points``, each community's scatter of
+    score against comments; ``best_posts``, the ten with the highest engagement; and ``summary``.
     """
 
     def deliver(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{output_path}/{name}", mode="overwrite")
+        rows.write.parquet(f"{output_path}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{output_path}/{name}")
 
     posts = spark.table(table)

@@ -14,6 +14,7 @@ from postlake.operators.curation import curate
 from postlake.operators.parsing import (
     dead_letters,
     is_blank,
+    is_record,
     parse_lines,
     records,
     without_parsed_text,
@@ -37,9 +38,18 @@ class CuratedBatch:
     curated_count: int
     path: str | None
 
+    @property
+    def status(self) -> str:
+        """``curated``, even if no row was kept, or ``empty`` if there was none to begin with."""
+        return "curated" if self.path else "empty"
+
 
 def run_transform(
-    spark: SparkSession, input_paths: Sequence[str], output_path: str, run_date: dt.date
+    spark: SparkSession,
+    input_paths: Sequence[str],
+    output_path: str,
+    run_date: dt.date,
+    community_field: str = "community",
 ) -> list[CuratedBatch]:
     """Curate each batch date under the raw zone's ``input_paths`` into the zone at ``output_path``.
 
@@ -58,7 +68,8 @@ def run_transform(
         raise EmptyInputError(f"the {len(input_paths)} input path(s) hold no rows")
 
     zone = CuratedZone(spark, output_path)
-    kept = zone.replace_days(curate(records(parse_lines(lines), "ds"), run_date), days)
+    posts = records(parse_lines(lines, community_field), "ds")
+    kept = zone.replace_days(curate(posts, run_date), days)
     batches = [
         CuratedBatch(day, count, kept.get(day, 0), zone.path(day) if count else None)
         for day, count in raw_counts.items()
@@ -71,14 +82,14 @@ def run_transform(
 def run_quarantine(lines: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:
     """Split lines into typed records and dead letters, and return both as written.
 
-    They go to ``kind=records`` and ``kind=dead_letters`` under ``output_path`` in one pass and one
-    commit, so every line that is not blank ends in exactly one of the two. Both keep the line's
-    other columns; a record is in the struct ``record``, a dead letter has its ``payload``.
+    They go to ``kind=records`` and ``kind=dead_letters`` in the new folder ``output_path``, in one
+    pass and one commit, so every line that is not blank ends in exactly one of the two. Both keep
+    the line's other columns; a record is in the struct ``record``, a dead letter has its
+    ``payload``.
     """
-    kind = F.when(F.col("is_record"), "records").otherwise("dead_letters")
+    kind = F.when(is_record(), "records").otherwise("dead_letters")
     routed = without_parsed_text(parse_lines(lines.where(~is_blank()))).withColumn("kind", kind)
-    writer = routed.write.option("partitionOverwriteMode", "static")
-    writer.parquet(output_path, mode="overwrite", partitionBy="kind")
+    routed.write.parquet(output_path, partitionBy="kind")
     written = lines.sparkSession.read.schema(routed.schema).parquet(output_path)
     good, bad = (written.where(F.col("kind") == name) for name in ("records", "dead_letters"))
-    return good.drop("kind", "is_record", "payload", "reason"), dead_letters(bad.drop("kind"))
+    return good.drop("kind", "payload", "reason"), dead_letters(bad.drop("kind"))

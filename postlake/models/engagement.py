@@ -15,7 +15,7 @@ from postlake.functions.engagement import is_high_engagement
 from postlake.functions.text import link_host, words
 from postlake.functions.times import utc_hour
 from postlake.models.backtest import Backtest, split_by_creation
-from postlake.sources.scratch import materialize, scratch_folder
+from postlake.sources.scratch import held, materialize, scratch_folder
 
 # Hashing fixes the model's size, however many words, authors and sites there are.
 FEATURE_COUNT = 2**16
@@ -49,14 +49,15 @@ def predict(training: DataFrame, posts: DataFrame) -> DataFrame:
 
     Without examples of both outcomes there is nothing to tell apart, and all get the same.
     """
-    total, high = training.agg(F.count("*"), F.count_if(is_high_engagement())).first()
-    if high in (0, total):
-        return posts.withColumn("probability", F.lit((high + 1) / (total + 2)))
-    examples = with_features(training).withColumn("label", is_high_engagement().cast("double"))
-    learner = LogisticRegression(regParam=_PRIOR_POSTS / total, standardization=False, tol=1e-3)
-    # A freshly fitted model holds on to the session, which cannot always be sent to executors.
-    saved = f"{scratch_folder(posts.sparkSession, 'model').path}/engagement"
-    learner.setProbabilityCol("odds").fit(examples).save(saved)
+    label = is_high_engagement().cast("double").alias("label")
+    with held(with_features(training).select("features", label), high=F.sum("label")) as examples:
+        total, high = examples.count, examples.measures["high"] or 0
+        if high in (0, total):
+            return posts.withColumn("probability", F.lit((high + 1) / (total + 2)))
+        learner = LogisticRegression(regParam=_PRIOR_POSTS / total, standardization=False, tol=1e-3)
+        # A freshly fitted model holds on to the session, which cannot always be sent to executors.
+        saved = f"{scratch_folder(posts.sparkSession, 'model').path}/engagement"
+        learner.setProbabilityCol("odds").fit(examples.rows).save(saved)
     model = LogisticRegressionModel.load(saved)
     probability = vector_to_array("odds")[1].alias("probability")
     return model.transform(with_features(posts)).select(*posts.columns, probability)

@@ -12,7 +12,7 @@ from postlake.models.backtest import Backtest, split_by_creation
 from postlake.operators.joins import lookup_join
 from postlake.operators.pairs import co_occurrences
 from postlake.operators.ranking import top_n
-from postlake.sources.scratch import Snapshot, materialize
+from postlake.sources.scratch import Snapshot, held, materialize
 
 
 def _popularity(authors: DataFrame) -> Snapshot:
@@ -80,14 +80,18 @@ def recommend(authors: DataFrame, limit: int = 3) -> DataFrame:
 
 def hit_rate(recommendations: DataFrame, before: DataFrame, after: DataFrame) -> float | None:
     """Of the authors who went on to post in a known community new to them, the share foreseen."""
-    known = before.select(F.explode("communities").alias("name")).agg(F.collect_set("name")).scalar()
-    lists = recommendations.groupBy("author").agg(F.collect_list("community").alias("recommended"))
-    movers = (
-        before.join(after.withColumnRenamed("communities", "later"), "author")
-        .join(lists, "author")
-        .where(F.arrays_overlap(F.array_except("later", "communities"), known))
+    known = before.select(F.explode("communities").alias("community")).distinct()
+    moves = before.join(after.withColumnRenamed("communities", "later"), "author").select(
+        "author", F.explode(F.array_except("later", "communities")).alias("community")
     )
-    return movers.agg(F.avg(F.arrays_overlap("later", "recommended").cast("int"))).first()[0]
+    with held(moves) as moved:
+        movers = (
+            lookup_join(moved.rows, known, ["community"], "left_semi")
+            .join(recommendations, ["author", "community"], "left")
+            .groupBy("author")
+            .agg((F.count("place") > 0).cast("int").alias("foreseen"))
+        )
+        return movers.agg(F.avg("foreseen")).first()[0]
 
 
 def backtest(posts: DataFrame, cutoff: dt.date) -> Backtest:

@@ -40,7 +40,7 @@ def content_order() -> list[Column]:
 def dedupe_posts(posts: DataFrame, *within: str) -> DataFrame:
     """The newest version of each id across communities. Null ids count as one post."""
     order = [*map(F.desc_nulls_last, RECENCY), *content_order()]
-    return first_per_key(posts, [*within, "id"], order)
+    return first_per_key(posts, ["id", *within], order)
 
 
 def enrich(posts: DataFrame, run_date: dt.date) -> DataFrame:

@@ -71,7 +71,7 @@ def fetch_posts(sightings: DataFrame, picks: Snapshot, *keep: str) -> DataFrame:
 def daily_hot_listing(sightings: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Each community's hottest posts of each batch date, by their last sighting on that date."""
     narrow = sightings.select("ds", "community", *_SIGHTING, "hot_key", "score")
-    candidates = latest_sighting(narrow, "ds", "community", "id")
+    candidates = latest_sighting(narrow, "id", "ds", "community")
     order = [F.desc_nulls_last("hot_key"), F.asc("id")]
     return top_n(candidates, ["ds", "community"], order, limit, "listing_rank")
 
@@ -82,7 +82,7 @@ def top_listings(
     """Each community's best-scored posts of every period that ends with ``last_day``."""
     shown = ["id", "title", "score", "created_utc"]
     candidates = (
-        latest_sighting(sightings.select("community", "fetched_at", *shown), "community", "id")
+        latest_sighting(sightings.select("community", "fetched_at", *shown), "id", "community")
         .withColumn("time_period", F.explode(F.lit(PERIODS)))
         .where(in_period(F.col("time_period"), last_day))
     )
@@ -111,6 +111,12 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """The requests that cannot be served, each with its ``problem``."""
+    checked = check_requests(requests)
+    return checked.dropna(subset="problem").select("request_id", "community", "problem")
+
+
 def serve_requests(
     sightings: DataFrame, requests: DataFrame, last_day: dt.date | None
 ) -> DataFrame:
@@ -125,7 +131,7 @@ def serve_requests(
     )
 
     narrow = sightings.select("community", *_SIGHTING, *SORT_COLUMNS.values())
-    posts = latest_sighting(narrow, "community", "id")
+    posts = latest_sighting(narrow, "id", "community")
     candidates = (
         lookup_join(posts, listings, ["community"], lookup_rows=request_count)
         .select(*posts.columns, F.inline("listings"))

@@ -27,13 +27,6 @@ def delete_matching(
     return kept.select(target.columns)
 
 
-def replace_by_key(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
-) -> DataFrame:
-    """Delete the batch's keys from ``target``, then add every row of the batch, repeats too."""
-    return delete_matching(target, batch, keys, batch_rows).unionByName(batch)
-
-
 def last_batch_wins(
     rows: DataFrame, keys: Sequence[str], batch: str, row_count: int | None = None
 ) -> DataFrame:
@@ -60,10 +53,9 @@ def improvements(
     equal incoming rows. Only the key and those columns of ``stored`` are read. Upserting the
     result is idempotent and gives the same table in whatever order rows arrive.
     """
-    keys = list(keys)
-    rivals = stored.select(*keys, *by).join(incoming.select(keys).distinct(), keys, "left_semi")
+    rivals = stored.select(*keys, *by, F.lit(False).alias("_incoming"))
     field = incoming.withColumn("_incoming", F.lit(True)).unionByName(
-        rivals.withColumn("_incoming", F.lit(False)), allowMissingColumns=True
+        rivals, allowMissingColumns=True
     )
     order = [*map(direction, by), F.asc("_incoming"), *tie_break]
     return first_per_key(field, keys, order).where("_incoming").drop("_incoming")

@@ -39,30 +39,35 @@ def _task_count(graph: Snapshot) -> int:
 
 
 def _links(graph: Snapshot, hot: Sequence[int]) -> DataFrame:
-    """Each edge with its ``share`` of its source's weight, and a loop without one at each node."""
+    """Each edge with its ``share`` of its source's weight, and two loops at each node.
+
+    The loop of share 0 gives a mass to nodes that nothing points at. The loop without a share
+    keeps a copy of the node's present mass.
+    """
     edges = graph.rows
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     weighted = lookup_join(edges, outgoing, ["src"], lookup_rows=graph.count, hot=hot)
     shares = weighted.select("src", "dst", (F.col("weight") / F.col("outgoing")).alias("share"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    return shares.unionByName(nodes.withColumn("dst", F.col("src")), allowMissingColumns=True)
+    return shares.union(nodes.selectExpr("src", "src", "explode(array(0D, NULL))"))
 
 
 def _cycle(links: DataFrame, mass: DataFrame, salts: Column | None, damping: float) -> DataFrame:
-    """Take each ``src`` from ``mass_0`` to ``mass_1``, ``mass_2``, and so on.
+    """Take each ``src`` from its ``mass``, as ``mass_0``, to ``mass_1``, ``mass_2``, and so on.
 
-    A node's earlier masses travel along its loop, so the plan is one chain without branches.
+    Earlier masses ride along as rows with an ``age`` above 0, which match no link. The plan is thus
+    one chain of equal steps, which share their generated code.
     """
-    keys, node, earlier = ["src"], F.col("dst").alias("src"), []
-    for step in range(_STEPS):
+    keys = [name for name in links.columns if name not in ("dst", "share")]
+    receiver = F.expr("nvl(dst, src) AS src"), F.expr("if(share IS NULL, age + 1, 0) AS age")
+    arriving = F.expr(f"sum(if(share = 0, 1, nvl({damping}D * share, 1) * mass)) AS mass")
+    for _ in range(_STEPS):
         if salts is not None:
-            mass = mass.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            keys = ["src", "salt"]
-        earlier.append(F.expr(f"max(if(share IS NULL, mass_{step}, NULL)) AS mass_{step}"))
-        arriving = f"1 + {damping}D * coalesce(sum(share * mass_{step}), 0) AS mass_{step + 1}"
-        sent = links.join(mass.hint("shuffle_hash"), keys)
-        mass = sent.groupBy(node).agg(*earlier, F.expr(arriving))
-    return mass
+            copies = F.when(F.col("age") == 0, salts).otherwise(1)
+            mass = mass.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        mass = mass.hint("shuffle_hash").join(links, keys, "left").groupBy(*receiver).agg(arriving)
+    steps = (f"max(if(age = {_STEPS - n}, mass, NULL)) AS mass_{n}" for n in range(_STEPS + 1))
+    return mass.groupBy("src").agg(F.min("age").alias("age"), *map(F.expr, steps))
 
 
 def _change(step: int) -> str:
@@ -74,7 +79,7 @@ def _blend(weights: np.ndarray, terms: Sequence[str]) -> Column:
 
 
 def _best_weights(masses: DataFrame, plain: np.ndarray) -> np.ndarray:
-    """Weights of sum 1 under which the steps' changes cancel best, if they clearly beat ``plain``."""
+    """Weights of sum 1 under which the steps' changes cancel best, if far better than ``plain``."""
     upper = np.triu_indices(_STEPS)
     products = [f"sum({_change(row)} * {_change(column)})" for row, column in zip(*upper)]
     gram = np.zeros((_STEPS, _STEPS))
@@ -87,9 +92,11 @@ def _best_weights(masses: DataFrame, plain: np.ndarray) -> np.ndarray:
     return weights if weights @ gram @ weights < gram[-1, -1] / 4 else plain
 
 
-def _converge(links: DataFrame, salts: Column | None, damping: float, tolerance: float) -> DataFrame:
+def _converge(
+    links: DataFrame, salts: Column | None, damping: float, tolerance: float
+) -> DataFrame:
     plain = np.eye(_STEPS)[-1]
-    mass = links.where(F.col("share").isNull()).select("src", F.lit(1.0).alias("mass_0"))
+    mass = links.where(F.col("share").isNull()).select("src", "age", F.lit(1.0).alias("mass"))
     spent = None
     for cycle in itertools.count():
         state = materialize(_cycle(links, mass, salts, damping))
@@ -100,8 +107,9 @@ def _converge(links: DataFrame, salts: Column | None, damping: float, tolerance:
         residual = _blend(weights, [_change(step) for step in range(_STEPS)])
         worst, total = state.rows.agg(F.max(F.abs(residual)), F.sum(best)).first()
         if not state.count or worst <= tolerance:
-            return state.rows.select(F.col("src").alias("node"), (best / F.lit(total)).alias("rank"))
-        mass, spent = state.rows.select("src", F.greatest(best, F.lit(1.0)).alias("mass_0")), state
+            return state.rows.select("src", best / F.lit(total)).toDF("node", "rank")
+        mass = state.rows.select("src", "age", F.greatest(best, F.lit(1.0)).alias("mass"))
+        spent = state
 
 
 def pagerank(graph: Snapshot, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -112,13 +120,18 @@ def pagerank(graph: Snapshot, damping: float = 0.85, tolerance: float = 1e-8) ->
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     tasks, hot = _task_count(graph), hot_keys(graph.rows, ["src"])
-    links, keys, salts = _links(graph, hot), ["src"], None
+    links, keys, salts = _links(graph, hot).withColumn("age", F.lit(0)), ["src", "age"], None
     if hot:
         salts = F.when(is_hot(["src"], hot), tasks).otherwise(1)
-        links, keys = links.withColumn("salt", F.pmod(F.hash("dst"), salts)), ["src", "salt"]
+        links, keys = links.withColumn("salt", F.pmod(F.hash("dst"), salts)), [*keys, "salt"]
     written = materialize(links)
 
-    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.constraintPropagation.enabled": False,
+    }
     with settings(links.sparkSession, fixed_plan):
         links = written.rows.repartition(tasks, *keys).persist()
         try:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions import json_text
-from postlake.schemas import RAW_POST
+from postlake.functions.json_text import bracketed, framed_sql, is_sole_value, record_sql
+from postlake.schemas import RAW_POST, struct
 
 
 def is_blank() -> Column:
@@ -14,56 +14,63 @@ def is_blank() -> Column:
     return ~F.col("payload").rlike(r"[^ \t]")
 
 
+def is_record() -> Column:
+    """Whether a parsed line holds a raw post."""
+    return F.col("record").isNotNull()
+
+
+def is_malformed() -> Column:
+    """Whether a parsed line is neither a record nor blank."""
+    return F.col("reason").isNotNull()
+
+
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. A plain projection would be copied into every filter that uses it."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json_value(lines: DataFrame, name: str, as_type: str) -> DataFrame:
-    """Add column ``name``: ``payload`` if it is exactly one JSON value of ``as_type``, else null."""
-    parsed = _computed_once(lines, "_bracketed", F.expr(json_text.bracketed_sql("payload")))
-    value = F.expr(json_text.sole_value_sql("payload", "_bracketed", as_type))
-    return _computed_once(parsed, name, value)
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_record``, the raw post as ``record``, and the ``reason`` why a line is malformed.
+def parse_lines(lines: DataFrame, community_field: str = "community") -> DataFrame:
+    """Add the raw post in ``payload`` as ``record``, or the ``reason`` why the line is malformed.
 
     The reason is ``not_json``, ``not_object`` or ``wrong_type``. Missing and unknown fields are
-    no fault, and a blank line is neither a record nor malformed. Every field is checked, but only
-    those that the caller reads are converted.
+    no fault, and a blank line gets neither. Name ``community_field`` for the files of a collector
+    that calls the community something else.
     """
-    rows = with_json_value(lines, "_members", json_text.members_type(RAW_POST))
-    is_object, is_record = F.col("_members").isNotNull(), F.col("is_record")
-    well_typed = F.expr(json_text.well_typed_sql("_members", RAW_POST))
-    fields = ", ".join(
-        f"if(is_record, cast(_members.{field.name} AS {field.dataType.simpleString()}), NULL)"
-        f" AS {field.name}"
-        for field in RAW_POST
-    )
+    renamed = {"community": community_field}
+    schema = struct(**{renamed.get(field.name, field.name): field.dataType for field in RAW_POST})
+    framed = _computed_once(lines, "_framed", F.expr(framed_sql("payload", schema)))
+    record = F.expr(record_sql("payload", "_framed", schema)).cast(RAW_POST)
+    payload = F.col("payload")
     reason = (
-        F.when(is_record | is_blank(), None)
-        .when(is_object, "wrong_type")
-        .when(F.expr(json_text.sole_value_sql("payload", "_bracketed")).isNull(), "not_json")
+        F.when(is_record() | is_blank(), None)
+        .when(~is_sole_value(payload, bracketed(payload)), "not_json")
+        .when(payload.rlike(r"\A\s*\{"), "wrong_type")
         .otherwise("not_object")
     )
-    return (
-        _computed_once(rows, "is_record", is_object & well_typed)
-        .withColumns({"record": F.expr(f"struct({fields})"), "reason": reason})
-        .drop("_bracketed", "_members")
-    )
+    return _computed_once(framed, "record", record).drop("_framed").withColumn("reason", reason)
 
 
 def records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
     """The raw posts among parsed lines, after the line's columns named in ``keep``."""
-    return parsed.where("is_record").select(*keep, "record.*")
+    return parsed.where(is_record()).select(*keep, "record.*")
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
     """The malformed among parsed lines, with their origin, their text and the ``reason``."""
-    return parsed.where(F.col("reason").isNotNull()).drop("is_record", "record")
+    return parsed.where(is_malformed()).drop("record")
 
 
 def without_parsed_text(parsed: DataFrame) -> DataFrame:
     """Keep ``payload`` only for malformed lines, so that a record is not stored twice."""
-    return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return parsed.withColumn("payload", F.when(is_malformed(), F.col("payload")))
+
+
+def object_members(lines: DataFrame, *keep: str) -> DataFrame:
+    """One ``field_name`` and variant ``value`` per top-level field of each line that is an object."""
+    payload, parsed = F.col("payload"), F.col("_parsed")
+    members = F.try_variant_get(parsed, "$[0]", "map<string, variant>")
+    return (
+        _computed_once(lines, "_parsed", bracketed(payload))
+        .where(is_sole_value(payload, parsed))
+        .select(*keep, F.explode(members).alias("field_name", "value"))
+    )

@@ -35,7 +35,10 @@ def top_n(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The one first row of each key in ``order``. Null keys form one group."""
+    """The one first row of each key in ``order``. Null keys form one group.
+
+    Name the most varied key column first: sorting is fastest when that one decides.
+    """
     return top_n(rows, keys, order, 1, "_first").drop("_first")
 
 

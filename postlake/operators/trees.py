@@ -85,25 +85,31 @@ def subtree_totals(forest: Forest, value: str) -> DataFrame:
     the climb therefore delivers every comment to each ancestor exactly once, without ever listing
     the pairs of ancestors and descendants.
     """
-    totals = forest.rooted.select(
-        "id",
-        F.lit(0).cast("long").alias("children"),
-        F.lit(1).cast("long").alias("size"),
-        F.coalesce(value, F.lit(0)).alias("total"),
-        F.lit(0).alias("height"),
-    )
-    # The stride of one level comes last, so that the senders counted in the end are the children.
+
+    def own_totals(step: Snapshot) -> DataFrame:
+        total = F.coalesce(value, F.lit(0)).alias("total")
+        alone = map(F.expr, ["0L AS children", "1L AS size", "0 AS height"])
+        return step.rows.where("rooted").select("id", total, *alone)
+
+    # A comment joins in at the longest stride that it takes, so the long strides move few rows. The
+    # stride of one level comes last, so that the senders counted in the end are the children.
+    totals = own_totals(forest.passes[-1])
     for level in reversed(range(len(forest.passes) - 1)):
-        totals = (
+        ends = F.posexplode(F.array("id", "up")).alias("sent", "id")
+        moved = (
             totals.join(forest.climbing(level).select("id", "up"), "id", "left")
-            .select("size", "total", "height", F.posexplode(F.array("id", "up")).alias("sent", "id"))
+            .select("size", "total", "height", ends)
             .where(F.col("id").isNotNull())
+        )
+        joining = own_totals(forest.passes[level]).withColumnRenamed("children", "sent")
+        totals = (
+            moved.unionByName(joining)
             .groupBy("id")
             .agg(
                 F.sum("sent").alias("children"),
                 F.sum("size").alias("size"),
                 F.sum("total").alias("total"),
-                F.max(F.col("height") + F.col("sent") * 2**level).alias("height"),
+                F.max(F.col("height") + F.col("sent") * 2**level).cast("int").alias("height"),
             )
         )
     return totals

@@ -28,20 +28,20 @@ def normalize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing requests that cannot be served, and why."""
-    checked = listings.check_requests(Export(spark, data_dir).listing_requests)
-    return checked.dropna(subset="problem").select("request_id", "community", "problem")
+    """The listing requests that cannot be served, why, and how many posts their community has."""
+    data = Export(spark, data_dir)
+    return collection.unserved_requests(data.source_posts, data.listing_requests)
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw posts of every valid listing request; invalid ones are reported in the log."""
-    invalid = materialize(invalid_requests(spark, data_dir), problems=F.collect_set("problem"))
-    if invalid.count:
-        problems = ", ".join(sorted(invalid.measures["problems"]))
-        log.warning("%d invalid requests (%s), see %s", invalid.count, problems, invalid.folder.path)
     data = Export(spark, data_dir)
-    sightings = data.source_posts
-    return listings.serve_requests(sightings, data.listing_requests, last_batch_date(sightings))
+    sightings, requests = data.source_posts, data.listing_requests
+    invalid = materialize(listings.invalid_requests(requests), problems=F.collect_set("problem"))
+    if invalid.count:
+        problems, report = ", ".join(sorted(invalid.measures["problems"])), invalid.folder.path
+        log.warning("%d invalid requests (%s), see %s", invalid.count, problems, report)
+    return listings.serve_requests(sightings, requests, last_batch_date(sightings))
 
 
 def listing_top(spark: SparkSession, data_dir: str) -> DataFrame:

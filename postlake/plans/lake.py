@@ -51,7 +51,7 @@ def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw lines into records and dead letters, and return the dead letters."""
     lines = Export(spark, data_dir).raw_lines
-    _, dead_letters = run_quarantine(lines, scratch_folder(spark, "quarantine").path)
+    _, dead_letters = run_quarantine(lines, f"{Lake.temporary(spark).root}/quarantine")
     return dead_letters.select("line_id", "community", "ds", "reason", "payload")
 
 

@@ -36,36 +36,37 @@ def incremental_upsert(
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after every sighting has been landed exactly once."""
-    sightings = replay(Export(spark, data_dir).source_posts)
+    sightings = Export(spark, data_dir).post_feed(RawLanding.post_columns)
     return RawLanding(spark, _job_root(spark)).catch_up(sightings)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, dead letters and blank lines per folder, after routing every line."""
-    lines = replay(Export(spark, data_dir).raw_lines)
+    lines = Export(spark, data_dir).line_feed()
     return LineValidation(spark, _job_root(spark)).catch_up(lines)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's activity by the hour."""
-    sightings = replay(Export(spark, data_dir).source_posts)
+    sightings = Export(spark, data_dir).post_feed(HourlyActivity.post_columns)
     return HourlyActivity(spark, _job_root(spark)).catch_up(sightings)
 
 
 def stream_engagement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each post first reached high engagement, and whether it still has it."""
-    sightings = replay(Export(spark, data_dir).source_posts)
+    sightings = Export(spark, data_dir).post_feed(EngagementAlerts.post_columns)
     return EngagementAlerts(spark, _job_root(spark)).catch_up(sightings)
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most frequent title words of new posts, over a sliding day."""
-    sightings = replay(Export(spark, data_dir).source_posts)
+    sightings = Export(spark, data_dir).post_feed(TopWords.post_columns)
     return TopWords(spark, _job_root(spark)).catch_up(sightings)
 
 
 def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments written within their post's first hour."""
     data = Export(spark, data_dir)
-    feeds = replay(data.source_posts), replay(data.source_comments)
-    return EarlyComments(spark, _job_root(spark)).catch_up(*feeds)
+    posts = data.post_feed(EarlyComments.post_columns)
+    comments = data.comment_feed(EarlyComments.comment_columns)
+    return EarlyComments(spark, _job_root(spark)).catch_up(posts, comments)

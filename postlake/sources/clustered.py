@@ -11,11 +11,20 @@ from pyspark.sql.types import StructType
 from postlake.functions.sql_text import literal
 
 ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+# The greatest power of two within the number of buckets that Spark allows by default.
+MAX_BUCKETS = 65_536
 
 
 def bucket_count(rows: int) -> int:
     """The least power of two that keeps buckets of a table of ``rows`` rows at a handy size."""
-    return 1 << (max(rows - 1, 0) // ROWS_PER_BUCKET).bit_length()
+    needed = 1 << (max(rows - 1, 0) // ROWS_PER_BUCKET).bit_length()
+    return min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
+
+
+def worth_bucketing(rows: int) -> bool:
+    """Whether a table is large enough for the shuffles that bucketing saves to matter."""
+    return rows > MIN_BUCKETS * ROWS_PER_BUCKET
 
 
 def save_clustered(

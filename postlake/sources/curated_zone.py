@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from postlake.functions.times import date_partitions, partition_date
 from postlake.schemas import CURATED_POST, STRING, struct
+from postlake.session import settings
 from postlake.sources import files
 from postlake.sources.files import DAY_FOLDERS
 
 _FILE_SCHEMA = struct(CURATED_POST, **dict.fromkeys(DAY_FOLDERS, STRING))
 
+# Spark would start a listing job for each day; for a few narrow days that costs more than it saves.
+_FEW_DAYS = 31
+_FEW_DAYS_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}
+
 
 class CuratedZone:
     """One snapshot per batch date under ``root``, each split by the columns ``split_by``."""
@@ -44,27 +49,25 @@ class CuratedZone:
         new = [day for day in days if day not in known]
         counts = {}
         for day in known:
-            counts |= self._write(posts, [day], self.path(day), [], "static")
+            counts |= self._write(posts, [day], self.path(day), [], "overwrite")
         if new:
-            counts |= self._write(posts, new, self.root, DAY_FOLDERS, "dynamic")
+            counts |= self._write(posts, new, self.root, DAY_FOLDERS, "append")
         return counts
 
     def _write(
-        self, posts: DataFrame, days: list[dt.date], path: str, levels: list[str], scope: str
+        self, posts: DataFrame, days: list[dt.date], path: str, levels: list[str], mode: str
     ) -> dict[dt.date, int]:
-        written = Observation()
-        day_parts = date_partitions(F.col("ds"))
+        written, ds = Observation(), F.col("ds")
+        day_parts = date_partitions(ds)
         with files.many_folders(self.spark):
             (
-                posts.where(F.col("ds").isin(days))
+                posts.where(ds.isin(days))
                 .hint("rebalance", "ds", *self.split_by)
-                .observe(written, *(F.count_if(F.col("ds") == day).alias(str(day)) for day in days))
+                .observe(written, *(F.count_if(ds == day).alias(str(day)) for day in days))
                 .withColumns({level: day_parts[level] for level in levels})
                 .drop("ds")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", scope)
-                .partitionBy(*levels, *self.split_by)
-                .parquet(path)
+                .write.option("partitionOverwriteMode", "static")
+                .parquet(path, mode, [*levels, *self.split_by])
             )
         counts = written.get
         return {day: counts[str(day)] for day in days}
@@ -76,5 +79,6 @@ class CuratedZone:
         """
         paths = [self.root] if days is None else [self.path(day) for day in days]
         present = [path for path in paths if files.exists(self.spark, path)]
-        posts = files.read_folders(self.spark, self.root, present, "parquet", _FILE_SCHEMA)
+        with settings(self.spark, _FEW_DAYS_LISTING if days and len(days) <= _FEW_DAYS else {}):
+            posts = files.read_folders(self.spark, self.root, present, "parquet", _FILE_SCHEMA)
         return posts.select(partition_date().alias("ds"), *CURATED_POST.names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlake import schemas
+from postlake.sources.feed import DELIVERIES, file_stream, replay
 
 
 @dataclass(frozen=True)
@@ -19,8 +21,30 @@ class Export:
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, table: str) -> str:
+        """The file, or the folder of files, that holds a table."""
+        return f"{self.folder}/{table}.parquet"
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def _feed(self, table: str, rows: DataFrame) -> DataFrame:
+        """A table of several files is streamed where it lies; one of fewer is cut up first."""
+        if len(rows.inputFiles()) < DELIVERIES:
+            return replay(rows)
+        return file_stream(self.spark, self.path(table), "parquet", rows.schema, DELIVERIES)
+
+    def post_feed(self, columns: Sequence[str]) -> DataFrame:
+        """The given columns of :attr:`source_posts` as a stream of several deliveries."""
+        return self._feed("source_posts", self.source_posts.select(*columns))
+
+    def comment_feed(self, columns: Sequence[str]) -> DataFrame:
+        """The given columns of :attr:`source_comments` as a stream of several deliveries."""
+        return self._feed("source_comments", self.source_comments.select(*columns))
+
+    def line_feed(self) -> DataFrame:
+        """:attr:`raw_lines` as a stream of several deliveries."""
+        return self._feed("raw_lines", self.raw_lines)
 
     @property
     def source_posts(self) -> DataFrame:

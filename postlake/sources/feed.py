@@ -4,19 +4,34 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postlake.sources.scratch import scratch_folder
 
+DELIVERIES = 3
 
-def replay(rows: DataFrame, deliveries: int = 3, file_format: str = "parquet") -> DataFrame:
-    """All of ``rows``, unchanged, as a file stream that arrives in about ``deliveries`` parts."""
+# A delivery gets a file for each core, as far as the files still have this many rows.
+_MIN_FILE_ROWS = 5_000
+
+
+def file_stream(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType, deliveries: int
+) -> DataFrame:
+    """The files in ``folder`` as a stream that arrives in about ``deliveries`` parts."""
+    file_count = len(spark.read.load(folder, file_format, schema).inputFiles())
+    files_per_delivery = max(1, math.ceil(file_count / deliveries))
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_delivery)
+
+
+def replay(
+    rows: DataFrame, deliveries: int = DELIVERIES, file_format: str = "parquet"
+) -> DataFrame:
+    """All of ``rows``, unchanged, laid out as files in scratch space and read as a stream."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "feed").path
-    rows_per_file = math.ceil(rows.count() / deliveries)
-    rows.write.save(folder, file_format, "append", maxRecordsPerFile=rows_per_file)
-    file_count = len(spark.read.load(folder, file_format, rows.schema).inputFiles())
-    files_per_delivery = max(1, math.ceil(file_count / deliveries))
-    return spark.readStream.load(
-        folder, file_format, rows.schema, maxFilesPerTrigger=files_per_delivery
-    )
+    delivery_rows = rows.count() / deliveries
+    file_count = min(max(delivery_rows // _MIN_FILE_ROWS, 1), spark.sparkContext.defaultParallelism)
+    file_rows = math.ceil(delivery_rows / file_count)
+    rows.write.save(folder, file_format, "append", maxRecordsPerFile=file_rows)
+    return file_stream(spark, folder, file_format, rows.schema, deliveries)

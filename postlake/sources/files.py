@@ -24,8 +24,8 @@ def day_path(root: str, day: dt.date) -> str:
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for reading or writing a partitioned zone, where the cost is per folder.
 
-    A write stays spread over all cores even when it holds few bytes, and listing uses one task
-    per core instead of one per folder.
+    A write stays spread over all cores even when it holds few bytes. Listing uses one task per
+    core instead of one per folder, and reads folder names as text, so that ``007`` stays as it is.
     """
     cores = spark.sparkContext.defaultParallelism
     return settings(
@@ -33,6 +33,7 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
         {
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.sources.partitionColumnTypeInference.enabled": False,
         },
     )
 
@@ -46,11 +47,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_folders(
     spark: SparkSession, root: str, paths: Sequence[str], file_format: str, schema: StructType
 ) -> DataFrame:
-    """Read any number of ``paths`` under ``root``, with the columns that their folders name."""
+    """Read any number of ``paths`` under ``root``; each ``name=value`` folder gives a column."""
     if not paths:
         return no_rows(spark, schema)
     with many_folders(spark):
-        return spark.read.load(list(paths), file_format, schema, basePath=root)
+        reader = spark.read.options(basePath=root, ignoreInvalidPartitionPaths=True)
+        return reader.load(list(paths), file_format, schema)
 
 
 def resolve(spark: SparkSession, path: str):

@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts as a unit, at a cost that follows the size of the batch.
 
 Plain Parquet has no MERGE, and overwriting a folder that is being read destroys it. So each batch
-is written to a new folder, and a small numbered file then lists the folders that make up the table::
+is written to a new folder, and a small numbered file then lists the folders of the table::
 
     <root>/data/part_<random>/          the base, or one batch of changes
     <root>/versions/00000007.json       the parts in order, and a note from the writer
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from postlake.operators import joins
 from postlake.operators.merge import delete_matching, last_batch_wins
 from postlake.sources import files
-from postlake.sources.clustered import bucket_count, open_clustered, save_clustered
+from postlake.sources.clustered import bucket_count, open_clustered, save_clustered, worth_bucketing
 from postlake.sources.scratch import NewFolder, Snapshot, write_snapshot
 
 # Changes are merged with each other beyond this many batches, and into the base beyond this share.
@@ -54,6 +54,10 @@ class Version:
     note: Note
 
 
+def _is_large(rows: int, beside: Part) -> bool:
+    return rows > max(FOLD_SHARE * beside.rows, joins.BROADCAST_ROWS)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table under ``root``. Set ``repeats`` if batches may hold a key more than once."""
@@ -76,18 +80,29 @@ class KeyedTable:
         """The version that readers get now."""
         return next(self.versions(), Version(0, [], {}))
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them whatever is published later."""
-        return self._merge(self.current().parts)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The current rows, or those of an earlier ``version``. Later upserts do not change them."""
+        return self._merge((version or self.current()).parts)
 
-    def matching(self, batch: Snapshot) -> DataFrame:
+    def matching(self, batch: DataFrame, batch_rows: int) -> DataFrame:
         """The current rows whose key is in ``batch``. A small batch shuffles none of the table."""
-        wanted = batch.rows.select(*self.keys).distinct()
+        wanted = batch.select(*self.keys).distinct()
         hot = None if self.repeats else []
         return joins.lookup_join(
-            self.read(), wanted, self.keys, "left_semi", lookup_rows=batch.count, hot=hot
+            self.read(), wanted, self.keys, "left_semi", lookup_rows=batch_rows, hot=hot
         )
 
+    def candidates(self, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+        """The :meth:`matching` rows, or all rows if the batch is too large for filtering to pay."""
+        version = self.current()
+        if not version.parts:
+            return self.read(version)
+        if batch_rows is None:
+            batch_rows = batch.count()
+        if _is_large(batch_rows, beside=version.parts[0]):
+            return self.read(version)
+        return self.matching(batch, batch_rows)
+
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Publish the first version, empty or with ``rows``, unless there is one."""
         if self.current().number:
@@ -161,18 +176,18 @@ class KeyedTable:
         return kept.unionByName(changed.drop("_part"))
 
     def _write_base(self, rows: DataFrame, at_most: int, undo: ExitStack) -> Part:
-        folder, buckets = self._new_folder(undo), bucket_count(at_most)
-        rows, sort_by = rows.to(self.schema), self.sort_by or self.keys
-        if buckets == 1:
-            written = write_snapshot(rows.sortWithinPartitions(*sort_by), folder)
-            return Part(folder.name, written.count)
+        folder, rows = self._new_folder(undo), rows.to(self.schema)
+        if not worth_bucketing(at_most):
+            ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+            return Part(folder.name, write_snapshot(ordered, folder).count)
+        buckets, sort_by = bucket_count(at_most), self.sort_by or self.keys
         save_clustered(rows, folder.name, folder.path, self.keys, sort_by, buckets)
         return Part(folder.name, self.spark.table(folder.name).count(), buckets)
 
     def _tidy(self, parts: list[Part], undo: ExitStack) -> list[Part]:
         base, *changes = parts
         size = sum(part.rows for part in changes)
-        if size > max(FOLD_SHARE * base.rows, joins.BROADCAST_ROWS):
+        if _is_large(size, beside=base):
             return [self._write_base(self._merge(parts), base.rows + size, undo)]
         if len(changes) > MAX_CHANGE_PARTS:
             merged = write_snapshot(self._merge(changes).hint("rebalance"), self._new_folder(undo))

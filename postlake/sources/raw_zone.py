@@ -1,7 +1,12 @@
-"""The raw zone: JSON Lines under ``community=<name>/year=<yyyy>/month=<MM>/day=<dd>``."""
+"""The raw zone: JSON Lines under ``community=<name>/year=<yyyy>/month=<MM>/day=<dd>``.
+
+A zone that another collector filled, with a bare ``<name>`` for a community's folder, can be read
+as well.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +16,15 @@ from postlake.functions.json_text import encode_json
 from postlake.functions.times import date_partitions, day_folder, partition_date
 from postlake.operators.parsing import parse_lines, records
 from postlake.schemas import RAW_POST, STRING, struct
-from postlake.sources.files import DAY_FOLDERS, exists, many_folders, read_folders
+from postlake.sources.files import DAY_FOLDERS, exists, list_names, many_folders, read_folders
 
 FOLDERS = ["community", *DAY_FOLDERS]
 
 # Declared as text, or a community named in digits would be read back as a number.
 LINE_SCHEMA = struct(payload=STRING, **dict.fromkeys(FOLDERS, STRING))
 
+_BELOW_ROOT = re.compile(r"/(community=[^/]*|[^/]+/year=\d+)(/.*)?\Z")
+
 
 class RawZone:
     """Lands posts under ``root`` and reads them back."""
@@ -28,8 +35,8 @@ class RawZone:
 
     @classmethod
     def holding(cls, spark: SparkSession, paths: Sequence[str]) -> RawZone:
-        """The zone that ``paths``, its root or folders below it, belong to."""
-        roots = {path.partition("/community=")[0].rstrip("/") for path in paths}
+        """The zone that ``paths``, its root or folders and files below it, belong to."""
+        roots = {_BELOW_ROOT.sub("", path).rstrip("/") for path in paths}
         if len(roots) != 1:
             raise ValueError(f"expected paths of exactly one raw zone, got {sorted(roots)}")
         return cls(spark, roots.pop())
@@ -42,10 +49,12 @@ class RawZone:
         """
         folders = [*FOLDERS, *subfolders]
         placed = lines.withColumns(date_partitions(F.col("ds"))).select("payload", *folders)
+        # Replacing is done folder by folder, which a zone that is still empty can do without.
+        mode = "overwrite" if list_names(self.spark, self.root) else "append"
         with many_folders(lines.sparkSession):
             (
                 placed.hint("rebalance", *FOLDERS)
-                .write.mode("overwrite")
+                .write.mode(mode)
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(folders)
                 .text(self.root)
@@ -67,7 +76,11 @@ class RawZone:
         """The ``payload`` of every line in the zone, or under ``paths``, with its folder."""
         if paths is None:
             paths = [self.root] if exists(self.spark, self.root) else []
-        lines = read_folders(self.spark, self.root, paths, "text", LINE_SCHEMA)
+        dated = struct(payload=STRING, **dict.fromkeys(DAY_FOLDERS, STRING))
+        lines = read_folders(self.spark, self.root, paths, "text", dated)
+        if "community" not in lines.columns:
+            folder = F.regexp_extract(F.input_file_name(), r".*/([^/]+)/year=", 1)
+            lines = lines.withColumn("community", folder)
         return lines.select("community", partition_date().alias("ds"), "payload")
 
     def posts(self, paths: Sequence[str] | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -78,3 +80,13 @@ def materialize(rows: DataFrame, **measures: Column) -> Snapshot:
     The result outlives any executor, starts a fresh plan, and has a known size for later joins.
     """
     return write_snapshot(rows, scratch_folder(rows.sparkSession, "rows"), **measures)
+
+
+@contextmanager
+def held(rows: DataFrame, **measures: Column) -> Iterator[Snapshot]:
+    """Compute ``rows`` once for the block, and free the space after it."""
+    snapshot = materialize(rows, **measures)
+    try:
+        yield snapshot
+    finally:
+        snapshot.folder.remove()

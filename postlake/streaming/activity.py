@@ -45,10 +45,12 @@ class HourlyActivity(StreamingJob):
     only the hours that it touches are counted again from the log.
     """
 
+    post_columns = ("id", "community", "score", "num_comments", "fetched_at")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.log = DeliveryLog(spark, f"{self.root}/sightings", _SIGHTING)
-        self.hours = KeyedTable(spark, f"{self.root}/hours", _ACTIVITY, ["community", "window_start"])
+        self.hours = KeyedTable(spark, f"{self.root}/hours", _ACTIVITY, _ACTIVITY.names[:2])
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
         hour = F.unix_seconds(hour_start(F.col("fetched_at")))
@@ -57,9 +59,9 @@ class HourlyActivity(StreamingJob):
         ).select(*_SIGHTING.names, "day")
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        self.log.write(rows, delivery)
-        days, hours = rows.agg(F.collect_set("day"), F.collect_set("hour")).first()
-        self.hours.upsert(_activity(self.log.read(days).where(F.col("hour").isin(hours))))
+        touched = self.log.write(rows, delivery, "hour")
+        sightings = self.log.read(touched["day"]).where(F.col("hour").isin(touched["hour"]))
+        self.hours.upsert(_activity(sightings))
 
     def result(self) -> DataFrame:
         return self.hours.read()

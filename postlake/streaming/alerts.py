@@ -35,6 +35,7 @@ class EngagementAlerts(StreamingJob):
     """
 
     output_mode = "update"
+    post_columns = ("id", "community", "score", "num_comments", "created_utc", "fetched_at")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: running a delivery at a time, and state that a replay cannot spoil.
+"""What the streaming jobs share: one delivery at a time, and state that a replay cannot spoil.
 
 A delivery is one micro-batch. After a stop Spark runs the unfinished delivery again, with the same
 number and the same rows, so every write here either is idempotent or checks that number.
@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -22,7 +21,7 @@ from pyspark.sql.types import StructType
 from postlake.schemas import DATE, LONG, struct
 from postlake.sources import files
 from postlake.sources.keyed_table import KeyedTable
-from postlake.sources.scratch import Snapshot, materialize
+from postlake.sources.scratch import held
 
 
 class StreamingJob(ABC):
@@ -64,16 +63,6 @@ class StreamingJob(ABC):
         return self.result()
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[Snapshot]:
-    """Compute ``rows`` once for the block, and free the space after it."""
-    snapshot = materialize(rows)
-    try:
-        yield snapshot
-    finally:
-        snapshot.folder.remove()
-
-
 def add_counts(table: KeyedTable, increments: DataFrame, delivery: int) -> None:
     """Add one row of ``increments`` per key to a table of counts, once per delivery."""
     if table.current().note.get("delivery", -1) >= delivery:
@@ -81,9 +70,9 @@ def add_counts(table: KeyedTable, increments: DataFrame, delivery: int) -> None:
     keys = list(table.keys)
     counts = [name for name in table.schema.names if name not in keys]
     with held(increments) as added:
-        before = table.matching(added)
-        totals = added.rows.unionByName(before).groupBy(keys)
-        table.upsert(totals.agg(*(F.sum(name).alias(name) for name in counts)), {"delivery": delivery})
+        both = added.rows.unionByName(table.matching(added.rows, added.count))
+        totals = both.groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
+        table.upsert(totals, {"delivery": delivery})
 
 
 class DeliveryLog:
@@ -94,15 +83,22 @@ class DeliveryLog:
         self.root = root
         self.schema = struct(schema, day=DATE, delivery=LONG)
 
-    def write(self, rows: DataFrame, delivery: int) -> None:
-        """Record a delivery's rows, in place of those from an earlier attempt at it."""
-        (
-            rows.withColumn("delivery", F.lit(delivery))
-            .to(self.schema)
-            .hint("rebalance", "day")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root, "overwrite", ["day", "delivery"])
-        )
+    def write(self, rows: DataFrame, delivery: int, *periods: str) -> dict[str, list]:
+        """Record a delivery's rows, in place of those from an earlier attempt at it.
+
+        Returns the distinct values of ``day`` and of any further calendar columns in ``periods``.
+        """
+        touched = Observation()
+        with files.many_folders(rows.sparkSession):
+            (
+                rows.withColumn("delivery", F.lit(delivery))
+                .to(self.schema)
+                .hint("rebalance", "day", *periods)
+                .observe(touched, *(F.collect_set(name).alias(name) for name in ("day", *periods)))
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(self.root, "overwrite", ["day", "delivery"])
+            )
+        return {name: list(values) for name, values in touched.get.items()}
 
     def read(self, days: Sequence[dt.date]) -> DataFrame:
         """All that was recorded for ``days``."""

@@ -7,23 +7,19 @@ from pyspark.sql import functions as F
 
 from postlake.functions.times import HOUR_SECONDS
 from postlake.operators.joins import lookup_join
-from postlake.operators.merge import delete_matching, improvements
+from postlake.operators.merge import improvements
 from postlake.operators.normalize import without_stubs
-from postlake.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
+from postlake.operators.ranking import first_per_key
+from postlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from postlake.sources.keyed_table import KeyedTable
-from postlake.sources.scratch import Snapshot
+from postlake.sources.scratch import Snapshot, held
 from postlake.streaming.delivery import StreamingJob
 
 EARLY_SECONDS = HOUR_SECONDS
 
-_ITEM = struct(
-    is_post=BOOLEAN,
-    id=STRING,
-    post_id=STRING,
-    fetched_at=TIMESTAMP,
-    created_utc=DOUBLE,
-    community=STRING,
-)
+_SIGHTING = struct(post_id=STRING, fetched_at=TIMESTAMP, created_utc=DOUBLE, delivery=LONG)
+_POST = struct(_SIGHTING, community=STRING)
+_COMMENT = struct(_SIGHTING, comment_id=STRING)
 _MATCH = struct(comment_id=STRING, post_id=STRING, community=STRING, delay_seconds=DOUBLE)
 
 
@@ -31,53 +27,60 @@ class EarlyComments(StreamingJob):
     """The comments written within an hour of their post, whichever of the two arrives first.
 
     A post or comment counts by its earliest sighting, which can arrive last and so undo a match.
-    A stream-to-stream join cannot take a row back. This job keeps the earliest sightings in
-    ``items`` and judges again the comments that a delivery bears on; a withdrawn match stays in
-    ``matches`` without a delay.
+    A stream-to-stream join cannot take a row back. This job keeps the earliest sightings, each with
+    the delivery that brought it, and judges again the comments that a delivery bears on. A
+    withdrawn match stays in ``matches`` without a delay.
     """
 
+    post_columns = ("id", "community", "created_utc", "fetched_at")
+    comment_columns = ("id", "post_id", "is_stub", "created_utc", "fetched_at")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.items = KeyedTable(spark, f"{self.root}/items", _ITEM, ["is_post", "id"])
+        self.posts = KeyedTable(spark, f"{self.root}/posts", _POST, ["post_id"])
+        self.comments = KeyedTable(spark, f"{self.root}/comments", _COMMENT, ["comment_id"])
         self.matches = KeyedTable(spark, f"{self.root}/matches", _MATCH, ["comment_id"])
 
     def prepare(self, post_sightings: DataFrame, comment_sightings: DataFrame) -> DataFrame:
-        posts = post_sightings.withColumns({"is_post": F.lit(True), "post_id": F.col("id")})
-        comments = without_stubs(comment_sightings).withColumn("is_post", F.lit(False))
-        return posts.to(_ITEM).union(comments.to(_ITEM)).dropna(subset="created_utc")
+        posts = post_sightings.select(*self.post_columns).withColumnRenamed("id", "post_id")
+        comments = without_stubs(comment_sightings.select(*self.comment_columns))
+        both = posts.unionByName(
+            comments.withColumnRenamed("id", "comment_id"), allowMissingColumns=True
+        )
+        return both.dropna(subset="created_utc")
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        before = self.items.read()
-        earlier = improvements(before, rows, self.items.keys, ["fetched_at"], F.asc)
-        # The items are published after the matches, so a replay can still tell what has changed.
-        with self.items.upserting(earlier) as changed:
-            verdicts = self._judge(before, changed)
-            standing = self.result().select("comment_id", F.lit(True).alias("was_match"))
-            news = verdicts.join(standing, "comment_id", "left")
-            self.matches.upsert(news.where(F.col("delay_seconds").isNotNull() | F.col("was_match")))
-
-    def _judge(self, before: DataFrame, changed: Snapshot) -> DataFrame:
-        """A verdict on each changed comment and on each comment of a changed post."""
-        is_post = F.col("is_post")
-        unchanged = delete_matching(before, changed.rows, self.items.keys, changed.count, hot=[])
+        size, is_post = rows.count(), F.col("comment_id").isNull()
+        for table, kind in ((self.posts, is_post), (self.comments, ~is_post)):
+            arrived = rows.where(kind).withColumn("delivery", F.lit(delivery))
+            stored = table.candidates(arrived, size)
+            table.upsert(improvements(stored, arrived, table.keys, ["fetched_at"], F.asc))
+        with held(self._affected_comments(delivery, size)) as comments:
+            self.matches.upsert(self._verdicts(comments))
 
-        def bearing_on(kind: DataFrame, causes: DataFrame, hot: list[int] | None) -> DataFrame:
-            post_ids = causes.select("post_id").distinct()
-            return lookup_join(
-                kind, post_ids, ["post_id"], "left_semi", lookup_rows=changed.count, hot=hot
-            )
+    def _affected_comments(self, delivery: int, size: int) -> DataFrame:
+        """The comments that a delivery of ``size`` rows changed, or whose post it changed."""
+        changed, comments = F.col("delivery") == delivery, self.comments.read()
+        posts = self.posts.read().where(changed).select("post_id")
+        waiting = lookup_join(
+            comments.where(~changed), posts, ["post_id"], "left_semi", lookup_rows=size
+        )
+        affected = comments.where(changed).unionByName(waiting)
+        return affected.select("comment_id", "post_id", "created_utc")
 
-        new_posts, new_comments = changed.rows.where(is_post), changed.rows.where(~is_post)
-        comments = new_comments.unionByName(bearing_on(unchanged.where(~is_post), new_posts, None))
-        posts = new_posts.unionByName(bearing_on(unchanged.where(is_post), new_comments, []))
-        delay = F.col("created_utc") - F.col("posted_utc")
-        return lookup_join(
-            comments.select(F.col("id").alias("comment_id"), "post_id", "created_utc"),
-            posts.select("post_id", "community", F.col("created_utc").alias("posted_utc")),
-            ["post_id"],
-            "left",
-            lookup_rows=changed.count,
-        ).withColumn("delay_seconds", F.when(delay.between(0, EARLY_SECONDS), delay))
+    def _verdicts(self, comments: Snapshot) -> DataFrame:
+        """The matches among ``comments``, and a withdrawal for each that has ceased to be one."""
+        posts = self.posts.candidates(comments.rows, comments.count).select(
+            "post_id", "community", F.col("created_utc").alias("posted_utc")
+        )
+        early = (
+            lookup_join(comments.rows, posts, ["post_id"], lookup_rows=comments.count)
+            .withColumn("delay_seconds", F.col("created_utc") - F.col("posted_utc"))
+            .where(F.col("delay_seconds").between(0, EARLY_SECONDS))
+        )
+        former = self.matches.matching(comments.rows, comments.count).select("comment_id")
+        verdicts = early.unionByName(former, allowMissingColumns=True)
+        return first_per_key(verdicts, ["comment_id"], [F.asc_nulls_last("delay_seconds")])
 
     def result(self) -> DataFrame:
         return self.matches.read().where(F.col("delay_seconds").isNotNull())

@@ -6,35 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.normalize import normalize_posts
-from postlake.schemas import STRING, struct
-from postlake.sources.export import batch_dates
+from postlake.operators.ranking import first_per_key
+from postlake.schemas import POST_CONTENT, STRING, TIMESTAMP, struct
 from postlake.sources.raw_zone import RawZone
-from postlake.streaming.delivery import DeliveryLog, StreamingJob, held
+from postlake.streaming.delivery import DeliveryLog, StreamingJob
 
-_SIGHTING = struct(id=STRING, extracted_at=STRING)
+_SIGHTING = struct(id=STRING, fetched_at=TIMESTAMP)
 
 
 class RawLanding(StreamingJob):
     """Appends each distinct sighting to ``<root>/raw``, however often it is delivered.
 
     A delivery adds a ``delivery=<n>`` folder to each community day that it touches. Copies of a
-    sighting share their batch date, so a delivery is checked only against the keys landed for its
-    own dates.
+    sighting share their batch date, so a delivery is checked only against the keys that earlier
+    ones brought for its own dates.
     """
 
+    post_columns = (*POST_CONTENT, "fetched_at", "ds")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.zone = RawZone(spark, f"{self.root}/raw")
-        self.landed = DeliveryLog(spark, f"{self.root}/landed_keys", _SIGHTING)
+        self.seen = DeliveryLog(spark, f"{self.root}/seen", _SIGHTING)
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        return normalize_posts(sightings, "ds")
+        return sightings.select(*self.post_columns)
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        known = self.landed.read(batch_dates(rows)).where(F.col("delivery") < delivery)
-        with held(rows.dropDuplicates(_SIGHTING.names).join(known, _SIGHTING.names, "anti")) as new:
-            self.zone.land(new.rows.withColumn("delivery", F.lit(delivery)), "delivery")
-            self.landed.write(new.rows.withColumnRenamed("ds", "day"), delivery)
+        key = _SIGHTING.names
+        days = self.seen.write(rows.withColumnRenamed("ds", "day"), delivery)["day"]
+        known = self.seen.read(days).where(F.col("delivery") < delivery).select(key).distinct()
+        posts = first_per_key(normalize_posts(rows, "ds", "fetched_at"), key, [F.asc("ds")])
+        new = posts.join(known, key, "left_anti")
+        self.zone.land(new.withColumn("delivery", F.lit(delivery)), "delivery")
 
     def result(self) -> DataFrame:
         return self.zone.posts()

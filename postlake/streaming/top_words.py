@@ -41,6 +41,8 @@ class TopWords(StreamingJob):
     When an earlier sighting arrives late, the words of the one it displaces are taken back.
     """
 
+    post_columns = tuple(_POST.names)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.posts = KeyedTable(spark, f"{self.root}/posts", _POST, ["id"])
@@ -50,10 +52,10 @@ class TopWords(StreamingJob):
         return sightings.dropna(subset=["title", "created_utc"]).select(_POST.names)
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        earlier = improvements(self.posts.read(), rows, ["id"], ["fetched_at"], F.asc)
+        earlier = improvements(self.posts.candidates(rows), rows, ["id"], ["fetched_at"], F.asc)
         # The posts are published after the counts, so a replay can still tell what has changed.
         with self.posts.upserting(earlier) as added:
-            displaced = self.posts.matching(added).withColumn("sign", F.lit(-1))
+            displaced = self.posts.matching(added.rows, added.count).withColumn("sign", F.lit(-1))
             changes = added.rows.withColumn("sign", F.lit(1)).unionByName(displaced)
             add_counts(self.counts, _window_counts(changes), delivery)
 

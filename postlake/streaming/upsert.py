@@ -11,8 +11,9 @@ from postlake.jobs.load import merge_newer_posts
 from postlake.operators.conform import rejection
 from postlake.operators.curation import has_creation_time, has_valid_score
 from postlake.operators.parsing import parse_lines
+from postlake.sources.scratch import held
 from postlake.sources.warehouse import Warehouse
-from postlake.streaming.delivery import StreamingJob, held
+from postlake.streaming.delivery import StreamingJob
 
 
 def landed_lines(spark: SparkSession, raw_root: str, delivery_bytes: int = 2**38) -> DataFrame:
@@ -39,7 +40,7 @@ class IncrementalUpsert(StreamingJob):
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         (text,) = lines.columns
-        return lines.select(F.col("_metadata.file_path").alias("file"), F.col(text).alias("payload"))
+        return lines.select("_metadata.file_path", text).toDF("file", "payload")
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
         curatable = has_valid_score() & has_creation_time()
@@ -51,7 +52,7 @@ class IncrementalUpsert(StreamingJob):
             .where(curatable | rejected)
             .withColumn("payload", F.when(rejected, F.col("payload")))
         )
-        run_date = self.run_date or dt.datetime.now(dt.UTC).date()
+        run_date = self.run_date or dt.datetime.now(dt.timezone.utc).date()
         with held(judged) as lines:
             lines.rows.where(rejected).select("file", "reason", "payload").write.parquet(
                 f"{self.root}/rejected/delivery={delivery}", "overwrite"

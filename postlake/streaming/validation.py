@@ -9,7 +9,8 @@ from postlake.analytics.raw_health import line_counts
 from postlake.operators.parsing import dead_letters, parse_lines, records, without_parsed_text
 from postlake.schemas import DATE, LONG, STRING, struct
 from postlake.sources.keyed_table import KeyedTable
-from postlake.streaming.delivery import StreamingJob, add_counts, held
+from postlake.sources.scratch import held
+from postlake.streaming.delivery import StreamingJob, add_counts
 
 _COUNTS = struct(ds=DATE, community=STRING, record_count=LONG, dead_count=LONG, blank_count=LONG)
 
@@ -27,8 +28,8 @@ class LineValidation(StreamingJob):
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
         with held(without_parsed_text(parse_lines(rows))) as parsed:
-            outputs = {"records": records(parsed.rows, "ds"), "dead_letters": dead_letters(parsed.rows)}
-            for name, output in outputs.items():
+            good, bad = records(parsed.rows, "ds"), dead_letters(parsed.rows)
+            for name, output in (("records", good), ("dead_letters", bad)):
                 output.write.parquet(f"{self.root}/{name}/delivery={delivery}", "overwrite")
             add_counts(self.counts, line_counts(parsed.rows), delivery)
 

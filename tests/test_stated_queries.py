@@ -1,0 +1,22 @@
+"""Every query that SQL can state returns what its statement does."""
+
+import pytest
+
+from postlake.plans.directory import all_queries
+from postlake.plans.expected import expected_sql, stated_queries
+from tests.comparison import assert_matches_sql
+from tests.rows import plan
+
+_FORBIDDEN_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement(spark, small_dir, name):
+    result = all_queries()[name](spark, small_dir)
+
+    assert_matches_sql(result, expected_sql(name), small_dir)
+    assert [step for step in _FORBIDDEN_STEPS if step in plan(result)] == []
+
+
+def test_every_query_says_what_it_does():
+    assert [name for name, query in all_queries().items() if not query.__doc__] == []
