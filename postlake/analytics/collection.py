@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlake.functions.engagement import is_high_engagement
 from postlake.functions.text import digest
-from postlake.operators.listings import in_requested_communities, invalid_requests
+from postlake.functions.times import utc_day
+from postlake.operators.listings import (
+    DAILY_LIMIT,
+    daily_hot_listing,
+    in_requested_communities,
+    invalid_requests,
+)
 
 # The number of posts that the source serves per page.
 PAGE_SIZE = 100
@@ -31,6 +38,46 @@ def ingest_stats(sightings: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(sightings: DataFrame) -> DataFrame:
+    """How the sightings fetched on each UTC day are spread over the batches that deliver them.
+
+    ``share_delivered`` is the part of that day which is known ``lag_days`` later, and so tells how
+    long to wait before treating a day as complete. A negative lag comes from rerunning an old batch.
+    """
+    fetched_day = utc_day(F.unix_seconds("fetched_at"))
+    so_far = Window.partitionBy("fetched_day").orderBy("lag_days")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    delivered = F.sum("sighting_count")
+    return (
+        sightings.withColumn("fetched_day", fetched_day)
+        .groupBy("fetched_day", F.datediff("ds", "fetched_day").alias("lag_days"))
+        .agg(F.count("*").alias("sighting_count"))
+        .withColumn("share_delivered", delivered.over(so_far) / delivered.over(in_all))
+    )
+
+
+def listing_coverage(sightings: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
+    """How many of each community's posts, and of its high-engagement ones, are ever listed.
+
+    The daily job collects only the ``limit`` hottest, so this is what that limit costs.
+    """
+    post = ["id", "community"]
+    served = sightings.groupBy(post).agg(F.bool_or(is_high_engagement()).alias("high"))
+    caught = daily_hot_listing(sightings, limit).groupBy(post).agg(F.count("*").alias("days"))
+    listed = F.col("days").isNotNull()
+    return (
+        served.join(caught, post, "left")
+        .groupBy("community")
+        .agg(
+            F.count("*").alias("post_count"),
+            F.count_if(listed).alias("listed_count"),
+            F.count_if("high").alias("high_count"),
+            F.count_if(listed & F.col("high")).alias("listed_high_count"),
+        )
+        .withColumn("coverage", F.col("listed_count") / F.col("post_count"))
+    )
+
+
 def unserved_requests(sightings: DataFrame, requests: DataFrame) -> DataFrame:
     """The invalid requests, each with the number of posts that its community has to offer.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.analytics.collection import PAGE_SIZE
 from postlake.functions.text import named_author
 from postlake.functions.times import epoch_micros
 from postlake.operators.joins import hot_keys
 from postlake.operators.normalize import current_comments
-from postlake.operators.sequences import timeline
+from postlake.operators.ranking import latest_sighting
+from postlake.operators.timelines import Timeline, along_timelines
 from postlake.operators.trees import climb, subtree_totals
 
 
@@ -42,6 +44,37 @@ def discussion_summary(posts: DataFrame, comment_sightings: DataFrame) -> DataFr
     )
 
 
+def comment_backlog(post_sightings: DataFrame, comment_sightings: DataFrame) -> DataFrame:
+    """The posts that last reported more comments than have been collected, and the pages missing.
+
+    Comments are costly to fetch, so this is the list from which to plan the next fetches.
+    """
+    posts = latest_sighting(post_sightings, "id")
+    collected = (
+        current_comments(comment_sightings)
+        .groupBy(F.col("post_id").alias("id"))
+        .agg(F.count("*").alias("collected"), F.max("fetched_at").alias("last_collected_at"))
+    )
+    reported, found = F.col("num_comments"), F.zeroifnull("collected")
+    return (
+        posts.join(collected, "id", "left")
+        .where(reported > found)
+        .select(
+            "id",
+            "community",
+            reported.alias("reported"),
+            found.alias("collected"),
+            F.ceil((reported - found) / PAGE_SIZE).alias("missing_pages"),
+            "last_collected_at",
+        )
+    )
+
+
+def _last_states(events: DataFrame, post: Timeline) -> DataFrame:
+    matched = post.previous(events, F.col("state"), "match")
+    return matched.where(F.col("id").isNotNull()).select("id", "post_id", "match.*")
+
+
 def post_state_at_comment(comment_sightings: DataFrame, post_sightings: DataFrame) -> DataFrame:
     """Give each comment the last sighting of its post at or before the moment it was written.
 
@@ -54,6 +87,7 @@ def post_state_at_comment(comment_sightings: DataFrame, post_sightings: DataFram
         F.col("num_comments").alias("post_comments"),
     )
     # Positions count half microseconds: a sighting comes before a comment of the same instant.
+    # An undated comment has no position, which puts it before every sighting.
     sightings = post_sightings.select(
         F.col("id").alias("post_id"),
         (F.unix_micros("fetched_at") * 2).alias("position"),
@@ -62,19 +96,10 @@ def post_state_at_comment(comment_sightings: DataFrame, post_sightings: DataFram
     comments = current_comments(comment_sightings).select(
         "id", "post_id", (epoch_micros(F.col("created_utc")) * 2 + 1).alias("position")
     )
-    # An undated comment gets a timeline of its own, on which there is nothing before it.
-    own_line = F.when(F.col("position").isNull(), F.col("id")).otherwise("")
-    events = (
-        sightings.distinct()
-        .unionByName(comments, allowMissingColumns=True)
-        .withColumn("undated", own_line)
-    )
-
-    keys = ["post_id", "undated"]
+    events = sightings.unionByName(comments, allowMissingColumns=True)
     mentions = sightings.select("post_id").union(comment_sightings.select("post_id"))
-    hot = hot_keys(mentions.withColumn("undated", F.lit("")), keys)
-    matched = timeline(keys, F.col("position"), hot).previous(events, F.col("state"), "match")
-    return matched.where(F.col("id").isNotNull()).select("id", "post_id", "match.*")
+    hot = hot_keys(mentions, ["post_id"])
+    return along_timelines(events, ["post_id"], F.col("position"), _last_states, hot)
 
 
 def comment_depths(comment_sightings: DataFrame) -> DataFrame:

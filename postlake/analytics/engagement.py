@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions.engagement import engagement_ratio, is_high_engagement
 from postlake.operators.joins import lookup_join
+from postlake.operators.quantiles import value_at, value_ranks
 from postlake.operators.ranking import top_n
-from postlake.operators.sequences import value_at, value_ranks
 from postlake.sources.scratch import materialize
 
 _POINT = ["community", "num_comments", "score"]
@@ -107,21 +107,20 @@ def high_engagement_posts(
 
 
 def engagement_outliers(posts: DataFrame, spread: int = 3) -> DataFrame:
-    """Posts scored more than ``spread`` interquartile ranges above their community's third quartile.
+    """Posts scored over ``spread`` interquartile ranges above their community's third quartile.
 
-    The quartiles are exact. Outlying scores are picked in the histogram, and only then matched to
-    the posts that have them.
+    The quartiles are exact and come from the histogram of scores, so no posts are sorted.
     """
     ranks = materialize(value_ranks(posts, ["community"], "score"))
-    quartiles = ranks.rows.groupBy("community").agg(
-        value_at("score", F.ceil(F.col("total") / 4)).alias("q1"),
-        value_at("score", F.ceil(F.col("total") * 3 / 4)).alias("q3"),
+    quartiles = materialize(
+        ranks.rows.groupBy("community").agg(
+            value_at("score", F.ceil(F.col("total") / 4)).alias("q1"),
+            value_at("score", F.ceil(F.col("total") * 3 / 4)).alias("q3"),
+        )
     )
     q1, q3 = F.col("q1").cast("long"), F.col("q3").cast("long")
-    outlying = (
-        lookup_join(ranks.rows, quartiles, ["community"], lookup_rows=ranks.count)
-        .where(F.col("score") > q3 + spread * (q3 - q1))
-        .withColumn("share_below", F.col("below") / F.col("total"))
-    )
-    found = lookup_join(posts, outlying, ["community", "score"], lookup_rows=ranks.count)
-    return found.select("id", "community", "score", "q1", "q3", "share_below")
+    compared = lookup_join(posts, quartiles.rows, ["community"], lookup_rows=quartiles.count)
+    outliers = compared.where(F.col("score") > q3 + spread * (q3 - q1))
+    ranked = lookup_join(outliers, ranks.rows, ["community", "score"], lookup_rows=ranks.count)
+    share_below = (F.col("below") / F.col("total")).alias("share_below")
+    return ranked.select("id", "community", "score", "q1", "q3", share_below)

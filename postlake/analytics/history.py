@@ -7,15 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.text import digest, named_author
 from postlake.functions.times import HOUR_MICROS
 from postlake.operators.curation import usable
-from postlake.operators.joins import hot_keys
 from postlake.operators.listings import DAILY_LIMIT, daily_hot_listing
-from postlake.operators.sequences import Ordering, run_of_days, timeline
+from postlake.operators.timelines import Timeline, along_timelines, run_of_days
 
-
-def _post_timelines(sightings: DataFrame) -> Ordering:
-    return timeline(["id"], F.unix_micros("fetched_at"), hot_keys(sightings, ["id"]))
+_TRACKED = ["score", "num_comments", "stickied"]
+_MEASURED = ["fetched_at", "score", "num_comments"]
+_EDITABLE = ["title", "author", "url", "selftext"]
 
 
 def posts_as_of(sightings: DataFrame, cutoff: dt.date | None) -> DataFrame:
@@ -40,32 +40,28 @@ def posts_as_of(sightings: DataFrame, cutoff: dt.date | None) -> DataFrame:
     )
 
 
+def _versions(seen: DataFrame, post: Timeline) -> DataFrame:
+    state, starts = F.struct(*_TRACKED), F.col("starts")
+    seen = post.previous(seen, state, "before")
+    seen = seen.withColumn("starts", (~state.eqNullSafe(F.col("before"))).cast("int"))
+    seen = post.total_before(seen, starts, "earlier_starts")
+    seen = post.following(seen, F.when(starts == 1, F.col("fetched_at")), "valid_to")
+    version = (F.col("earlier_starts") + starts).cast("int").alias("version_no")
+    return seen.groupBy("id", version, *_TRACKED).agg(
+        F.min("fetched_at").alias("valid_from"),
+        F.min("valid_to").alias("valid_to"),
+        F.count("*").alias("sighting_count"),
+    )
+
+
 def version_history(sightings: DataFrame) -> DataFrame:
     """One row per stretch of time in which a post's score, comments and pin stayed the same."""
-    tracked = ["score", "num_comments", "stickied"]
-    posts, state = _post_timelines(sightings), F.struct(*tracked)
-    seen = usable(sightings).select("id", "fetched_at", *tracked).distinct()
-    marked = posts.previous(seen, state, "before").withColumn(
-        "starts", (~state.eqNullSafe(F.col("before"))).cast("int")
-    )
-    version = (F.col("earlier_starts") + F.col("starts")).cast("int").alias("version_no")
-    versions = (
-        posts.total_before(marked, F.col("starts"), "earlier_starts")
-        .groupBy("id", version, *tracked)
-        .agg(F.min("fetched_at").alias("fetched_at"), F.count("*").alias("sighting_count"))
-    )
-    return (
-        posts.following(versions, F.col("fetched_at"), "valid_to")
-        .withColumnRenamed("fetched_at", "valid_from")
-        .select("id", "version_no", *tracked, "valid_from", "valid_to", "sighting_count")
-    )
+    seen = usable(sightings).select("id", "fetched_at", *_TRACKED)
+    return along_timelines(seen, ["id"], F.unix_micros("fetched_at"), _versions)
 
 
-def score_velocity(sightings: DataFrame) -> DataFrame:
-    """The votes and comments that a post gained since its previous scored sighting."""
-    measured = ["fetched_at", "score", "num_comments"]
-    seen = sightings.where(F.col("score").isNotNull()).select("id", *measured).distinct()
-    steps = _post_timelines(sightings).previous(seen, F.struct(*measured), "before")
+def _gains(seen: DataFrame, post: Timeline) -> DataFrame:
+    steps = post.previous(seen, F.struct(*_MEASURED), "before")
     hours = (F.unix_micros("fetched_at") - F.unix_micros("before.fetched_at")) / HOUR_MICROS
     gain = F.col("score") - F.col("before.score")
     return steps.where(F.col("before").isNotNull()).select(
@@ -78,6 +74,43 @@ def score_velocity(sightings: DataFrame) -> DataFrame:
     )
 
 
+def score_velocity(sightings: DataFrame) -> DataFrame:
+    """The votes and comments that a post gained since its previous scored sighting."""
+    seen = sightings.where(F.col("score").isNotNull()).select("id", *_MEASURED)
+    return along_timelines(seen, ["id"], F.unix_micros("fetched_at"), _gains)
+
+
+def _edits(seen: DataFrame, post: Timeline) -> DataFrame:
+    steps = post.previous(seen, F.struct("fetched_at", *_EDITABLE), "before")
+    fields = ", ".join(f"'{name}', before.{name}, {name}" for name in _EDITABLE)
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("edited")
+    return (
+        steps.where(F.col("before").isNotNull())
+        .selectExpr("*", f"stack({len(_EDITABLE)}, {fields}) AS (field_name, old, new)")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "id",
+            "field_name",
+            change.alias("change"),
+            F.col("before.fetched_at").alias("last_unchanged_at"),
+            F.col("fetched_at").alias("first_changed_at"),
+        )
+    )
+
+
+def post_edits(sightings: DataFrame) -> DataFrame:
+    """Each title, author, link or body that was added, edited or removed between two sightings.
+
+    Removals say which earlier snapshots hold text that its author has since taken back. Whole
+    texts are compared, by their digests; null, empty and a deleted author all count as no text.
+    """
+    named = sightings.withColumn("author", named_author(F.col("author")))
+    digests = [digest(F.nullif(F.col(name), F.lit(""))).alias(name) for name in _EDITABLE]
+    seen = named.select("id", "fetched_at", *digests)
+    return along_timelines(seen, ["id"], F.unix_micros("fetched_at"), _edits)
+
+
 def hot_listing_streaks(sightings: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """The runs of consecutive batch days that a post spent in its community's hot listing."""
     post = ["community", "id"]

@@ -85,13 +85,13 @@ def frequent_words(posts: DataFrame, min_share: float = 0.001, error: float = 0.
             F.count("*").alias("words"),
         )
     )
-    merged = partial.agg(
+    # Without a group key, a task that has no rows would emit an empty sketch, which Spark rejects.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("words").alias("total_words"),
     )
     return (
-        merged.where(F.col("total_words") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_words")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_words")
         .toDF("word", "estimate", "total_words")
         .where(F.col("estimate") / F.col("total_words") >= min_share)
     )

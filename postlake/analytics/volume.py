@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from postlake.functions.engagement import is_high_engagement
 from postlake.functions.text import link_host
 from postlake.functions.times import utc_day, utc_hour
-from postlake.operators.sequences import value_at, value_ranks
+from postlake.operators.quantiles import value_at, value_ranks
+from postlake.sources.scratch import materialize
 
 
 def preview(posts: DataFrame, limit: int = 1000) -> DataFrame:
@@ -55,16 +56,20 @@ def posting_time_heatmap(posts: DataFrame) -> DataFrame:
     dated = posts.where(created > 0).withColumns(
         {"iso_weekday": F.weekday(utc_day(created)) + 1, "utc_hour": utc_hour(created)}
     )
+    scores = materialize(
+        dated.groupBy(*cell, "score").agg(
+            F.count("*").alias("posts"), F.count_if(is_high_engagement()).alias("high")
+        )
+    ).rows
     middle = (F.col("total") + 1) / 2
     lower, upper = (value_at("score", side(middle)).cast("double") for side in (F.floor, F.ceil))
     medians = (
-        value_ranks(dated, cell, "score")
+        value_ranks(scores, cell, "score", weight=F.col("posts"))
         .groupBy(cell)
         .agg(((lower + upper) / 2).alias("median_score"))
     )
-    counts = dated.groupBy(cell).agg(
-        F.count("*").alias("post_count"),
-        F.avg(is_high_engagement().cast("int")).alias("high_share"),
+    counts = scores.groupBy(cell).agg(
+        F.sum("posts").alias("post_count"), (F.sum("high") / F.sum("posts")).alias("high_share")
     )
     return counts.join(medians, cell).select(*cell, "post_count", "median_score", "high_share")
 

@@ -20,7 +20,7 @@ from postlake.operators.parsing import (
     without_parsed_text,
 )
 from postlake.sources.curated_zone import CuratedZone
-from postlake.sources.raw_zone import RawZone
+from postlake.sources.raw_zone import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,9 @@ def run_transform(
     run_date: dt.date,
     community_field: str = "community",
 ) -> list[CuratedBatch]:
-    """Curate each batch date under the raw zone's ``input_paths`` into the zone at ``output_path``.
+    """Curate each batch date under ``input_paths`` into the curated zone at ``output_path``.
+
+    The batch date is that of a file's folder, or ``run_date`` for files outside any raw zone.
 
     Each day's snapshot is replaced as a whole. A day with only blank lines is refused and keeps
     whatever snapshot it had, while the others go ahead; a day whose rows are all filtered out
@@ -61,7 +63,7 @@ def run_transform(
     """
     if not input_paths:
         raise EmptyInputError("no input paths were given")
-    lines = RawZone.holding(spark, input_paths).lines(input_paths)
+    lines = read_lines(spark, input_paths).withColumn("ds", F.coalesce("ds", F.lit(run_date)))
     raw_counts = dict(sorted(lines.groupBy("ds").agg(F.count_if(~is_blank())).collect()))
     days = [day for day, count in raw_counts.items() if count]
     if not days:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.models.backtest import Backtest, split_by_creation
-from postlake.sources.scratch import materialize
+from postlake.sources.scratch import held, materialize
 
 # The model is a matrix of communities by words that every task gets, so that scoring needs no
 # shuffle. The vocabulary is sized to keep it within this many cells.
@@ -19,6 +19,7 @@ MODEL_CELLS = 8_000_000
 MAX_VOCABULARY = 2**18
 
 _SMOOTHING = 0.05
+_SUGGESTION = "suggested_community"
 
 
 def _with_words(posts: DataFrame) -> DataFrame:
@@ -28,19 +29,23 @@ def _with_words(posts: DataFrame) -> DataFrame:
 
 def predict(training: DataFrame, posts: DataFrame) -> DataFrame:
     """Add ``suggested_community``. A post without a known word gets the largest community."""
-    known = materialize(_with_words(training).select("community", "words").dropna())
-    if not known.count:
-        return posts.withColumn("suggested_community", F.lit(None).cast("string"))
-    indexer = StringIndexer(inputCol="community", outputCol="label").fit(known.rows)
-    communities = list(indexer.labels)
-    size = max(1, min(MAX_VOCABULARY, MODEL_CELLS // len(communities)))
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size)
-    vectorizer = vocabulary.fit(known.rows)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(vectorizer.transform(indexer.transform(known.rows)))
+    texts = _with_words(training).select("community", "words").dropna()
+    with held(texts, longest=F.max(F.size("words"))) as known:
+        if not known.count:
+            return posts.withColumn(_SUGGESTION, F.lit(None).cast("string"))
+        indexer = StringIndexer(inputCol="community", outputCol="label").fit(known.rows)
+        communities = list(indexer.labels)
+        if not known.measures["longest"]:
+            return posts.withColumn(_SUGGESTION, F.lit(communities[0]))
+        size = max(1, min(MAX_VOCABULARY, MODEL_CELLS // len(communities)))
+        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size)
+        vectorizer = counter.fit(known.rows)
+        examples = vectorizer.transform(indexer.transform(known.rows))
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
 
     scored = model.transform(vectorizer.transform(_with_words(posts)))
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_community", labels=communities)
-    return naming.transform(scored).select(*posts.columns, "suggested_community")
+    naming = IndexToString(inputCol="prediction", outputCol=_SUGGESTION, labels=communities)
+    return naming.transform(scored).select(*posts.columns, _SUGGESTION)
 
 
 def backtest(posts: DataFrame, cutoff: dt.date) -> Backtest:

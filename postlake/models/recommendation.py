@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.analytics.authors import communities_of_authors
 from postlake.models.backtest import Backtest, split_by_creation
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import fan_out_join, lookup_join
 from postlake.operators.pairs import co_occurrences
 from postlake.operators.ranking import top_n
 from postlake.sources.scratch import Snapshot, held, materialize
@@ -22,15 +22,11 @@ def _popularity(authors: DataFrame) -> Snapshot:
     return materialize(sizes.select("candidate", F.row_number().over(by_size).alias("standing")))
 
 
-def _related(authors: DataFrame) -> DataFrame:
-    """Per ``community``, the others that its authors post in, with the share of them who do."""
+def _affinities(authors: DataFrame) -> Snapshot:
+    """The share of each ``community``'s authors who also post in a ``candidate``, if any do."""
     both_ways = "stack(2, item_a, item_b, both / sets_a, item_b, item_a, both / sets_b)"
-    return (
-        co_occurrences(authors, F.col("communities"))
-        .select(F.expr(both_ways).alias("community", "candidate", "affinity"))
-        .groupBy("community")
-        .agg(F.collect_list(F.struct("candidate", "affinity")).alias("related"))
-    )
+    pairs = co_occurrences(authors, F.col("communities"))
+    return materialize(pairs.select(F.expr(both_ways).alias("community", "candidate", "affinity")))
 
 
 def recommend(authors: DataFrame, limit: int = 3) -> DataFrame:
@@ -42,12 +38,10 @@ def recommend(authors: DataFrame, limit: int = 3) -> DataFrame:
     """
     profiled = authors.withColumn("profile", F.sha2(F.array_join("communities", " "), 256))
     profiles = materialize(profiled.select("profile", "communities").distinct()).rows
-    popularity = _popularity(authors)
+    popularity, affinities = _popularity(authors), _affinities(authors)
 
     own = profiles.select("profile", F.explode("communities").alias("community"))
-    by_affinity = lookup_join(own, _related(authors), ["community"]).select(
-        "profile", F.inline("related")
-    )
+    by_affinity = fan_out_join(own, affinities.rows, ["community"], affinities.count)
     standings = F.explode(F.sequence(F.lit(1), F.size("communities") + limit)).alias("standing")
     by_popularity = lookup_join(
         profiles.select("profile", standings),

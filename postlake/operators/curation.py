@@ -11,7 +11,7 @@ from postlake.functions.engagement import engagement_ratio, is_high_engagement
 from postlake.functions.text import clean_title
 from postlake.functions.times import epoch_to_timestamp
 from postlake.operators.ranking import first_per_key
-from postlake.schemas import RAW_POST
+from postlake.schemas import DOUBLE, RAW_POST
 
 # Of two versions of a post, the one that is greater in these columns is the newer.
 RECENCY = ["extracted_at", "score"]
@@ -37,6 +37,17 @@ def content_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in RAW_POST.names if name not in ("id", *RECENCY)]
 
 
+def fingerprint() -> Column:
+    """A hash of a post's content, to order versions that are never in the same batch."""
+    parts = []
+    for field in RAW_POST:
+        value = field.name
+        if field.dataType == DOUBLE:
+            value = f"try_cast(floor({value} * 1e6) AS bigint)"
+        parts.append(f"nvl(string({value}), chr(0))")
+    return F.expr(f"md5(concat_ws(chr(31), {', '.join(parts)}))")
+
+
 def dedupe_posts(posts: DataFrame, *within: str) -> DataFrame:
     """The newest version of each id across communities. Null ids count as one post."""
     order = [*map(F.desc_nulls_last, RECENCY), *content_order()]

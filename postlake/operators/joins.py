@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 _PROBED_ROWS_PER_HOT_KEY = 100
 
+_SALTS = 64
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold too many rows for one task.
@@ -64,6 +66,18 @@ def lookup_join(
     return shuffled.unionByName(in_place)
 
 
+def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], other_rows: int) -> DataFrame:
+    """Inner join to a much smaller ``other`` side, counted as ``other_rows``, that repeats its keys.
+
+    A small side is broadcast. Otherwise every key is salted, and the side copied for each salt.
+    """
+    if other_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), list(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -14,6 +14,12 @@ def post_discussion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return discussions.discussion_summary(data.stored_posts, data.source_comments)
 
 
+def comment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts with comments still to collect, and how many pages that takes."""
+    data = Export(spark, data_dir)
+    return discussions.comment_backlog(data.source_posts, data.source_comments)
+
+
 def post_score_at_comment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state in which each comment's post was last seen before the comment was written."""
     data = Export(spark, data_dir)

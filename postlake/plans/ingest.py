@@ -79,6 +79,16 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.ingest_stats(Export(spark, data_dir).source_posts)
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after being fetched each day's sightings are delivered."""
+    return collection.delivery_lag(Export(spark, data_dir).source_posts)
+
+
+def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each community's posts its daily 50 hottest ever include."""
+    return collection.listing_coverage(Export(spark, data_dir).source_posts)
+
+
 def batch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and sizes of each column in each incoming batch."""
     return collection.quality_profile(Export(spark, data_dir).source_posts)

@@ -108,6 +108,11 @@ def score_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.score_velocity(Export(spark, data_dir).source_posts)
 
 
+def post_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles, authors, links and bodies that changed or vanished between sightings."""
+    return history.post_edits(Export(spark, data_dir).source_posts)
+
+
 def hot_listing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days in a row posts stay among their community's 50 hottest."""
     return history.hot_listing_streaks(Export(spark, data_dir).source_posts)

@@ -5,4 +5,4 @@ FROM (SELECT *, DATE '2024-03-20' AS processed_date
       UNION ALL BY NAME SELECT * FROM stored_posts)
 QUALIFY row_number() OVER (PARTITION BY id
                            ORDER BY extracted_at DESC NULLS LAST, score DESC, ds IS NOT NULL,
-                                    {{post_fields}}) = 1
+                                    {{fingerprint}} DESC) = 1

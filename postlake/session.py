@@ -18,6 +18,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants a shuffle spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier ones back after it."""

@@ -61,8 +61,7 @@ class CuratedZone:
         day_parts = date_partitions(ds)
         with files.many_folders(self.spark):
             (
-                posts.where(ds.isin(days))
-                .hint("rebalance", "ds", *self.split_by)
+                files.by_folder(posts.where(ds.isin(days)), "ds", *self.split_by)
                 .observe(written, *(F.count_if(ds == day).alias(str(day)) for day in days))
                 .withColumns({level: day_parts[level] for level in levels})
                 .drop("ds")

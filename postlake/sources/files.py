@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlake.session import settings
+from postlake.session import settings, shuffle_partitions
 
 DAY_FOLDERS = ["year", "month", "day"]
 
+_MIN_WRITE_PARTITIONS = 1000
+
 
 def day_path(root: str, day: dt.date) -> str:
     """The folder of one batch date under ``root``."""
@@ -38,6 +40,19 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
+    """Gather rows so that small folders share a task and a large one is written by several.
+
+    Spark merges and splits the partitions by size. Starting from many keeps folders apart, so that
+    splitting a partition does not also splinter every small folder that happens to share it.
+    """
+    spark = rows.sparkSession
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    merging = all(spark.conf.get(name) == "true" for name in switches)
+    partitions = max(shuffle_partitions(spark), _MIN_WRITE_PARTITIONS if merging else 1)
+    return rows.hint("rebalance", partitions, *columns)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a dataset reads as before anything was written to it."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -45,19 +60,23 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_folders(
-    spark: SparkSession, root: str, paths: Sequence[str], file_format: str, schema: StructType
+    spark: SparkSession,
+    root: str | None,
+    paths: Sequence[str],
+    file_format: str,
+    schema: StructType,
 ) -> DataFrame:
     """Read any number of ``paths`` under ``root``; each ``name=value`` folder gives a column."""
     if not paths:
         return no_rows(spark, schema)
+    reader = spark.read.option("basePath", root) if root else spark.read
     with many_folders(spark):
-        reader = spark.read.options(basePath=root, ignoreInvalidPartitionPaths=True)
-        return reader.load(list(paths), file_format, schema)
+        return reader.load(list(paths), file_format, schema, ignoreInvalidPartitionPaths=True)
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system's object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -14,6 +14,7 @@ folder that no version lists, such as one from a stopped run, is never read. One
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
@@ -71,10 +72,9 @@ class KeyedTable:
 
     def versions(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        folder = f"{self.root}/versions"
-        for name in reversed(files.list_names(self.spark, folder)):
-            saved = json.loads(files.read_text(self.spark, f"{folder}/{name}"))
-            yield Version(saved["number"], [Part(**part) for part in saved["parts"]], saved["note"])
+        for number in range(self._last_number(), 0, -1):
+            saved = json.loads(files.read_text(self.spark, self._version_path(number)))
+            yield Version(number, [Part(**part) for part in saved["parts"]], saved["note"])
 
     def current(self) -> Version:
         """The version that readers get now."""
@@ -149,9 +149,23 @@ class KeyedTable:
         undo.callback(folder.remove)
         return folder
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.root}/versions/{number:08}.json"
+
+    def _last_number(self) -> int:
+        """Versions have no gaps, so a binary search spares listing a stream's long history."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_path(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
     def _publish(self, version: Version) -> None:
-        path = f"{self.root}/versions/{version.number:08}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(version)))
+        text = json.dumps(asdict(version))
+        files.publish_text(self.spark, self._version_path(version.number), text)
 
     def _scan(self, part: Part) -> DataFrame:
         path = f"{self.root}/data/{part.name}"

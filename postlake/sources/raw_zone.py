@@ -16,7 +16,8 @@ from postlake.functions.json_text import encode_json
 from postlake.functions.times import date_partitions, day_folder, partition_date
 from postlake.operators.parsing import parse_lines, records
 from postlake.schemas import RAW_POST, STRING, struct
-from postlake.sources.files import DAY_FOLDERS, exists, list_names, many_folders, read_folders
+from postlake.sources import files
+from postlake.sources.files import DAY_FOLDERS
 
 FOLDERS = ["community", *DAY_FOLDERS]
 
@@ -26,6 +27,23 @@ LINE_SCHEMA = struct(payload=STRING, **dict.fromkeys(FOLDERS, STRING))
 _BELOW_ROOT = re.compile(r"/(community=[^/]*|[^/]+/year=\d+)(/.*)?\Z")
 
 
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``payload`` of every line under ``paths``, with its folder's ``community`` and ``ds``.
+
+    The paths are a zone's root, or folders and files within it. Files that lie in no zone can be
+    read too, and have neither a community nor a date.
+    """
+    roots = {_BELOW_ROOT.sub("", path) for path in paths if _BELOW_ROOT.search(path)}
+    if len(roots) > 1:
+        raise ValueError(f"expected paths of one raw zone, got paths of {sorted(roots)}")
+    lines = files.read_folders(spark, min(roots, default=None), paths, "text", struct(payload=STRING))
+    if "community" not in lines.columns:
+        folder = F.regexp_extract(F.input_file_name(), r".*/([^/]+)/year=", 1)
+        lines = lines.withColumn("community", F.nullif(folder, F.lit("")))
+    ds = partition_date() if "day" in lines.columns else F.lit(None).cast("date")
+    return lines.select("community", ds.alias("ds"), "payload")
+
+
 class RawZone:
     """Lands posts under ``root`` and reads them back."""
 
@@ -33,14 +51,6 @@ class RawZone:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @classmethod
-    def holding(cls, spark: SparkSession, paths: Sequence[str]) -> RawZone:
-        """The zone that ``paths``, its root or folders and files below it, belong to."""
-        roots = {_BELOW_ROOT.sub("", path).rstrip("/") for path in paths}
-        if len(roots) != 1:
-            raise ValueError(f"expected paths of exactly one raw zone, got {sorted(roots)}")
-        return cls(spark, roots.pop())
-
     def write_lines(self, lines: DataFrame, *subfolders: str) -> None:
         """Write each ``payload`` under its ``community``, its ``ds`` and any ``subfolders``.
 
@@ -50,10 +60,10 @@ class RawZone:
         folders = [*FOLDERS, *subfolders]
         placed = lines.withColumns(date_partitions(F.col("ds"))).select("payload", *folders)
         # Replacing is done folder by folder, which a zone that is still empty can do without.
-        mode = "overwrite" if list_names(self.spark, self.root) else "append"
-        with many_folders(lines.sparkSession):
+        mode = "overwrite" if files.list_names(self.spark, self.root) else "append"
+        with files.many_folders(lines.sparkSession):
             (
-                placed.hint("rebalance", *FOLDERS)
+                files.by_folder(placed, *FOLDERS)
                 .write.mode(mode)
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(folders)
@@ -72,17 +82,10 @@ class RawZone:
         counts = rows.groupBy("community", "ds").agg(F.count("*").alias("record_count"))
         return counts.select("community", "ds", path.alias("path"), "record_count")
 
-    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The ``payload`` of every line in the zone, or under ``paths``, with its folder."""
-        if paths is None:
-            paths = [self.root] if exists(self.spark, self.root) else []
-        dated = struct(payload=STRING, **dict.fromkeys(DAY_FOLDERS, STRING))
-        lines = read_folders(self.spark, self.root, paths, "text", dated)
-        if "community" not in lines.columns:
-            folder = F.regexp_extract(F.input_file_name(), r".*/([^/]+)/year=", 1)
-            lines = lines.withColumn("community", folder)
-        return lines.select("community", partition_date().alias("ds"), "payload")
-
-    def posts(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The well-formed raw posts in the zone, or under ``paths``, with their folder's ``ds``."""
-        return records(parse_lines(self.lines(paths)), "ds")
+    def lines(self) -> DataFrame:
+        """Every line in the zone, as :func:`read_lines` gives it."""
+        return read_lines(self.spark, [self.root] if files.exists(self.spark, self.root) else [])
+
+    def posts(self) -> DataFrame:
+        """The well-formed raw posts in the zone, with their folder's ``ds``."""
+        return records(parse_lines(self.lines()), "ds")

@@ -84,16 +84,15 @@ class DeliveryLog:
         self.schema = struct(schema, day=DATE, delivery=LONG)
 
     def write(self, rows: DataFrame, delivery: int, *periods: str) -> dict[str, list]:
-        """Record a delivery's rows, in place of those from an earlier attempt at it.
+        """Record a delivery's distinct rows, in place of those from an earlier attempt at it.
 
         Returns the distinct values of ``day`` and of any further calendar columns in ``periods``.
         """
         touched = Observation()
+        entries = rows.withColumn("delivery", F.lit(delivery)).to(self.schema).distinct()
         with files.many_folders(rows.sparkSession):
             (
-                rows.withColumn("delivery", F.lit(delivery))
-                .to(self.schema)
-                .hint("rebalance", "day", *periods)
+                files.by_folder(entries, "day")
                 .observe(touched, *(F.collect_set(name).alias(name) for name in ("day", *periods)))
                 .write.option("partitionOverwriteMode", "dynamic")
                 .parquet(self.root, "overwrite", ["day", "delivery"])

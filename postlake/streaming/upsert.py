@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.jobs.load import merge_newer_posts
 from postlake.operators.conform import rejection
-from postlake.operators.curation import has_creation_time, has_valid_score
+from postlake.operators.curation import fingerprint, has_creation_time, has_valid_score
 from postlake.operators.parsing import parse_lines
 from postlake.sources.scratch import held
 from postlake.sources.warehouse import Warehouse
@@ -57,8 +57,8 @@ class IncrementalUpsert(StreamingJob):
             lines.rows.where(rejected).select("file", "reason", "payload").write.parquet(
                 f"{self.root}/rejected/delivery={delivery}", "overwrite"
             )
-            posts = lines.rows.where(~rejected).withColumn("processed_date", F.lit(run_date))
-            merge_newer_posts(self.warehouse, posts)
+            stamps = {"processed_date": F.lit(run_date), "fingerprint": fingerprint()}
+            merge_newer_posts(self.warehouse, lines.rows.where(~rejected).withColumns(stamps))
 
     def result(self) -> DataFrame:
         return self.warehouse.posts()

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake.operators import joins, pairs
+from postlake.operators.quantiles import value_ranks
 from postlake.operators.ranking import top_n
-from postlake.operators.sequences import Ordering, value_ranks
+from postlake.operators.timelines import along_timelines
 from postlake.session import settings
 from tests.rows import bag, frame, plan, values
 
@@ -35,6 +36,13 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert bag(joined) == bag(rows.join(lookup, "key", how))
 
 
+def test_fan_out_join_equals_a_plain_join(spark, either_size):
+    rows = frame(spark, "n int, key string", enumerate([*skewed_keys(90), None]))
+    other = frame(spark, "key string, found int", [("hot", 1), ("hot", 2), ("k5", 3), (None, 4)])
+
+    assert bag(joins.fan_out_join(rows, other, ["key"], 4)) == bag(rows.join(other, "key"))
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark, no_automatic_broadcast):
     rows = spark.range(10)
 
@@ -70,8 +78,7 @@ def test_top_n_below_and_beyond_sparks_own_threshold(spark, limit):
     assert values(ranked) == wanted
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_neighbours_and_running_totals_cross_slices(spark, split):
+def test_neighbours_and_running_totals_cross_slices(spark, either_size):
     generator = random.Random(3)
     rows = [
         (position - 150, key, generator.choice([None, None, None, 1, 7, -4]))
@@ -84,12 +91,27 @@ def test_neighbours_and_running_totals_cross_slices(spark, split):
         after = [found for other, found in known if other > position]
         wanted.append((position, key, value, [None, *before][-1], [*after, None][0], sum(before)))
 
-    hot = F.col("key") == "hot" if split else None
-    ordering, value = Ordering(["key"], F.col("position"), 10, hot), F.col("value")
-    result = ordering.previous(frame(spark, "position long, key string, value int", rows), value, "a")
-    result = ordering.total_before(ordering.following(result, value, "b"), value, "c")
+    def compute(seen, timeline):
+        value = F.col("value")
+        seen = timeline.following(timeline.previous(seen, value, "before"), value, "after")
+        return timeline.total_before(seen, value, "total")
+
+    twice = frame(spark, "position long, key string, value int", 2 * rows)
+    assert values(along_timelines(twice, ["key"], F.col("position"), compute)) == wanted
+
+
+def test_a_hot_timeline_is_cut_evenly_even_within_one_instant(spark):
+    rows = spark.range(80_000).selectExpr("id", "'hot' AS key", "if(id < 10, id, 10) AS position")
+    sizes = []
+
+    def measure(seen, timeline):
+        if timeline.sliced:
+            sizes.extend(values(seen.groupBy("_slice").count(), "count"))
+        return seen
+
+    along_timelines(rows, ["key"], F.col("position"), measure)
 
-    assert values(result, "position", "key", "value", "a", "b", "c") == wanted
+    assert sum(sizes) == 80_000 and max(sizes) < 20_000
 
 
 def test_value_ranks_are_exact_over_the_whole_integer_range(spark):

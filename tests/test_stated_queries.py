@@ -5,11 +5,17 @@ import pytest
 from postlake.plans.directory import all_queries
 from postlake.plans.expected import expected_sql, stated_queries
 from tests.comparison import assert_matches_sql
+from tests.exports import AwkwardRows, write_export
 from tests.rows import plan
 
 _FORBIDDEN_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("export"), AwkwardRows(seed=0).tables())
+
+
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(spark, small_dir, name):
     result = all_queries()[name](spark, small_dir)
@@ -18,5 +24,10 @@ def test_query_matches_its_statement(spark, small_dir, name):
     assert [step for step in _FORBIDDEN_STEPS if step in plan(result)] == []
 
 
+@pytest.mark.parametrize("name", stated_queries())
+def test_plans_for_large_inputs_match_on_awkward_rows(spark, awkward_dir, as_if_large, name):
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), expected_sql(name), awkward_dir)
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in all_queries().items() if not query.__doc__] == []
