@@ -42,7 +42,7 @@ def delivery_lag(sightings: DataFrame) -> DataFrame:
     """How the sightings fetched on each UTC day are spread over the batches that deliver them.
 
     ``share_delivered`` is the part of that day which is known ``lag_days`` later, and so tells how
-    long to wait before treating a day as complete. A negative lag comes from rerunning an old batch.
+    long to wait before treating a day as complete. Rerunning an old batch gives a negative lag.
     """
     fetched_day = utc_day(F.unix_seconds("fetched_at"))
     so_far = Window.partitionBy("fetched_day").orderBy("lag_days")

@@ -106,9 +106,9 @@ def comment_depths(comment_sightings: DataFrame) -> DataFrame:
     """Each comment's depth and top-level comment; both null if its parents never lead to one."""
     forest = climb(current_comments(comment_sightings).select("id", "post_id", "parent_id"))
     places = forest.rooted.select(
-        "id", F.col("up").alias("root_id"), F.col("distance").alias("reply_depth")
+        "id", "post_id", F.col("up").alias("root_id"), F.col("distance").alias("reply_depth")
     )
-    return forest.comments.select("id", "post_id").join(places, "id", "left")
+    return places.unionByName(forest.unrooted.select("id", "post_id"), allowMissingColumns=True)
 
 
 def comment_subtree_totals(comment_sightings: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def repost_families(posts: DataFrame) -> DataFrame:
         lookup = shared.rows.select(F.col("key").alias(end), "key")
         edges = lookup_join(edges, lookup, [end], "left", lookup_rows=shared.count)
         edges = edges.drop(end).withColumnRenamed("key", end)
-    linked = materialize(edges.withColumn("family", F.coalesce("src", "dst")).dropna(subset="family"))
+    edges = edges.withColumn("family", F.coalesce("src", "dst"))
+    linked = materialize(edges.dropna(subset="family"))
 
     components = connected_components(linked.rows)
     members = materialize(

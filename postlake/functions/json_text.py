@@ -33,7 +33,7 @@ def _text_fields(schema: StructType) -> list[str]:
 
 
 def framed_sql(text: str, schema: StructType) -> str:
-    """Parse column ``text`` for :func:`record_sql`. The ``schema`` needs one text field at least."""
+    """Parse column ``text`` for :func:`record_sql`. The ``schema`` must have a text field."""
     opening, closing = '{"framed_line":[', f',{{"{_text_fields(schema)[0]}":'
     framed = f"concat({literal(opening)}, {text}, {literal(closing)}, xxhash64({text}), '}}]}}')"
     frame = f"framed_line array<struct<{schema.toDDL()}>>, damage string"

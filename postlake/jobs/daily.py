@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlake.jobs.extract import run_extract
 from postlake.jobs.load import publish, stage
-from postlake.jobs.transform import run_transform
+from postlake.jobs.transform import CuratedBatch, run_transform
 from postlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,19 @@ def batch_history(lake: Lake) -> dict[dt.date, BatchOutcome]:
     return history
 
 
+def _curate_landed(manifest: DataFrame, lake: Lake, run_date: dt.date) -> list[CuratedBatch]:
+    """Curate the folders in a manifest, and make sure that they held what it says."""
+    landed = manifest.select("path", "record_count").collect()
+    if not landed:
+        return []
+    paths, counts = zip(*landed)
+    batches = run_transform(manifest.sparkSession, paths, lake.curated.root, run_date)
+    found = sum(batch.raw_count for batch in batches)
+    if found != sum(counts):
+        raise RuntimeError(f"landed {sum(counts)} records, but read {found} back")
+    return batches
+
+
 def _run_days(
     sightings: DataFrame,
     requests: DataFrame,
@@ -48,9 +61,7 @@ def _run_days(
 ) -> list[BatchOutcome]:
     """Take ``days`` through the three stages together. Only paths and counts pass between them."""
     manifest = run_extract(sightings.where(F.col("ds").isin(list(days))), requests, lake.raw)
-    landed = [row.path for row in manifest.select("path").collect()]
-    spark = sightings.sparkSession
-    curated = run_transform(spark, landed, lake.curated.root, run_date) if landed else []
+    curated = _curate_landed(manifest, lake, run_date)
     staging = stage(lake.curated, [batch.ds for batch in curated])
 
     outcomes = {day: BatchOutcome(day, "empty") for day in days}

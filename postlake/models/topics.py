@@ -23,7 +23,7 @@ from postlake.sources.scratch import materialize
 
 MAX_VOCABULARY = 50_000
 
-# Every topic borrows this part of its words from titles at large, so that common words decide little.
+# Every topic borrows this part of its words from all titles, so that common words decide little.
 _BACKGROUND = 0.3
 
 _Posterior = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -123,7 +123,7 @@ def fit(
 
 
 def assign(posts: DataFrame, model: TopicModel) -> DataFrame:
-    """Replace ``title`` by its likeliest ``topic`` and its ``confidence``; null if no word is known."""
+    """Replace ``title`` by its likeliest ``topic`` and ``confidence``; null if no word is known."""
     score = model.scorer()
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,8 +66,10 @@ def lookup_join(
     return shuffled.unionByName(in_place)
 
 
-def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], other_rows: int) -> DataFrame:
-    """Inner join to a much smaller ``other`` side, counted as ``other_rows``, that repeats its keys.
+def fan_out_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], other_rows: int
+) -> DataFrame:
+    """Inner join to a much smaller ``other`` side of ``other_rows`` rows that repeats its keys.
 
     A small side is broadcast. Otherwise every key is salted, and the side copied for each salt.
     """

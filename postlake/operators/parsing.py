@@ -66,7 +66,7 @@ def without_parsed_text(parsed: DataFrame) -> DataFrame:
 
 
 def object_members(lines: DataFrame, *keep: str) -> DataFrame:
-    """One ``field_name`` and variant ``value`` per top-level field of each line that is an object."""
+    """The ``field_name`` and variant ``value`` of each top-level field of the JSON objects."""
     payload, parsed = F.col("payload"), F.col("_parsed")
     members = F.try_variant_get(parsed, "$[0]", "map<string, variant>")
     return (

@@ -24,16 +24,17 @@ class Forest:
 
     passes: tuple[Snapshot, ...]
 
-    @property
-    def comments(self) -> DataFrame:
-        """Every comment, whether or not it reaches the top level."""
-        return self.passes[0].rows
-
     @property
     def rooted(self) -> DataFrame:
         """The comments that reach a top-level comment."""
         return union_all(step.rows.where("rooted") for step in self.passes)
 
+    @property
+    def unrooted(self) -> DataFrame:
+        """The replies below a missing parent, or in or below a cycle."""
+        placed = self.rooted.where(F.col("distance") > 0)
+        return self.climbing(0).join(placed.select("id"), "id", "left_anti")
+
     def climbing(self, level: int) -> DataFrame:
         """The comments that have yet to reach the top after pass ``level``."""
         return self.passes[level].rows.where(~F.col("rooted"))

@@ -21,10 +21,11 @@ log = logging.getLogger(__name__)
 
 
 def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the requested communities' daily hot posts, and read the files back."""
-    data, zone = Export(spark, data_dir), Lake.temporary(spark).raw
-    run_extract(data.source_posts, data.listing_requests, zone)
-    return zone.posts()
+    """Land the requested communities' daily hot posts with a manifest, and read the files back."""
+    data, lake = Export(spark, data_dir), Lake.temporary(spark)
+    manifest = run_extract(data.source_posts, data.listing_requests, lake.raw)
+    manifest.write.parquet(f"{lake.root}/manifest")
+    return lake.raw.posts()
 
 
 def curate_posts(

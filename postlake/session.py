@@ -7,14 +7,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Streams and iterations repeat their plans, and should not have to compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for unattended runs. The library gives the same results in any other session."""
-    builder = SparkSession.builder.appName("postlake").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(config or {})}
-    )
+    builder = SparkSession.builder.appName("postlake").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -65,13 +65,16 @@ def read_folders(
     paths: Sequence[str],
     file_format: str,
     schema: StructType,
+    **options: str,
 ) -> DataFrame:
     """Read any number of ``paths`` under ``root``; each ``name=value`` folder gives a column."""
     if not paths:
         return no_rows(spark, schema)
-    reader = spark.read.option("basePath", root) if root else spark.read
+    reader = spark.read.options(ignoreInvalidPartitionPaths=True, **options)
+    if root:
+        reader = reader.option("basePath", root)
     with many_folders(spark):
-        return reader.load(list(paths), file_format, schema, ignoreInvalidPartitionPaths=True)
+        return reader.load(list(paths), file_format, schema)
 
 
 def resolve(spark: SparkSession, path: str):

@@ -81,7 +81,7 @@ class KeyedTable:
         return next(self.versions(), Version(0, [], {}))
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The current rows, or those of an earlier ``version``. Later upserts do not change them."""
+        """The current rows, or those of an earlier ``version``, whatever is upserted later."""
         return self._merge((version or self.current()).parts)
 
     def matching(self, batch: DataFrame, batch_rows: int) -> DataFrame:

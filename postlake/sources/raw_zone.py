@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from postlake.functions.json_text import encode_json
 from postlake.functions.times import date_partitions, day_folder, partition_date
-from postlake.operators.parsing import parse_lines, records
 from postlake.schemas import RAW_POST, STRING, struct
 from postlake.sources import files
 from postlake.sources.files import DAY_FOLDERS
@@ -36,7 +35,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     roots = {_BELOW_ROOT.sub("", path) for path in paths if _BELOW_ROOT.search(path)}
     if len(roots) > 1:
         raise ValueError(f"expected paths of one raw zone, got paths of {sorted(roots)}")
-    lines = files.read_folders(spark, min(roots, default=None), paths, "text", struct(payload=STRING))
+    root = roots.pop() if roots else None
+    lines = files.read_folders(spark, root, paths, "text", struct(payload=STRING))
     if "community" not in lines.columns:
         folder = F.regexp_extract(F.input_file_name(), r".*/([^/]+)/year=", 1)
         lines = lines.withColumn("community", F.nullif(folder, F.lit("")))
@@ -84,8 +84,18 @@ class RawZone:
 
     def lines(self) -> DataFrame:
         """Every line in the zone, as :func:`read_lines` gives it."""
-        return read_lines(self.spark, [self.root] if files.exists(self.spark, self.root) else [])
+        return read_lines(self.spark, self._everything())
 
     def posts(self) -> DataFrame:
-        """The well-formed raw posts in the zone, with their folder's ``ds``."""
-        return records(parse_lines(self.lines()), "ds")
+        """The posts that :meth:`land` wrote, with their ``ds``. A damaged line is an error here.
+
+        Only the fields and folders that a query asks for are read. To set damaged lines aside
+        instead, parse :meth:`lines`.
+        """
+        schema = struct(RAW_POST, **dict.fromkeys(DAY_FOLDERS, STRING))
+        paths = self._everything()
+        posts = files.read_folders(self.spark, self.root, paths, "json", schema, mode="FAILFAST")
+        return posts.select(partition_date().alias("ds"), *RAW_POST.names)
+
+    def _everything(self) -> list[str]:
+        return [self.root] if files.exists(self.spark, self.root) else []

@@ -24,12 +24,13 @@ def _window_counts(posts: DataFrame) -> DataFrame:
     """Sum the ``sign`` of each word by slide, and only then spread the sums over the windows."""
     slide = (F.floor(F.floor("created_utc") / SLIDE_SECONDS) * SLIDE_SECONDS).alias("slide")
     offsets = F.lit(list(range(0, WINDOW_SECONDS, SLIDE_SECONDS)))
+    start = F.timestamp_seconds(F.col("slide") - F.col("offset"))
     return (
         posts.select(slide, "sign", F.explode(words(F.col("title"))).alias("word"))
         .groupBy("slide", "word")
         .agg(F.sum("sign").alias("sign"))
         .withColumn("offset", F.explode(offsets))
-        .groupBy(F.timestamp_seconds(F.col("slide") - F.col("offset")).alias("window_start"), "word")
+        .groupBy(start.alias("window_start"), "word")
         .agg(F.sum("sign").alias("occurrences"))
         .where(F.col("occurrences") != 0)
     )

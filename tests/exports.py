@@ -24,6 +24,7 @@ _COMMUNITIES = ["cats", "cats", "cats", "Cats", "007", "_x", "null"]
 _AUTHORS = [None, "", " ", "[deleted]", "Ann", *(f"user{number}" for number in range(12))]
 _WORDS = ["The", "cat", "dog", "news", "naïve", "x1y", "it's", "😀", '"big"\n', "rain", "sun_"]
 _URLS = [None, "", "/c/1", "HTTP://www.A.example:80/x", "https://u@b.example?q", "https://"]
+_FLAGS = ["is_video", "over_18", "stickied"]
 _DAMAGE = ["", " \t", "{}", "[]", "null", '{"id": "a", "sco', '{"id": 7}', '{"score": 1.5}']
 
 
@@ -56,7 +57,7 @@ class AwkwardRows:
             "community": self.one_of(*_COMMUNITIES),
             "url": self.one_of(*_URLS, *9 * [f"https://c.example/{self.generator.randrange(900)}"]),
             "selftext": self.one_of(None, "", "true", "é" * 2001),
-            **{flag: self.one_of(None, True, False) for flag in ("is_video", "over_18", "stickied")},
+            **{flag: self.one_of(None, True, False) for flag in _FLAGS},
         }
 
     def curated(self) -> dict:

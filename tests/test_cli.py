@@ -34,7 +34,8 @@ def test_the_stages_one_by_one_equal_the_daily_job(spark, run, small_dir, tmp_pa
 
 
 def test_an_empty_day_fails_the_command(run, small_dir, tmp_path):
-    code, shown = run("daily", "--export", small_dir, "--lake", str(tmp_path), "--date", "2001-01-01")
+    places = "--export", small_dir, "--lake", str(tmp_path)
+    code, shown = run("daily", *places, "--date", "2001-01-01")
     assert (code, json.loads(shown)["status"]) == (1, "empty")
 
 

@@ -88,7 +88,7 @@ def test_frequent_words_survive_tasks_without_rows(spark):
 
 def test_the_sample_is_fair_and_does_not_depend_on_storage(spark):
     rows = [post(f"p{number:04}", score=number) for number in range(2000)]
-    rows += [post("small", community="dogs"), post("unplotted", community="dogs", num_comments=None)]
+    rows += [post("small", community="dogs"), post("unfit", community="dogs", num_comments=None)]
 
     sample = values(scatter_sample(frame(spark, STORED_POST, rows)))
 

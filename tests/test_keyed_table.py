@@ -100,7 +100,7 @@ def test_a_large_table_is_bucketed_and_read_without_being_shuffled(
 
 
 def test_clustered_files_are_sorted_and_chosen_by_key_alone(spark, tmp_path):
-    posts = spark.range(400).selectExpr("string(id % 100) AS id", "string(id * 7 % 13) AS community")
+    posts = spark.range(400).selectExpr("string(id % 100) AS id", "string(id % 13) AS community")
     clustered.save_clustered(posts, "clustered_posts", str(tmp_path), ["id"], ["community"], 4)
     saved = spark.table("clustered_posts")
 

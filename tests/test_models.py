@@ -82,7 +82,7 @@ def test_suggestions_are_right_far_more_often_than_the_largest_community(medium)
 
 def test_a_suggestion_follows_the_text_alone(posts):
     training = posts(*2 * [post("a", title="purr")], post("b", title="bark", community="dogs"))
-    new = posts(post("c", title=None, selftext="Bark!"), post("d", title="unseen", community="dogs"))
+    new = posts(post("c", title=None, selftext="Bark!"), post("d", title="new", community="dogs"))
 
     suggested = community_suggestion.predict(training, new)
 
@@ -141,9 +141,9 @@ def test_planted_topics_are_recovered(posts):
     )
 
     model = topics.fit(rows, topics=2)
-    shares = topics.weekly_shares(rows, model)
+    shares = topics.weekly_shares(rows, model).where(F.col("topic").isNotNull())
 
-    found = values(shares.where(F.col("topic").isNotNull()), "community", "topic_words", "topic_share")
+    found = values(shares, "community", "topic_words", "topic_share")
     assert [(name, set(words.split()[:4]), share) for name, words, share in found] == [
         ("cars", set(themes["cars"]), 1.0),
         ("cats", set(themes["cats"]), 0.75),

@@ -35,7 +35,8 @@ def judged_by_python(payload):
         found, kind = value.get(field.name), field.dataType.simpleString()
         if found is None:
             continue
-        if type(found) not in _PYTHON_TYPES[kind] or (kind == "bigint" and found >> 63 not in (0, -1)):
+        well_typed = type(found) in _PYTHON_TYPES[kind]
+        if not well_typed or (kind == "bigint" and not -(2**63) <= found < 2**63):
             return {"record": None, "reason": "wrong_type"}
     return {"record": {name: value.get(name) for name in RAW_POST.names}, "reason": None}
 
@@ -95,7 +96,8 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark):
     payloads = []
     for _ in range(3000):
         cut = generator.randrange(len(whole))
-        payloads.append(whole[:cut] + generator.choice(scraps) + whole[cut + generator.randrange(6) :])
+        resume = cut + generator.randrange(6)
+        payloads.append(whole[:cut] + generator.choice(scraps) + whole[resume:])
 
     for payload, found in zip(payloads, parse(spark, payloads)):
         assert found == judged_by_python(payload), payload

@@ -2,6 +2,7 @@
 
 import json
 from contextlib import contextmanager
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -147,7 +148,9 @@ def test_the_words_of_a_displaced_title_are_taken_back(spark, posts, root):
         job.catch_up(stream)
 
     assert values(applied_twice(job, stream)) == [
-        (at(start), *word) for start in (-18, -12, -6, 0) for word in ((1, "news", 2), (2, "old", 1))
+        (at(start), *word)
+        for start in (-18, -12, -6, 0)
+        for word in ((1, "news", 2), (2, "old", 1))
     ]
 
 
@@ -172,7 +175,8 @@ def test_early_comments_are_matched_late_and_withdrawn(spark, posts, tmp_path, r
 
 
 def test_landed_files_may_arrive_in_any_order(spark, tmp_path, root):
-    warehouse = Warehouse(spark, f"{tmp_path}/warehouse").seed(frame(spark, STORED_POST, [post("a")]))
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.seed(frame(spark, STORED_POST, [post("a")]))
     job, folder = IncrementalUpsert(spark, root, warehouse, day(20)), tmp_path / "raw/cats"
     folder.mkdir(parents=True)
     stream = landed_lines(spark, str(folder.parent))
@@ -218,4 +222,4 @@ def test_a_table_is_replayed_whole_in_several_deliveries(spark, posts, tmp_path,
     writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
 
     assert len(deliveries) == 3
-    assert sorted(name for names in deliveries for name in names) == [row["id"] for row in sightings]
+    assert sorted(chain(*deliveries)) == [row["id"] for row in sightings]
