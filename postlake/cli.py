@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from postlake.jobs.crawl import run_crawl
 from postlake.jobs.daily import run_backfill, run_day
 from postlake.jobs.extract import run_extract
-from postlake.jobs.load import run_database_load, run_load
+from postlake.jobs.load import run_comment_load, run_database_load, run_load
 from postlake.jobs.report import run_report
 from postlake.jobs.transform import EmptyInputError, run_transform
 from postlake.plans.directory import all_queries
@@ -122,10 +122,19 @@ def load(spark: SparkSession, args: Arguments) -> int:
     return _print_outcomes(run_database_load(database, args.table, lake.curated, args.dates))
 
 
+def comments(spark: SparkSession, args: Arguments) -> int:
+    """Upsert an export's comments into the warehouse, the latest fetch winning."""
+    sightings = Export(spark, args.export).source_comments
+    changed = run_comment_load(Lake(spark, args.lake).warehouse, sightings)
+    print(json.dumps({"changed_comments": changed}))
+    return 0
+
+
 def follow(spark: SparkSession, args: Arguments) -> int:
     """Curate and upsert the raw zone's new files as a stream."""
     lake = Lake(spark, args.lake)
-    job = IncrementalUpsert(spark, f"{lake.root}/follow", lake.warehouse, args.run_date)
+    progress = f"{lake.root}/follow"
+    job = IncrementalUpsert(spark, progress, lake.warehouse, args.run_date, args.community_field)
     job.start(landed_lines(spark, lake.raw.root), every=args.every).awaitTermination()
     return 0
 
@@ -160,7 +169,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], int], list[str]] = {
     extract: ["--export", "--lake", "--date"],
     transform: ["paths", "--lake", "--run-date", "--community-field"],
     load: ["dates", "--lake", "--database", "--table"],
-    follow: ["--lake", "--every", "--run-date"],
+    comments: ["--export", "--lake"],
+    follow: ["--lake", "--every", "--run-date", "--community-field"],
     crawl: ["view", "--lake", "--since"],
     report: ["folder", "--lake"],
     sql: ["statement", "--lake", "--output"],

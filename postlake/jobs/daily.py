@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postlake.jobs.extract import run_extract
 from postlake.jobs.load import publish, stage
 from postlake.jobs.transform import CuratedBatch, run_transform
+from postlake.sources.export import batch_dates
 from postlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -97,17 +98,19 @@ def run_backfill(
     run_date: dt.date,
     days_per_commit: int = 31,
 ) -> list[BatchOutcome]:
-    """Run every batch date from ``first`` to ``last`` that has no recorded outcome yet.
+    """Run every batch date from ``first`` to ``last`` that has sightings but no outcome yet.
 
     The result is that of one :func:`run_day` after another, but ``days_per_commit`` days share each
     Spark job. Their outcomes are published in the same step as their rows, so a run that follows a
-    stop neither loses nor repeats a batch. Returns the outcomes of the whole range.
+    stop neither loses nor repeats a batch. Returns the outcomes of the whole range; a day without
+    sightings is reported as empty and stays open for a later run.
     """
     lake = Lake(sightings.sparkSession, lake_root)
-    calendar = [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
     outcomes = batch_history(lake)
-    pending = [day for day in calendar if day not in outcomes]
+    served = batch_dates(sightings.where(F.col("ds").between(first, last)))
+    pending = [day for day in served if day not in outcomes]
     for start in range(0, len(pending), days_per_commit):
         days = pending[start : start + days_per_commit]
         outcomes |= zip(days, _run_days(sightings, requests, lake, days, run_date), strict=True)
-    return [outcomes[day] for day in calendar]
+    calendar = (first + dt.timedelta(days=offset) for offset in range((last - first).days + 1))
+    return [outcomes.get(day, BatchOutcome(day, "empty")) for day in calendar]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.components import relabel
 from postlake.operators.joins import lookup_join
-from postlake.sources.scratch import Snapshot, materialize
+from postlake.sources.scratch import Snapshot, held, materialize
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,13 @@ class _Level:
         )
         return cls(merged, materialize(nodes, squares=F.sum(F.col("degree") ** 2)))
 
+    @property
+    def ties(self) -> DataFrame:
+        """The edges between different nodes, each with the ``degree`` of its source."""
+        degrees = self.nodes.rows.select(F.col("node").alias("src"), "degree")
+        edges = self.edges.rows.where(F.col("src") != F.col("dst"))
+        return lookup_join(edges, degrees, ["src"], lookup_rows=self.nodes.count)
+
     @property
     def weight(self) -> float:
         return self.edges.measures["total"]
@@ -48,26 +55,23 @@ class _Level:
         return inside / self.weight - squares / self.weight**2
 
 
-def _sweep(level: _Level, nodes: Snapshot, seed: int, first: bool) -> Snapshot:
+def _sweep(level: _Level, ties: DataFrame, nodes: Snapshot, seed: int, first: bool) -> Snapshot:
     """Move nodes to the neighbouring group that raises modularity most.
 
     Neighbours that moved at the same time could swap groups for ever. In the first sweep nodes
     only move towards heavier nodes; after that a different half of them moves each time.
     """
-    volumes = nodes.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
-    members = lookup_join(nodes.rows, volumes, ["label"], lookup_rows=nodes.count)
-
-    edges = level.edges.rows.where(F.col("src") != F.col("dst"))
-    if not first:
-        edges = edges.where(F.xxhash64("src", F.lit(seed)) < 0)
-    neighbours = members.select(F.col("node").alias("dst"), "label", "volume")
-    degrees = nodes.rows.select(F.col("node").alias("src"), "degree")
-    offers = lookup_join(edges, neighbours, ["dst"], lookup_rows=nodes.count)
-    offers = lookup_join(offers, degrees, ["src"], lookup_rows=nodes.count)
     if first:
+        members = nodes.rows.withColumn("volume", F.col("degree"))
         heavier = F.col("volume") > F.col("degree")
         tied = (F.col("volume") == F.col("degree")) & (F.xxhash64("dst") > F.xxhash64("src"))
-        offers = offers.where(heavier | tied)
+        may_move = heavier | tied
+    else:
+        volumes = nodes.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
+        members = lookup_join(nodes.rows, volumes, ["label"], lookup_rows=nodes.count)
+        may_move = F.xxhash64("src", F.lit(seed)) < 0
+    neighbours = members.select(F.col("node").alias("dst"), "label", "volume")
+    offers = lookup_join(ties, neighbours, ["dst"], lookup_rows=nodes.count).where(may_move)
 
     option = ["degree", "label", "volume"]
     staying = members.select("node", *option, F.lit(0).alias("weight"), F.lit(1).alias("own"))
@@ -95,8 +99,9 @@ def dense_groups(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> S
 
     while level.edges.count:
         groups = level.nodes
-        for sweep in range(sweeps):
-            groups = _sweep(level, groups, next(seeds), first=sweep == 0)
+        with held(level.ties) as ties:
+            for sweep in range(sweeps):
+                groups = _sweep(level, ties.rows, groups, next(seeds), first=sweep == 0)
         contracted = level.edges.rows
         for end in ("src", "dst"):
             contracted = relabel(contracted, end, groups.rows, groups.count)

@@ -48,14 +48,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, with key columns of equal types.
 
-    ``how`` is inner, left, left_semi or left_anti. A lookup whose counted size ``lookup_rows`` is
-    small is broadcast. Otherwise ordinary keys are shuffled, while the rows of hot keys stay
-    where they are and get their few lookup rows by broadcast. Pass ``hot`` where the hot keys can
-    be found more cheaply than by computing ``rows``.
+    ``how`` is inner, left, left_semi or left_anti; for the last two the lookup may repeat keys.
+
+    A lookup whose counted size ``lookup_rows`` is small is broadcast. Otherwise ordinary keys are
+    shuffled, while the rows of hot keys stay where they are and get their few lookup rows by
+    broadcast. Pass ``hot`` where the hot keys can be found more cheaply than by computing ``rows``.
     """
     keys = list(keys)
     if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(keys).distinct()
     if hot is None:
         hot = hot_keys(rows, keys)
     if not hot:

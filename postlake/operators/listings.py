@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.text import BODY_LENGTH, truncate_text
 from postlake.functions.times import DAY_SECONDS, HOUR_SECONDS, day_start_seconds
 from postlake.operators.joins import lookup_join
-from postlake.operators.normalize import normalize_comments, normalize_posts, without_stubs
+from postlake.operators.normalize import current_comments, normalize_comments, normalize_posts
 from postlake.operators.ranking import latest_sighting, top_n
 from postlake.schemas import RAW_POST
 from postlake.sources.scratch import Snapshot, materialize
@@ -63,8 +64,7 @@ def fetch_posts(sightings: DataFrame, picks: Snapshot, *keep: str) -> DataFrame:
     Listings are ranked on a few narrow columns and their texts fetched afterwards, so that the
     bodies of unlisted posts are never sorted.
     """
-    wanted = picks.rows.select(_SIGHTING).distinct()
-    found = lookup_join(sightings, wanted, _SIGHTING, "left_semi", lookup_rows=picks.count)
+    found = lookup_join(sightings, picks.rows, _SIGHTING, "left_semi", lookup_rows=picks.count)
     return normalize_posts(found, *keep).distinct()
 
 
@@ -155,11 +155,11 @@ def serve_requests(
 
 def top_level_comments(comment_sightings: DataFrame) -> DataFrame:
     """The comments that answer a post directly: raw, as last fetched, with ``served_order``."""
-    raw = normalize_comments(
-        without_stubs(comment_sightings), "served_order", "parent_id", "fetched_at"
-    )
-    current = latest_sighting(raw, "id")
-    return current.where(F.col("parent_id").isNull()).drop("parent_id", "fetched_at")
+    top_level = F.col("parent_id").isNull()
+    # Sightings of replies help to decide what is latest, but their bodies need not be shuffled.
+    body = F.when(top_level, truncate_text(F.col("body"), BODY_LENGTH))
+    current = current_comments(comment_sightings.withColumn("body", body))
+    return normalize_comments(current.where(top_level), "served_order")
 
 
 def comment_listing(

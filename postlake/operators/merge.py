@@ -22,8 +22,7 @@ def delete_matching(
 
     ``batch_rows`` and the target's ``hot`` keys spare the join from measuring them.
     """
-    doomed = batch.select(*keys).distinct()
-    kept = lookup_join(target, doomed, keys, "left_anti", lookup_rows=batch_rows, hot=hot)
+    kept = lookup_join(target, batch, keys, "left_anti", lookup_rows=batch_rows, hot=hot)
     return kept.select(target.columns)
 
 

@@ -24,7 +24,7 @@ def is_malformed() -> Column:
     return F.col("reason").isNotNull()
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. A plain projection would be copied into every filter that uses it."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame, community_field: str = "community") -> DataFra
     """
     renamed = {"community": community_field}
     schema = struct(**{renamed.get(field.name, field.name): field.dataType for field in RAW_POST})
-    framed = _computed_once(lines, "_framed", F.expr(framed_sql("payload", schema)))
+    framed = computed_once(lines, "_framed", F.expr(framed_sql("payload", schema)))
     record = F.expr(record_sql("payload", "_framed", schema)).cast(RAW_POST)
     payload = F.col("payload")
     reason = (
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, community_field: str = "community") -> DataFra
         .when(payload.rlike(r"\A\s*\{"), "wrong_type")
         .otherwise("not_object")
     )
-    return _computed_once(framed, "record", record).drop("_framed").withColumn("reason", reason)
+    return computed_once(framed, "record", record).drop("_framed").withColumn("reason", reason)
 
 
 def records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
@@ -70,7 +70,7 @@ def object_members(lines: DataFrame, *keep: str) -> DataFrame:
     payload, parsed = F.col("payload"), F.col("_parsed")
     members = F.try_variant_get(parsed, "$[0]", "map<string, variant>")
     return (
-        _computed_once(lines, "_parsed", bracketed(payload))
+        computed_once(lines, "_parsed", bracketed(payload))
         .where(is_sole_value(payload, parsed))
         .select(*keep, F.explode(members).alias("field_name", "value"))
     )

@@ -16,8 +16,8 @@ from postlake.sources.files import DAY_FOLDERS
 
 _FILE_SCHEMA = struct(CURATED_POST, **dict.fromkeys(DAY_FOLDERS, STRING))
 
-# Spark would start a listing job for each day; for a few narrow days that costs more than it saves.
 _FEW_DAYS = 31
+# Spark would start a listing job for each day; for a few narrow days that costs more than it saves.
 _FEW_DAYS_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}
 
 
@@ -42,7 +42,7 @@ class CuratedZone:
     def replace_days(self, posts: DataFrame, days: Sequence[dt.date]) -> dict[dt.date, int]:
         """Make the ``posts`` of each of ``days`` that day's whole snapshot, and count them.
 
-        New days are written together in one job. A day that is already there is overwritten at its
+        New days are written a month to a job. A day that is already there is overwritten at its
         own folder, so that communities it no longer has vanish from it, even if none is left.
         """
         known = [day for day in days if self.has(day)]
@@ -50,8 +50,9 @@ class CuratedZone:
         counts = {}
         for day in known:
             counts |= self._write(posts, [day], self.path(day), [], "overwrite")
-        if new:
-            counts |= self._write(posts, new, self.root, DAY_FOLDERS, "append")
+        for start in range(0, len(new), _FEW_DAYS):
+            some = new[start : start + _FEW_DAYS]
+            counts |= self._write(posts, some, self.root, DAY_FOLDERS, "append")
         return counts
 
     def _write(

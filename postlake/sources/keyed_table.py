@@ -86,10 +86,9 @@ class KeyedTable:
 
     def matching(self, batch: DataFrame, batch_rows: int) -> DataFrame:
         """The current rows whose key is in ``batch``. A small batch shuffles none of the table."""
-        wanted = batch.select(*self.keys).distinct()
         hot = None if self.repeats else []
         return joins.lookup_join(
-            self.read(), wanted, self.keys, "left_semi", lookup_rows=batch_rows, hot=hot
+            self.read(), batch, self.keys, "left_semi", lookup_rows=batch_rows, hot=hot
         )
 
     def candidates(self, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:

@@ -10,19 +10,31 @@ from pyspark.sql import functions as F
 from postlake.jobs.load import merge_newer_posts
 from postlake.operators.conform import rejection
 from postlake.operators.curation import fingerprint, has_creation_time, has_valid_score
-from postlake.operators.parsing import parse_lines
+from postlake.operators.parsing import computed_once, parse_lines, without_parsed_text
 from postlake.sources.scratch import held
 from postlake.sources.warehouse import Warehouse
 from postlake.streaming.delivery import StreamingJob
 
 
 def landed_lines(spark: SparkSession, raw_root: str, delivery_bytes: int = 2**38) -> DataFrame:
-    """The lines of the files that appear anywhere under ``raw_root``, as a stream."""
+    """The lines of the files that appear anywhere under ``raw_root``, however old, as a stream."""
     return spark.readStream.load(
-        raw_root, "text", recursiveFileLookup=True, maxBytesPerTrigger=delivery_bytes
+        raw_root,
+        "text",
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=delivery_bytes,
+        maxFileAge="36500d",
     )
 
 
+def _screened(parsed: DataFrame) -> DataFrame:
+    """The usable posts among parsed lines, and the rejected lines with their ``reason``."""
+    usable = has_valid_score() & has_creation_time()
+    lines = parsed.select("file", "payload", "reason", "record.*")
+    judged = computed_once(lines, "reason", F.coalesce("reason", F.when(usable, rejection())))
+    return without_parsed_text(judged.where(usable | F.col("reason").isNotNull()))
+
+
 class IncrementalUpsert(StreamingJob):
     """Curates each delivery of a stream of JSON Lines files and merges it into ``warehouse``.
 
@@ -32,33 +44,31 @@ class IncrementalUpsert(StreamingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, warehouse: Warehouse, run_date: dt.date | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        warehouse: Warehouse,
+        run_date: dt.date | None = None,
+        community_field: str = "community",
     ) -> None:
         super().__init__(spark, root)
         self.warehouse = warehouse
         self.run_date = run_date
+        self.community_field = community_field
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         (text,) = lines.columns
-        return lines.select("_metadata.file_path", text).toDF("file", "payload")
+        named = lines.select("_metadata.file_path", text).toDF("file", "payload")
+        return _screened(parse_lines(named, self.community_field))
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
-        curatable = has_valid_score() & has_creation_time()
-        rejected = F.col("reason").isNotNull()
-        judged = (
-            parse_lines(rows)
-            .select("file", "payload", "reason", "record.*")
-            .withColumn("reason", F.coalesce("reason", F.when(curatable, rejection())))
-            .where(curatable | rejected)
-            .withColumn("payload", F.when(rejected, F.col("payload")))
-        )
         run_date = self.run_date or dt.datetime.now(dt.timezone.utc).date()
-        with held(judged) as lines:
-            lines.rows.where(rejected).select("file", "reason", "payload").write.parquet(
-                f"{self.root}/rejected/delivery={delivery}", "overwrite"
-            )
-            stamps = {"processed_date": F.lit(run_date), "fingerprint": fingerprint()}
-            merge_newer_posts(self.warehouse, lines.rows.where(~rejected).withColumns(stamps))
+        stamps = {"processed_date": F.lit(run_date), "fingerprint": fingerprint()}
+        passed = F.col("reason").isNull()
+        with held(rows) as lines:
+            rejected = lines.rows.where(~passed).select("file", "reason", "payload")
+            rejected.write.parquet(f"{self.root}/rejected/delivery={delivery}", "overwrite")
+            merge_newer_posts(self.warehouse, lines.rows.where(passed).withColumns(stamps))
 
     def result(self) -> DataFrame:
         return self.warehouse.posts()

@@ -6,8 +6,10 @@ import pytest
 
 from postlake.cli import main
 from postlake.plans.expected import expected_sql
+from postlake.sources.database import Database
 from postlake.sources.lake import Lake
 from tests.comparison import assert_matches_sql
+from tests.rows import raw_post, values
 
 
 @pytest.fixture
@@ -33,6 +35,29 @@ def test_the_stages_one_by_one_equal_the_daily_job(spark, run, small_dir, tmp_pa
     assert "high_post" in run("report", f"{tmp_path}/report", *lake)[1]
 
 
+def test_landed_files_can_be_crawled_followed_and_loaded_into_a_database(run, spark, tmp_path):
+    folder = tmp_path / "raw/community=cats/year=2024/month=03/day=01"
+    folder.mkdir(parents=True)
+    (folder / "posts.jsonl").write_text(json.dumps(raw_post("a", flair="x")))
+    lake, database = ("--lake", str(tmp_path)), Database.embedded(spark, "command_line")
+    (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
+
+    assert "flair: string" in run("crawl", "landed", *lake)[1]
+    assert run("follow", *lake) == (0, "")
+    assert run("transform", str(folder), *lake)[0] == 0
+    assert run("load", "2024-03-01", *lake, "--database", f"{tmp_path}/database.json")[0] == 0
+
+    followed = Lake(spark, str(tmp_path)).warehouse.posts().drop("processed_date")
+    assert values(followed, "id") == ["a"]
+    assert values(database.read("posts", "id"), *followed.columns) == values(followed)
+
+
+def test_loading_comments_again_changes_none(run, small_dir, tmp_path):
+    command = "comments", "--export", small_dir, "--lake", str(tmp_path)
+    first, second = (json.loads(run(*command)[1])["changed_comments"] for _ in range(2))
+    assert first > second == 0
+
+
 def test_an_empty_day_fails_the_command(run, small_dir, tmp_path):
     places = "--export", small_dir, "--lake", str(tmp_path)
     code, shown = run("daily", *places, "--date", "2001-01-01")
