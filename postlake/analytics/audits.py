@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlake.functions.text import digest
 from postlake.operators.conform import fits, violations
 from postlake.operators.curation import usable
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import can_broadcast, lookup_join
 from postlake.operators.parsing import parse_lines, records
 from postlake.schemas import DOUBLE, POST_CONTENT, RAW_POST
 
@@ -37,9 +37,13 @@ def _content_digest() -> Column:
 def load_audit(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """What loading each batch on its own would do to ``stored``, whose ids must be unique.
 
-    Rows are compared by digest, so no text is shuffled.
+    Rows are compared by digest, so no text is shuffled. A few staged rows filter the warehouse
+    first, which then is not shuffled at all.
     """
-    held = stored.select(
+    staged_rows, rivals = staged.count(), stored
+    if can_broadcast(staged_rows):
+        rivals = lookup_join(stored, staged, ["id"], "left_semi", lookup_rows=staged_rows)
+    held = rivals.select(
         "id", F.col("extracted_at").alias("stored_at"), _content_digest().alias("stored_content")
     )
     offered = staged.select("ds", "id", "extracted_at", _content_digest().alias("content"))
@@ -53,7 +57,7 @@ def load_audit(staged: DataFrame, stored: DataFrame) -> DataFrame:
     replaced_id = F.when(F.col("stored_content").isNotNull(), F.col("id"))
     stored_rows = stored.agg(F.count("*")).scalar()
     return (
-        lookup_join(offered, held, ["id"], "left")
+        lookup_join(offered, held, ["id"], "left", lookup_rows=staged_rows)
         .withColumn("effect", effect)
         .groupBy("ds")
         .agg(

@@ -17,7 +17,7 @@ from postlake.operators.normalize import current_comments
 from postlake.operators.pagerank import pagerank
 from postlake.operators.pairs import co_occurrences
 from postlake.operators.ranking import top_n
-from postlake.sources.scratch import Snapshot, materialize
+from postlake.runtime.scratch import Snapshot, materialize
 
 
 def with_named_author(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from postlake.functions.engagement import engagement_ratio, is_high_engagement
 from postlake.operators.joins import lookup_join
 from postlake.operators.quantiles import value_at, value_ranks
 from postlake.operators.ranking import top_n
-from postlake.sources.scratch import materialize
+from postlake.runtime.scratch import materialize
 
 _POINT = ["community", "num_comments", "score"]
 

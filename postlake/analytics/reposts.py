@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlake.functions.text import clean_title, digest
 from postlake.operators.components import connected_components, relabel
 from postlake.operators.joins import lookup_join
-from postlake.sources.scratch import materialize
+from postlake.runtime.scratch import materialize
 
 
 def _with_keys(posts: DataFrame) -> DataFrame:

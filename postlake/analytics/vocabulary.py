@@ -10,7 +10,7 @@ from postlake.functions.text import words
 from postlake.functions.times import utc_day, week_start
 from postlake.operators.pairs import co_occurrences
 from postlake.operators.ranking import top_n
-from postlake.sources.scratch import materialize
+from postlake.runtime.scratch import materialize
 
 TOP_WORDS = 15
 

@@ -9,7 +9,7 @@ from postlake.functions.engagement import is_high_engagement
 from postlake.functions.text import link_host
 from postlake.functions.times import utc_day, utc_hour
 from postlake.operators.quantiles import value_at, value_ranks
-from postlake.sources.scratch import materialize
+from postlake.runtime.scratch import materialize
 
 
 def preview(posts: DataFrame, limit: int = 1000) -> DataFrame:

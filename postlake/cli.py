@@ -24,7 +24,7 @@ from postlake.jobs.load import run_comment_load, run_database_load, run_load
 from postlake.jobs.report import run_report
 from postlake.jobs.transform import EmptyInputError, run_transform
 from postlake.plans.directory import all_queries
-from postlake.session import build_session
+from postlake.runtime.session import build_session
 from postlake.sources.database import Database
 from postlake.sources.export import Export
 from postlake.sources.lake import Lake

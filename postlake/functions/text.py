@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ NO_HOST = "(none)"
 # Every run of letters, numbers and underscores is consumed whole; only a word is captured.
 _RUN = r"([a-z]{3,}+)(?: |(?![\p{L}\p{N}_]))|[\p{L}\p{N}_]++ ?"
 # Listed one by one, the characters become a bit set, which matches much faster than ranges do.
-_TITLE_NOISE = f"[^{string.ascii_lowercase}{string.digits}_{string.whitespace}]+"
+_TITLE_NOISE = r"[^abcdefghijklmnopqrstuvwxyz0123456789_ \t\n\x0B\f\r]+"
 _HOST = r"(?i)^https?://(?:[^/?#]*@)?([^/?#:]*)"
 
 

@@ -12,9 +12,9 @@ from postlake.analytics.raw_health import field_census
 from postlake.functions.json_text import framed_sql, record_sql
 from postlake.functions.sql_text import literal, quoted
 from postlake.functions.times import partition_date
+from postlake.runtime.files import day_path, many_folders
 from postlake.schemas import RAW_POST
-from postlake.sources.files import many_folders
-from postlake.sources.raw_zone import FOLDERS, LINE_SCHEMA, RawZone
+from postlake.sources.raw_zone import FOLDERS, RawZone
 
 # How many fields outside the raw post get a column of their own. The rest stay in ``json``.
 MAX_EXTRA_COLUMNS = 200
@@ -24,6 +24,36 @@ _FIXED_COLUMNS = [*_POST_COLUMNS, "json", *FOLDERS]
 _SQL_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
 
 
+def _from_day(lines: DataFrame, since: dt.date | None) -> DataFrame:
+    return lines.where(F.col("ds") >= since) if since else lines
+
+
+def _add_bare_folders(zone: RawZone, table: str, since: dt.date | None) -> None:
+    """Name the partitions one by one, as Spark only finds those in ``name=value`` folders."""
+    lines = _from_day(zone.lines(), since)
+    for community, days in lines.groupBy("community").agg(F.collect_set("ds")).toLocalIterator():
+        partitions = (
+            f"PARTITION (community={literal(community)}, {day:year='%Y', month='%m', day='%d'})"
+            f" LOCATION {literal(day_path(f'{zone.root}/{community}', day))}"
+            for day in days
+        )
+        zone.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+
+def _register_lines(zone: RawZone, table: str, since: dt.date | None) -> None:
+    """Declare the files as a table. Its partitions are text, so that ``007`` stays as it is."""
+    found = zone.levels()
+    levels = ", ".join(f"{quoted(name)} string" for name in [*FOLDERS, *found[len(FOLDERS) :]])
+    zone.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} (payload string) USING text"
+        f" PARTITIONED BY ({levels}) LOCATION {literal(zone.root)}"
+    )
+    if None in found:
+        _add_bare_folders(zone, table, since)
+    else:
+        zone.spark.catalog.recoverPartitions(table)
+
+
 def _discover_extra_columns(lines: DataFrame) -> dict[str, str]:
     """The commonest further fields with plain names; a variant where the type is not one scalar."""
     name, kind = F.col("field_name"), F.col("json_type")
@@ -67,13 +97,9 @@ def run_crawl(zone: RawZone, name: str, since: dt.date | None = None) -> DataFra
     """
     spark, line_table = zone.spark, f"{name}_lines"
     with many_folders(spark):
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {line_table} ({LINE_SCHEMA.toDDL()}) USING text"
-            f" PARTITIONED BY ({', '.join(FOLDERS)}) LOCATION {literal(zone.root)}"
-        )
-        spark.catalog.recoverPartitions(line_table)
+        _register_lines(zone, line_table, since)
         lines = spark.table(line_table).withColumn("ds", partition_date())
-        extras = _discover_extra_columns(lines.where(F.col("ds") >= since) if since else lines)
+        extras = _discover_extra_columns(_from_day(lines, since))
     if since and spark.catalog.tableExists(name):
         for column, kind in spark.table(name).drop(*_FIXED_COLUMNS).dtypes:
             extras[column] = kind if extras.get(column, kind) == kind else "variant"

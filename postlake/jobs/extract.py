@@ -10,8 +10,8 @@ from postlake.operators.listings import (
     fetch_posts,
     in_requested_communities,
 )
+from postlake.runtime.scratch import materialize
 from postlake.sources.raw_zone import RawZone
-from postlake.sources.scratch import materialize
 
 
 def run_extract(

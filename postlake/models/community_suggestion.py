@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.models.backtest import Backtest, split_by_creation
-from postlake.sources.scratch import held, materialize
+from postlake.runtime.scratch import held, materialize
 
 # The model is a matrix of communities by words that every task gets, so that scoring needs no
 # shuffle. The vocabulary is sized to keep it within this many cells.

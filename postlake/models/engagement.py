@@ -15,7 +15,7 @@ from postlake.functions.engagement import is_high_engagement
 from postlake.functions.text import link_host, words
 from postlake.functions.times import utc_hour
 from postlake.models.backtest import Backtest, split_by_creation
-from postlake.sources.scratch import held, materialize, scratch_folder
+from postlake.runtime.scratch import held, materialize, scratch_folder
 
 # Hashing fixes the model's size, however many words, authors and sites there are.
 FEATURE_COUNT = 2**16

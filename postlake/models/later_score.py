@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from postlake.functions.times import HOUR_MICROS, HOUR_SECONDS, day_start_seconds
 from postlake.models.backtest import Backtest
 from postlake.operators.curation import usable
-from postlake.operators.joins import lookup_join
-from postlake.operators.ranking import first_per_key
-from postlake.sources.scratch import materialize
+from postlake.operators.timelines import Timeline, along_timelines
+from postlake.runtime.scratch import materialize
 
 HORIZON_HOURS = 24
 
+_SEEN = ["fetched_at", "created_utc", "score", "num_comments", "upvote_ratio"]
+
 # Growth is fitted as a line in the logarithm of the post's age that may bend at these hours.
 _AGE_KNOTS = (0.25, 1, 4, 16, 64)
 _MIN_AGE_HOURS = 1 / 60
@@ -26,19 +27,20 @@ _MIN_EXAMPLES = 30
 _MAX_LOG_SCORE = 63 * math.log(2)
 
 
+def _first_and_later(seen: DataFrame, post: Timeline) -> DataFrame:
+    seen = post.least_before(seen, F.struct(*_SEEN), "first")
+    seen = post.previous(seen, F.col("fetched_at"), "previous_at")
+    due = F.unix_micros("first.fetched_at") + HORIZON_HOURS * HOUR_MICROS
+    crossing = (F.unix_micros("previous_at") < due) & (F.unix_micros("fetched_at") >= due)
+    return seen.where(crossing).select(
+        "id", "first.*", F.col("fetched_at").alias("later_at"), F.col("score").alias("later_score")
+    )
+
+
 def examples(sightings: DataFrame) -> DataFrame:
     """Each post's first sighting, with the ``later_score`` first seen a horizon or more after."""
-    seen = usable(sightings).select(
-        "id", "fetched_at", "created_utc", "score", "num_comments", "upvote_ratio"
-    )
-    first = materialize(first_per_key(seen, ["id"], [F.asc("fetched_at")]))
-    others = seen.select(
-        "id", F.col("fetched_at").alias("later_at"), F.col("score").alias("later_score")
-    )
-    waited = F.unix_micros("later_at") - F.unix_micros("fetched_at")
-    paired = lookup_join(others, first.rows, ["id"], lookup_rows=first.count)
-    later = paired.where(waited >= HORIZON_HOURS * HOUR_MICROS)
-    return first_per_key(later, ["id"], [F.asc("later_at")])
+    seen = usable(sightings).select("id", *_SEEN)
+    return along_timelines(seen, ["id"], F.unix_micros("fetched_at"), _first_and_later)
 
 
 def _with_features(first_sightings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from postlake.models.backtest import Backtest, split_by_creation
 from postlake.operators.joins import fan_out_join, lookup_join
 from postlake.operators.pairs import co_occurrences
 from postlake.operators.ranking import top_n
-from postlake.sources.scratch import Snapshot, held, materialize
+from postlake.runtime.scratch import Snapshot, held, materialize
 
 
 def _popularity(authors: DataFrame) -> Snapshot:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.functions.times import utc_day, week_start
+from postlake.runtime.scratch import materialize
 from postlake.schemas import DOUBLE, INT, struct
-from postlake.sources.scratch import materialize
 
 MAX_VOCABULARY = 50_000
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.times import utc_day
 from postlake.models.backtest import Backtest
-from postlake.sources.scratch import materialize
+from postlake.runtime.scratch import materialize
 
 HISTORY_WEEKS = 8
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.components import relabel
 from postlake.operators.joins import lookup_join
-from postlake.sources.scratch import Snapshot, held, materialize
+from postlake.runtime.scratch import Snapshot, held, materialize
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import lookup_join
-from postlake.sources.scratch import Snapshot, materialize
+from postlake.runtime.scratch import Snapshot, materialize
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame, label_rows: int) -> DataFrame:

@@ -37,6 +37,11 @@ def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hot))
 
 
+def can_broadcast(rows: int | None) -> bool:
+    """Whether a side of narrow rows has been counted and found small."""
+    return rows is not None and rows <= BROADCAST_ROWS
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -55,7 +60,7 @@ def lookup_join(
     broadcast. Pass ``hot`` where the hot keys can be found more cheaply than by computing ``rows``.
     """
     keys = list(keys)
-    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+    if can_broadcast(lookup_rows):
         return rows.join(F.broadcast(lookup), keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(keys).distinct()
@@ -76,7 +81,7 @@ def fan_out_join(
 
     A small side is broadcast. Otherwise every key is salted, and the side copied for each salt.
     """
-    if other_rows <= BROADCAST_ROWS:
+    if can_broadcast(other_rows):
         return rows.join(F.broadcast(other), list(keys))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

@@ -12,8 +12,8 @@ from postlake.functions.times import DAY_SECONDS, HOUR_SECONDS, day_start_second
 from postlake.operators.joins import lookup_join
 from postlake.operators.normalize import current_comments, normalize_comments, normalize_posts
 from postlake.operators.ranking import latest_sighting, top_n
+from postlake.runtime.scratch import Snapshot, materialize
 from postlake.schemas import RAW_POST
-from postlake.sources.scratch import Snapshot, materialize
 
 # The column that each sort lists in descending order, and how far back each period of "top" goes.
 SORT_COLUMNS = {"hot": "hot_key", "new": "created_utc", "top": "score", "rising": "rising_key"}

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import hot_keys, is_hot, lookup_join
-from postlake.session import settings
-from postlake.sources.scratch import Snapshot, materialize
+from postlake.runtime.scratch import Snapshot, materialize
+from postlake.runtime.session import settings
 
 _STEPS = 10
 _MIN_EDGES_PER_TASK = 10_000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import lookup_join
-from postlake.sources.scratch import materialize
+from postlake.runtime.scratch import materialize
 
 TILE_ITEMS = 64
 

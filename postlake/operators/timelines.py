@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import hot_keys, is_hot
-from postlake.session import shuffle_partitions
-from postlake.sources.scratch import materialize
+from postlake.runtime.scratch import materialize
+from postlake.runtime.session import shuffle_partitions
 
 
 def earlier_rows(keys: Sequence[str], order: Column | str) -> WindowSpec:
@@ -47,6 +47,11 @@ class Timeline:
         total = F.zeroifnull("_near") + F.zeroifnull("_far")
         return scanned.withColumn(name, total).drop("_near", "_far")
 
+    def least_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add column ``name``: the least ``value`` among the key's earlier rows."""
+        scanned = self._scan(rows, value, F.min(value), F.min)
+        return scanned.withColumn(name, F.least("_near", "_far")).drop("_near", "_far")
+
     def _scan(
         self, rows: DataFrame, value: Column, summary: Column, fold: Callable[[Column], Column]
     ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import lookup_join, union_all
-from postlake.sources.scratch import Snapshot, materialize
+from postlake.runtime.scratch import Snapshot, materialize
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Forest:
     @property
     def rooted(self) -> DataFrame:
         """The comments that reach a top-level comment."""
-        return union_all(step.rows.where("rooted") for step in self.passes)
+        return union_all(step.rows.where("rooted").drop("anchor") for step in self.passes)
 
     @property
     def unrooted(self) -> DataFrame:
@@ -40,6 +40,32 @@ class Forest:
         return self.passes[level].rows.where(~F.col("rooted"))
 
 
+def _next_pass(step: Snapshot) -> DataFrame:
+    """Let each climbing comment take over the place of the ancestor that it has reached.
+
+    That ancestor is in the same pass, or was rooted earlier and is then the ``anchor`` at which a
+    comment of this pass was rooted. So finished comments are never read again.
+    """
+    places = step.rows.select("post_id", "id", "up", "distance", "rooted")
+    if "anchor" in step.rows.columns:
+        anchors = step.rows.where("rooted").select(
+            "post_id", "anchor.id", "up", "anchor.distance", "rooted"
+        )
+        places = places.unionByName(anchors.distinct())
+    ancestors = places.select(
+        "post_id", F.col("id").alias("up"), F.struct("up", "distance", "rooted").alias("above")
+    )
+    climbing, at_most = step.rows.where(~F.col("rooted")), step.count + step.measures["rooted"]
+    moved = {
+        "anchor": F.struct(F.col("up").alias("id"), F.col("above.distance").alias("distance")),
+        "up": F.col("above.up"),
+        "distance": F.col("distance") + F.col("above.distance"),
+        "rooted": F.col("above.rooted"),
+    }
+    joined = lookup_join(climbing, ancestors, ["post_id", "up"], lookup_rows=at_most)
+    return joined.withColumns(moved).drop("above")
+
+
 def climb(comments: DataFrame) -> Forest:
     """Follow ``parent_id`` within each ``post_id``, doubling the stride in every pass.
 
@@ -47,36 +73,19 @@ def climb(comments: DataFrame) -> Forest:
     out. The depths of a tree have no gaps, so once a pass roots nothing, whatever still climbs is
     in or below a cycle, and the climb ends.
     """
-
-    def record(rows: DataFrame) -> Snapshot:
-        return materialize(rows, rooted=F.count_if("rooted"))
-
     top_level = F.col("parent_id").isNull()
-    start = comments.withColumns(
-        {
-            "up": F.coalesce("parent_id", "id"),
-            "distance": (~top_level).cast("int"),
-            "rooted": top_level,
-        }
-    ).drop("parent_id")
-    forest = Forest((record(start),))
-    size = forest.passes[0].count
-
-    while 0 < forest.passes[-1].measures["rooted"] < forest.passes[-1].count:
-        climbing = forest.climbing(-1)
-        ancestors = forest.rooted.unionByName(climbing).select(
-            "post_id", F.col("id").alias("up"), F.struct("up", "distance", "rooted").alias("above")
-        )
-        joined = lookup_join(climbing, ancestors, ["post_id", "up"], lookup_rows=size)
-        higher = joined.withColumns(
-            {
-                "up": F.col("above.up"),
-                "distance": F.col("distance") + F.col("above.distance"),
-                "rooted": F.col("above.rooted"),
-            }
-        )
-        forest = Forest((*forest.passes, record(higher.drop("above"))))
-    return forest
+    start = {
+        "up": F.coalesce("parent_id", "id"),
+        "distance": (~top_level).cast("int"),
+        "rooted": top_level,
+    }
+    rows, passes = comments.withColumns(start).drop("parent_id"), []
+    while True:
+        step = materialize(rows, rooted=F.count_if("rooted"))
+        passes.append(step)
+        if step.measures["rooted"] in (0, step.count):
+            return Forest(tuple(passes))
+        rows = _next_pass(step)
 
 
 def subtree_totals(forest: Forest, value: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from postlake.analytics import collection
 from postlake.operators import listings, normalize
+from postlake.runtime.scratch import materialize
 from postlake.schemas import RAW_COMMENT
 from postlake.sources.export import Export, last_batch_date
-from postlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

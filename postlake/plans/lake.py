@@ -12,10 +12,10 @@ from postlake.jobs.crawl import folder_summary, run_crawl
 from postlake.jobs.extract import run_extract
 from postlake.jobs.transform import EmptyInputError, run_quarantine, run_transform
 from postlake.plans import DEFAULT_RUN_DATE
+from postlake.runtime.scratch import scratch_folder
 from postlake.sources.export import Export, last_batch_date
 from postlake.sources.lake import Lake
 from postlake.sources.raw_zone import RawZone
-from postlake.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.analytics import engagement, history, reposts, sketches, volume
 from postlake.jobs.report import run_report
 from postlake.operators.conform import to_warehouse
+from postlake.runtime.scratch import scratch_folder
 from postlake.sources.export import Export, last_batch_date
-from postlake.sources.scratch import scratch_folder
 
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:

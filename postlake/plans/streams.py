@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.plans import DEFAULT_RUN_DATE
+from postlake.runtime.scratch import scratch_folder
 from postlake.sources.export import Export
 from postlake.sources.feed import replay
 from postlake.sources.lake import Lake
-from postlake.sources.scratch import scratch_folder
 from postlake.streaming.activity import HourlyActivity
 from postlake.streaming.alerts import EngagementAlerts
 from postlake.streaming.early_comments import EarlyComments

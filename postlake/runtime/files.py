@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlake.session import settings, shuffle_partitions
+from postlake.runtime.session import settings, shuffle_partitions
 
 DAY_FOLDERS = ["year", "month", "day"]
 
@@ -89,12 +89,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, leaving out hidden ones; none if there is no folder."""
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder, without hidden ones; none if it is absent."""
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    entries = system.listStatus(location)
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.sources import files
+from postlake.runtime import files
 
 
 class NewFolder:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlake.functions.sql_text import literal
@@ -32,13 +31,11 @@ def save_clustered(
 ) -> None:
     """Create table ``name`` at ``path``, bucketed by ``keys``, with every file sorted.
 
-    Rows are first gathered by bucket, so that each bucket gets one file instead of one per task;
-    an overfull bucket is written by several tasks.
+    Shuffles and buckets use the same hash, so each partition is one bucket and gets one file
+    instead of one per task. An overfull bucket is written by several tasks.
     """
     (
-        rows.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
-        .hint("rebalance", "_bucket")
-        .drop("_bucket")
+        rows.hint("rebalance", buckets, *keys)
         .write.bucketBy(buckets, *keys)
         .sortBy(*sort_by)
         .saveAsTable(name, format="parquet", path=path)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.times import date_partitions, partition_date
+from postlake.runtime import files
+from postlake.runtime.files import DAY_FOLDERS
+from postlake.runtime.session import settings
 from postlake.schemas import CURATED_POST, STRING, struct
-from postlake.session import settings
-from postlake.sources import files
-from postlake.sources.files import DAY_FOLDERS
 
 _FILE_SCHEMA = struct(CURATED_POST, **dict.fromkeys(DAY_FOLDERS, STRING))
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postlake.sources.scratch import scratch_folder
+from postlake.runtime.scratch import scratch_folder
 
 DELIVERIES = 3
 

@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlake.operators import joins
+from postlake.operators.joins import can_broadcast, lookup_join, union_all
 from postlake.operators.merge import delete_matching, last_batch_wins
-from postlake.sources import files
+from postlake.runtime import files
+from postlake.runtime.scratch import NewFolder, Snapshot, write_snapshot
 from postlake.sources.clustered import bucket_count, open_clustered, save_clustered, worth_bucketing
-from postlake.sources.scratch import NewFolder, Snapshot, write_snapshot
 
 # Changes are merged with each other beyond this many batches, and into the base beyond this share.
 MAX_CHANGE_PARTS = 8
@@ -56,7 +56,7 @@ class Version:
 
 
 def _is_large(rows: int, beside: Part) -> bool:
-    return rows > max(FOLD_SHARE * beside.rows, joins.BROADCAST_ROWS)
+    return rows > FOLD_SHARE * beside.rows and not can_broadcast(rows)
 
 
 @dataclass(frozen=True)
@@ -87,14 +87,17 @@ class KeyedTable:
     def matching(self, batch: DataFrame, batch_rows: int) -> DataFrame:
         """The current rows whose key is in ``batch``. A small batch shuffles none of the table."""
         hot = None if self.repeats else []
-        return joins.lookup_join(
+        return lookup_join(
             self.read(), batch, self.keys, "left_semi", lookup_rows=batch_rows, hot=hot
         )
 
     def candidates(self, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
-        """The :meth:`matching` rows, or all rows if the batch is too large for filtering to pay."""
+        """The :meth:`matching` rows, or all rows where filtering would not pay.
+
+        That is so if the table is small or the batch large, so a small batch gets few rows.
+        """
         version = self.current()
-        if not version.parts:
+        if can_broadcast(sum(part.rows for part in version.parts)):
             return self.read(version)
         if batch_rows is None:
             batch_rows = batch.count()
@@ -140,7 +143,7 @@ class KeyedTable:
         """
         newest = zip(range(keep_versions), self.versions())
         used = {part.name for _, version in newest for part in version.parts}
-        names = files.list_names(self.spark, f"{self.root}/data")
+        names = files.list_folders(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{name}" for name in names if name not in used]
 
     def _new_folder(self, undo: ExitStack) -> NewFolder:
@@ -179,7 +182,7 @@ class KeyedTable:
         if not changes:
             return self._scan(base)
         size = sum(part.rows for part in changes)
-        changed = joins.union_all(
+        changed = union_all(
             self._scan(part).withColumn("_part", F.lit(place)) for place, part in enumerate(changes)
         )
         hot = None if self.repeats and base.buckets == 1 else []

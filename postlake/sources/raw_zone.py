@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from postlake.functions.json_text import encode_json
 from postlake.functions.times import date_partitions, day_folder, partition_date
+from postlake.runtime import files
+from postlake.runtime.files import DAY_FOLDERS
 from postlake.schemas import RAW_POST, STRING, struct
-from postlake.sources import files
-from postlake.sources.files import DAY_FOLDERS
 
 FOLDERS = ["community", *DAY_FOLDERS]
 
-# Declared as text, or a community named in digits would be read back as a number.
-LINE_SCHEMA = struct(payload=STRING, **dict.fromkeys(FOLDERS, STRING))
-
 _BELOW_ROOT = re.compile(r"/(community=[^/]*|[^/]+/year=\d+)(/.*)?\Z")
 
 
@@ -37,11 +34,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise ValueError(f"expected paths of one raw zone, got paths of {sorted(roots)}")
     root = roots.pop() if roots else None
     lines = files.read_folders(spark, root, paths, "text", struct(payload=STRING))
+    if "day" not in lines.columns:
+        return lines.selectExpr("string(NULL) AS community", "date(NULL) AS ds", "payload")
     if "community" not in lines.columns:
-        folder = F.regexp_extract(F.input_file_name(), r".*/([^/]+)/year=", 1)
-        lines = lines.withColumn("community", F.nullif(folder, F.lit("")))
-    ds = partition_date() if "day" in lines.columns else F.lit(None).cast("date")
-    return lines.select("community", ds.alias("ds"), "payload")
+        folder = F.regexp_extract("_metadata.file_path", r".*/([^/]+)/year=", 1)
+        lines = lines.withColumn("community", folder)
+    return lines.select("community", partition_date().alias("ds"), "payload")
 
 
 class RawZone:
@@ -60,7 +58,7 @@ class RawZone:
         folders = [*FOLDERS, *subfolders]
         placed = lines.withColumns(date_partitions(F.col("ds"))).select("payload", *folders)
         # Replacing is done folder by folder, which a zone that is still empty can do without.
-        mode = "overwrite" if files.list_names(self.spark, self.root) else "append"
+        mode = "overwrite" if files.list_folders(self.spark, self.root) else "append"
         with files.many_folders(lines.sparkSession):
             (
                 files.by_folder(placed, *FOLDERS)
@@ -97,5 +95,14 @@ class RawZone:
         posts = files.read_folders(self.spark, self.root, paths, "json", schema, mode="FAILFAST")
         return posts.select(partition_date().alias("ds"), *RAW_POST.names)
 
+    def levels(self) -> list[str | None]:
+        """What each level of folders is named for, from the top; None for one of bare names."""
+        levels, folder = [], self.root
+        while names := files.list_folders(self.spark, folder):
+            level, named, _ = names[0].partition("=")
+            levels.append(level if named else None)
+            folder = f"{folder}/{names[0]}"
+        return levels
+
     def _everything(self) -> list[str]:
         return [self.root] if files.exists(self.spark, self.root) else []

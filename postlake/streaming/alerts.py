@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlake.functions.engagement import engagement_ratio, is_high_engagement
 from postlake.operators.curation import usable
+from postlake.runtime.session import settings
 from postlake.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct
-from postlake.session import settings
 from postlake.sources.keyed_table import KeyedTable
 from postlake.streaming.delivery import StreamingJob
 

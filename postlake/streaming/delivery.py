@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from postlake.runtime import files
+from postlake.runtime.scratch import held
 from postlake.schemas import DATE, LONG, struct
-from postlake.sources import files
 from postlake.sources.keyed_table import KeyedTable
-from postlake.sources.scratch import held
 
 
 class StreamingJob(ABC):

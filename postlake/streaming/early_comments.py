@@ -10,9 +10,9 @@ from postlake.operators.joins import lookup_join
 from postlake.operators.merge import improvements
 from postlake.operators.normalize import without_stubs
 from postlake.operators.ranking import first_per_key
+from postlake.runtime.scratch import Snapshot, held
 from postlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from postlake.sources.keyed_table import KeyedTable
-from postlake.sources.scratch import Snapshot, held
 from postlake.streaming.delivery import StreamingJob
 
 EARLY_SECONDS = HOUR_SECONDS

@@ -11,7 +11,7 @@ from postlake.jobs.load import merge_newer_posts
 from postlake.operators.conform import rejection
 from postlake.operators.curation import fingerprint, has_creation_time, has_valid_score
 from postlake.operators.parsing import computed_once, parse_lines, without_parsed_text
-from postlake.sources.scratch import held
+from postlake.runtime.scratch import held
 from postlake.sources.warehouse import Warehouse
 from postlake.streaming.delivery import StreamingJob
 

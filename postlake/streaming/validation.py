@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from postlake.analytics.raw_health import line_counts
 from postlake.operators.parsing import dead_letters, parse_lines, records, without_parsed_text
+from postlake.runtime.scratch import held
 from postlake.schemas import DATE, LONG, STRING, struct
 from postlake.sources.keyed_table import KeyedTable
-from postlake.sources.scratch import held
 from postlake.streaming.delivery import StreamingJob, add_counts
 
 _COUNTS = struct(ds=DATE, community=STRING, record_count=LONG, dead_count=LONG, blank_count=LONG)

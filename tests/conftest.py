@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from postlake.operators import joins
-from postlake.session import build_session
+from postlake.runtime.session import build_session
 from postlake.sources.export import Export
 
 

@@ -10,8 +10,8 @@ import pytest
 
 from postlake.analytics import sketches
 from postlake.analytics.engagement import scatter_sample
+from postlake.runtime.session import settings
 from postlake.schemas import SOURCE_POST, STORED_POST
-from postlake.session import settings
 from tests.rows import day, frame, post, sighting, values
 
 

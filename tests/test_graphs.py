@@ -11,8 +11,8 @@ from postlake.analytics import authors, discussions
 from postlake.analytics.reposts import repost_families
 from postlake.operators.components import connected_components
 from postlake.operators.pagerank import pagerank
+from postlake.runtime.scratch import materialize
 from postlake.schemas import SOURCE_COMMENT, STORED_POST
-from postlake.sources.scratch import materialize
 from tests.rows import at, comment, frame, post, values
 
 
@@ -44,8 +44,8 @@ def solved_pagerank(weights):
 def thread():
     """A deep chain, a crowded parent, an orphan and a cycle, as each comment's parent."""
     generator = random.Random(6)
-    parents = {"c0": None, "alone": None} | {f"c{n}": f"c{n - 1}" for n in range(1, 12)}
-    for number in range(12, 60):
+    parents = {"c0": None, "alone": None} | {f"c{n}": f"c{n - 1}" for n in range(1, 20)}
+    for number in range(20, 60):
         parents[f"c{number}"] = "c2" if number % 2 else f"c{generator.randrange(number)}"
     broken = {"orphan": "gone", "below": "orphan", "x": "y", "y": "x", "z": "y", "self": "self"}
     return parents | broken

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postlake.runtime.session import settings
 from postlake.schemas import INT, STRING, struct
-from postlake.session import settings
 from postlake.sources import clustered, keyed_table
 from postlake.sources.keyed_table import KeyedTable
 from tests.rows import bag, data_files, frame, plan, values

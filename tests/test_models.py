@@ -61,7 +61,7 @@ def test_later_scores_are_much_closer_than_no_change(medium):
     assert all(0 <= score < 2**63 for score in values(trial.predictions, "predicted_score"))
 
 
-def test_the_later_score_is_the_first_one_a_full_day_on(spark):
+def test_the_later_score_is_the_first_one_a_full_day_on(spark, either_size):
     sightings = [
         *2 * [sighting("a", num_comments=None, upvote_ratio=None)],
         sighting("a", score=2, fetched_at=at(23.9)),

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its statement does."""
+"""The ready-made queries: against their SQL statements, and on empty tables."""
 
 import pytest
 
@@ -29,5 +29,11 @@ def test_plans_for_large_inputs_match_on_awkward_rows(spark, awkward_dir, as_if_
     assert_matches_sql(all_queries()[name](spark, awkward_dir), expected_sql(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", all_queries())
+def test_query_copes_with_empty_tables(spark, tmp_path, name):
+    result = all_queries()[name](spark, write_export(tmp_path, {}))
+    assert result.count() == (2 if name == "analytics_report" else 0)
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in all_queries().items() if not query.__doc__] == []

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.session import settings
-from postlake.sources.scratch import held, shared_root
+from postlake.runtime.scratch import held, shared_root
+from postlake.runtime.session import settings
 
 
 def cluster_session(conf):

@@ -11,7 +11,7 @@ from postlake.operators import joins, pairs
 from postlake.operators.quantiles import value_ranks
 from postlake.operators.ranking import top_n
 from postlake.operators.timelines import along_timelines
-from postlake.session import settings
+from postlake.runtime.session import settings
 from tests.rows import bag, frame, plan, values
 
 

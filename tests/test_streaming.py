@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postlake.jobs.crawl import run_crawl
+from postlake.jobs.transform import run_transform
 from postlake.schemas import RAW_LINE, SOURCE_COMMENT, SOURCE_POST, STORED_POST
 from postlake.sources.export import Export
 from postlake.sources.keyed_table import KeyedTable
@@ -92,6 +94,9 @@ def test_each_sighting_lands_once(spark, posts, root):
         ("a", "2024-03-01T01:00:00", day(1)),
         ("b", "2024-03-01T00:00:00", day(2)),
     ]
+    assert values(run_crawl(job.zone, "streamed"), "id") == ["a", "a", "b"]
+    batches = run_transform(spark, [job.zone.root], f"{root}/curated", day(20))
+    assert [(batch.raw_count, batch.curated_count) for batch in batches] == [(2, 1), (1, 1)]
 
 
 def test_outputs_and_counts_of_validation_agree(spark, tmp_path, root):

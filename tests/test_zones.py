@@ -91,7 +91,7 @@ def test_no_raw_rows_are_refused_before_anything_is_written(spark, lake, tmp_pat
     assert not (tmp_path / "curated").exists()
 
 
-def test_another_collectors_zone_can_be_curated(spark, lake, tmp_path):
+def test_another_collectors_zone_can_be_curated_and_crawled(spark, lake, tmp_path):
     paths = [tmp_path / f"old/{name}/year=2024/month=03/day=02/posts.jsonl" for name in ("a", "b")]
     for name, path in zip("ab", paths):
         path.parent.mkdir(parents=True)
@@ -101,7 +101,10 @@ def test_another_collectors_zone_can_be_curated(spark, lake, tmp_path):
 
     wanted = [(day(2), "a"), (day(2), "b")]
     assert values(lake.curated.read(), "ds", "community") == wanted
-    assert values(RawZone(spark, f"{tmp_path}/old").lines(), "ds", "community") == wanted
+    zone = RawZone(spark, f"{tmp_path}/old")
+    assert values(zone.lines(), "ds", "community") == wanted
+    crawled = values(run_crawl(zone, "inherited"), "community", "forum", "day")
+    assert crawled == [("a", "a", "02"), ("b", "b", "02")]
 
 
 def test_loose_files_form_the_batch_of_the_run_date(spark, lake, tmp_path):
