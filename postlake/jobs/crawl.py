@@ -12,7 +12,7 @@ from postlake.analytics.raw_health import field_census
 from postlake.functions.json_text import framed_sql, record_sql
 from postlake.functions.sql_text import literal, quoted
 from postlake.functions.times import partition_date
-from postlake.runtime.files import day_path, many_folders
+from postlake.runtime.files import day_path, many_folders, qualified
 from postlake.schemas import RAW_POST
 from postlake.sources.raw_zone import FOLDERS, RawZone
 
@@ -30,11 +30,11 @@ def _from_day(lines: DataFrame, since: dt.date | None) -> DataFrame:
 
 def _add_bare_folders(zone: RawZone, table: str, since: dt.date | None) -> None:
     """Name the partitions one by one, as Spark only finds those in ``name=value`` folders."""
-    lines = _from_day(zone.lines(), since)
+    lines, root = _from_day(zone.lines(), since), qualified(zone.spark, zone.root)
     for community, days in lines.groupBy("community").agg(F.collect_set("ds")).toLocalIterator():
         partitions = (
             f"PARTITION (community={literal(community)}, {day:year='%Y', month='%m', day='%d'})"
-            f" LOCATION {literal(day_path(f'{zone.root}/{community}', day))}"
+            f" LOCATION {literal(day_path(f'{root}/{community}', day))}"
             for day in days
         )
         zone.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
@@ -46,7 +46,7 @@ def _register_lines(zone: RawZone, table: str, since: dt.date | None) -> None:
     levels = ", ".join(f"{quoted(name)} string" for name in [*FOLDERS, *found[len(FOLDERS) :]])
     zone.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (payload string) USING text"
-        f" PARTITIONED BY ({levels}) LOCATION {literal(zone.root)}"
+        f" PARTITIONED BY ({levels}) LOCATION {literal(qualified(zone.spark, zone.root))}"
     )
     if None in found:
         _add_bare_folders(zone, table, since)

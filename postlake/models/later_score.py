@@ -18,7 +18,8 @@ from postlake.runtime.scratch import materialize
 
 HORIZON_HOURS = 24
 
-_SEEN = ["fetched_at", "created_utc", "score", "num_comments", "upvote_ratio"]
+_OPTIONAL = ["num_comments", "upvote_ratio"]
+_SEEN = ["fetched_at", "created_utc", "score", *_OPTIONAL]
 
 # Growth is fitted as a line in the logarithm of the post's age that may bend at these hours.
 _AGE_KNOTS = (0.25, 1, 4, 16, 64)
@@ -63,16 +64,20 @@ def _with_features(first_sightings: DataFrame) -> DataFrame:
 def predict(training: DataFrame, first_sightings: DataFrame) -> DataFrame:
     """Add ``predicted_score``, as learned from ``training``, a part of :func:`examples`.
 
-    With too few examples to fit, every post is given their mean growth.
+    An unknown comment count or upvote ratio is taken to be typical. With too few examples to fit,
+    every post is given their mean growth.
     """
     growth = F.log1p("later_score") - F.log1p("score")
-    count, mean, spread = training.agg(F.count("*"), F.avg(growth), F.stddev_pop(growth)).first()
+    medians = (F.zeroifnull(F.percentile_approx(name, 0.5)) for name in _OPTIONAL)
+    summary = training.agg(F.count("*"), F.avg(growth), F.stddev_pop(growth), *medians)
+    count, mean, spread, *typical = summary.first()
     if count < _MIN_EXAMPLES or not spread:
         grown = first_sightings.withColumn("prediction", F.lit(mean or 0.0))
     else:
+        fills = dict(zip(_OPTIONAL, typical))
         learner = LinearRegression(solver="normal", regParam=1 / count)
-        model = learner.fit(_with_features(training).withColumn("label", growth))
-        grown = model.transform(_with_features(first_sightings))
+        model = learner.fit(_with_features(training.fillna(fills)).withColumn("label", growth))
+        grown = model.transform(_with_features(first_sightings.fillna(fills)))
     log_score = F.least(F.log1p("score") + F.col("prediction"), F.lit(_MAX_LOG_SCORE))
     score = F.greatest(F.expm1(log_score), F.lit(0.0))
     return grown.select(*first_sightings.columns, score.alias("predicted_score"))

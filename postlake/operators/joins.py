@@ -20,14 +20,15 @@ _PROBED_ROWS_PER_HOT_KEY = 100
 _SALTS = 64
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold too many rows for one task.
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[int]:
+    """Hashes of the keys that hold about ``min_rows`` or more; by default, too many for one task.
 
     They are estimated from a thin probe of the key columns. The list only chooses how rows are
     routed: a key missed or wrongly included changes no result.
     """
-    needed = min(_PROBED_ROWS_PER_HOT_KEY, HOT_KEY_ROWS)
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(needed / HOT_KEY_ROWS, seed=0)
+    min_rows = min_rows or HOT_KEY_ROWS
+    needed = min(_PROBED_ROWS_PER_HOT_KEY, min_rows)
+    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(needed / min_rows, seed=0)
     counts = probe.groupBy("key").count().where(F.col("count") >= needed)
     return [row.key for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 

@@ -1,7 +1,6 @@
 WITH lags AS (
-    SELECT fetched_at::DATE AS fetched_day, (ds - fetched_at::DATE)::INT AS lag_days,
-           count(*) AS sighting_count
-    FROM source_posts
+    SELECT fetched_day, (ds - fetched_day)::INT AS lag_days, count(*) AS sighting_count
+    FROM (SELECT ds, make_timestamp(epoch_us(fetched_at))::DATE AS fetched_day FROM source_posts)
     GROUP BY ALL)
 SELECT l.*,
        sum(o.sighting_count) FILTER (o.lag_days <= l.lag_days) / sum(o.sighting_count)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postlake.functions.sql_text import literal
+from postlake.operators.joins import hot_keys
+from postlake.runtime.files import qualified
 
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
@@ -21,9 +23,12 @@ def bucket_count(rows: int) -> int:
     return min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
 
 
-def worth_bucketing(rows: int) -> bool:
-    """Whether a table is large enough for the shuffles that bucketing saves to matter."""
-    return rows > MIN_BUCKETS * ROWS_PER_BUCKET
+def worth_bucketing(rows: DataFrame, keys: Sequence[str], row_count: int) -> bool:
+    """Whether a table is large enough to gain from buckets, and no one key would overfill one.
+
+    A join reads each bucket in a single task.
+    """
+    return row_count > MIN_BUCKETS * ROWS_PER_BUCKET and not hot_keys(rows, keys, ROWS_PER_BUCKET)
 
 
 def save_clustered(
@@ -38,7 +43,7 @@ def save_clustered(
         rows.hint("rebalance", buckets, *keys)
         .write.bucketBy(buckets, *keys)
         .sortBy(*sort_by)
-        .saveAsTable(name, format="parquet", path=path)
+        .saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path))
     )
 
 
@@ -48,6 +53,7 @@ def open_clustered(
     """Read what :func:`save_clustered` wrote, declaring it again if this catalog lacks it."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet"
-        f" CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION {literal(path)}"
+        f" CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
+        f" LOCATION {literal(qualified(spark, path))}"
     )
     return spark.table(name)

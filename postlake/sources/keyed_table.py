@@ -193,7 +193,7 @@ class KeyedTable:
 
     def _write_base(self, rows: DataFrame, at_most: int, undo: ExitStack) -> Part:
         folder, rows = self._new_folder(undo), rows.to(self.schema)
-        if not worth_bucketing(at_most):
+        if not worth_bucketing(rows, self.keys, at_most):
             ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
             return Part(folder.name, write_snapshot(ordered, folder).count)
         buckets, sort_by = bucket_count(at_most), self.sort_by or self.keys

@@ -99,6 +99,16 @@ def test_a_large_table_is_bucketed_and_read_without_being_shuffled(
     assert bag(table.read(), "value") == {0: 59, 1: 1}
 
 
+def test_a_table_with_a_hot_key_is_not_bucketed(table, rows, as_if_large, monkeypatch):
+    monkeypatch.setattr(clustered, "ROWS_PER_BUCKET", 5)
+    table.create_if_absent(rows(*((f"k{n}" if n % 3 else "hot", 0) for n in range(60))))
+
+    table.upsert(rows(("hot", 1)))
+
+    assert table.current().parts[0].buckets == 1
+    assert bag(table.read(), "value") == {0: 40, 1: 1}
+
+
 def test_clustered_files_are_sorted_and_chosen_by_key_alone(spark, tmp_path):
     posts = spark.range(400).selectExpr("string(id % 100) AS id", "string(id % 13) AS community")
     clustered.save_clustered(posts, "clustered_posts", str(tmp_path), ["id"], ["community"], 4)

@@ -37,6 +37,24 @@ def test_high_engagement_is_ranked_well_above_chance(medium):
     assert trial.metrics["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
+def test_a_planted_sign_of_engagement_is_learned(posts):
+    earlier = [
+        post("old", title=title, score=score, created_utc=0.0)
+        for title, score in 30 * [("amazing cat", 99), ("dull cat", 1), (None, 1)]
+    ]
+    held_out = [
+        post("a", title="Amazing dog", score=50),
+        post("b", title="dull dog", score=50, num_comments=-1),
+        post("c", title=None, url=None, author="newcomer", community="unseen", is_video=None),
+    ]
+
+    trial = engagement.backtest(posts(*earlier, *held_out), POST_CUTOFF)
+
+    chances = dict(values(trial.predictions, "id", "probability"))
+    assert max(chances["b"], chances["c"]) < 0.2 and chances["a"] > 0.5
+    assert trial.metrics == {"area_under_roc": 1.0}
+
+
 def test_engagement_features_hold_nothing_that_is_learned_later(posts):
     later = {"score": 99, "num_comments": 7, "upvote_ratio": 0.1, "stickied": True}
     rows = posts(post("a", title=None, url=None), post("b", title=None, url=None, **later))
@@ -61,6 +79,23 @@ def test_later_scores_are_much_closer_than_no_change(medium):
     assert all(0 <= score < 2**63 for score in values(trial.predictions, "predicted_score"))
 
 
+def test_young_posts_are_predicted_to_grow_and_old_ones_not(spark):
+    def seen_twice(name, first_hour, age_hours, score, **odd):
+        written = {"created_utc": at(first_hour - age_hours).timestamp(), **odd}
+        later = score * (10 if age_hours == 1 else 1)
+        yield sighting(name, score=score, fetched_at=at(first_hour), **written)
+        yield sighting(name, score=later, fetched_at=at(first_hour + 30), **written)
+
+    sightings = [row for n in range(60) for row in seen_twice(f"p{n}", 0, (1, 90)[n % 2], 70 + n)]
+    sightings += [*seen_twice("young", 300, 1, 100), *seen_twice("old", 300, 90, 100)]
+    sightings += seen_twice("odd", 300, 1, 100, num_comments=None, upvote_ratio=None)
+
+    trial = later_score.backtest(frame(spark, SOURCE_POST, sightings), SIGHTING_CUTOFF)
+
+    predicted = dict(values(trial.predictions, "id", "predicted_score"))
+    assert predicted == pytest.approx({"young": 1000, "old": 100, "odd": 1000}, rel=0.1)
+
+
 def test_the_later_score_is_the_first_one_a_full_day_on(spark, either_size):
     sightings = [
         *2 * [sighting("a", num_comments=None, upvote_ratio=None)],

@@ -1,6 +1,7 @@
 """The raw and curated zones: their layout, round trips and what a rerun replaces."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -134,7 +135,8 @@ def test_quarantine_sends_each_line_one_way_and_overwrites_nothing(spark, tmp_pa
         run_quarantine(lines, f"{tmp_path}/out")
 
 
-def test_a_later_crawl_finds_new_folders_and_fields(spark, lake):
+def test_a_later_crawl_finds_new_folders_and_fields(spark, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path))
     first = [line(raw_post("a", flair="x"), community="007"), line('{"id": 7}', community="007")]
     lake.raw.write_lines(frame(spark, RAW_LINE, first))
     assert values(run_crawl(lake.raw, "crawled"), "community", "flair") == [("007", "x")]
