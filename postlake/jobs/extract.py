@@ -22,6 +22,7 @@ def run_extract(
     A community without posts on a day is skipped, and a rerun replaces only what it lands. Returns
     the manifest: ``community``, ``ds``, ``path`` and ``record_count`` of each folder written.
     """
-    listed = materialize(daily_hot_listing(in_requested_communities(sightings, requests), limit))
-    zone.land(fetch_posts(sightings, listed, "ds"))
+    requested = in_requested_communities(sightings, requests)
+    listed = materialize(daily_hot_listing(requested, limit))
+    zone.land(fetch_posts(requested, listed, "ds"))
     return zone.manifest(listed.rows)

@@ -46,7 +46,7 @@ def in_requested_communities(rows: DataFrame, requests: DataFrame) -> DataFrame:
     names = [row.community for row in requested.take(MAX_FILTER_NAMES + 1)]
     if len(names) <= MAX_FILTER_NAMES:
         return rows.where(F.col("community").isin(names))
-    return lookup_join(rows, requested, ["community"], "left_semi")
+    return lookup_join(rows, requested, ["community"], "left_semi", lookup_rows=requested.count())
 
 
 def in_period(period: Column, last_day: dt.date | None) -> Column:

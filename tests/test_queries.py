@@ -1,5 +1,8 @@
 """The ready-made queries: against their SQL statements, and on empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from postlake.plans.directory import all_queries
@@ -35,5 +38,8 @@ def test_query_copes_with_empty_tables(spark, tmp_path, name):
     assert result.count() == (2 if name == "analytics_report" else 0)
 
 
-def test_every_query_says_what_it_does():
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+
+    assert re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE) == list(all_queries())
     assert [name for name, query in all_queries().items() if not query.__doc__] == []
