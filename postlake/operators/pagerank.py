@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import hot_keys, is_hot, lookup_join
+from postlake.operators.joins import hot_keys, is_hot, lookup_join, union_all
 from postlake.runtime.scratch import Snapshot, materialize
 from postlake.runtime.session import settings
 
@@ -30,6 +32,8 @@ _MAX_EDGES_PER_TASK = 2_000_000
 # Later cycles iterate plainly, which is slower but certain to converge.
 _EXTRAPOLATED_CYCLES = 12
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def _task_count(graph: Snapshot) -> int:
     """As many tasks as there are cores, or as it takes to give each a sensible number of edges."""
@@ -39,35 +43,41 @@ def _task_count(graph: Snapshot) -> int:
 
 
 def _links(graph: Snapshot, hot: Sequence[int]) -> DataFrame:
-    """Each edge with its ``share`` of its source's weight, and two loops at each node.
+    """Each edge with its ``share`` of its source's weight, and a loop of share 0 at each node.
 
-    The loop of share 0 gives a mass to nodes that nothing points at. The loop without a share
-    keeps a copy of the node's present mass.
+    The loops keep the nodes that nothing points at in every step's result.
     """
     edges = graph.rows
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     weighted = lookup_join(edges, outgoing, ["src"], lookup_rows=graph.count, hot=hot)
     shares = weighted.select("src", "dst", (F.col("weight") / F.col("outgoing")).alias("share"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    return shares.union(nodes.selectExpr("src", "src", "explode(array(0D, NULL))"))
+    return shares.union(nodes.select("src", "src", F.lit(0.0)))
+
+
+def _step(links: DataFrame, salts: Column | None, damping: float, mass: DataFrame) -> DataFrame:
+    keys = ["src"]
+    if salts is not None:
+        mass = mass.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("salt")
+    sent = links.join(mass.hint("shuffle_hash"), keys)
+    arriving = F.expr(f"1 + {damping}D * sum(share * mass) AS mass")
+    return sent.groupBy(F.col("dst").alias("src")).agg(arriving)
 
 
-def _cycle(links: DataFrame, mass: DataFrame, salts: Column | None, damping: float) -> DataFrame:
-    """Take each ``src`` from its ``mass``, as ``mass_0``, to ``mass_1``, ``mass_2``, and so on.
+def _cycle(step: _Step, mass: DataFrame) -> Snapshot:
+    """Write each ``src`` with its ``mass`` as ``mass_0``, the next as ``mass_1``, and so on.
 
-    Earlier masses ride along as rows with an ``age`` above 0, which match no link. The plan is thus
-    one chain of equal steps, which share their generated code.
+    The iterates are cached where they are computed, already partitioned for the next step.
     """
-    keys = [name for name in links.columns if name not in ("dst", "share")]
-    receiver = F.expr("nvl(dst, src) AS src"), F.expr("if(share IS NULL, age + 1, 0) AS age")
-    arriving = F.expr(f"sum(if(share = 0, 1, nvl({damping}D * share, 1) * mass)) AS mass")
-    for _ in range(_STEPS):
-        if salts is not None:
-            copies = F.when(F.col("age") == 0, salts).otherwise(1)
-            mass = mass.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        mass = mass.hint("shuffle_hash").join(links, keys, "left").groupBy(*receiver).agg(arriving)
-    steps = (f"max(if(age = {_STEPS - n}, mass, NULL)) AS mass_{n}" for n in range(_STEPS + 1))
-    return mass.groupBy("src").agg(F.min("age").alias("age"), *map(F.expr, steps))
+    masses = [mass.repartition("src")]
+    with ExitStack() as cached:
+        for _ in range(_STEPS):
+            masses.append(step(masses[-1]).persist())
+            cached.callback(masses[-1].unpersist)
+        numbered = union_all(each.withColumn("n", F.lit(n)) for n, each in enumerate(masses))
+        columns = (F.expr(f"max(if(n = {n}, mass, NULL)) AS mass_{n}") for n in range(_STEPS + 1))
+        return materialize(numbered.groupBy("src").agg(*columns))
 
 
 def _change(step: int) -> str:
@@ -92,14 +102,11 @@ def _best_weights(masses: DataFrame, plain: np.ndarray) -> np.ndarray:
     return weights if weights @ gram @ weights < gram[-1, -1] / 4 else plain
 
 
-def _converge(
-    links: DataFrame, salts: Column | None, damping: float, tolerance: float
-) -> DataFrame:
+def _converge(step: _Step, mass: DataFrame, tolerance: float) -> DataFrame:
     plain = np.eye(_STEPS)[-1]
-    mass = links.where(F.col("share").isNull()).select("src", "age", F.lit(1.0).alias("mass"))
     spent = None
     for cycle in itertools.count():
-        state = materialize(_cycle(links, mass, salts, damping))
+        state = _cycle(step, mass)
         if spent:
             spent.folder.remove()
         weights = _best_weights(state.rows, plain) if cycle < _EXTRAPOLATED_CYCLES else plain
@@ -108,7 +115,7 @@ def _converge(
         worst, total = state.rows.agg(F.max(F.abs(residual)), F.sum(best)).first()
         if not state.count or worst <= tolerance:
             return state.rows.select("src", best / F.lit(total)).toDF("node", "rank")
-        mass = state.rows.select("src", "age", F.greatest(best, F.lit(1.0)).alias("mass"))
+        mass = state.rows.select("src", F.greatest(best, F.lit(1.0)).alias("mass"))
         spent = state
 
 
@@ -120,7 +127,7 @@ def pagerank(graph: Snapshot, damping: float = 0.85, tolerance: float = 1e-8) ->
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     tasks, hot = _task_count(graph), hot_keys(graph.rows, ["src"])
-    links, keys, salts = _links(graph, hot).withColumn("age", F.lit(0)), ["src", "age"], None
+    links, keys, salts = _links(graph, hot), ["src"], None
     if hot:
         salts = F.when(is_hot(["src"], hot), tasks).otherwise(1)
         links, keys = links.withColumn("salt", F.pmod(F.hash("dst"), salts)), [*keys, "salt"]
@@ -134,8 +141,9 @@ def pagerank(graph: Snapshot, damping: float = 0.85, tolerance: float = 1e-8) ->
     }
     with settings(links.sparkSession, fixed_plan):
         links = written.rows.repartition(tasks, *keys).persist()
+        start = written.rows.where("share = 0").select("src", F.lit(1.0).alias("mass"))
         try:
-            return _converge(links, salts, damping, tolerance)
+            return _converge(partial(_step, links, salts, damping), start, tolerance)
         finally:
             links.unpersist()
             written.folder.remove()
