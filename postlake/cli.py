@@ -1,6 +1,6 @@
 """The command line: one command per job, for a scheduler or a shell to call.
 
-A command exits with 1 if a batch was empty or rejected, so that the scheduler sees the failure.
+A command exits with 1 if a batch was empty, missing or rejected, for the scheduler to see.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
-_FAILED = ("empty", "rejected")
+_FAILED = ("empty", "missing", "rejected")
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--export": {"required": True, "help": "folder of the exported Parquet tables"},

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,18 @@ def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", partitions, *columns)
 
 
+def replacing_folders(rows: DataFrame, root: str) -> DataFrameWriter:
+    """A writer that replaces exactly those folders under ``root`` for which it has rows.
+
+    An untouched root is appended to, which is quicker. Anywhere else, appending would also commit
+    the task files that a killed job left behind.
+    """
+    system, location = resolve(rows.sparkSession, root)
+    if system.exists(location) and len(system.listStatus(location)):
+        return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return rows.write.mode("append")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a dataset reads as before anything was written to it."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -105,6 +117,12 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    system, location = resolve(spark, path)
+    system.createNewFile(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     system, location = resolve(spark, path)

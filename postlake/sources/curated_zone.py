@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from postlake.schemas import CURATED_POST, STRING, struct
 
 _FILE_SCHEMA = struct(CURATED_POST, **dict.fromkeys(DAY_FOLDERS, STRING))
 
+# The marker that Spark itself leaves in a folder that it has finished.
+_COMPLETE = "_SUCCESS"
+
 _FEW_DAYS = 31
 # Spark would start a listing job for each day; for a few narrow days that costs more than it saves.
 _FEW_DAYS_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}
@@ -35,9 +39,9 @@ class CuratedZone:
         """The folder of one day's snapshot."""
         return files.day_path(self.root, day)
 
-    def has(self, day: dt.date) -> bool:
-        """Whether anything was ever written for a day."""
-        return files.exists(self.spark, self.path(day))
+    def is_complete(self, day: dt.date) -> bool:
+        """Whether a day's snapshot was written to its end, even if it has no rows."""
+        return files.exists(self.spark, f"{self.path(day)}/{_COMPLETE}")
 
     def replace_days(self, posts: DataFrame, days: Sequence[dt.date]) -> dict[dt.date, int]:
         """Make the ``posts`` of each of ``days`` that day's whole snapshot, and count them.
@@ -45,32 +49,36 @@ class CuratedZone:
         New days are written a month to a job. A day that is already there is overwritten at its
         own folder, so that communities it no longer has vanish from it, even if none is left.
         """
-        known = [day for day in days if self.has(day)]
+        known = [day for day in days if files.exists(self.spark, self.path(day))]
         new = [day for day in days if day not in known]
         counts = {}
         for day in known:
-            counts |= self._write(posts, [day], self.path(day), [], "overwrite")
+            counts |= self._write(posts, [day], partial(self._overwrite, day))
         for start in range(0, len(new), _FEW_DAYS):
-            some = new[start : start + _FEW_DAYS]
-            counts |= self._write(posts, some, self.root, DAY_FOLDERS, "append")
+            counts |= self._write(posts, new[start : start + _FEW_DAYS], self._add)
         return counts
 
+    def _overwrite(self, day: dt.date, posts: DataFrame) -> None:
+        writer = posts.drop("ds").write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(day), "overwrite", self.split_by)
+
+    def _add(self, posts: DataFrame) -> None:
+        dated = posts.withColumns(date_partitions(F.col("ds"))).drop("ds")
+        writer = files.replacing_folders(dated, self.root)
+        writer.partitionBy(*DAY_FOLDERS, *self.split_by).parquet(self.root)
+
     def _write(
-        self, posts: DataFrame, days: list[dt.date], path: str, levels: list[str], mode: str
+        self, posts: DataFrame, days: list[dt.date], save: Callable[[DataFrame], None]
     ) -> dict[dt.date, int]:
         written, ds = Observation(), F.col("ds")
-        day_parts = date_partitions(ds)
+        counts = (F.count_if(ds == day).alias(str(day)) for day in days)
+        gathered = files.by_folder(posts.where(ds.isin(days)), "ds", *self.split_by)
         with files.many_folders(self.spark):
-            (
-                files.by_folder(posts.where(ds.isin(days)), "ds", *self.split_by)
-                .observe(written, *(F.count_if(ds == day).alias(str(day)) for day in days))
-                .withColumns({level: day_parts[level] for level in levels})
-                .drop("ds")
-                .write.option("partitionOverwriteMode", "static")
-                .parquet(path, mode, [*levels, *self.split_by])
-            )
-        counts = written.get
-        return {day: counts[str(day)] for day in days}
+            save(gathered.observe(written, *counts))
+        for day in days:
+            files.touch(self.spark, f"{self.path(day)}/{_COMPLETE}")
+        found = written.get
+        return {day: found[str(day)] for day in days}
 
     def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
         """The curated posts of ``days``, or of all days, with their ``ds``.

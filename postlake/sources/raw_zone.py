@@ -57,16 +57,9 @@ class RawZone:
         """
         folders = [*FOLDERS, *subfolders]
         placed = lines.withColumns(date_partitions(F.col("ds"))).select("payload", *folders)
-        # Replacing is done folder by folder, which a zone that is still empty can do without.
-        mode = "overwrite" if files.list_folders(self.spark, self.root) else "append"
+        gathered = files.by_folder(placed, *FOLDERS)
         with files.many_folders(lines.sparkSession):
-            (
-                files.by_folder(placed, *FOLDERS)
-                .write.mode(mode)
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(folders)
-                .text(self.root)
-            )
+            files.replacing_folders(gathered, self.root).partitionBy(folders).text(self.root)
 
     def land(self, posts: DataFrame, *subfolders: str) -> None:
         """Write raw posts with a ``ds``, replacing exactly the community days that they cover."""

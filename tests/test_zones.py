@@ -10,6 +10,7 @@ from postlake.jobs.crawl import folder_summary, run_crawl
 from postlake.jobs.transform import EmptyInputError, run_quarantine, run_transform
 from postlake.operators.curation import curate
 from postlake.schemas import DATE, RAW_LINE, RAW_POST, struct
+from postlake.sources.curated_zone import CuratedZone
 from postlake.sources.lake import Lake
 from postlake.sources.raw_zone import RawZone
 from tests.rows import RUN_DATE, data_files, day, frame, line, post, raw_post, values
@@ -64,6 +65,19 @@ def test_curating_again_replaces_the_whole_day_and_no_other(lake, posts):
     assert data_files(zone.path(day(2))) == other_day
 
 
+def test_task_files_of_a_killed_write_are_not_committed_by_the_next(spark, lake, posts, tmp_path):
+    def fill(raw, curated):
+        raw.land(posts(post("a")))
+        curated.replace_days(curate(posts(post("a")), RUN_DATE), [day(1)])
+
+    left = "_temporary/0/task_1_0001_m_000000"
+    fill(RawZone(spark, f"{tmp_path}/raw/{left}"), CuratedZone(spark, f"{tmp_path}/curated/{left}"))
+
+    fill(lake.raw, lake.curated)
+
+    assert values(lake.raw.posts(), "id") == values(lake.curated.read(), "id") == ["a"]
+
+
 def test_a_blank_batch_fails_alone_and_a_filtered_one_succeeds(spark, lake):
     lines = [
         *2 * [line(raw_post("a"))],
