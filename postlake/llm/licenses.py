@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from postlake.llm.columns import constant, let, positions, with_fields
 from postlake.llm.license_rules import SIGNATURES, Signature
 
-# After A to Z are lowered, a word is a run of a to z, digits and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After A to Z are lowered, a word is a run of a to z, digits and anything beyond ASCII. Java
+# tests listed characters with one lookup, but ranges one after another.
+_WORD = rf"[{string.digits}{string.ascii_lowercase}\x80-\x{{10FFFF}}]+"
 
 _RULES_BY_KEYWORD = "map<string, array<struct<rule: int, label: string, priority: int, regex: string>>>"
 
