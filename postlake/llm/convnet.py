@@ -28,10 +28,13 @@ _BATCH_TEXTS = 32
 _MIN_STEPS = 300
 _EPOCHS = 3
 _LEARNING_RATE = 0.01
-_EMBEDDING_RATE = 0.02
+_EMBEDDING_RATE = 0.005
 
-# A bucket's tie to the positive class counts from this many standard deviations on.
-_SIGNIFICANCE = 3.0
+# A telling word has this share of its uses in positive texts, and these log odds of being one
+# before any are seen. One text counts for a few uses at most, however often it repeats the word.
+_TELLING_SHARE = 0.98
+_TELLING_LOG_ODDS = -10.0
+_MAX_USES = 4
 
 
 def encode(texts: Texts) -> list[np.ndarray]:
@@ -49,15 +52,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _association(encoded: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per table row, how clearly the texts that use it are positive more often than by chance."""
-    users = np.zeros((2, _PADDING + 1))
+    """Per table row, the probability that it is a telling word's and not spread over all texts."""
+    uses = np.zeros((2, _PADDING + 1))
     for text, label in zip(encoded, labels):
-        users[label, text.reshape(-1)] += 1
-    share = (users[1].sum() + 1) / (users.sum() + 2)
-    total = users.sum(axis=0)
-    deviations = (users[1] - share * total) / np.sqrt(share * (1 - share) * (total + 1))
-    purity = (users[1] - share * total) / ((1 - share) * (total + 1))
-    return np.tanh(np.maximum(deviations - _SIGNIFICANCE, 0)) * purity**2
+        rows, counts = np.unique(text, return_counts=True)
+        uses[label, rows] += np.minimum(counts, _MAX_USES)
+    by_chance = (uses.sum(axis=1) + 1) / (uses.sum() + 2)
+    evidence = np.log(np.array([1 - _TELLING_SHARE, _TELLING_SHARE]) / by_chance) @ uses
+    return sigmoid(_TELLING_LOG_ODDS + evidence) * uses.any(axis=0)
 
 
 class ConvNet:
