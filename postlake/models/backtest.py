@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.times import day_start_seconds
+from postlake.runtime.scratch import scratch_folder
+from postlake.runtime.state import save_report
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +23,19 @@ class Backtest:
     predictions: DataFrame
     metrics: dict[str, float | None]
 
-    def report(self) -> DataFrame:
-        """Log the metrics and return the predictions."""
-        log.info("held-out metrics: %s", self.metrics)
+    def report(self, name: str, folder: str | None = None) -> DataFrame:
+        """Save the metrics and return the predictions.
+
+        They are added, as rows of ``model``, ``metric`` and ``value``, to the JSON Lines table in
+        ``folder``, by default in scratch space, which becomes the view ``<name>_metrics``.
+        """
+        spark = self.predictions.sparkSession
+        folder = folder or scratch_folder(spark, "metrics").path
+        rows = ({"model": name, "metric": key, "value": value} for key, value in self.metrics.items())
+        save_report(spark, folder, rows)
+        saved = spark.read.json(folder, "model string, metric string, value double, reported_at string")
+        saved.where(F.col("model") == name).createOrReplaceTempView(f"{name}_metrics")
+        log.info("held-out metrics of %s: %s", name, self.metrics)
         return self.predictions
 
 

@@ -1,51 +1,65 @@
-"""Where a post belongs, judged by its words alone: multinomial naive Bayes."""
+"""Where a post belongs, judged by its words alone: multinomial naive Bayes.
+
+The model is a table of counts by word and community that posts are joined to, so it keeps every
+word of every community however many there are.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.models.backtest import Backtest, split_by_creation
-from postlake.runtime.scratch import held, materialize
-
-# The model is a matrix of communities by words that every task gets, so that scoring needs no
-# shuffle. The vocabulary is sized to keep it within this many cells.
-MODEL_CELLS = 8_000_000
-MAX_VOCABULARY = 2**18
+from postlake.operators.joins import lookup_join
+from postlake.runtime.scratch import materialize
 
 _SMOOTHING = 0.05
 _SUGGESTION = "suggested_community"
 
+# Evidence is added up in whole millionths, so that the order of adding cannot decide a tie.
+_UNITS = 1e6
+
+
+def _text() -> Column:
+    return F.concat_ws(" ", "title", "selftext")
 
-def _with_words(posts: DataFrame) -> DataFrame:
-    text = F.concat_ws(" ", "title", "selftext")
-    return posts.withColumn("words", F.array_distinct(words(text)))
+
+def _word_rows(posts: DataFrame, key: str) -> DataFrame:
+    return posts.select(key, F.explode(F.array_distinct(words(_text()))).alias("word"))
 
 
 def predict(training: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add ``suggested_community``. A post without a known word gets the largest community."""
-    texts = _with_words(training).select("community", "words").dropna()
-    with held(texts, longest=F.max(F.size("words"))) as known:
-        if not known.count:
-            return posts.withColumn(_SUGGESTION, F.lit(None).cast("string"))
-        indexer = StringIndexer(inputCol="community", outputCol="label").fit(known.rows)
-        communities = list(indexer.labels)
-        if not known.measures["longest"]:
-            return posts.withColumn(_SUGGESTION, F.lit(communities[0]))
-        size = max(1, min(MAX_VOCABULARY, MODEL_CELLS // len(communities)))
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=size)
-        vectorizer = counter.fit(known.rows)
-        examples = vectorizer.transform(indexer.transform(known.rows))
-        model = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
-
-    scored = model.transform(vectorizer.transform(_with_words(posts)))
-    naming = IndexToString(inputCol="prediction", outputCol=_SUGGESTION, labels=communities)
-    return naming.transform(scored).select(*posts.columns, _SUGGESTION)
+    """Add ``suggested_community``: the likeliest of those that have used any of the post's words.
+
+    A post without a known word gets the largest community.
+    """
+    counts = materialize(_word_rows(training, "community").groupBy("word", "community").count())
+    used = counts.rows.groupBy("community").agg(F.sum("count").alias("uses"))
+    communities = materialize(
+        training.groupBy("community").agg(F.count("*").alias("posts")).join(used, "community", "left"),
+        largest=F.min(F.struct(-F.col("posts"), "community"))["community"],
+    )
+    evidence = (F.log1p(F.col("count") / _SMOOTHING) * _UNITS).cast("long").alias("evidence")
+    users = F.collect_list(F.struct("community", evidence)).alias("users")
+    vocabulary = materialize(counts.rows.groupBy("word").agg(users))
+
+    keyed = posts.withColumn("_text", F.xxhash64(_text()))
+    texts = keyed.select("_text", "title", "selftext").dropDuplicates(["_text"])
+    known = lookup_join(_word_rows(texts, "_text"), vocabulary.rows, ["word"], lookup_rows=counts.count)
+    lengths = known.groupBy("_text").agg(F.count("*").alias("known_words"))
+    offers = known.select("_text", F.inline("users")).groupBy("_text", "community")
+    offers = offers.agg(F.sum("evidence").alias("evidence")).join(lengths, "_text")
+    offers = lookup_join(offers, communities.rows, ["community"], lookup_rows=communities.count)
+
+    unseen = F.log(_SMOOTHING / (F.col("uses") + _SMOOTHING * vocabulary.count))
+    score = F.log("posts") + F.col("known_words") * unseen + F.col("evidence") / _UNITS
+    best = offers.groupBy("_text").agg(F.min(F.struct(-score, "community"))["community"].alias("_best"))
+    suggestion = F.coalesce("_best", F.lit(communities.measures["largest"]))
+    joined = lookup_join(keyed, best, ["_text"], "left")
+    return joined.select(*posts.columns, suggestion.alias(_SUGGESTION))
 
 
 def backtest(posts: DataFrame, cutoff: dt.date) -> Backtest:

@@ -24,7 +24,6 @@ _SEEN = ["fetched_at", "created_utc", "score", *_OPTIONAL]
 # Growth is fitted as a line in the logarithm of the post's age that may bend at these hours.
 _AGE_KNOTS = (0.25, 1, 4, 16, 64)
 _MIN_AGE_HOURS = 1 / 60
-_MIN_EXAMPLES = 30
 _MAX_LOG_SCORE = 63 * math.log(2)
 
 
@@ -64,14 +63,14 @@ def _with_features(first_sightings: DataFrame) -> DataFrame:
 def predict(training: DataFrame, first_sightings: DataFrame) -> DataFrame:
     """Add ``predicted_score``, as learned from ``training``, a part of :func:`examples`.
 
-    An unknown comment count or upvote ratio is taken to be typical. With too few examples to fit,
-    every post is given their mean growth.
+    An unknown comment count or upvote ratio is taken to be typical. The fewer the examples, the
+    more the fit is shrunk towards their mean growth, which is all there is if they grew alike.
     """
     growth = F.log1p("later_score") - F.log1p("score")
     medians = (F.zeroifnull(F.percentile_approx(name, 0.5)) for name in _OPTIONAL)
     summary = training.agg(F.count("*"), F.avg(growth), F.stddev_pop(growth), *medians)
     count, mean, spread, *typical = summary.first()
-    if count < _MIN_EXAMPLES or not spread:
+    if not spread:
         grown = first_sightings.withColumn("prediction", F.lit(mean or 0.0))
     else:
         fills = dict(zip(_OPTIONAL, typical))

@@ -1,8 +1,9 @@
 """Topics of titles: a mixture of unigrams (Nigam et al., 2000), fitted by expectation maximisation.
 
 A title is too short to be about several things, so it gets one topic, which separates short texts
-much better than a mix of topics per text does. The model is a matrix of words by topics of bounded
-size. Every iteration reads all titles, sums word counts in each task, and shuffles only those sums.
+much better than a mix of topics per text does. Every word is hashed into one of a fixed number of
+features, which bounds the model without leaving a word out. Every iteration reads all titles, sums
+their counts in each task, and shuffles only those sums.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
@@ -21,7 +22,7 @@ from postlake.functions.times import utc_day, week_start
 from postlake.runtime.scratch import materialize
 from postlake.schemas import DOUBLE, INT, struct
 
-MAX_VOCABULARY = 50_000
+FEATURES = 2**18
 
 # Every topic borrows this part of its words from all titles, so that common words decide little.
 _BACKGROUND = 0.3
@@ -31,9 +32,12 @@ _Posterior = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Expected ``counts`` of titles by word and topic, and ``sizes`` of the topics in titles."""
+    """Expected ``counts`` by feature and topic, and ``sizes`` of the topics in titles.
 
-    vocabulary: list[str]
+    ``features`` lists, in ascending order, those that any title has: one for each row of ``counts``.
+    """
+
+    features: np.ndarray
     counts: np.ndarray
     sizes: np.ndarray
 
@@ -43,17 +47,22 @@ class TopicModel:
         at_large = self.counts.sum(axis=1, keepdims=True) / max(self.counts.sum(), 1e-9)
         return np.log((1 - _BACKGROUND) * in_topic / at_large + _BACKGROUND)
 
-    def labels(self, length: int = 5) -> list[str]:
-        """For each topic, the words that are both frequent in it and peculiar to it."""
-        best = np.argsort(-self.counts * self.log_lift(), axis=0, kind="stable")[:length]
-        return [" ".join(self.vocabulary[word] for word in topic) for topic in best.T]
+    def labels(self, posts: DataFrame, length: int = 5) -> list[str]:
+        """For each topic, the title words that are both frequent in it and peculiar to it."""
+        best = self.features[np.argsort(-self.counts * self.log_lift(), axis=0, kind="stable")[:length]]
+        used = posts.select(F.explode(words(F.col("title"))).alias("word"))
+        feature = _feature(F.col("word"))
+        counted = used.where(feature.isin(best.ravel().tolist())).groupBy("word").count()
+        commonest = F.min(F.struct(-F.col("count"), "word"))["word"]
+        names = dict(counted.groupBy(feature).agg(commonest).collect())
+        return [" ".join(names[own] for own in topic if own in names) for topic in best.T]
 
     def scorer(self) -> Callable[[pa.RecordBatch], _Posterior]:
         """A function from a batch's ``words`` to their titles, word numbers and topic posteriors.
 
         It closes over plain arrays only, so executors can run it without this package.
         """
-        vocabulary, log_lift = pa.array(self.vocabulary, pa.string()), self.log_lift()
+        vocabulary, log_lift = pa.array(self.features, pa.int32()), self.log_lift()
         log_sizes = np.log1p(self.sizes)
 
         def score(batch: pa.RecordBatch) -> _Posterior:
@@ -68,8 +77,13 @@ class TopicModel:
         return score
 
 
+def _feature(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(FEATURES))
+
+
 def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("words", F.array_distinct(words(F.col("title")))).drop("title")
+    hashed = F.transform(words(F.col("title")), _feature)
+    return posts.withColumn("words", F.array_distinct(hashed)).drop("title")
 
 
 def _refit(titles: DataFrame, model: TopicModel) -> TopicModel:
@@ -90,34 +104,19 @@ def _refit(titles: DataFrame, model: TopicModel) -> TopicModel:
     partial = titles.mapInArrow(sum_counts, struct(word=INT, **dict.fromkeys(names, DOUBLE)))
     totals = partial.groupBy("word").sum(*names).toArrow().sort_by("word")
     matrix = np.column_stack([column.to_numpy() for column in totals.columns[1:]])
-    return TopicModel(model.vocabulary, matrix[:size], matrix[size])
+    return TopicModel(model.features, matrix[:size], matrix[size])
 
 
-def fit(
-    posts: DataFrame,
-    topics: int = 10,
-    min_posts: int = 3,
-    max_iterations: int = 30,
-    tolerance: float = 0.01,
-    seed: int = 0,
-) -> TopicModel:
+def fit(posts: DataFrame, topics: int = 10, tolerance: float = 0.01, seed: int = 0) -> TopicModel:
     """Fit on all titles, until an iteration moves less than ``tolerance`` of the word counts."""
     titles = materialize(_with_words(posts.select("title")))
-    frequent = (
-        titles.rows.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= min_posts)
-        .orderBy(F.desc("count"), "word")
-        .take(MAX_VOCABULARY)
-    )
-    leanings = np.random.default_rng(seed).dirichlet(np.full(topics, 5.0), len(frequent))
-    counts = leanings * np.array([count for _, count in frequent]).reshape(-1, 1)
-    model = TopicModel([word for word, _ in frequent], counts, np.ones(topics))
-    for _ in range(max_iterations if frequent else 0):
+    used = titles.rows.select(F.explode("words").alias("feature")).groupBy("feature").count()
+    features, uses = (column.to_numpy() for column in used.toArrow().sort_by("feature").columns)
+    leanings = np.random.default_rng(seed).dirichlet(np.full(topics, 5.0), len(features))
+    model, moved = TopicModel(features, leanings * uses[:, None], np.ones(topics)), uses.sum()
+    while moved > tolerance * uses.sum():
         model, before = _refit(titles.rows, model), model
-        if np.abs(model.counts - before.counts).sum() / 2 < tolerance * model.counts.sum():
-            break
+        moved = np.abs(model.counts - before.counts).sum() / 2
     titles.folder.remove()
     return model
 
@@ -152,7 +151,7 @@ def weekly_shares(posts: DataFrame, model: TopicModel) -> DataFrame:
         .select(
             *week,
             "topic",
-            F.get(F.lit(model.labels()), F.col("topic")).alias("topic_words"),
+            F.get(F.lit(model.labels(posts)), F.col("topic")).alias("topic_words"),
             "post_count",
             share.alias("topic_share"),
         )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import statistics
+import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +14,14 @@ from postlake.functions.times import utc_day
 from postlake.models.backtest import Backtest
 from postlake.runtime.scratch import materialize
 
-HISTORY_WEEKS = 8
+# Every earlier day counts, half as much for each so many weeks that it lies back.
+HALF_LIFE_WEEKS = 3
 
-# A day counts at most this many standard deviations of counting noise above a usual day.
+_DECAY = math.log(2) / HALF_LIFE_WEEKS
+_MAX_LOG_CHANGE = math.log(2)
+
+# A day counts at most this many standard deviations of counting noise above a usual day of its
+# four weeks.
 _BURST_DEVIATIONS = 3
 _BURST_FACTOR = 1.5
 
@@ -26,17 +32,24 @@ def daily_counts(posts: DataFrame, first_day: dt.date) -> DataFrame:
     return posts.groupBy("community", offset).agg(F.count("*").alias("posts"))
 
 
+def _coming_week(weeks: np.ndarray, posts: np.ndarray) -> float:
+    """Extend a line through the log volumes to week 0. Busy and recent weeks count most."""
+    weights = posts * np.exp(_DECAY * (weeks - weeks.max()))
+    middle, level = (np.average(values, weights=weights) for values in (weeks, np.log(posts)))
+    spread = weights @ (weeks - middle) ** 2 + 1
+    growth = weights @ ((weeks - middle) * np.log(posts)) / spread
+    return math.exp(level + np.clip(-growth * middle, -_MAX_LOG_CHANGE, _MAX_LOG_CHANGE))
+
+
 def _coming_totals(totals: Mapping[int, float]) -> list[float]:
     """The next seven totals over all communities, from those at the negative day offsets."""
-    weeks = range(min(totals, default=-1) // 7, 0)
-    weekly = [sum(totals.get(7 * week + day, 0) for day in range(7)) for week in weeks]
-    if not sum(weekly):
+    if not totals:
         return [0.0] * 7
-    coming = statistics.fmean(weekly)
-    if len(weeks) > 2:
-        coming = max(0.0, statistics.linear_regression(list(weeks), weekly).intercept)
-    by_weekday = [sum(totals.get(7 * week + day, 0) for week in weeks) for day in range(7)]
-    return [coming * posts / sum(weekly) for posts in by_weekday]
+    weeks = np.arange(min(totals) // 7, 0)
+    posts = np.array([[totals.get(7 * week + day, 0.0) for day in range(7)] for week in weeks])
+    weekly, by_weekday = posts.sum(axis=1), np.exp(_DECAY * weeks) @ posts
+    coming = _coming_week(weeks[weekly > 0], weekly[weekly > 0])
+    return (coming * by_weekday / by_weekday.sum()).tolist()
 
 
 def forecast(counts: DataFrame) -> DataFrame:
@@ -46,13 +59,13 @@ def forecast(counts: DataFrame) -> DataFrame:
     taken from all communities together, and each gets its recent share. Bursts are trimmed first.
     """
     past = counts.where(F.col("offset") < 0)
-    recent = F.when(F.col("offset") >= -7 * HISTORY_WEEKS, F.col("posts"))
-    usual = F.median(recent).over(Window.partitionBy("community"))
+    usual = F.median("posts").over(Window.partitionBy("community", F.floor(F.col("offset") / 28)))
     ceiling = _BURST_FACTOR * usual + _BURST_DEVIATIONS * F.sqrt(usual)
-    trimmed = past.withColumn("posts", F.least(F.coalesce(recent, F.lit(0)), ceiling))
+    trimmed = past.withColumn("posts", F.least("posts", ceiling))
 
-    totals = dict(trimmed.where(F.col("posts") > 0).groupBy("offset").sum("posts").collect())
-    share = F.sum("posts") / (sum(totals.values()) or 1)
+    totals = dict(trimmed.groupBy("offset").sum("posts").collect())
+    overall = sum(posts * math.exp(_DECAY * offset / 7) for offset, posts in totals.items())
+    share = F.sum(F.col("posts") * F.exp(_DECAY * F.col("offset") / 7)) / (overall or 1)
     return (
         trimmed.groupBy("community")
         .agg(share.alias("share"))

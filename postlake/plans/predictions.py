@@ -1,4 +1,8 @@
-"""Queries that fit a model. Those with a cutoff log their held-out metrics."""
+"""Queries that fit a model.
+
+Those with a cutoff add their held-out metrics to the table in the folder ``metrics``, by default in
+scratch space, and offer them as the view ``<query>_metrics``.
+"""
 
 from __future__ import annotations
 
@@ -22,38 +26,63 @@ FORECAST_START = dt.date(2024, 2, 23)
 
 
 def predict_high_engagement(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = POST_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = POST_CUTOFF,
+    metrics: str | None = None,
 ) -> DataFrame:
     """The probability that each held-out post reaches high engagement."""
-    return engagement.backtest(Export(spark, data_dir).stored_posts, cutoff).report()
+    trial = engagement.backtest(Export(spark, data_dir).stored_posts, cutoff)
+    return trial.report("predict_high_engagement", metrics)
 
 
 def predict_later_score(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = SIGHTING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = SIGHTING_CUTOFF,
+    metrics: str | None = None,
 ) -> DataFrame:
     """Each held-out post's score a day or more ahead, from its first sighting."""
-    return later_score.backtest(Export(spark, data_dir).source_posts, cutoff).report()
+    trial = later_score.backtest(Export(spark, data_dir).source_posts, cutoff)
+    return trial.report("predict_later_score", metrics)
 
 
 def suggest_community(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = POST_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = POST_CUTOFF,
+    metrics: str | None = None,
 ) -> DataFrame:
     """The community that each held-out post's text suggests."""
-    return community_suggestion.backtest(Export(spark, data_dir).stored_posts, cutoff).report()
+    trial = community_suggestion.backtest(Export(spark, data_dir).stored_posts, cutoff)
+    return trial.report("suggest_community", metrics)
 
 
 def recommend_communities(
-    spark: SparkSession, data_dir: str, *, cutoff: dt.date = POST_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: dt.date = POST_CUTOFF,
+    metrics: str | None = None,
 ) -> DataFrame:
     """Three communities for each author that they have yet to post in."""
-    return recommendation.backtest(Export(spark, data_dir).stored_posts, cutoff).report()
+    trial = recommendation.backtest(Export(spark, data_dir).stored_posts, cutoff)
+    return trial.report("recommend_communities", metrics)
 
 
 def forecast_post_volume(
-    spark: SparkSession, data_dir: str, *, first_day: dt.date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: dt.date = FORECAST_START,
+    metrics: str | None = None,
 ) -> DataFrame:
     """Each community's forecast and actual posts per day, for the week from ``first_day``."""
-    return volume_forecast.backtest(Export(spark, data_dir).stored_posts, first_day).report()
+    trial = volume_forecast.backtest(Export(spark, data_dir).stored_posts, first_day)
+    return trial.report("forecast_post_volume", metrics)
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:

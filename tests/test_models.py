@@ -1,5 +1,6 @@
 """Each model beats its baseline on held-out posts, sees no held-out truth, and takes odd input."""
 
+import os
 import random
 from collections import Counter
 
@@ -14,7 +15,12 @@ from postlake.models import (
     topics,
     volume_forecast,
 )
-from postlake.plans.predictions import FORECAST_START, POST_CUTOFF, SIGHTING_CUTOFF
+from postlake.plans.predictions import (
+    FORECAST_START,
+    POST_CUTOFF,
+    SIGHTING_CUTOFF,
+    forecast_post_volume,
+)
 from postlake.schemas import SOURCE_POST, STORED_POST
 from tests.rows import START_SECONDS, at, day, frame, post, sighting, values
 
@@ -79,14 +85,16 @@ def test_later_scores_are_much_closer_than_no_change(medium):
     assert all(0 <= score < 2**63 for score in values(trial.predictions, "predicted_score"))
 
 
-def test_young_posts_are_predicted_to_grow_and_old_ones_not(spark):
+@pytest.mark.parametrize("examples", [29, 30, 60])
+def test_young_posts_are_predicted_to_grow_and_old_ones_not(spark, examples):
     def seen_twice(name, first_hour, age_hours, score, **odd):
         written = {"created_utc": at(first_hour - age_hours).timestamp(), **odd}
         later = score * (10 if age_hours == 1 else 1)
         yield sighting(name, score=score, fetched_at=at(first_hour), **written)
         yield sighting(name, score=later, fetched_at=at(first_hour + 30), **written)
 
-    sightings = [row for n in range(60) for row in seen_twice(f"p{n}", 0, (1, 90)[n % 2], 70 + n)]
+    training = (seen_twice(f"p{n}", 0, (1, 90)[n % 2], 70 + n) for n in range(examples))
+    sightings = [row for pair in training for row in pair]
     sightings += [*seen_twice("young", 300, 1, 100), *seen_twice("old", 300, 90, 100)]
     sightings += seen_twice("odd", 300, 1, 100, num_comments=None, upvote_ratio=None)
 
@@ -146,9 +154,22 @@ def test_recommendations_are_new_related_and_filled_up(spark):
     assert (lists["ann"], lists["cy"], lists["gus"]) == ("bcd", "dea", "ab")
 
 
-def test_the_forecast_beats_repeating_last_week(medium):
-    metrics = volume_forecast.backtest(medium.stored_posts, FORECAST_START).metrics
-    assert metrics["error"] < metrics["last_week_error"]
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_the_forecast_beats_repeating_last_week_and_says_so(spark, sample):
+    forecast_post_volume(spark, os.path.join(os.environ["TEST_DATA_DIR"], sample))
+
+    metrics = dict(values(spark.table("forecast_post_volume_metrics"), "metric", "value"))
+    assert metrics["error"] <= 0.9 * metrics["last_week_error"]
+
+
+def test_posts_of_long_ago_still_move_the_forecast(posts):
+    recent = [post("a", created_utc=START_SECONDS - days * _DAY) for days in range(1, 29)]
+    old = post("b", community="quiet", created_utc=START_SECONDS - 100 * _DAY)
+
+    trial = volume_forecast.backtest(posts(*recent, old), day(1))
+
+    totals = dict(values(trial.predictions.groupBy("community").sum("forecast_posts").toDF("a", "b")))
+    assert 0 < totals["quiet"] < 0.1 and 5 < totals["cats"] < 8
 
 
 def test_the_forecast_learns_the_week_and_ignores_what_follows(posts):
@@ -183,3 +204,21 @@ def test_planted_topics_are_recovered(posts):
         ("cars", set(themes["cars"]), 1.0),
         ("cats", set(themes["cats"]), 0.75),
     ]
+
+
+def one_word_posts(spark, count):
+    """Posts in 40 communities whose titles are each a made-up word of their own."""
+    word = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "abcdefghij")
+    community = (F.col("id") % 40).cast("string").alias("community")
+    return spark.range(count).select(word.alias("title"), F.lit("").alias("selftext"), community)
+
+
+def test_every_title_gets_a_topic_however_large_the_vocabulary(spark):
+    titles = one_word_posts(spark, 60_000)
+    assert topics.assign(titles, topics.fit(titles)).where("topic IS NULL").isEmpty()
+
+
+def test_every_training_word_counts_towards_a_suggestion(spark):
+    training = one_word_posts(spark, 300_000)
+    suggested = community_suggestion.predict(training, training)
+    assert suggested.where("suggested_community = community").count() == 300_000
