@@ -55,13 +55,13 @@ class _Level:
         return inside / self.weight - squares / self.weight**2
 
 
-def _sweep(level: _Level, ties: DataFrame, nodes: Snapshot, seed: int, first: bool) -> Snapshot:
+def _sweep(level: _Level, ties: DataFrame, nodes: Snapshot, may_move: Column | None) -> Snapshot:
     """Move nodes to the neighbouring group that raises modularity most.
 
-    Neighbours that moved at the same time could swap groups for ever. In the first sweep nodes
-    only move towards heavier nodes; after that a different half of them moves each time.
+    Neighbours that moved at the same time could swap groups for ever. So only those that
+    ``may_move`` do or, while every node is still alone, all but only towards heavier nodes.
     """
-    if first:
+    if may_move is None:
         members = nodes.rows.withColumn("volume", F.col("degree"))
         heavier = F.col("volume") > F.col("degree")
         tied = (F.col("volume") == F.col("degree")) & (F.xxhash64("dst") > F.xxhash64("src"))
@@ -69,7 +69,6 @@ def _sweep(level: _Level, ties: DataFrame, nodes: Snapshot, seed: int, first: bo
     else:
         volumes = nodes.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
         members = lookup_join(nodes.rows, volumes, ["label"], lookup_rows=nodes.count)
-        may_move = F.xxhash64("src", F.lit(seed)) < 0
     neighbours = members.select(F.col("node").alias("dst"), "label", "volume")
     offers = lookup_join(ties, neighbours, ["dst"], lookup_rows=nodes.count).where(may_move)
 
@@ -87,29 +86,45 @@ def _sweep(level: _Level, ties: DataFrame, nodes: Snapshot, seed: int, first: bo
     )
 
 
-def dense_groups(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> Snapshot:
+def _contract(level: _Level, groups: Snapshot) -> _Level:
+    """The graph whose nodes are the groups. It has the modularity of that grouping."""
+    edges = level.edges.rows
+    for end in ("src", "dst"):
+        edges = relabel(edges, end, groups.rows, groups.count)
+    return _Level.of(edges)
+
+
+def _settle(level: _Level, tolerance: float) -> tuple[Snapshot, _Level]:
+    """Give every node a turn to move, in two random halves, until modularity stops rising."""
+    best, coarser = level.nodes, level
+    with held(level.ties) as ties:
+        groups = _sweep(level, ties.rows, level.nodes, None)
+        for turn in itertools.count():
+            half = F.xxhash64("src", F.lit(turn)) < 0
+            for may_move in (half, ~half):
+                groups = _sweep(level, ties.rows, groups, may_move)
+            trial = _contract(level, groups)
+            gain = trial.modularity - coarser.modularity
+            if gain > 0:
+                best, coarser = groups, trial
+            if gain <= tolerance:
+                return best, coarser
+
+
+def dense_groups(edges: DataFrame, tolerance: float = 1e-4) -> Snapshot:
     """Give every ``node`` on ``src``/``dst`` edges of integer ``weight`` its group's ``label``.
 
-    Direction is ignored. After ``sweeps`` sweeps the groups become the nodes of a smaller graph,
-    until that raises modularity by less than ``min_gain``. The same edges give the same groups.
+    Direction is ignored. Once moving nodes no longer helps, the groups become the nodes of a
+    smaller graph, and so on until modularity has converged to within ``tolerance``. The same edges
+    give the same groups.
     """
     backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     level = _Level.of(edges.select("src", "dst", "weight").unionByName(backwards))
-    labels, seeds = level.nodes, itertools.count()
-
+    labels = level.nodes
     while level.edges.count:
-        groups = level.nodes
-        with held(level.ties) as ties:
-            for sweep in range(sweeps):
-                groups = _sweep(level, ties.rows, groups, next(seeds), first=sweep == 0)
-        contracted = level.edges.rows
-        for end in ("src", "dst"):
-            contracted = relabel(contracted, end, groups.rows, groups.count)
-        coarser = _Level.of(contracted)
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            labels = materialize(relabel(labels.rows, "label", groups.rows, groups.count))
-        if gain <= min_gain:
+        groups, coarser = _settle(level, tolerance)
+        labels = materialize(relabel(labels.rows, "label", groups.rows, groups.count))
+        if coarser.modularity - level.modularity <= tolerance:
             break
         level = coarser
     return labels

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from postlake.operators.joins import hot_keys, is_hot, lookup_join, union_all
 from postlake.runtime.scratch import Snapshot, materialize
-from postlake.runtime.session import settings
 
 _STEPS = 10
 _MIN_EDGES_PER_TASK = 10_000
@@ -102,7 +101,8 @@ def _best_weights(masses: DataFrame, plain: np.ndarray) -> np.ndarray:
     return weights if weights @ gram @ weights < gram[-1, -1] / 4 else plain
 
 
-def _converge(step: _Step, mass: DataFrame, tolerance: float) -> DataFrame:
+def _converge(step: _Step, mass: DataFrame, tolerance: float) -> tuple[Snapshot, Column]:
+    """The last cycle's iterates, and the rank as an expression over them."""
     plain = np.eye(_STEPS)[-1]
     spent = None
     for cycle in itertools.count():
@@ -114,7 +114,7 @@ def _converge(step: _Step, mass: DataFrame, tolerance: float) -> DataFrame:
         residual = _blend(weights, [_change(step) for step in range(_STEPS)])
         worst, total = state.rows.agg(F.max(F.abs(residual)), F.sum(best)).first()
         if not state.count or worst <= tolerance:
-            return state.rows.select("src", best / F.lit(total)).toDF("node", "rank")
+            return state, best / F.lit(total)
         mass = state.rows.select("src", F.greatest(best, F.lit(1.0)).alias("mass"))
         spent = state
 
@@ -139,11 +139,16 @@ def pagerank(graph: Snapshot, damping: float = 0.85, tolerance: float = 1e-8) ->
         "spark.sql.codegen.useIdInClassName": False,
         "spark.sql.constraintPropagation.enabled": False,
     }
-    with settings(links.sparkSession, fixed_plan):
-        links = written.rows.repartition(tasks, *keys).persist()
-        start = written.rows.where("share = 0").select("src", F.lit(1.0).alias("mass"))
-        try:
-            return _converge(partial(_step, links, salts, damping), start, tolerance)
-        finally:
-            links.unpersist()
-            written.folder.remove()
+    # A session of its own keeps these settings from the caller's other jobs.
+    session = links.sparkSession.newSession()
+    for name, value in fixed_plan.items():
+        session.conf.set(name, value)
+    edges = written.read_in(session)
+    cached = edges.repartition(tasks, *keys).persist()
+    start = edges.where("share = 0").select("src", F.lit(1.0).alias("mass"))
+    try:
+        state, rank = _converge(partial(_step, cached, salts, damping), start, tolerance)
+    finally:
+        cached.unpersist()
+        written.folder.remove()
+    return state.read_in(links.sparkSession).select("src", rank).toDF("node", "rank")

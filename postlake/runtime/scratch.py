@@ -62,6 +62,10 @@ class Snapshot:
     measures: dict[str, Any]
     folder: NewFolder
 
+    def read_in(self, session: SparkSession) -> DataFrame:
+        """The same rows, for another session of the application."""
+        return session.read.schema(self.rows.schema).parquet(self.folder.path)
+
 
 def write_snapshot(rows: DataFrame, folder: NewFolder, **measures: Column) -> Snapshot:
     """Write ``rows`` as Parquet, computing their count and the given aggregates on the way."""

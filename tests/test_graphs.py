@@ -9,6 +9,7 @@ import pytest
 
 from postlake.analytics import authors, discussions
 from postlake.analytics.reposts import repost_families
+from postlake.operators.clustering import dense_groups
 from postlake.operators.components import connected_components
 from postlake.operators.pagerank import pagerank
 from postlake.runtime.scratch import materialize
@@ -159,3 +160,14 @@ def test_circles_recover_planted_groups_despite_bridges(spark):
     assert set(values(circles, "circle", "circle_size", "circle_cohesion")) == {
         (leader, 6, 60 / 62) for leader in ("a0", "b0", "c0")
     }
+
+
+def test_grouping_goes_on_until_no_merger_raises_modularity(spark):
+    generator = random.Random(3)
+    edges = [(n, (n + generator.randint(1, 4)) % 300, 1) for n in range(300) for _ in range(2)]
+
+    label = dict(values(dense_groups(frame(spark, "src int, dst int, weight long", edges)).rows, "node", "label"))
+
+    volumes = Counter(label[end] for *ends, _ in edges for end in ends)
+    between = Counter(tuple(sorted((label[a], label[b]))) for a, b, _ in edges if label[a] != label[b])
+    assert all(ties <= volumes[a] * volumes[b] / 1200 for (a, b), ties in between.items())
