@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import BODY_LENGTH, truncate_text
 from postlake.functions.times import DAY_SECONDS, HOUR_SECONDS, day_start_seconds
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import lookup_join, union_all
 from postlake.operators.normalize import current_comments, normalize_comments, normalize_posts
-from postlake.operators.ranking import latest_sighting, top_n
+from postlake.operators.ranking import latest_sighting, map_side_limit, top_n
 from postlake.runtime.scratch import Snapshot, materialize
 from postlake.schemas import RAW_POST
 
@@ -117,23 +117,17 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return checked.dropna(subset="problem").select("request_id", "community", "problem")
 
 
-def serve_requests(
-    sightings: DataFrame, requests: DataFrame, last_day: dt.date | None
+def _ranked_listings(
+    sightings: DataFrame, listings: DataFrame, count: int, limit: int, last_day: dt.date | None
 ) -> DataFrame:
-    """Answer every valid request with raw posts, numbered by ``listing_rank``.
-
-    Requests for the same community, sort and period share one ranking.
-    """
-    valid = check_requests(requests).where(F.col("problem").isNull())
-    request_count, longest = valid.agg(F.count("*"), F.max("post_limit")).first()
-    listings = valid.groupBy("community").agg(
-        F.collect_set(F.struct("sort_by", "time_period")).alias("listings")
+    """The first ``limit`` posts of ``count`` listings. Only their communities are read."""
+    wanted = listings.groupBy("community").agg(
+        F.collect_list(F.struct("sort_by", "time_period")).alias("listings")
     )
-
     narrow = sightings.select("community", *_SIGHTING, *SORT_COLUMNS.values())
-    posts = latest_sighting(narrow, "id", "community")
+    posts = latest_sighting(in_requested_communities(narrow, listings), "id", "community")
     candidates = (
-        lookup_join(posts, listings, ["community"], lookup_rows=request_count)
+        lookup_join(posts, wanted, ["community"], lookup_rows=count)
         .select(*posts.columns, F.inline("listings"))
         .where(in_period(F.col("time_period"), last_day))
     )
@@ -141,14 +135,36 @@ def serve_requests(
         F.when(F.col("sort_by") == sort, F.col(column)).desc_nulls_last()
         for sort, column in SORT_COLUMNS.items()
     ]
-    ranked = top_n(candidates, _LISTING, [*order, F.asc("id")], longest or 1, "listing_rank")
+    return top_n(candidates, _LISTING, [*order, F.asc("id")], max(limit, 1), "listing_rank")
+
+
+def rank_requested(sightings: DataFrame, valid: DataFrame, last_day: dt.date | None) -> DataFrame:
+    """One ranking for each community, sort and period that ``valid`` requests ask for.
+
+    Listings that are too long to be cut before the shuffle are ranked apart from all the others.
+    """
+    listings = valid.groupBy(_LISTING).agg(F.max("post_limit").alias("longest"))
+    is_long = F.col("longest") > map_side_limit(valid.sparkSession)
+    tiers = listings.groupBy(is_long).agg(F.count("*"), F.max("longest")).collect()
+    return union_all(
+        _ranked_listings(sightings, listings.where(is_long == tier), count, limit, last_day)
+        for tier, count, limit in tiers or [(False, 0, 0)]
+    )
+
+
+def serve_requests(
+    sightings: DataFrame, requests: DataFrame, last_day: dt.date | None
+) -> DataFrame:
+    """Answer every valid request with raw posts, numbered by ``listing_rank``."""
+    valid = check_requests(requests).where(F.col("problem").isNull())
+    ranked = rank_requested(sightings, valid, last_day)
     picks = materialize(
         ranked.join(valid, _LISTING)
         .where(F.col("listing_rank") <= F.col("post_limit"))
         .select("request_id", "listing_rank", *_SIGHTING)
     )
 
-    fetched = fetch_posts(sightings, picks, "fetched_at")
+    fetched = fetch_posts(in_requested_communities(sightings, valid), picks, "fetched_at")
     served = picks.rows.join(fetched, _SIGHTING)
     return served.select("request_id", "listing_rank", *RAW_POST.names)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SHARES = 64
@@ -17,6 +17,11 @@ def _ranked(
     return rows.withColumn(rank, number).where(F.col(rank) <= limit)
 
 
+def map_side_limit(spark: SparkSession) -> int:
+    """The largest limit to which Spark cuts groups before a shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_n(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str = "place"
 ) -> DataFrame:
@@ -28,7 +33,7 @@ def top_n(
     """
     if not keys:
         return _ranked(rows.orderBy(*order).limit(limit), keys, order, limit, rank)
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit > map_side_limit(rows.sparkSession):
         share = F.pmod(F.xxhash64(*rows.columns), F.lit(_SHARES))
         rows = _ranked(rows, [*keys, share], order, limit, rank).drop(rank)
     return _ranked(rows, keys, order, limit, rank)
