@@ -17,13 +17,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.jobs.crawl import run_crawl
+from postlake.jobs.archive import RawArchive, run_archive
+from postlake.jobs.crawl import RawCatalog
 from postlake.jobs.daily import run_backfill, run_day
-from postlake.jobs.extract import run_extract
+from postlake.jobs.deletions import run_deletions
+from postlake.jobs.handover import Stages
 from postlake.jobs.load import run_comment_load, run_database_load, run_load
 from postlake.jobs.report import run_report
 from postlake.jobs.transform import EmptyInputError, run_transform
 from postlake.plans.directory import all_queries
+from postlake.runtime.files import list_folders
 from postlake.runtime.session import build_session
 from postlake.sources.database import Database
 from postlake.sources.export import Export
@@ -43,18 +46,19 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--date": {"required": True, "help": "the batch date", **_DATE},
     "--first": {"required": True, "help": "the first batch date", **_DATE},
     "--last": {"required": True, "help": "the last batch date", **_DATE},
-    "--run-date": {"help": "the processed_date of new rows (default: today in UTC)", **_DATE},
+    "--run-date": {"help": "the date to run as (default: today in UTC)", **_DATE},
     "--community-field": {"default": "community", "help": "the records' name for the community"},
     "--database": {"type": Path, "help": "JSON file with a JDBC url and optional properties"},
     "--table": {"default": "posts", "help": "the table's name (default: posts)"},
-    "--since": {"help": "search only the days from this one on for new fields", **_DATE},
+    "--retry-rejected": {"action": "store_true", "help": "also run the days that were rejected"},
+    "--age": {"type": int, "default": 30, "help": "days after which to archive (default: 30)"},
     "--every": {"help": "keep looking for files at this interval, such as '5 minutes'"},
     "--output": {"help": "write Parquet to this new folder instead of printing the first rows"},
     "paths": {"nargs": "+", "help": "folders or files of a raw zone"},
     "dates": {"nargs": "+", "help": "the batch dates", **_DATE},
     "view": {"help": "the name to register in the catalog"},
     "folder": {"help": "a new folder for the report's tables"},
-    "statement": {"help": "Spark SQL over the views posts and comments"},
+    "statement": {"help": "Spark SQL over posts, comments and any crawled view"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of the names below"},
 }
 
@@ -94,27 +98,40 @@ def backfill(spark: SparkSession, args: Arguments) -> int:
     """Run the daily job for a range of batch dates, skipping those that are done."""
     data = Export(spark, args.export)
     sources = data.source_posts, data.listing_requests
-    outcomes = run_backfill(*sources, args.lake, args.first, args.last, _run_date(args))
+    dates = args.first, args.last, _run_date(args)
+    outcomes = run_backfill(*sources, args.lake, *dates, retry_rejected=args.retry_rejected)
     return _print_outcomes(outcomes)
 
 
 def extract(spark: SparkSession, args: Arguments) -> int:
-    """Land one batch date's hot posts in the raw zone and print the manifest."""
-    data = Export(spark, args.export)
-    sightings = data.source_posts.where(F.col("ds") == args.date)
-    manifest = run_extract(sightings, data.listing_requests, Lake(spark, args.lake).raw)
-    return _deliver(manifest) or int(manifest.isEmpty())
+    """Land one batch date's hot posts in the raw zone and save their manifest."""
+    data, stages = Export(spark, args.export), Stages(spark, args.lake)
+    manifest = stages.extract(data.source_posts, data.listing_requests, [args.date])
+    folders, records = manifest.agg(F.count("*"), F.zeroifnull(F.sum("record_count"))).first()
+    saved = stages.manifests.path(args.date)
+    print(json.dumps({"manifest": saved, "folders": folders, "records": records}))
+    return int(not folders)
 
 
 def transform(spark: SparkSession, args: Arguments) -> int:
-    """Curate raw files, replacing the snapshot of each batch date among them."""
+    """Curate the folders in one batch date's saved manifest, and save the result."""
+    return _print_outcomes(Stages(spark, args.lake).transform([args.date], _run_date(args)))
+
+
+def load(spark: SparkSession, args: Arguments) -> int:
+    """Upsert one batch date's saved transform result into the warehouse, unless it is there."""
+    return _print_outcomes([Stages(spark, args.lake).load(args.date)])
+
+
+def curate(spark: SparkSession, args: Arguments) -> int:
+    """Curate any raw files, replacing the snapshot of each batch date among them."""
     zone = Lake(spark, args.lake).curated
     batches = run_transform(spark, args.paths, zone.root, _run_date(args), args.community_field)
     return _print_outcomes(batches)
 
 
-def load(spark: SparkSession, args: Arguments) -> int:
-    """Upsert curated days into the warehouse, or into a table of an SQL database."""
+def upsert(spark: SparkSession, args: Arguments) -> int:
+    """Upsert any curated days into the warehouse, or into a table of an SQL database."""
     lake = Lake(spark, args.lake)
     if not args.database:
         return _print_outcomes(run_load(lake.warehouse, lake.curated, args.dates))
@@ -140,8 +157,27 @@ def follow(spark: SparkSession, args: Arguments) -> int:
 
 
 def crawl(spark: SparkSession, args: Arguments) -> int:
-    """Register the raw zone in the session's catalog and print its columns."""
-    run_crawl(Lake(spark, args.lake).raw, args.view, args.since).printSchema()
+    """Add the raw zone's new folders and fields to a view that is saved with the lake."""
+    lake = Lake(spark, args.lake)
+    catalog = RawCatalog(spark, f"{lake.root}/catalog", args.view)
+    folders = catalog.crawl(lake.raw)
+    columns = {field.column: field.field_type for field in catalog.fields()}
+    print(json.dumps({"new_folders": folders, "columns": columns}))
+    return 0
+
+
+def archive(spark: SparkSession, args: Arguments) -> int:
+    """Archive the raw zone's old days in compact files."""
+    lake = Lake(spark, args.lake)
+    store = RawArchive(spark, f"{lake.root}/archive")
+    print(json.dumps({"archived_lines": run_archive(lake.raw, store, _run_date(args), args.age)}))
+    return 0
+
+
+def forget(spark: SparkSession, args: Arguments) -> int:
+    """Remove the names of deleted accounts from the snapshots and the warehouse."""
+    sightings = Export(spark, args.export).source_posts
+    print(json.dumps({"changed_rows": run_deletions(Lake(spark, args.lake), sightings)}))
     return 0
 
 
@@ -152,8 +188,12 @@ def report(spark: SparkSession, args: Arguments) -> int:
 
 
 def sql(spark: SparkSession, args: Arguments) -> int:
-    """Run an SQL statement on the warehouse."""
-    Lake(spark, args.lake).warehouse.register()
+    """Run an SQL statement on the warehouse and the crawled raw zone."""
+    lake = Lake(spark, args.lake)
+    lake.warehouse.register()
+    for view in list_folders(spark, f"{lake.root}/catalog"):
+        if view.lower() in args.statement.lower():
+            RawCatalog(spark, f"{lake.root}/catalog", view).register()
     return _deliver(spark.sql(args.statement), args.output)
 
 
@@ -165,13 +205,17 @@ def query(spark: SparkSession, args: Arguments) -> int:
 _COMMANDS: dict[Callable[[SparkSession, Arguments], int], list[str]] = {
     seed: ["--export", "--lake"],
     daily: ["--export", "--lake", "--date", "--run-date"],
-    backfill: ["--export", "--lake", "--first", "--last", "--run-date"],
+    backfill: ["--export", "--lake", "--first", "--last", "--run-date", "--retry-rejected"],
     extract: ["--export", "--lake", "--date"],
-    transform: ["paths", "--lake", "--run-date", "--community-field"],
-    load: ["dates", "--lake", "--database", "--table"],
+    transform: ["--lake", "--date", "--run-date"],
+    load: ["--lake", "--date"],
+    curate: ["paths", "--lake", "--run-date", "--community-field"],
+    upsert: ["dates", "--lake", "--database", "--table"],
     comments: ["--export", "--lake"],
     follow: ["--lake", "--every", "--run-date", "--community-field"],
-    crawl: ["view", "--lake", "--since"],
+    crawl: ["view", "--lake"],
+    archive: ["--lake", "--run-date", "--age"],
+    forget: ["--export", "--lake"],
     report: ["folder", "--lake"],
     sql: ["statement", "--lake", "--output"],
     query: ["name", "--export", "--output"],

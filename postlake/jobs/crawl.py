@@ -1,110 +1,139 @@
-"""The crawl job: make the raw zone queryable from SQL without copying it."""
+"""The crawl job: make the raw zone queryable from SQL without copying it.
+
+What a crawl finds is saved in the catalog's folder, so that it outlives the session without any
+server: the fields with their types in a small file, and the folders in a table.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import itertools
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.analytics.raw_health import field_census
-from postlake.functions.json_text import framed_sql, record_sql
+from postlake.functions.json_text import framed_sql, json_type, record_sql
 from postlake.functions.sql_text import literal, quoted
 from postlake.functions.times import partition_date
-from postlake.runtime.files import day_path, many_folders, qualified
-from postlake.schemas import RAW_POST
+from postlake.operators.parsing import is_record, object_members, parse_lines
+from postlake.runtime import files
+from postlake.schemas import LONG, RAW_POST, STRING, struct
+from postlake.sources.keyed_table import KeyedTable
 from postlake.sources.raw_zone import FOLDERS, RawZone
 
-# How many fields outside the raw post get a column of their own. The rest stay in ``json``.
-MAX_EXTRA_COLUMNS = 200
-
+_FOLDER = struct(path=STRING, contents=LONG)
 _POST_COLUMNS = [name for name in RAW_POST.names if name not in FOLDERS]
-_FIXED_COLUMNS = [*_POST_COLUMNS, "json", *FOLDERS]
 _SQL_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
+_PARTITIONS_PER_STATEMENT = 1_000
 
 
-def _from_day(lines: DataFrame, since: dt.date | None) -> DataFrame:
-    return lines.where(F.col("ds") >= since) if since else lines
-
-
-def _add_bare_folders(zone: RawZone, table: str, since: dt.date | None) -> None:
-    """Name the partitions one by one, as Spark only finds those in ``name=value`` folders."""
-    lines, root = _from_day(zone.lines(), since), qualified(zone.spark, zone.root)
-    for community, days in lines.groupBy("community").agg(F.collect_set("ds")).toLocalIterator():
-        partitions = (
-            f"PARTITION (community={literal(community)}, {day:year='%Y', month='%m', day='%d'})"
-            f" LOCATION {literal(day_path(f'{root}/{community}', day))}"
-            for day in days
-        )
-        zone.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+@dataclass(frozen=True)
+class Field:
+    """A top-level name in the records, the JSON ``types`` of its values, and its ``column``.
 
+    The column has the field's name, unless another has that already in any case; then a number is
+    added. The records' own ``community`` is thus ``community_2``, beside the folder's.
+    """
 
-def _register_lines(zone: RawZone, table: str, since: dt.date | None) -> None:
-    """Declare the files as a table. Its partitions are text, so that ``007`` stays as it is."""
-    found = zone.levels()
-    levels = ", ".join(f"{quoted(name)} string" for name in [*FOLDERS, *found[len(FOLDERS) :]])
-    zone.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (payload string) USING text"
-        f" PARTITIONED BY ({levels}) LOCATION {literal(qualified(zone.spark, zone.root))}"
-    )
-    if None in found:
-        _add_bare_folders(zone, table, since)
-    else:
-        zone.spark.catalog.recoverPartitions(table)
-
-
-def _discover_extra_columns(lines: DataFrame) -> dict[str, str]:
-    """The commonest further fields with plain names; a variant where the type is not one scalar."""
-    name, kind = F.col("field_name"), F.col("json_type")
-    fields = (
-        field_census(lines)
-        .where(~name.isin(_FIXED_COLUMNS) & name.rlike(r"\A[a-z_][a-z0-9_]{0,127}\z"))
-        .groupBy(name)
-        .agg(F.collect_set(F.nullif(kind, F.lit("null"))), F.sum("line_count").alias("lines"))
-        .orderBy(F.desc("lines"), name)
-        .take(MAX_EXTRA_COLUMNS)
-    )
-    return {
-        field: _SQL_TYPES.get(kinds[0], "variant") if len(kinds) == 1 else "variant"
-        for field, kinds, _ in fields
-    }
-
+    name: str
+    column: str
+    types: list[str]
+    first_crawl: int
+
+    @property
+    def field_type(self) -> str:
+        """The one type of its non-null values; ``mixed`` if they differ, ``null`` if it has none."""
+        return "mixed" if len(self.types) > 1 else "".join(self.types) or "null"
+
+
+def _with_discoveries(fields: Sequence[Field], lines: DataFrame, crawl: int) -> list[Field]:
+    """``fields`` and all that the records among ``lines`` add to them."""
+    known = {field.name: field for field in fields}
+    taken = {name.lower() for name in (*_POST_COLUMNS, "json", *FOLDERS, "")}
+    taken |= {field.column.lower() for field in fields}
+    members = object_members(parse_lines(lines).where(is_record()))
+    kinds = F.collect_set(F.nullif(json_type(F.col("value")), F.lit("null")))
+    for name, types in sorted(members.groupBy("field_name").agg(kinds).collect()):
+        if name not in known:
+            options = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+            free = (option for option in options if option.lower() not in taken)
+            known[name] = Field(name, name if name in _POST_COLUMNS else next(free), [], crawl)
+            taken.add(known[name].column.lower())
+        known[name] = replace(known[name], types=sorted({*known[name].types, *types}))
+    return list(known.values())
+
+
+def _records_query(line_table: str, fields: Iterable[Field]) -> str:
+    def extra(field: Field) -> str:
+        value = f"try_element_at(try_cast(json AS map<string, variant>), {literal(field.name)})"
+        kind = _SQL_TYPES.get(field.field_type, "variant")
+        typed = f"if(is_variant_null({value}), NULL, try_cast({value} AS {kind}))"
+        return f"{typed} AS {quoted(field.column)}"
 
-def _records_query(line_table: str, extra_columns: Mapping[str, str]) -> str:
-    whole = "try_parse_json(payload)"
     posts = [f"record.{name}" for name in _POST_COLUMNS]
-    extras = [
-        f"try_variant_get({whole}, '$.{name}', '{kind}') AS {quoted(name)}"
-        for name, kind in sorted(extra_columns.items())
-    ]
+    extras = [extra(field) for field in fields if field.name not in _POST_COLUMNS]
     return f"""
-        SELECT {", ".join([*posts, *extras, f"{whole} AS json", *FOLDERS])}
-        FROM {line_table}
+        SELECT {", ".join([*posts, *extras, "json", *FOLDERS])}
+        FROM (SELECT *, try_parse_json(payload) AS json FROM {line_table})
         LATERAL VIEW explode(array({framed_sql("payload", RAW_POST)})) AS framed
         LATERAL VIEW explode(array({record_sql("payload", "framed", RAW_POST)})) AS record
         WHERE record IS NOT NULL
     """
 
 
-def run_crawl(zone: RawZone, name: str, since: dt.date | None = None) -> DataFrame:
-    """Register the zone in the catalog, or bring it up to date, and return its records.
+class RawCatalog:
+    """What is known of one raw zone, kept under ``root`` and offered to SQL as ``name``.
 
     ``<name>_lines`` is an external table over the files, partitioned like the folders. The view
-    ``<name>`` has a row for each well-formed record: the raw post's fields, the further fields
-    found in the files, the whole object as ``json``, and the folder columns. With ``since``, only
-    days from then on are searched for new fields, and the columns found earlier are kept.
+    ``<name>`` has a row for each well-formed record: the raw post's fields, every further field
+    found in the files, the whole object as ``json``, and the folder columns.
     """
-    spark, line_table = zone.spark, f"{name}_lines"
-    with many_folders(spark):
-        _register_lines(zone, line_table, since)
-        lines = spark.table(line_table).withColumn("ds", partition_date())
-        extras = _discover_extra_columns(_from_day(lines, since))
-    if since and spark.catalog.tableExists(name):
-        for column, kind in spark.table(name).drop(*_FIXED_COLUMNS).dtypes:
-            extras[column] = kind if extras.get(column, kind) == kind else "variant"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_records_query(line_table, extras)}")
-    return spark.table(name)
+
+    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
+        self.spark, self.name = spark, name
+        self._folders = KeyedTable(spark, f"{root}/{name}", _FOLDER, ["path"])
+
+    def fields(self) -> list[Field]:
+        """Every field that any crawl has found."""
+        return [Field(**saved) for saved in self._folders.note().get("fields", [])]
+
+    def crawl(self, zone: RawZone) -> int:
+        """Read the folders that are new or were landed again, save what they add, and count them."""
+        listed = zone.folders()
+        fresh = listed.join(self._folders.read(), _FOLDER.names, "left_anti")
+        crawls = self._folders.note().get("crawls", 0)
+        note = {"location": files.qualified(self.spark, zone.root), "crawls": max(crawls, 1)}
+        with self._folders.upserting(fresh, note) as found:
+            if found.count:
+                paths = [row.path for row in found.rows.collect()]
+                lines = files.read_folders(self.spark, None, paths, "text", struct(payload=STRING))
+                fields = _with_discoveries(self.fields(), lines, crawls + 1)
+                note |= {"crawls": crawls + 1, "fields": list(map(asdict, fields))}
+                note["subfolders"] = zone.levels()[len(FOLDERS) :]
+        return found.count
+
+    def register(self) -> DataFrame:
+        """Declare the table and the view from what was saved, without reading the zone."""
+        saved, table = self._folders.note(), f"{self.name}_lines"
+        levels = [*FOLDERS, *saved.get("subfolders", [])]
+        columns = ", ".join(f"{quoted(level)} string" for level in levels)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} (payload string) USING text"
+            f" PARTITIONED BY ({columns}) LOCATION {literal(saved['location'])}"
+        )
+
+        def partition(path: str) -> str:
+            names = (name.rpartition("=")[2] for name in path.split("/")[-len(levels) :])
+            values = (f"{quoted(level)}={literal(name)}" for level, name in zip(levels, names))
+            return f"PARTITION ({', '.join(values)}) LOCATION {literal(path)}"
+
+        partitions = (partition(row.path) for row in self._folders.read().toLocalIterator())
+        while some := " ".join(itertools.islice(partitions, _PARTITIONS_PER_STATEMENT)):
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {some}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {_records_query(table, self.fields())}")
+        return self.spark.table(self.name)
 
 
 def folder_summary(records: DataFrame, last_day: dt.date | None, days: int = 7) -> DataFrame:
@@ -119,3 +148,19 @@ def folder_summary(records: DataFrame, last_day: dt.date | None, days: int = 7)
             F.max("score").alias("max_score"),
         )
     )
+
+
+def field_usage(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """For each field and batch date, how many records there are and how many have a value."""
+    usage = "array<struct<field_name: string, field_type: string, first_crawl: int, value_count: long>>"
+    counted = ", ".join(
+        f"struct({literal(field.name)}, '{field.field_type}', {field.first_crawl},"
+        f" count({quoted(field.column)}))"
+        for field in fields
+    )
+    days = records.groupBy(partition_date().alias("ds")).agg(
+        F.count("*").alias("record_count"), F.expr(f"array({counted})").cast(usage).alias("usage")
+    )
+    return days.select("ds", "record_count", F.inline("usage")).select(
+        "field_name", "ds", "field_type", "first_crawl", "record_count", "value_count"
+    )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.jobs.extract import run_extract
+from postlake.jobs.handover import curate_landed
 from postlake.jobs.load import publish, stage
-from postlake.jobs.transform import CuratedBatch, run_transform
 from postlake.sources.export import batch_dates
 from postlake.sources.lake import Lake
 
@@ -32,25 +32,9 @@ class BatchOutcome:
 
 def batch_history(lake: Lake) -> dict[dt.date, BatchOutcome]:
     """The latest recorded outcome of every batch date that the job has finished."""
-    history: dict[dt.date, BatchOutcome] = {}
-    for version in lake.warehouse.post_table.versions():
-        for saved in version.note.get("batches", []):
-            day = dt.date.fromisoformat(saved["ds"])
-            history.setdefault(day, BatchOutcome(**saved | {"ds": day}))
-    return history
-
-
-def _curate_landed(manifest: DataFrame, lake: Lake, run_date: dt.date) -> list[CuratedBatch]:
-    """Curate the folders in a manifest, and make sure that they held what it says."""
-    landed = manifest.select("path", "record_count").collect()
-    if not landed:
-        return []
-    paths, counts = zip(*landed)
-    batches = run_transform(manifest.sparkSession, paths, lake.curated.root, run_date)
-    found = sum(batch.raw_count for batch in batches)
-    if found != sum(counts):
-        raise RuntimeError(f"landed {sum(counts)} records, but read {found} back")
-    return batches
+    saved = lake.warehouse.post_table.note().get("batches", [])
+    outcomes = (BatchOutcome(**each | {"ds": dt.date.fromisoformat(each["ds"])}) for each in saved)
+    return {outcome.ds: outcome for outcome in outcomes}
 
 
 def _run_days(
@@ -62,7 +46,7 @@ def _run_days(
 ) -> list[BatchOutcome]:
     """Take ``days`` through the three stages together. Only paths and counts pass between them."""
     manifest = run_extract(sightings.where(F.col("ds").isin(list(days))), requests, lake.raw)
-    curated = _curate_landed(manifest, lake, run_date)
+    curated = curate_landed(manifest, lake, run_date)
     staging = stage(lake.curated, [batch.ds for batch in curated])
 
     outcomes = {day: BatchOutcome(day, "empty") for day in days}
@@ -70,8 +54,8 @@ def _run_days(
         outcomes[batch.ds] = BatchOutcome(
             batch.ds, check.status, batch.raw_count, batch.curated_count, check.misfits
         )
-    record = [asdict(outcome) | {"ds": day.isoformat()} for day, outcome in outcomes.items()]
-    publish(lake.warehouse, staging, {"batches": record})
+    history = batch_history(lake) | outcomes
+    publish(lake.warehouse, staging, {"batches": list(map(asdict, history.values()))})
     for outcome in outcomes.values():
         log.log(logging.INFO if outcome.status == "loaded" else logging.WARNING, "%s", outcome)
     return list(outcomes.values())
@@ -93,24 +77,30 @@ def run_backfill(
     sightings: DataFrame,
     requests: DataFrame,
     lake_root: str,
-    first: dt.date,
-    last: dt.date,
+    first: dt.date | None,
+    last: dt.date | None,
     run_date: dt.date,
     days_per_commit: int = 31,
+    retry_rejected: bool = False,
 ) -> list[BatchOutcome]:
-    """Run every batch date from ``first`` to ``last`` that has sightings but no outcome yet.
+    """Run every batch date from ``first`` to ``last`` that has sightings and is not done.
+
+    None stands for the source's own first or last date. A day that was empty is never done, since
+    its data may have arrived since; a rejected one is, unless ``retry_rejected`` is set.
 
     The result is that of one :func:`run_day` after another, but ``days_per_commit`` days share each
     Spark job. Their outcomes are published in the same step as their rows, so a run that follows a
-    stop neither loses nor repeats a batch. Returns the outcomes of the whole range; a day without
-    sightings is reported as empty and stays open for a later run.
+    stop neither loses nor repeats a batch. Returns the outcomes of the whole range.
     """
     lake = Lake(sightings.sparkSession, lake_root)
     outcomes = batch_history(lake)
-    served = batch_dates(sightings.where(F.col("ds").between(first, last)))
-    pending = [day for day in served if day not in outcomes]
+    in_range = F.col("ds").between(first or dt.date.min, last or dt.date.max)
+    served = batch_dates(sightings.where(in_range))
+    final = ("loaded",) if retry_rejected else ("loaded", "rejected")
+    pending = [day for day in served if day not in outcomes or outcomes[day].status not in final]
     for start in range(0, len(pending), days_per_commit):
         days = pending[start : start + days_per_commit]
         outcomes |= zip(days, _run_days(sightings, requests, lake, days, run_date), strict=True)
+    first, last = first or min(served, default=dt.date.max), last or max(served, default=dt.date.min)
     calendar = (first + dt.timedelta(days=offset) for offset in range((last - first).days + 1))
     return [outcomes.get(day, BatchOutcome(day, "empty")) for day in calendar]

@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.curation import curate
@@ -19,8 +19,10 @@ from postlake.operators.parsing import (
     records,
     without_parsed_text,
 )
+from postlake.runtime.state import save_report
 from postlake.sources.curated_zone import CuratedZone
-from postlake.sources.raw_zone import read_lines
+from postlake.sources.export import batch_dates
+from postlake.sources.raw_zone import list_files, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -57,25 +59,34 @@ def run_transform(
 
     Each day's snapshot is replaced as a whole. A day with only blank lines is refused and keeps
     whatever snapshot it had, while the others go ahead; a day whose rows are all filtered out
-    succeeds, empty. Lines are counted without being parsed, and parsed only once.
+    succeeds, empty. A day is probed up to its first row, and then read once. The outcomes are also
+    added to the table ``<output_path>_reports``.
 
     Raises :class:`EmptyInputError`, before anything is written, if no day has a row.
     """
     if not input_paths:
         raise EmptyInputError("no input paths were given")
-    lines = read_lines(spark, input_paths).withColumn("ds", F.coalesce("ds", F.lit(run_date)))
-    raw_counts = dict(sorted(lines.groupBy("ds").agg(F.count_if(~is_blank())).collect()))
-    days = [day for day, count in raw_counts.items() if count]
+    dated = {"ds": F.coalesce("ds", F.lit(run_date))}
+    lines = read_lines(spark, input_paths).withColumns(dated).where(~is_blank())
+    landed = batch_dates(list_files(spark, input_paths).withColumns(dated))
+    days = [day for day in landed if not lines.where(F.col("ds") == day).isEmpty()]
     if not days:
         raise EmptyInputError(f"the {len(input_paths)} input path(s) hold no rows")
 
     zone = CuratedZone(spark, output_path)
-    posts = records(parse_lines(lines, community_field), "ds")
-    kept = zone.replace_days(curate(posts, run_date), days)
-    batches = [
-        CuratedBatch(day, count, kept.get(day, 0), zone.path(day) if count else None)
-        for day, count in raw_counts.items()
-    ]
+    outcomes = {day: CuratedBatch(day, 0, 0, None) for day in landed}
+    for group in zone.write_groups(days):
+        own, read = lines.where(F.col("ds").isin(group)), Observation()
+        by_day = [F.count_if(F.col("ds") == day).alias(str(day)) for day in group]
+        posts = records(parse_lines(own.observe(read, *by_day), community_field), "ds")
+        kept = zone.replace_days(curate(posts, run_date), group)
+        # Spark discards a stage that passes nothing on, and with it what was observed there.
+        raw = read.get if any(kept.values()) else own.agg(*by_day).first()
+        for day in group:
+            outcomes[day] = CuratedBatch(day, raw[str(day)], kept[day], zone.path(day))
+
+    batches = list(outcomes.values())
+    save_report(spark, f"{zone.root}_reports", (asdict(b) | {"status": b.status} for b in batches))
     for batch in batches:
         log.log(logging.INFO if batch.path else logging.WARNING, "%s", batch)
     return batches

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.analytics import raw_health
-from postlake.jobs.crawl import folder_summary, run_crawl
+from postlake.jobs.archive import RawArchive, run_archive
+from postlake.jobs.crawl import RawCatalog, field_usage, folder_summary
 from postlake.jobs.extract import run_extract
+from postlake.jobs.handover import Stages
 from postlake.jobs.transform import EmptyInputError, run_quarantine, run_transform
+from postlake.operators.joins import union_all
 from postlake.plans import DEFAULT_RUN_DATE
 from postlake.runtime.scratch import scratch_folder
 from postlake.sources.export import Export, last_batch_date
@@ -24,7 +29,7 @@ def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the requested communities' daily hot posts with a manifest, and read the files back."""
     data, lake = Export(spark, data_dir), Lake.temporary(spark)
     manifest = run_extract(data.source_posts, data.listing_requests, lake.raw)
-    manifest.write.parquet(f"{lake.root}/manifest")
+    Stages(spark, lake.root).manifests.save(manifest)
     return lake.raw.posts()
 
 
@@ -44,9 +49,42 @@ def curate_posts(
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore and crawl the raw zone, and summarise its last seven days through the catalog."""
     lines, folder = Export(spark, data_dir).raw_lines, scratch_folder(spark, "raw")
-    zone = RawZone(spark, folder.path)
+    zone, catalog = RawZone(spark, f"{folder.path}/raw"), RawCatalog(spark, folder.path, folder.name)
     zone.write_lines(lines)
-    return folder_summary(run_crawl(zone, folder.name), last_batch_date(lines))
+    catalog.crawl(zone)
+    return folder_summary(catalog.register(), last_batch_date(lines))
+
+
+def lasting_catalog(
+    spark: SparkSession, data_dir: str, *, second_from: dt.date = dt.date(2024, 3, 8)
+) -> DataFrame:
+    """Crawl the raw zone after each of two deliveries, and count every field's values by day."""
+    lines, folder = Export(spark, data_dir).raw_lines, scratch_folder(spark, "raw")
+    zone, earlier = RawZone(spark, f"{folder.path}/raw"), F.col("ds") < second_from
+    for delivery in (earlier, ~earlier):
+        zone.write_lines(lines.where(delivery))
+        RawCatalog(spark, folder.path, folder.name).crawl(zone)
+    saved = RawCatalog(spark, folder.path, folder.name)
+    return field_usage(saved.register(), saved.fields())
+
+
+def archive_raw_zone(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dates: Sequence[dt.date] = (dt.date(2024, 4, 3), dt.date(2024, 4, 7)),
+) -> DataFrame:
+    """Restore the raw zone, archive its old days on each run date, and read both tiers back."""
+    lake = Lake.temporary(spark)
+    lake.raw.write_lines(Export(spark, data_dir).raw_lines)
+    archive = RawArchive(spark, f"{lake.root}/archive")
+    for run_date in run_dates:
+        run_archive(lake.raw, archive, run_date)
+    tiers = {"archive": archive.lines(), "live": archive.live_lines(lake.raw)}
+    return union_all(
+        lines.select(F.lit(tier).alias("tier"), "community", "ds", "payload")
+        for tier, lines in tiers.items()
+    )
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:

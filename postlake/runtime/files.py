@@ -107,6 +107,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in and below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders in a folder, without hidden ones; none if it is absent."""
     system, location = resolve(spark, folder)

@@ -1,25 +1,30 @@
-"""The curated zone: Parquet under ``year=<yyyy>/month=<MM>/day=<dd>/community=<name>``."""
+"""The curated zone: Parquet under ``year=<yyyy>/month=<MM>/day=<dd>/community=<name>``.
+
+A name that no folder can have, such as a very long one, is held in the files as ``full_community``,
+and its folder is named by a digest.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.times import date_partitions, partition_date
+from postlake.functions.times import date_partitions, day_folder, partition_date
 from postlake.runtime import files
 from postlake.runtime.files import DAY_FOLDERS
 from postlake.runtime.session import settings
 from postlake.schemas import CURATED_POST, STRING, struct
 
-_FILE_SCHEMA = struct(CURATED_POST, **dict.fromkeys(DAY_FOLDERS, STRING))
+_FILE_SCHEMA = struct(CURATED_POST, full_community=STRING, **dict.fromkeys(DAY_FOLDERS, STRING))
 
 # The marker that Spark itself leaves in a folder that it has finished.
 _COMPLETE = "_SUCCESS"
 
+_FOLDER_NAME = r"\A\w{1,200}\z"
+
 _FEW_DAYS = 31
 # Spark would start a listing job for each day; for a few narrow days that costs more than it saves.
 _FEW_DAYS_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}
@@ -39,47 +44,60 @@ class CuratedZone:
         """The folder of one day's snapshot."""
         return files.day_path(self.root, day)
 
+    def path_of(self, day: Column) -> Column:
+        """:meth:`path` for a column of dates."""
+        return F.concat(F.lit(f"{self.root}/"), day_folder(day))
+
     def is_complete(self, day: dt.date) -> bool:
         """Whether a day's snapshot was written to its end, even if it has no rows."""
         return files.exists(self.spark, f"{self.path(day)}/{_COMPLETE}")
 
+    def write_groups(self, days: Sequence[dt.date]) -> list[list[dt.date]]:
+        """The days that one job can write: a month of new ones, or one that is there already."""
+        known = [day for day in days if files.exists(self.spark, self.path(day))]
+        new = [day for day in days if day not in known]
+        months = (new[start : start + _FEW_DAYS] for start in range(0, len(new), _FEW_DAYS))
+        return [*([day] for day in known), *months]
+
     def replace_days(self, posts: DataFrame, days: Sequence[dt.date]) -> dict[dt.date, int]:
         """Make the ``posts`` of each of ``days`` that day's whole snapshot, and count them.
 
-        New days are written a month to a job. A day that is already there is overwritten at its
-        own folder, so that communities it no longer has vanish from it, even if none is left.
+        A day that is already there is overwritten at its own folder, so that communities it no
+        longer has vanish from it, even if none is left.
         """
-        known = [day for day in days if files.exists(self.spark, self.path(day))]
-        new = [day for day in days if day not in known]
-        counts = {}
-        for day in known:
-            counts |= self._write(posts, [day], partial(self._overwrite, day))
-        for start in range(0, len(new), _FEW_DAYS):
-            counts |= self._write(posts, new[start : start + _FEW_DAYS], self._add)
+        counts, ds = {}, F.col("ds")
+        for group in self.write_groups(days):
+            written, path = Observation(), self.path(group[0])
+            by_day = (F.count_if(ds == day).alias(str(day)) for day in group)
+            placed = self._placed(posts.where(ds.isin(group))).observe(written, *by_day)
+            with files.many_folders(self.spark):
+                if files.exists(self.spark, path):
+                    writer = placed.drop("ds").write.option("partitionOverwriteMode", "static")
+                    writer.parquet(path, "overwrite", self.split_by)
+                else:
+                    self._write_folders(placed)
+            for day in group:
+                files.touch(self.spark, f"{self.path(day)}/{_COMPLETE}")
+            counts |= zip(group, written.get.values(), strict=True)
         return counts
 
-    def _overwrite(self, day: dt.date, posts: DataFrame) -> None:
-        writer = posts.drop("ds").write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(day), "overwrite", self.split_by)
+    def replace_folders(self, posts: DataFrame) -> None:
+        """Replace just those folders of the snapshots for which there are ``posts``."""
+        with files.many_folders(self.spark):
+            self._write_folders(self._placed(posts))
+
+    def _placed(self, posts: DataFrame) -> DataFrame:
+        if "community" in self.split_by:
+            full = F.when(~F.col("community").rlike(_FOLDER_NAME), F.col("community"))
+            folder = F.coalesce(F.concat(F.lit("sha256-"), F.sha2(full, 256)), "community")
+            posts = posts.withColumns({"full_community": full, "community": folder})
+        return files.by_folder(posts, "ds", *self.split_by)
 
-    def _add(self, posts: DataFrame) -> None:
-        dated = posts.withColumns(date_partitions(F.col("ds"))).drop("ds")
+    def _write_folders(self, placed: DataFrame) -> None:
+        dated = placed.withColumns(date_partitions(F.col("ds"))).drop("ds")
         writer = files.replacing_folders(dated, self.root)
         writer.partitionBy(*DAY_FOLDERS, *self.split_by).parquet(self.root)
 
-    def _write(
-        self, posts: DataFrame, days: list[dt.date], save: Callable[[DataFrame], None]
-    ) -> dict[dt.date, int]:
-        written, ds = Observation(), F.col("ds")
-        counts = (F.count_if(ds == day).alias(str(day)) for day in days)
-        gathered = files.by_folder(posts.where(ds.isin(days)), "ds", *self.split_by)
-        with files.many_folders(self.spark):
-            save(gathered.observe(written, *counts))
-        for day in days:
-            files.touch(self.spark, f"{self.path(day)}/{_COMPLETE}")
-        found = written.get
-        return {day: found[str(day)] for day in days}
-
     def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
         """The curated posts of ``days``, or of all days, with their ``ds``.
 
@@ -89,4 +107,5 @@ class CuratedZone:
         present = [path for path in paths if files.exists(self.spark, path)]
         with settings(self.spark, _FEW_DAYS_LISTING if days and len(days) <= _FEW_DAYS else {}):
             posts = files.read_folders(self.spark, self.root, present, "parquet", _FILE_SCHEMA)
+        posts = posts.withColumn("community", F.coalesce("full_community", "community"))
         return posts.select(partition_date().alias("ds"), *CURATED_POST.names)

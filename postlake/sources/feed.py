@@ -7,9 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postlake.runtime import files
 from postlake.runtime.scratch import scratch_folder
 
 DELIVERIES = 3
+MAX_DELIVERY_BYTES = 2**38
 
 # A delivery gets a file for each core, as far as the files still have this many rows.
 _MIN_FILE_ROWS = 5_000
@@ -18,7 +20,11 @@ _MIN_FILE_ROWS = 5_000
 def file_stream(
     spark: SparkSession, folder: str, file_format: str, schema: StructType, deliveries: int
 ) -> DataFrame:
-    """The files in ``folder`` as a stream that arrives in about ``deliveries`` parts."""
+    """The files in ``folder`` as a stream of about ``deliveries`` parts, or more if they are large."""
+    if files.total_bytes(spark, folder) > deliveries * MAX_DELIVERY_BYTES:
+        return spark.readStream.load(
+            folder, file_format, schema, maxBytesPerTrigger=MAX_DELIVERY_BYTES
+        )
     file_count = len(spark.read.load(folder, file_format, schema).inputFiles())
     files_per_delivery = max(1, math.ceil(file_count / deliveries))
     return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_delivery)

@@ -1,24 +1,18 @@
-"""A Parquet table that takes upserts as a unit, at a cost that follows the size of the batch.
+"""Publishing upserts to Parquet as a unit, at a cost that follows the size of the batch.
 
 Plain Parquet has no MERGE, and overwriting a folder that is being read destroys it. So each batch
-is written to a new folder, and a small numbered file then lists the folders of the table::
-
-    <root>/data/part_<random>/          the base, or one batch of changes
-    <root>/versions/00000007.json       the parts in order, and a note from the writer
-
-Reading is an anti-join of the base against the changes. Once these grow many or large they are
-folded together, and a large base is bucketed by key so that it is never shuffled to be read. A
-folder that no version lists, such as one from a stopped run, is never read. One writer at a time.
+is written to a new folder under ``data``, and a small commit file then names the table's folders.
+Reading is an anti-join of the first folder against the later ones; once those grow many or large,
+all are rewritten as one. A folder that the commit does not name is never read. One writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,31 +22,30 @@ from postlake.operators.joins import can_broadcast, lookup_join, union_all
 from postlake.operators.merge import delete_matching, last_batch_wins
 from postlake.runtime import files
 from postlake.runtime.scratch import NewFolder, Snapshot, write_snapshot
+from postlake.runtime.state import SavedState
 from postlake.sources.clustered import bucket_count, open_clustered, save_clustered, worth_bucketing
 
-# Changes are merged with each other beyond this many batches, and into the base beyond this share.
-MAX_CHANGE_PARTS = 8
+# The table is rewritten after so many batches, or once they amount to this share of it.
+MAX_CHANGE_PARTS = 32
 FOLD_SHARE = 0.2
 
 Note = dict[str, Any]
 
+# Each session's views by name, with the root of the table and the columns that they show.
+_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Sequence[str]]]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table; ``buckets`` is 1 unless it is bucketed."""
+    """One folder of a table; ``buckets`` is 1 unless it is bucketed by key."""
 
     name: str
     rows: int
     buckets: int = 1
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. Number 0 stands for a table not yet created."""
-
-    number: int
-    parts: list[Part]
-    note: Note
+def _parts(commit: SavedState) -> list[Part]:
+    return [Part(**part) for part in commit.value.get("parts", [])]
 
 
 def _is_large(rows: int, beside: Part) -> bool:
@@ -61,7 +54,10 @@ def _is_large(rows: int, beside: Part) -> bool:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table under ``root``. Set ``repeats`` if batches may hold a key more than once."""
+    """The table under ``root``. Set ``repeats`` if batches may hold a key more than once.
+
+    If a column is ``required``, a row in which it is null only deletes its key.
+    """
 
     spark: SparkSession
     root: str
@@ -69,20 +65,24 @@ class KeyedTable:
     keys: Sequence[str]
     sort_by: Sequence[str] = ()
     repeats: bool = False
+    required: str | None = None
+
+    def parts(self) -> list[Part]:
+        """The folders that readers get now, oldest first."""
+        return _parts(self._commit())
 
-    def versions(self) -> Iterator[Version]:
-        """The published versions, newest first."""
-        for number in range(self._last_number(), 0, -1):
-            saved = json.loads(files.read_text(self.spark, self._version_path(number)))
-            yield Version(number, [Part(**part) for part in saved["parts"]], saved["note"])
+    def note(self) -> Note:
+        """What writers have saved with their batches, each entry as it was last set."""
+        return self._commit().value.get("note", {})
 
-    def current(self) -> Version:
-        """The version that readers get now."""
-        return next(self.versions(), Version(0, [], {}))
+    def read(self) -> DataFrame:
+        """The current rows, whatever is upserted later."""
+        return self._merge(self.parts())
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The current rows, or those of an earlier ``version``, whatever is upserted later."""
-        return self._merge((version or self.current()).parts)
+    def register(self, name: str, columns: Sequence[str]) -> None:
+        """Offer some columns as the view ``name``, which is renewed whenever this session upserts."""
+        self.read().select(*columns).createOrReplaceTempView(name)
+        _views.setdefault(self.spark, {})[name] = (self.root, columns)
 
     def matching(self, batch: DataFrame, batch_rows: int) -> DataFrame:
         """The current rows whose key is in ``batch``. A small batch shuffles none of the table."""
@@ -96,79 +96,72 @@ class KeyedTable:
 
         That is so if the table is small or the batch large, so a small batch gets few rows.
         """
-        version = self.current()
-        if can_broadcast(sum(part.rows for part in version.parts)):
-            return self.read(version)
+        parts = self.parts()
+        if can_broadcast(sum(part.rows for part in parts)):
+            return self._merge(parts)
         if batch_rows is None:
             batch_rows = batch.count()
-        if _is_large(batch_rows, beside=version.parts[0]):
-            return self.read(version)
+        if _is_large(batch_rows, beside=parts[0]):
+            return self._merge(parts)
         return self.matching(batch, batch_rows)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
-        """Publish the first version, empty or with ``rows``, unless there is one."""
-        if self.current().number:
+        """Publish the table, empty or with ``rows``, unless it exists."""
+        commit = self._commit()
+        if commit.number:
             return
         with ExitStack() as undo:
             parts = [] if rows is None else [self._write_base(rows, rows.count(), undo)]
             undo.pop_all()
-        self._publish(Version(1, parts, {}))
+        self._publish(commit, parts, {})
 
     @contextmanager
-    def upserting(self, rows: DataFrame, note: Note | None = None) -> Iterator[Snapshot]:
+    def upserting(
+        self, rows: DataFrame, note: Note | None = None, rewrite: bool = False
+    ) -> Iterator[Snapshot]:
         """Write ``rows`` and yield them as written; publish them if the block raises nothing.
 
-        They then replace all rows of their keys, and ``note`` is saved in the same step. If
-        anything fails before that, the table is as it was and the written files are removed.
+        They then replace all rows of their keys, and ``note``, which the block may add to, is saved
+        in the same step. If anything fails before that, the table is as it was and the written
+        files are removed. With ``rewrite``, no file of the table holds the replaced rows afterwards.
         """
-        version = self.current()
+        commit = self._commit()
+        parts = _parts(commit)
         with ExitStack() as undo:
             batch = write_snapshot(rows.to(self.schema), self._new_folder(undo))
             yield batch
-            parts = version.parts
             if batch.count:
-                parts = self._tidy([*parts, Part(batch.folder.name, batch.count)], undo)
+                parts.append(Part(batch.folder.name, batch.count))
+                base, changed = parts[0], sum(part.rows for part in parts[1:])
+                if rewrite or _is_large(changed, beside=base) or len(parts) > 1 + MAX_CHANGE_PARTS:
+                    parts = [self._write_base(self._merge(parts), base.rows + changed, undo)]
                 undo.pop_all()
-        self._publish(Version(version.number + 1, parts, note or {}))
+        self._publish(commit, parts, note or {})
 
-    def upsert(self, rows: DataFrame, note: Note | None = None) -> int:
+    def upsert(self, rows: DataFrame, note: Note | None = None, rewrite: bool = False) -> int:
         """Replace all rows of the keys in ``rows`` by those rows, as a unit; return their count."""
-        with self.upserting(rows, note) as batch:
+        with self.upserting(rows, note, rewrite) as batch:
             return batch.count
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders that none of the newest versions needs, for a retention job to clear.
+    def unused_folders(self) -> list[str]:
+        """The folders that earlier runs left and the table does not need. Ask between loads."""
+        used, data = {part.name for part in self.parts()}, f"{self.root}/data"
+        return [f"{data}/{name}" for name in files.list_folders(self.spark, data) if name not in used]
 
-        Ask between loads: a batch that is being written is not listed by any version yet.
-        """
-        newest = zip(range(keep_versions), self.versions())
-        used = {part.name for _, version in newest for part in version.parts}
-        names = files.list_folders(self.spark, f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in names if name not in used]
+    def _commit(self) -> SavedState:
+        return SavedState.load(self.spark, f"{self.root}/versions")
+
+    def _publish(self, commit: SavedState, parts: list[Part], note: Note) -> None:
+        commit.update({"parts": list(map(asdict, parts)), "note": commit.value.get("note", {}) | note})
+        for name, (root, columns) in list(_views.get(self.spark, {}).items()):
+            if root == self.root:
+                self.register(name, columns)
 
     def _new_folder(self, undo: ExitStack) -> NewFolder:
         folder = NewFolder(self.spark, f"{self.root}/data", "part")
         undo.callback(folder.remove)
         return folder
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.root}/versions/{number:08}.json"
-
-    def _last_number(self) -> int:
-        """Versions have no gaps, so a binary search spares listing a stream's long history."""
-
-        def missing(number: int) -> bool:
-            return not files.exists(self.spark, self._version_path(number))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-
-    def _publish(self, version: Version) -> None:
-        text = json.dumps(asdict(version))
-        files.publish_text(self.spark, self._version_path(version.number), text)
-
     def _scan(self, part: Part) -> DataFrame:
         path = f"{self.root}/data/{part.name}"
         if part.buckets > 1:
@@ -179,17 +172,18 @@ class KeyedTable:
         if not parts:
             return files.no_rows(self.spark, self.schema)
         base, *changes = parts
-        if not changes:
-            return self._scan(base)
-        size = sum(part.rows for part in changes)
-        changed = union_all(
-            self._scan(part).withColumn("_part", F.lit(place)) for place, part in enumerate(changes)
-        )
-        hot = None if self.repeats and base.buckets == 1 else []
-        kept = delete_matching(self._scan(base), changed, self.keys, size, hot)
-        if len(changes) > 1:
-            changed = last_batch_wins(changed, self.keys, "_part", size)
-        return kept.unionByName(changed.drop("_part"))
+        rows = self._scan(base)
+        if changes:
+            size = sum(part.rows for part in changes)
+            changed = union_all(
+                self._scan(part).withColumn("_part", F.lit(at)) for at, part in enumerate(changes)
+            )
+            hot = None if self.repeats and base.buckets == 1 else []
+            kept = delete_matching(rows, changed, self.keys, size, hot)
+            if len(changes) > 1:
+                changed = last_batch_wins(changed, self.keys, "_part", size)
+            rows = kept.unionByName(changed.drop("_part"))
+        return rows.dropna(subset=self.required) if self.required else rows
 
     def _write_base(self, rows: DataFrame, at_most: int, undo: ExitStack) -> Part:
         folder, rows = self._new_folder(undo), rows.to(self.schema)
@@ -199,13 +193,3 @@ class KeyedTable:
         buckets, sort_by = bucket_count(at_most), self.sort_by or self.keys
         save_clustered(rows, folder.name, folder.path, self.keys, sort_by, buckets)
         return Part(folder.name, self.spark.table(folder.name).count(), buckets)
-
-    def _tidy(self, parts: list[Part], undo: ExitStack) -> list[Part]:
-        base, *changes = parts
-        size = sum(part.rows for part in changes)
-        if _is_large(size, beside=base):
-            return [self._write_base(self._merge(parts), base.rows + size, undo)]
-        if len(changes) > MAX_CHANGE_PARTS:
-            merged = write_snapshot(self._merge(changes).hint("rebalance"), self._new_folder(undo))
-            return [base, Part(merged.folder.name, merged.count)]
-        return parts

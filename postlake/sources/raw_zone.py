@@ -11,35 +11,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from postlake.functions.json_text import encode_json
 from postlake.functions.times import date_partitions, day_folder, partition_date
 from postlake.runtime import files
 from postlake.runtime.files import DAY_FOLDERS
-from postlake.schemas import RAW_POST, STRING, struct
+from postlake.schemas import LONG, RAW_POST, STRING, TIMESTAMP, struct
 
 FOLDERS = ["community", *DAY_FOLDERS]
 
+_FILE = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
 _BELOW_ROOT = re.compile(r"/(community=[^/]*|[^/]+/year=\d+)(/.*)?\Z")
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _with_folders(
+    spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType
+) -> DataFrame:
+    """Read ``paths``, adding each row's ``file`` and its folder's ``community`` and ``ds``."""
+    roots = {_BELOW_ROOT.sub("", path) for path in paths if _BELOW_ROOT.search(path)}
+    if len(roots) > 1:
+        raise ValueError(f"expected paths of one raw zone, got paths of {sorted(roots)}")
+    rows = files.read_folders(spark, roots.pop() if roots else None, paths, file_format, schema)
+    file = F.col("_metadata.file_path") if paths else F.lit("")
+    if "day" not in rows.columns:
+        community, ds = F.lit(None).cast("string"), F.lit(None).cast("date")
+    elif "community" not in rows.columns:
+        community, ds = F.regexp_extract(file, r".*/([^/]+)/year=", 1), partition_date()
+    else:
+        community, ds = F.col("community"), partition_date()
+    return rows.withColumns({"community": community, "ds": ds, "file": file})
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], *more: str) -> DataFrame:
     """The ``payload`` of every line under ``paths``, with its folder's ``community`` and ``ds``.
 
     The paths are a zone's root, or folders and files within it. Files that lie in no zone can be
-    read too, and have neither a community nor a date.
+    read too, and have neither a community nor a date. Name ``file`` in ``more`` to get its path.
     """
-    roots = {_BELOW_ROOT.sub("", path) for path in paths if _BELOW_ROOT.search(path)}
-    if len(roots) > 1:
-        raise ValueError(f"expected paths of one raw zone, got paths of {sorted(roots)}")
-    root = roots.pop() if roots else None
-    lines = files.read_folders(spark, root, paths, "text", struct(payload=STRING))
-    if "day" not in lines.columns:
-        return lines.selectExpr("string(NULL) AS community", "date(NULL) AS ds", "payload")
-    if "community" not in lines.columns:
-        folder = F.regexp_extract("_metadata.file_path", r".*/([^/]+)/year=", 1)
-        lines = lines.withColumn("community", folder)
-    return lines.select("community", partition_date().alias("ds"), "payload")
+    lines = _with_folders(spark, paths, "text", struct(payload=STRING))
+    return lines.select("community", "ds", "payload", *more)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``ds`` of every file under ``paths``. None is opened."""
+    listed = _with_folders(spark, paths, "binaryFile", _FILE)
+    return listed.select("path", "length", "ds")
 
 
 class RawZone:
@@ -73,9 +90,15 @@ class RawZone:
         counts = rows.groupBy("community", "ds").agg(F.count("*").alias("record_count"))
         return counts.select("community", "ds", path.alias("path"), "record_count")
 
-    def lines(self) -> DataFrame:
+    def lines(self, *more: str) -> DataFrame:
         """Every line in the zone, as :func:`read_lines` gives it."""
-        return read_lines(self.spark, self._everything())
+        return read_lines(self.spark, self._everything(), *more)
+
+    def folders(self) -> DataFrame:
+        """The ``path`` of each folder with files, and a hash of their names and sizes: ``contents``."""
+        folder = F.regexp_replace("path", "/[^/]*$", "").alias("path")
+        contents = F.bit_xor(F.xxhash64("path", "length")).alias("contents")
+        return list_files(self.spark, self._everything()).groupBy(folder).agg(contents)
 
     def posts(self) -> DataFrame:
         """The posts that :meth:`land` wrote, with their ``ds``. A damaged line is an error here.

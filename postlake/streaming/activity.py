@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from postlake.functions.engagement import is_high_engagement
 from postlake.functions.times import hour_start, utc_day
+from postlake.operators.joins import lookup_join
 from postlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct
 from postlake.sources.keyed_table import KeyedTable
-from postlake.streaming.delivery import DeliveryLog, StreamingJob
+from postlake.streaming.delivery import DeliveryLog, StreamingJob, add_counts
 
 _SIGHTING = struct(
     community=STRING, hour=LONG, id=STRING, fetched_at=TIMESTAMP, score=LONG, high=BOOLEAN
@@ -22,18 +23,26 @@ _ACTIVITY = struct(
     high_count=LONG,
     max_score=LONG,
 )
+_POST_HOUR = ["community", "hour", "id"]
 
 
-def _activity(sightings: DataFrame) -> DataFrame:
-    posts = sightings.groupBy("community", "hour", "id").agg(
-        F.count_distinct("fetched_at").alias("sightings"),
-        F.bool_or("high").alias("high"),
+def _gains(sightings: DataFrame, delivery: int) -> DataFrame:
+    """What a delivery adds to each hour, given all logged sightings of the posts that it has."""
+    earlier = F.col("delivery") < delivery
+    distinct = sightings.groupBy(*_POST_HOUR, "fetched_at", "score", "high").agg(
+        F.bool_or(earlier).alias("known")
+    )
+    known, high = F.col("known"), F.col("high")
+    posts = distinct.groupBy(_POST_HOUR).agg(
+        F.count_if(~known).alias("sightings"),
+        (~F.bool_or(known)).alias("new"),
+        (F.bool_or(high) & ~F.bool_or(known & high)).alias("newly_high"),
         F.max("score").alias("score"),
     )
     return posts.groupBy("community", F.timestamp_seconds("hour").alias("window_start")).agg(
         F.sum("sightings").alias("sighting_count"),
-        F.count("*").alias("post_count"),
-        F.count_if("high").alias("high_count"),
+        F.count_if("new").alias("post_count"),
+        F.count_if("newly_high").alias("high_count"),
         F.max("score").alias("max_score"),
     )
 
@@ -41,8 +50,8 @@ def _activity(sightings: DataFrame) -> DataFrame:
 class HourlyActivity(StreamingJob):
     """Sightings, distinct posts, high-engagement posts and best score by community and UTC hour.
 
-    Exact distinct counts cannot be added up. Each delivery is logged in a few narrow columns, and
-    only the hours that it touches are counted again from the log.
+    Exact distinct counts cannot be added up. Each delivery is logged in a few narrow columns. Its
+    own posts are looked up there, within their hours, and only the differences are added.
     """
 
     post_columns = ("id", "community", "score", "num_comments", "fetched_at")
@@ -60,8 +69,10 @@ class HourlyActivity(StreamingJob):
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
         touched = self.log.write(rows, delivery, "hour")
-        sightings = self.log.read(touched["day"]).where(F.col("hour").isin(touched["hour"]))
-        self.hours.upsert(_activity(sightings))
+        logged = self.log.read(touched["day"]).where(F.col("hour").isin(touched["hour"]))
+        delivered = logged.where(F.col("delivery") == delivery).select(_POST_HOUR)
+        own = lookup_join(logged, delivered, _POST_HOUR, "left_semi", lookup_rows=delivered.count())
+        add_counts(self.hours, _gains(own, delivery), delivery, maxima=["max_score"])
 
     def result(self) -> DataFrame:
         return self.hours.read()

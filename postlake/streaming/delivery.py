@@ -63,16 +63,18 @@ class StreamingJob(ABC):
         return self.result()
 
 
-def add_counts(table: KeyedTable, increments: DataFrame, delivery: int) -> None:
-    """Add one row of ``increments`` per key to a table of counts, once per delivery."""
-    if table.current().note.get("delivery", -1) >= delivery:
+def add_counts(
+    table: KeyedTable, increments: DataFrame, delivery: int, maxima: Sequence[str] = ()
+) -> None:
+    """Add one row of ``increments`` per key to a table of counts and ``maxima``, once a delivery."""
+    if table.note().get("delivery", -1) >= delivery:
         return
     keys = list(table.keys)
-    counts = [name for name in table.schema.names if name not in keys]
+    values = (name for name in table.schema.names if name not in keys)
+    combined = [(F.max if name in maxima else F.sum)(name).alias(name) for name in values]
     with held(increments) as added:
         both = added.rows.unionByName(table.matching(added.rows, added.count))
-        totals = both.groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
-        table.upsert(totals, {"delivery": delivery})
+        table.upsert(both.groupBy(keys).agg(*combined), {"delivery": delivery})
 
 
 class DeliveryLog:

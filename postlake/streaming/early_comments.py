@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.times import HOUR_SECONDS
 from postlake.operators.joins import lookup_join
-from postlake.operators.merge import improvements
+from postlake.operators.merge import delete_matching, improvements
 from postlake.operators.normalize import without_stubs
 from postlake.operators.ranking import first_per_key
 from postlake.runtime.scratch import Snapshot, held
-from postlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
+from postlake.schemas import DOUBLE, STRING, TIMESTAMP, struct
 from postlake.sources.keyed_table import KeyedTable
 from postlake.streaming.delivery import StreamingJob
 
 EARLY_SECONDS = HOUR_SECONDS
 
-_SIGHTING = struct(post_id=STRING, fetched_at=TIMESTAMP, created_utc=DOUBLE, delivery=LONG)
+_SIGHTING = struct(post_id=STRING, fetched_at=TIMESTAMP, created_utc=DOUBLE)
 _POST = struct(_SIGHTING, community=STRING)
 _COMMENT = struct(_SIGHTING, comment_id=STRING)
 _MATCH = struct(comment_id=STRING, post_id=STRING, community=STRING, delay_seconds=DOUBLE)
 
 
+def _restate(table: KeyedTable, judged: Snapshot, belongs: Column) -> None:
+    """Put the judged comments that belong in ``table`` there, and take the others out of it."""
+    former = table.matching(judged.rows, judged.count).select("comment_id")
+    both = judged.rows.where(belongs).unionByName(former, allowMissingColumns=True)
+    table.upsert(first_per_key(both, ["comment_id"], [F.asc_nulls_last("post_id")]))
+
+
 class EarlyComments(StreamingJob):
     """The comments written within an hour of their post, whichever of the two arrives first.
 
     A post or comment counts by its earliest sighting, which can arrive last and so undo a match.
-    A stream-to-stream join cannot take a row back. This job keeps the earliest sightings, each with
-    the delivery that brought it, and judges again the comments that a delivery bears on. A
-    withdrawn match stays in ``matches`` without a delay.
+    A stream-to-stream join cannot take a row back. This job keeps the earliest sightings and judges
+    only the comments that a delivery bears on: its own, and those ``waiting`` for one of its posts.
+    The other comments are searched only if a delivery changes a post that was known.
     """
 
     post_columns = ("id", "community", "created_utc", "fetched_at")
@@ -39,7 +48,10 @@ class EarlyComments(StreamingJob):
         super().__init__(spark, root)
         self.posts = KeyedTable(spark, f"{self.root}/posts", _POST, ["post_id"])
         self.comments = KeyedTable(spark, f"{self.root}/comments", _COMMENT, ["comment_id"])
-        self.matches = KeyedTable(spark, f"{self.root}/matches", _MATCH, ["comment_id"])
+        self.waiting = replace(self.comments, root=f"{self.root}/waiting", required="post_id")
+        self.matches = KeyedTable(
+            spark, f"{self.root}/matches", _MATCH, ["comment_id"], required="delay_seconds"
+        )
 
     def prepare(self, post_sightings: DataFrame, comment_sightings: DataFrame) -> DataFrame:
         posts = post_sightings.select(*self.post_columns).withColumnRenamed("id", "post_id")
@@ -51,36 +63,40 @@ class EarlyComments(StreamingJob):
 
     def apply(self, rows: DataFrame, delivery: int) -> None:
         size, is_post = rows.count(), F.col("comment_id").isNull()
-        for table, kind in ((self.posts, is_post), (self.comments, ~is_post)):
-            arrived = rows.where(kind).withColumn("delivery", F.lit(delivery))
+
+        def earliest(table: KeyedTable, arrived: DataFrame) -> DataFrame:
             stored = table.candidates(arrived, size)
-            table.upsert(improvements(stored, arrived, table.keys, ["fetched_at"], F.asc))
-        with held(self._affected_comments(delivery, size)) as comments:
-            self.matches.upsert(self._verdicts(comments))
-
-    def _affected_comments(self, delivery: int, size: int) -> DataFrame:
-        """The comments that a delivery of ``size`` rows changed, or whose post it changed."""
-        changed, comments = F.col("delivery") == delivery, self.comments.read()
-        posts = self.posts.read().where(changed).select("post_id")
-        waiting = lookup_join(
-            comments.where(~changed), posts, ["post_id"], "left_semi", lookup_rows=size
-        )
-        affected = comments.where(changed).unionByName(waiting)
-        return affected.select("comment_id", "post_id", "created_utc")
+            return improvements(stored, arrived, table.keys, ["fetched_at"], F.asc)
+
+        # The sightings are published last, so a replay can still tell what has changed.
+        with (
+            self.posts.upserting(earliest(self.posts, rows.where(is_post))) as posts,
+            self.comments.upserting(earliest(self.comments, rows.where(~is_post))) as comments,
+            held(self._affected(posts, comments)) as affected,
+            held(self._with_posts(affected, posts)) as judged,
+        ):
+            _restate(self.matches, judged, F.col("delay_seconds").between(0, EARLY_SECONDS))
+            _restate(self.waiting, judged, F.col("delay_seconds").isNull())
 
-    def _verdicts(self, comments: Snapshot) -> DataFrame:
-        """The matches among ``comments``, and a withdrawal for each that has ceased to be one."""
-        posts = self.posts.candidates(comments.rows, comments.count).select(
+    def _affected(self, posts: Snapshot, comments: Snapshot) -> DataFrame:
+        """The changed ``comments``, and the others on the changed ``posts`` that need judging."""
+        displaced = self.posts.matching(posts.rows, posts.count)
+        altered = displaced.join(posts.rows, ["post_id", "created_utc", "community"], "left_anti")
+        earlier = (self.waiting if altered.isEmpty() else self.comments).read()
+        woken = lookup_join(earlier, posts.rows, ["post_id"], "left_semi", lookup_rows=posts.count)
+        unchanged = delete_matching(woken, comments.rows, ["comment_id"], comments.count, hot=[])
+        return comments.rows.unionByName(unchanged)
+
+    def _with_posts(self, comments: Snapshot, changed: Snapshot) -> DataFrame:
+        """Add the post's ``community`` and the ``delay_seconds``; both null if it is yet to come."""
+        stored = self.posts.candidates(comments.rows, comments.count)
+        kept = delete_matching(stored, changed.rows, ["post_id"], changed.count, hot=[])
+        posts = kept.unionByName(changed.rows).select(
             "post_id", "community", F.col("created_utc").alias("posted_utc")
         )
-        early = (
-            lookup_join(comments.rows, posts, ["post_id"], lookup_rows=comments.count)
-            .withColumn("delay_seconds", F.col("created_utc") - F.col("posted_utc"))
-            .where(F.col("delay_seconds").between(0, EARLY_SECONDS))
-        )
-        former = self.matches.matching(comments.rows, comments.count).select("comment_id")
-        verdicts = early.unionByName(former, allowMissingColumns=True)
-        return first_per_key(verdicts, ["comment_id"], [F.asc_nulls_last("delay_seconds")])
+        size = comments.count + changed.count
+        joined = lookup_join(comments.rows, posts, ["post_id"], "left", lookup_rows=size)
+        return joined.withColumn("delay_seconds", F.col("created_utc") - F.col("posted_utc"))
 
     def result(self) -> DataFrame:
-        return self.matches.read().where(F.col("delay_seconds").isNotNull())
+        return self.matches.read()

@@ -12,11 +12,14 @@ from postlake.operators.conform import rejection
 from postlake.operators.curation import fingerprint, has_creation_time, has_valid_score
 from postlake.operators.parsing import computed_once, parse_lines, without_parsed_text
 from postlake.runtime.scratch import held
+from postlake.sources.feed import MAX_DELIVERY_BYTES
 from postlake.sources.warehouse import Warehouse
 from postlake.streaming.delivery import StreamingJob
 
 
-def landed_lines(spark: SparkSession, raw_root: str, delivery_bytes: int = 2**38) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, raw_root: str, delivery_bytes: int = MAX_DELIVERY_BYTES
+) -> DataFrame:
     """The lines of the files that appear anywhere under ``raw_root``, however old, as a stream."""
     return spark.readStream.load(
         raw_root,

@@ -25,12 +25,13 @@ def test_the_stages_one_by_one_equal_the_daily_job(spark, run, small_dir, tmp_pa
 
     assert run("seed", *export, *lake) == (0, "")
     assert run("extract", *export, *lake, "--date", "2024-03-14")[0] == 0
-    _, curated = run("transform", f"{tmp_path}/raw", *lake, "--run-date", "2024-03-20")
-    code, loaded = run("load", "2024-03-14", *lake)
+    _, curated = run("transform", *lake, "--date", "2024-03-14", "--run-date", "2024-03-20")
+    code, loaded = run("load", *lake, "--date", "2024-03-14")
 
     assert (code, json.loads(loaded)["rows"]) == (0, json.loads(curated)["curated_count"])
     posts = Lake(spark, str(tmp_path)).warehouse.posts()
     assert_matches_sql(posts, expected_sql("daily_run"), small_dir)
+    assert json.loads(loaded)["table_rows"] == posts.count()
     assert f"{posts.count()}|" in run("sql", "SELECT count(*) FROM posts", *lake)[1]
     assert "high_post" in run("report", f"{tmp_path}/report", *lake)[1]
 
@@ -42,10 +43,13 @@ def test_landed_files_can_be_crawled_followed_and_loaded_into_a_database(run, sp
     lake, database = ("--lake", str(tmp_path)), Database.embedded(spark, "command_line")
     (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
 
-    assert "flair: string" in run("crawl", "landed", *lake)[1]
+    assert json.loads(run("crawl", "landed", *lake)[1])["columns"]["flair"] == "string"
+    assert not spark.catalog.tableExists("landed")
+    assert "x|" in run("sql", "SELECT flair FROM landed WHERE day BETWEEN '01' AND '07'", *lake)[1]
+    assert json.loads(run("archive", *lake)[1]) == {"archived_lines": 1}
     assert run("follow", *lake) == (0, "")
-    assert run("transform", str(folder), *lake)[0] == 0
-    assert run("load", "2024-03-01", *lake, "--database", f"{tmp_path}/database.json")[0] == 0
+    assert run("curate", str(folder), *lake)[0] == 0
+    assert run("upsert", "2024-03-01", *lake, "--database", f"{tmp_path}/database.json")[0] == 0
 
     followed = Lake(spark, str(tmp_path)).warehouse.posts().drop("processed_date")
     assert values(followed, "id") == ["a"]
@@ -74,3 +78,9 @@ def test_the_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "daily_backfill" in capsys.readouterr().out
+
+
+def test_a_stage_without_its_input_fails_the_command(run, tmp_path):
+    for stage in ("transform", "load"):
+        assert run(stage, "--lake", str(tmp_path), "--date", "2024-03-14") == (1, "")
+    assert not list(tmp_path.iterdir())

@@ -38,19 +38,19 @@ def test_upserts_equal_delete_then_insert(table, rows, either_size, monkeypatch)
 
         assert table.upsert(rows(*batch)) == 3
         assert bag(table.read()) == bag(rows(*wanted))
-        assert len(table.current().parts) <= 3
+        assert len(table.parts()) <= 3
 
 
-def test_a_small_upsert_rewrites_nothing_and_keeps_earlier_versions(table, rows, tmp_path):
+def test_a_small_upsert_rewrites_nothing_and_disturbs_no_reader(table, rows, tmp_path):
     table.create_if_absent(rows(("a", 1), ("b", 1)))
-    first, reader, before = table.current(), table.read(), data_files(tmp_path)
+    reader, before = table.read(), data_files(tmp_path)
 
     table.upsert(rows(("b", 2)))
     table.create_if_absent(rows(("ignored", 0)))
 
     assert before.items() < data_files(tmp_path).items()
     assert values(table.read()) == [("a", 1), ("b", 2)]
-    assert values(reader) == values(table.read(first)) == [("a", 1), ("b", 1)]
+    assert values(reader) == [("a", 1), ("b", 1)]
 
 
 def test_a_failed_upsert_leaves_no_trace(table, rows, tmp_path):
@@ -88,7 +88,7 @@ def test_a_large_table_is_bucketed_and_read_without_being_shuffled(
     monkeypatch.setattr(clustered, "ROWS_PER_BUCKET", 5)
     table.create_if_absent(rows(*((f"k{number}", 0) for number in range(60))))
     table.upsert(rows(("k1", 1)))
-    base = table.current().parts[0]
+    base = table.parts()[0]
     spark.sql(f"DROP TABLE {base.name}")
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -105,7 +105,7 @@ def test_a_table_with_a_hot_key_is_not_bucketed(table, rows, as_if_large, monkey
 
     table.upsert(rows(("hot", 1)))
 
-    assert table.current().parts[0].buckets == 1
+    assert table.parts()[0].buckets == 1
     assert bag(table.read(), "value") == {0: 40, 1: 1}
 
 

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from postlake.jobs.crawl import run_crawl
+from postlake.jobs.crawl import RawCatalog
 from postlake.jobs.transform import run_transform
 from postlake.schemas import RAW_LINE, SOURCE_COMMENT, SOURCE_POST, STORED_POST
+from postlake.sources import feed
 from postlake.sources.export import Export
 from postlake.sources.keyed_table import KeyedTable
 from postlake.sources.warehouse import Warehouse
+from postlake.streaming import activity
 from postlake.streaming.activity import HourlyActivity
 from postlake.streaming.alerts import EngagementAlerts
 from postlake.streaming.early_comments import EarlyComments
@@ -94,7 +96,9 @@ def test_each_sighting_lands_once(spark, posts, root):
         ("a", "2024-03-01T01:00:00", day(1)),
         ("b", "2024-03-01T00:00:00", day(2)),
     ]
-    assert values(run_crawl(job.zone, "streamed"), "id") == ["a", "a", "b"]
+    catalog = RawCatalog(spark, root, "streamed")
+    catalog.crawl(job.zone)
+    assert values(catalog.register(), "id") == ["a", "a", "b"]
     batches = run_transform(spark, [job.zone.root], f"{root}/curated", day(20))
     assert [(batch.raw_count, batch.curated_count) for batch in batches] == [(2, 1), (1, 1)]
 
@@ -196,9 +200,9 @@ def test_landed_files_may_arrive_in_any_order(spark, tmp_path, root):
     assert values(result, "id", "score", "processed_date") == [("a", 1, day(1)), ("b", 2, day(20))]
     rejected = spark.read.parquet(f"{root}/rejected")
     assert values(rejected, "reason") == ["beyond_limits:title", "not_object", "null_id"]
-    version = warehouse.post_table.current()
+    version = warehouse.post_table.parts()
     job.catch_up(stream)
-    assert warehouse.post_table.current() == version
+    assert warehouse.post_table.parts() == version
 
 
 def test_a_tie_between_deliveries_does_not_go_to_the_first(spark, tmp_path):
@@ -228,3 +232,45 @@ def test_a_table_is_replayed_whole_in_several_deliveries(spark, posts, tmp_path,
 
     assert len(deliveries) == 3
     assert sorted(chain(*deliveries)) == [row["id"] for row in sightings]
+
+
+def test_one_late_row_recounts_only_its_own_post(spark, posts, root, monkeypatch):
+    crowd = (sighting(f"p{n}", community=f"c{n % 5}", fetched_at=at(0.5)) for n in range(100))
+    HourlyActivity(spark, root).catch_up(posts.deliver(*crowd))
+    gains, recounted = activity._gains, []
+
+    def watched(sightings, delivery):
+        recounted.extend(values(sightings, "id"))
+        return gains(sightings, delivery)
+
+    monkeypatch.setattr(activity, "_gains", watched)
+    late = posts.deliver(sighting("p0", community="c0", score=50))
+    hours = HourlyActivity(spark, root).catch_up(late)
+
+    assert recounted == ["p0", "p0"]
+    assert values(hours)[:2] == [("c0", at(0), 21, 20, 1, 50), ("c1", at(0), 20, 20, 0, 1)]
+
+
+def test_a_new_post_wakes_only_the_comments_that_wait_for_it(spark, posts, root, tmp_path):
+    comments, job = Feed(spark, tmp_path / "comments", SOURCE_COMMENT), EarlyComments(spark, root)
+    thread = comments.deliver(comment("c"), comment("d", post_id="q"), comment("e", post_id="r"))
+    job.catch_up(posts.deliver(sighting("p")), thread)
+    assert values(job.waiting.read(), "comment_id") == ["d", "e"]
+
+    matches = job.catch_up(posts.deliver(sighting("q"), sighting("p", fetched_at=at(-1))), thread)
+
+    assert values(matches, "comment_id") == ["c", "d"]
+    assert values(job.waiting.read(), "comment_id") == ["e"]
+    assert job.matches.parts()[-1].rows == 1
+
+
+def test_deliveries_are_bounded_by_bytes(spark, posts, root, monkeypatch):
+    for number in range(6):
+        posts.deliver(sighting(f"p{number}"))
+    monkeypatch.setattr(feed, "MAX_DELIVERY_BYTES", 100)
+    stream, sizes = feed.file_stream(spark, str(posts.folder), "parquet", SOURCE_POST, 3), []
+
+    writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=root).awaitTermination()
+
+    assert sizes == 6 * [1]

@@ -6,9 +6,11 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from postlake.jobs.crawl import folder_summary, run_crawl
+from postlake.jobs.archive import RawArchive, run_archive
+from postlake.jobs.crawl import RawCatalog, folder_summary
 from postlake.jobs.transform import EmptyInputError, run_quarantine, run_transform
 from postlake.operators.curation import curate
+from postlake.runtime import files
 from postlake.schemas import DATE, RAW_LINE, RAW_POST, struct
 from postlake.sources.curated_zone import CuratedZone
 from postlake.sources.lake import Lake
@@ -118,7 +120,9 @@ def test_another_collectors_zone_can_be_curated_and_crawled(spark, lake, tmp_pat
     assert values(lake.curated.read(), "ds", "community") == wanted
     zone = RawZone(spark, f"{tmp_path}/old")
     assert values(zone.lines(), "ds", "community") == wanted
-    crawled = values(run_crawl(zone, "inherited"), "community", "forum", "day")
+    catalog = RawCatalog(spark, lake.root, "inherited")
+    catalog.crawl(zone)
+    crawled = values(catalog.register(), "community", "forum", "day")
     assert crawled == [("a", "a", "02"), ("b", "b", "02")]
 
 
@@ -153,13 +157,92 @@ def test_a_later_crawl_finds_new_folders_and_fields(spark, tmp_path):
     lake = Lake(spark, os.path.relpath(tmp_path))
     first = [line(raw_post("a", flair="x"), community="007"), line('{"id": 7}', community="007")]
     lake.raw.write_lines(frame(spark, RAW_LINE, first))
-    assert values(run_crawl(lake.raw, "crawled"), "community", "flair") == [("007", "x")]
+    catalog = RawCatalog(spark, lake.root, "crawled")
+    assert catalog.crawl(lake.raw) == 1
+    assert values(catalog.register(), "community", "flair") == [("007", "x")]
 
     lake.raw.write_lines(frame(spark, RAW_LINE, [line(raw_post("b", awards=2), ds=day(9))]))
-    run_crawl(lake.raw, "crawled", since=day(9))
+    assert [catalog.crawl(lake.raw) for _ in range(2)] == [1, 0]
+    RawCatalog(spark, lake.root, "crawled").register()
 
     found = spark.sql("SELECT id, flair, awards, day FROM crawled")
     assert values(found) == [("a", "x", None, "01"), ("b", None, 2.0, "09")]
     summary = folder_summary(spark.table("crawled"), day(9))
     assert values(summary) == [("cats", "2024", "03", "09", 1, 1, 1)]
     assert ["day=09" in path for path in summary.inputFiles()] == [True]
+
+
+def test_every_field_gets_a_column_however_it_is_spelt(spark, lake):
+    odd = {"linkFlair": "a", "linkflair": "b", "post-hint": "c", "it's `a.b`": "d", "": "e", "ID": "f"}
+    many = {f"extra{number}": float(number) for number in range(210)}
+    records = [odd | many | {"day": True, "mixed": 1}, {"mixed": "one", "empty": None}, {"mixed": None}]
+    lake.raw.write_lines(frame(spark, RAW_LINE, map(line, records)))
+
+    catalog = RawCatalog(spark, lake.root, "spelt")
+    catalog.crawl(lake.raw)
+
+    fields = {field.name: field for field in catalog.fields()}
+    row = catalog.register().where("day_2").first()
+    assert {name: row[fields[name].column] for name in odd | many} == odd | many
+    assert [fields[name].field_type for name in ("mixed", "empty")] == ["mixed", "null"]
+    assert spark.table("spelt").where("mixed IS NOT NULL").count() == 2
+
+
+def test_a_community_that_no_folder_can_be_named_after_is_curated_unchanged(spark, lake):
+    names = ["", "a/b é", "cats", "c" * 300]
+    records = [raw_post(f"p{place}", community=name) for place, name in enumerate(names)]
+    lake.raw.write_lines(frame(spark, RAW_LINE, map(line, records)))
+
+    for _ in range(2):
+        run_transform(spark, [lake.raw.root], lake.curated.root, RUN_DATE)
+        assert values(lake.curated.read(), "community") == names
+    reports = spark.read.json(f"{lake.curated.root}_reports")
+    assert values(reports, "status", "raw_count", "curated_count") == 2 * [("curated", 4, 4)]
+
+
+def test_curating_reads_the_raw_text_once(spark, lake):
+    def bytes_read():
+        system = spark._jvm.org.apache.hadoop.fs.FileSystem
+        return system.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    records = (raw_post(f"p{number}", selftext="x" * 1000) for number in range(5000))
+    lake.raw.write_lines(frame(spark, RAW_LINE, map(line, records)))
+    size, before = sum(map(len, data_files(lake.raw.root).values())), bytes_read()
+
+    (batch,) = run_transform(spark, [lake.raw.root], lake.curated.root, RUN_DATE)
+
+    assert batch.raw_count == 5000
+    assert size <= bytes_read() - before < 1.5 * size
+
+
+def test_a_lone_day_of_which_nothing_is_kept_is_still_counted(spark, lake):
+    lake.raw.write_lines(frame(spark, RAW_LINE, [line(raw_post("a", score=-1))]))
+    (batch,) = run_transform(spark, [lake.raw.root], lake.curated.root, RUN_DATE)
+    assert (batch.raw_count, batch.curated_count) == (1, 0)
+
+
+def test_archiving_takes_old_days_once_and_late_files_later(spark, lake):
+    lines = [line("a"), line("a"), line("", community="007"), line("young", ds=day(2))]
+    lake.raw.write_lines(frame(spark, RAW_LINE, lines))
+    archive, before = RawArchive(spark, f"{lake.root}/archive"), data_files(lake.raw.root)
+
+    assert [run_archive(lake.raw, archive, day(31)) for _ in range(2)] == [3, 0]
+    assert values(archive.lines(), "community", "payload") == [("007", ""), *2 * [("cats", "a")]]
+    assert values(archive.live_lines(lake.raw), "payload") == ["young"]
+    assert values(archive.retired_files(), "lines") == [1, 2]
+    assert data_files(lake.raw.root) == before
+
+    lake.raw.write_lines(frame(spark, RAW_LINE, [line("late", community="dogs")]))
+    assert run_archive(lake.raw, archive, day(31)) == 1
+
+
+def test_an_archive_that_lost_a_line_is_not_published(spark, lake, monkeypatch):
+    lake.raw.write_lines(frame(spark, RAW_LINE, [line("a"), line("b")]))
+    archive = RawArchive(spark, f"{lake.root}/archive")
+    monkeypatch.setattr(files, "by_folder", lambda rows, *_: rows.where("payload = 'a'"))
+
+    with pytest.raises(RuntimeError, match="differ"):
+        run_archive(lake.raw, archive, day(31))
+
+    assert archive.lines().isEmpty() and not data_files(archive.root)
+    assert values(archive.live_lines(lake.raw), "payload") == ["a", "b"]
