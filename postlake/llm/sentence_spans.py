@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import RollingHash
 from postlake.llm.columns import with_lookup
 from postlake.llm.texts import VISIBLE, Texts, Words, lists, map_texts, records, valid_text
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import hot_keys, is_hot
 from postlake.runtime.scratch import held, materialize
 
 _STOPS = [ord(character) for character in ".!?…。！？؟।"]
@@ -82,14 +82,15 @@ class SpanShape:
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """The spans that an earlier document has too, or their own document at an earlier place.
 
-    The first document of a span is a minimum, which Spark takes before the shuffle, so a span
-    that a third of the corpus shares costs no more than any other.
+    Ordinary spans meet in one shuffle. Those that very many documents share stay where they are:
+    their first document is a minimum taken before the shuffle, and there are few enough of them
+    (:data:`postlake.operators.joins.MAX_HOT_KEYS`) to broadcast it.
     """
-    owners = spans.groupBy("hash", "words").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("occurrences")
-    )
-    repeated = materialize(owners.where(F.col("occurrences") > 1).drop("occurrences"))
-    matched = lookup_join(spans, repeated.rows, ["hash", "words"], lookup_rows=repeated.count)
+    keys, first_id = ["hash", "words"], F.min("doc_id")
+    crowded = is_hot(keys, hot_keys(spans, keys))
+    ordinary = spans.where(~crowded).withColumn("first_id", first_id.over(Window.partitionBy(keys)))
+    owners = spans.where(crowded).groupBy(keys).agg(first_id.alias("first_id"))
+    matched = ordinary.unionByName(spans.where(crowded).join(F.broadcast(owners), keys))
     return matched.where(F.col("again") | (F.col("doc_id") > F.col("first_id")))
 
 
