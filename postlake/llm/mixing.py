@@ -40,8 +40,10 @@ from postlake.llm.texts import (
 )
 from postlake.runtime.scratch import held
 
-# Every word is hashed into one of so many features, which fixes the model's size per domain.
+# Every word is hashed into one of so many features. The model, which is broadcast, thus takes a
+# quarter of a megabyte per domain.
 FEATURES = 1 << 15
+MAX_DOMAINS = 256
 
 # A document is classified in passages of this length, since its parts may differ.
 PASSAGE_TOKENS = 32
@@ -98,7 +100,9 @@ def train_domain_model(labelled: DataFrame) -> DomainModel:
     """Learn from every row of ``text`` and ``domain`` in which neither is null."""
     supply_library(labelled.sparkSession)
     examples = labelled.select(F.col("domain").cast("string"), valid_text()).dropna()
-    domains = sorted(row.domain for row in examples.select("domain").distinct().collect())
+    domains = sorted(row.domain for row in examples.select("domain").distinct().take(MAX_DOMAINS + 1))
+    if len(domains) > MAX_DOMAINS:
+        raise ValueError(f"cannot tell more than {MAX_DOMAINS} domains apart: group them first")
     counted = examples.mapInArrow(partial(_count_features, domains=domains), "cell long, count long")
     cells, totals = counted.groupBy("cell").sum("count").toArrow().columns
     counts = np.zeros((FEATURES, len(domains)))

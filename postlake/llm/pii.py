@@ -121,14 +121,14 @@ def assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
     spare = F.greatest(attempt - PLAIN_ATTEMPTS + 1, F.lit(0))
     draw = let(seed, lambda keyed: by_kind(lambda own: own.fake(value, keyed, spare)))
 
-    waiting = mentions.select(kind, value).distinct()
-    taken, settled = mentions.select(value.alias("surrogate")), []
+    waiting = materialize(mentions.select(kind, value).distinct()).rows
+    taken, settled = waiting.select(value.alias("surrogate")), []
     for number in range(MAX_ATTEMPTS):
         drawing = waiting.withColumn("attempt", F.lit(number))
         offers = materialize(drawing.select(kind, value, draw.alias("surrogate")))
         wanted = offers.rows.select("surrogate")
         clashes = lookup_join(
-            taken.distinct(), wanted, ["surrogate"], "left_semi", lookup_rows=offers.count, hot=[]
+            taken, wanted, ["surrogate"], "left_semi", lookup_rows=offers.count, hot=[]
         )
         first = offers.rows.groupBy("surrogate").agg(F.min(F.struct(kind, value)).alias("entity"))
         free = first.join(clashes, "surrogate", "left_anti")
