@@ -35,7 +35,7 @@ from postlake.runtime.scratch import Snapshot, materialize
 from postlake.runtime.session import shuffle_partitions
 
 # A bucket gets enough blocks for each to hold about this much. They bound a tile's time and memory.
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 256
 BLOCK_WORDS = 300_000
 
 _PAIRS_AT_ONCE = 1 << 15
