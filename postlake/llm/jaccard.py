@@ -17,18 +17,17 @@ that share an id are one document; should their texts differ, the one with the s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postlake.llm.arrays import expand, portions
 from postlake.llm.columns import unused_name, without_keys
-from postlake.llm.minhash import SKETCH, ShingleSets, Similarity
-from postlake.llm.texts import Texts, map_texts, valid_text
+from postlake.llm.minhash import SKETCH, Similarity
+from postlake.llm.texts import map_texts, valid_text
+from postlake.llm.tiles import TILE, Batches, as_pairs, as_summaries, with_candidates
 from postlake.operators.components import connected_components
 from postlake.operators.joins import lookup_join
 from postlake.runtime.scratch import Snapshot, materialize
@@ -38,103 +37,58 @@ from postlake.runtime.session import shuffle_partitions
 BLOCK_DOCUMENTS = 256
 BLOCK_WORDS = 300_000
 
-_PAIRS_AT_ONCE = 1 << 15
-_WORDS_AT_ONCE = 100_000
-_TILE = ["bucket", "low", "high"]
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def _run_bounds(rows: pa.Table, columns: list[str]) -> np.ndarray:
-    """Where each run of rows that are equal in ``columns`` starts, and where the last one ends."""
-    changes = np.any([np.diff(rows[column].to_numpy()) != 0 for column in columns], axis=0)
-    return np.flatnonzero(np.concatenate(([True], changes, [True])))
-
-
-def _run_ends(rows: pa.Table, columns: list[str]) -> np.ndarray:
-    """For each row, where its run ends."""
-    bounds = _run_bounds(rows, columns)
-    return np.repeat(bounds[1:], np.diff(bounds))
-
-
-def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
-    """Regroup sorted batches into tables of one large tile or many small ones."""
-    waiting = None
-    for batch in batches:
-        rows = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
-        starts = _run_bounds(rows, _TILE)[:-1]
-        words = np.add.reduceat(rows["words"].to_numpy(), starts)
-        for tiles in portions(words[:-1], _WORDS_AT_ONCE):
-            yield rows[starts[tiles.start] : starts[tiles.stop]]
-        waiting = rows[starts[-1] :]
-    if waiting:
-        yield waiting
-
-
-def _candidates(rows: pa.Table, similarity: Similarity) -> np.ndarray:
-    """The left and right rows of the pairs that survive pruning and belong to their tile."""
-    signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16)
-    signatures = signatures.reshape(len(rows), similarity.hashes)
-    banded = np.ascontiguousarray(signatures[:, : similarity.bands * similarity.band_values])
-    _, keys = np.unique(banded.view(f"V{2 * similarity.band_values}"), return_inverse=True)
-    keys, own_band = keys.reshape(len(rows), -1).astype(np.int32), rows["band"].to_numpy()
-
-    within_block = rows["low"].to_numpy() == rows["high"].to_numpy()
-    first = np.where(within_block, np.arange(len(rows)) + 1, _run_ends(rows, [*_TILE, "block"]))
-    partners = _run_ends(rows, _TILE) - first
-    found = []
-    for some in portions(partners, _PAIRS_AT_ONCE):
-        left, right = expand(first[some], partners[some])
-        left += some.start
-        owned = (keys[left] == keys[right]).argmax(axis=1) == own_band[left]
-        found.append(similarity.prune(signatures, left[owned], right[owned]))
-    return np.concatenate(found, axis=1)
-
-
-def _with_candidates(batches: Batches, similarity: Similarity) -> Batches:
-    for rows in _whole_tiles(batches):
-        involved = np.bincount(_candidates(rows, similarity).reshape(-1), minlength=len(rows))
-        yield from rows.filter(involved > 0).to_batches()
-
-
-def _verified(batches: Batches, similarity: Similarity) -> Iterator[tuple]:
-    """Rows of tiles, with the left rows, right rows and similarities of their links."""
-    for rows in _whole_tiles(batches):
-        left, right = _candidates(rows, similarity)
-        jaccard = ShingleSets(Texts(rows["text"].to_pylist()), similarity).jaccard(left, right)
-        linked = jaccard >= similarity.threshold
-        yield rows, left[linked], right[linked], jaccard[linked]
-
-
-def _as_pairs(batches: Batches, similarity: Similarity) -> Batches:
-    for rows, left, right, jaccard in _verified(batches, similarity):
-        ids = np.sort(rows["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
-        yield pa.record_batch({"left_id": ids[0], "right_id": ids[1], "similarity": jaccard})
-
-
-def _leaders(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest node that the edges connect it to."""
-    leaders = np.arange(count)
-    while (leaders[left] != leaders[right]).any():
-        ends = np.sort(leaders[np.stack([left, right])], axis=0)
-        np.minimum.at(leaders, ends[1], ends[0])
-        while (leaders != leaders[leaders]).any():
-            leaders = leaders[leaders]
-    return leaders
-
-
-def _as_summaries(batches: Batches, similarity: Similarity) -> Batches:
-    for rows, left, right, _ in _verified(batches, similarity):
-        ids, nodes = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
-        ends, others = np.concatenate((left, right)), np.concatenate((right, left))
-        links = np.bincount(nodes[ends], rows["copies"].to_numpy()[others], len(ids))
-        leaders = ids[_leaders(len(ids), nodes[left], nodes[right])]
-        summary = pa.record_batch({"src": ids, "dst": leaders, "links": links.astype(np.int64)})
-        yield summary.filter(links > 0)
+
+def _blocks_for(members: Column) -> Column:
+    """How many blocks those of a bucket's rows need that are ``members``."""
+    words = F.sum(F.when(members, F.col("words")))
+    return F.ceil(F.greatest(F.count_if(members) / BLOCK_DOCUMENTS, words / BLOCK_WORDS))
+
+
+def _shared_buckets(members: DataFrame) -> Snapshot:
+    """The buckets with a pair to compare, and their numbers of ``open`` and ``closed`` blocks.
+
+    Closed blocks take the members that are ``settled``: they need no comparing with one another.
+    """
+    settled = F.col("settled")
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        _blocks_for(~settled).alias("open"),
+        _blocks_for(settled).alias("closed"),
+    )
+    shared = sizes.where("size > 1 AND open > 0").drop("size")
+    return materialize(shared, divided=F.count_if(F.col("open") > 1))
+
+
+def _tiles(members: DataFrame, buckets: Snapshot, across_blocks: bool = True) -> DataFrame:
+    """A row for each tile that a member is in: all, or just that of its block with itself."""
+    draw, settled, open_blocks = F.xxhash64("doc_id", "bucket"), F.col("settled"), F.col("open")
+    block = F.when(settled, open_blocks + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
+    partners = F.when(settled, open_blocks).otherwise(open_blocks + F.col("closed"))
+    other = F.explode(F.sequence(F.lit(0), partners - 1)) if across_blocks else F.col("block")
+    return (
+        lookup_join(members, buckets.rows, ["bucket"], lookup_rows=buckets.count)
+        .withColumn("block", block)
+        .withColumn("other", other)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("doc_id", "band", "block", *TILE)
+    )
+
+
+def _class_id() -> Column:
+    """A document that no class has claimed is one of its own."""
+    return F.coalesce("class_id", "doc_id").alias("class_id")
+
+
+def _connect(edges: DataFrame) -> Snapshot:
+    """Each ``doc_id`` on the edges with the smallest that it is connected to, as ``class_id``."""
+    nodes = materialize(connected_components(edges).toDF("doc_id", "label"))
+    names = nodes.rows.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    named = lookup_join(nodes.rows, names, ["label"], lookup_rows=nodes.count)
+    return materialize(named.select("doc_id", "class_id"))
 
 
 class JaccardJoin:
-    """The join of a corpus with itself. Creating it sketches the documents and prunes candidates."""
+    """The join of a corpus with itself. Creating it reads every text once, to sketch it."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
         self._similarity = similarity
@@ -146,8 +100,53 @@ class JaccardJoin:
         copies = self._sketches.where("words > 0").groupBy("digest")
         originals = copies.agg(first, F.count("*").alias("copies"))
         self._originals = materialize(originals.select("digest", "copies", "first.*")).rows
-        tiles = self._tiles()
-        self._hopeful = materialize(self._by_tile(tiles, _with_candidates, tiles.schema))
+
+    def pairs(self) -> DataFrame:
+        """Every link between originals, once: ``left_id`` < ``right_id``, and ``similarity``."""
+        tiles = _tiles(self._members(), _shared_buckets(self._members()))
+        return self._compare(tiles, as_pairs, "left_id long, right_id long, similarity double")
+
+    def originals(self) -> DataFrame:
+        """Each ``doc_id`` with the ``original_id`` that stands for it in :meth:`pairs`."""
+        copied = self._originals.where("copies > 1").select("digest", F.col("doc_id").alias("first"))
+        original = F.coalesce("first", "doc_id").alias("original_id")
+        return self._by_document(copied).select("doc_id", original)
+
+    def classes_and_links(self) -> DataFrame:
+        """Each ``doc_id`` with its ``class_id`` and ``n_links``.
+
+        The class is named by the smallest id that any chain of links leads to. ``n_links`` counts
+        the other documents that are alike, copies included.
+        """
+        summaries = self._summarize(_tiles(self._members(), _shared_buckets(self._members())))
+        links = summaries.groupBy(F.col("src").alias("doc_id")).agg(F.sum("links").alias("links"))
+        linked = _connect(summaries).rows.join(links, "doc_id")
+        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        known = self._originals.join(linked, "doc_id", "left").select("digest", _class_id(), n_links)
+        return self._by_document(known.where("n_links > 0")).select(
+            "doc_id", _class_id(), F.zeroifnull("n_links").alias("n_links")
+        )
+
+    def classes(self) -> DataFrame:
+        """The same ``doc_id`` and ``class_id``, without comparing what is known to be connected.
+
+        Each block is first compared only with itself. That ties a large group of near copies
+        together at a cost in proportion to its size, as each band deals it differently. In every
+        divided bucket, the largest class is then settled, and only the others meet all the rest.
+        """
+        buckets = _shared_buckets(self._members())
+        found = _connect(self._summarize(_tiles(self._members(), buckets, across_blocks=False)))
+        if buckets.measures["divided"]:
+            members = self._settle(buckets, found)
+            more = self._summarize(_tiles(members, _shared_buckets(members)))
+            found = _connect(more.select("src", "dst").union(found.rows))
+        known = self._originals.join(found.rows, "doc_id", "left")
+        shared = known.where("copies > 1 OR class_id IS NOT NULL").select("digest", _class_id())
+        return self._by_document(shared).select("doc_id", _class_id())
+
+    def has_repeated_ids(self) -> bool:
+        """Whether any two rows have the same ``doc_id``."""
+        return not self._sketches.where("rows > 1").isEmpty()
 
     def _sketch(self) -> DataFrame:
         """One row per id: its sketch, and in how many ``rows`` it occurs."""
@@ -157,77 +156,49 @@ class JaccardJoin:
         once = sketched.groupBy("doc_id").agg(first, F.count("*").alias("rows"))
         return materialize(once.select("doc_id", "rows", "first.text_hash", "first.sketch.*")).rows
 
-    def _tiles(self) -> DataFrame:
-        """A row for each tile that an original is in. Signatures join only the shared buckets."""
+    def _members(self) -> DataFrame:
+        """Each original's ``bucket`` in each ``band``."""
         size = 2 * self._similarity.band_values
         buckets = [
             F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size))
             for band in range(self._similarity.bands)
         ]
-        members = self._originals.select(
-            "doc_id", "words", F.posexplode(F.array(*buckets)).alias("band", "bucket")
-        )
-        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("words") / BLOCK_WORDS))
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), blocks.alias("blocks"))
-        shared = materialize(sizes.where("size > 1").drop("size"))
-        members = lookup_join(members.drop("words"), shared.rows, ["bucket"], lookup_rows=shared.count)
-        return (
-            members.join(self._originals.drop("digest"), "doc_id")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .drop("other", "blocks")
-        )
-
-    def _by_tile(self, rows: DataFrame, function: Callable[..., Batches], schema) -> DataFrame:
-        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE)
-        ordered = dealt.sortWithinPartitions(*_TILE, "block", "doc_id")
+        each = F.posexplode(F.array(*buckets)).alias("band", "bucket")
+        return self._originals.select("doc_id", "words", F.lit(False).alias("settled"), each)
+
+    def _settle(self, buckets: Snapshot, classes: Snapshot) -> DataFrame:
+        """The members of the divided buckets, ``settled`` if their class is the bucket's largest."""
+        divided, count = buckets.rows.where("open > 1"), buckets.measures["divided"]
+        members = lookup_join(self._members(), divided, ["bucket"], "left_semi", lookup_rows=count)
+        members = lookup_join(members, classes.rows, ["doc_id"], "left", lookup_rows=classes.count)
+        members = materialize(members.withColumn("class_id", _class_id())).rows
+        sizes = members.groupBy("bucket", "class_id").count().groupBy("bucket")
+        largest = sizes.agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"))
+        members = lookup_join(members, largest, ["bucket"], lookup_rows=count)
+        return members.withColumn("settled", F.col("class_id") == F.col("largest"))
+
+    def _by_tile(
+        self, rows: DataFrame, function: Callable[..., Batches], schema: StructType | str
+    ) -> DataFrame:
+        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *TILE)
+        ordered = dealt.sortWithinPartitions(*TILE, "block", "doc_id")
         return ordered.mapInArrow(partial(function, similarity=self._similarity), schema)
 
-    def _verify(self, report: Callable[..., Batches], schema: str) -> DataFrame:
-        keys, hopeful = ["doc_id", "text_hash"], self._hopeful
-        wanted = hopeful.rows.select(keys)
-        texts = lookup_join(self._docs, wanted, keys, "left_semi", lookup_rows=hopeful.count)
+    def _compare(self, tiles: DataFrame, report: Callable[..., Batches], schema: str) -> DataFrame:
+        """Prune the tiles' pairs by signature, fetch the texts still needed, verify and report."""
+        signed, keys = tiles.join(self._originals.drop("digest"), "doc_id"), ["doc_id", "text_hash"]
+        hopeful = materialize(self._by_tile(signed, with_candidates, signed.schema))
+        texts = lookup_join(self._docs, hopeful.rows, keys, "left_semi", lookup_rows=hopeful.count)
         texts = texts.select(*keys, valid_text()).dropDuplicates(keys)
         return self._by_tile(hopeful.rows.join(texts, keys), report, schema)
 
-    def _by_document(self, by_digest: Snapshot) -> DataFrame:
-        documents = self._sketches.select("doc_id", "digest")
-        return lookup_join(documents, by_digest.rows, ["digest"], "left", lookup_rows=by_digest.count)
-
-    def pairs(self) -> DataFrame:
-        """Every link between originals, once: ``left_id`` < ``right_id``, and ``similarity``."""
-        return self._verify(_as_pairs, "left_id long, right_id long, similarity double")
-
-    def originals(self) -> DataFrame:
-        """Each ``doc_id`` with the ``original_id`` that stands for it in :meth:`pairs`."""
-        copied = self._originals.where("copies > 1").select("digest", F.col("doc_id").alias("first"))
-        original = F.coalesce("first", "doc_id").alias("original_id")
-        return self._by_document(materialize(copied)).select("doc_id", original)
-
-    def classes(self) -> DataFrame:
-        """Each ``doc_id`` with its ``class_id`` and ``n_links``.
-
-        The class is named by the smallest id that any chain of links leads to. ``n_links`` counts
-        the other documents that are alike, copies included.
-        """
-        summaries = materialize(self._verify(_as_summaries, "src long, dst long, links long")).rows
-        links = summaries.groupBy(F.col("src").alias("doc_id")).agg(F.sum("links").alias("links"))
-        nodes = materialize(connected_components(summaries).toDF("doc_id", "label"))
-        names = nodes.rows.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-        named = lookup_join(nodes.rows, names, ["label"], lookup_rows=nodes.count)
-
-        class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        known = self._originals.join(named.join(links, "doc_id"), "doc_id", "left")
-        linked = materialize(known.select("digest", class_id, n_links).where("n_links > 0"))
-        return self._by_document(linked).select(
-            "doc_id", class_id, F.coalesce("n_links", F.lit(0)).alias("n_links")
-        )
+    def _summarize(self, tiles: DataFrame) -> DataFrame:
+        """Per tile, each linked document as ``src``, one connected to it, and its ``links``."""
+        return materialize(self._compare(tiles, as_summaries, "src long, dst long, links long")).rows
 
-    def repeated_ids(self) -> DataFrame:
-        """Each ``doc_id`` that more than one row has."""
-        return self._sketches.where("rows > 1").select("doc_id")
+    def _by_document(self, by_digest: DataFrame) -> DataFrame:
+        documents, known = self._sketches.select("doc_id", "digest"), materialize(by_digest)
+        return lookup_join(documents, known.rows, ["digest"], "left", lookup_rows=known.count)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -235,7 +206,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     join = JaccardJoin(docs, similarity)
     followers = materialize(join.classes().where("class_id != doc_id").select("doc_id"))
     kept = without_keys(docs, F.col("doc_id").cast("long"), followers.rows, followers.count)
-    if join.repeated_ids().isEmpty():
+    if not join.has_repeated_ids():
         return kept
     place = unused_name(docs, "place")
     order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), F.to_json(F.struct("*")))

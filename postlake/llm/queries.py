@@ -191,7 +191,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
-    return JaccardJoin(Corpus(spark, sf_dir).documents).classes()
+    return JaccardJoin(Corpus(spark, sf_dir).documents).classes_and_links()
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,8 +56,26 @@ TEXTS = [
 def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, block_documents):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", block_documents)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        found = by_id(JaccardJoin(documents(spark, TEXTS)).classes())
-    assert [tuple(row) for row in found] == all_classes(TEXTS)
+        join = JaccardJoin(documents(spark, TEXTS))
+        counted, uncounted = by_id(join.classes_and_links()), by_id(join.classes())
+
+    assert [tuple(row) for row in counted] == all_classes(TEXTS)
+    assert [tuple(row) for row in uncounted] == [row[:2] for row in counted]
+
+
+def test_a_large_group_of_near_copies_is_classed_without_comparing_all_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 20)
+    summarize, tile_rows = JaccardJoin._summarize, []
+
+    def watched(join, tiles):
+        tile_rows.append(tiles.count())
+        return summarize(join, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_summarize", watched)
+    texts = [f"{prose('crowd', 100)} number {n}" for n in range(1_000)]
+
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()] == [0]
+    assert sum(tile_rows) <= len(texts) * Similarity().bands
 
 
 def test_pairs_and_originals_hold_every_link_at_another_threshold(spark, as_if_large):
@@ -72,7 +90,7 @@ def test_pairs_and_originals_hold_every_link_at_another_threshold(spark, as_if_l
 
 def test_the_sample_corpus(corpus):
     texts = [row.text for row in by_id(corpus.documents)]
-    assert [tuple(row) for row in by_id(JaccardJoin(corpus.documents).classes())] == all_classes(texts)
+    assert [tuple(row) for row in by_id(JaccardJoin(corpus.documents).classes_and_links())] == all_classes(texts)
 
 
 def test_a_tie_with_the_threshold_links_and_very_long_texts_are_read_whole(spark):
@@ -104,6 +122,6 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
 def test_odd_rows(spark):
     docs = odd_documents(spark, prose(0, 30))
 
-    assert [tuple(row) for row in by_id(JaccardJoin(docs).classes())] == [(n, n, 0) for n in (1, 2, 3, 4)]
+    assert [tuple(row) for row in by_id(JaccardJoin(docs).classes_and_links())] == [(n, n, 0) for n in (1, 2, 3, 4)]
     assert [row.doc_id for row in assert_extras_kept(drop_near_duplicates(docs))] == [None, None, 1, 2, 3, 4]
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
