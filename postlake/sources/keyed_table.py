@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlake.operators.joins import can_broadcast, lookup_join, union_all
+from postlake.operators.joins import can_broadcast, lookup_join
 from postlake.operators.merge import delete_matching, last_batch_wins
 from postlake.runtime import files
 from postlake.runtime.scratch import NewFolder, Snapshot, write_snapshot
@@ -166,7 +166,11 @@ class KeyedTable:
         path = f"{self.root}/data/{part.name}"
         if part.buckets > 1:
             return open_clustered(self.spark, part.name, path, self.schema, self.keys, part.buckets)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self._read_plain([part])
+
+    def _read_plain(self, parts: list[Part]) -> DataFrame:
+        paths = (f"{self.root}/data/{part.name}" for part in parts)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _merge(self, parts: list[Part]) -> DataFrame:
         if not parts:
@@ -175,9 +179,9 @@ class KeyedTable:
         rows = self._scan(base)
         if changes:
             size = sum(part.rows for part in changes)
-            changed = union_all(
-                self._scan(part).withColumn("_part", F.lit(at)) for at, part in enumerate(changes)
-            )
+            folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+            place = F.array_position(F.lit([part.name for part in changes]), folder)
+            changed = self._read_plain(changes).withColumn("_part", place)
             hot = None if self.repeats and base.buckets == 1 else []
             kept = delete_matching(rows, changed, self.keys, size, hot)
             if len(changes) > 1:
