@@ -56,7 +56,7 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all ranges ``start, start + 1, ...`` of these sizes: each member's range, and its value."""
+    """For ranges ``start, start + 1, ...`` of these sizes: each member's range, and its value."""
     owners = np.repeat(np.arange(len(sizes)), sizes)
     return owners, np.arange(len(owners)) + (starts - bounds_of(sizes)[:-1])[owners]
 

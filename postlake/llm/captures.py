@@ -34,7 +34,9 @@ def _owners(records: DataFrame, companions: int) -> DataFrame:
     reached = materialize(responses.withColumn("capture_id", F.col("record_id")))
     owners = [reached.rows.limit(0)]
     while companions and reached.count:
-        ties = lookup_join(ties, reached.rows, ["record_id"], "left_anti", lookup_rows=reached.count)
+        ties = lookup_join(
+            ties, reached.rows, ["record_id"], "left_anti", lookup_rows=reached.count
+        )
         frontier = reached.rows.withColumnRenamed("record_id", "other")
         offers = lookup_join(ties, frontier, ["other"], lookup_rows=reached.count)
         nearest = offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
@@ -73,18 +75,21 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     def gathered(record_type: str) -> Column:
         entries = F.collect_list(F.when(_is_type(record_type), F.struct("record_id", "record")))
-        by_id = F.array_sort(entries, lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1))
+        by_id = F.array_sort(
+            entries, lambda a, b: F.when(a.record_id < b.record_id, -1).otherwise(1)
+        )
         return by_id["record"]
 
     companions = owned.groupBy("capture_id", part).agg(
         gathered("request").alias("requests"), gathered("metadata").alias("metadata")
     )
-    responses = nested.where(~companion).select(
-        F.col("record_id").alias("capture_id"), F.lit(0).alias("part"), F.col("record").alias("response")
-    )
     keys = ["capture_id", "part"]
+    responses = nested.where(~companion).selectExpr("record_id", "0", "record")
+    responses = responses.toDF(*keys, "response")
     captures = responses.dropDuplicates(keys).join(companions, keys, "full")
-    return captures.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+    return captures.withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
+    )
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -97,7 +102,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     refers_to = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
     wanted = rows.select(refers_to.alias("capture_id")).dropna().distinct()
     original = F.struct(F.col("response").dropFields("payload").alias("response"), "metadata")
-    known = rows.where(F.col("response").isNotNull()).select("capture_id", original.alias("original"))
+    known = rows.where(F.col("response").isNotNull()).select(
+        "capture_id", original.alias("original")
+    )
     weight = F.sum(F.ceil(F.length(F.to_json("original")) / 100))
     originals = materialize(known.join(wanted, "capture_id", "left_semi"), size=weight)
 

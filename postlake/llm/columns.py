@@ -69,7 +69,8 @@ def with_lookup(
 
 
 def without_keys(rows: DataFrame, key: Column, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows whose ``key`` is not among the ``key_count`` values in the one column of ``keys``."""
+    """The rows whose ``key`` is not among ``keys``, one column of ``key_count`` values."""
     name = unused_name(rows, "key")
     keyed = rows.withColumn(name, key)
-    return lookup_join(keyed, keys.toDF(name), [name], "left_anti", lookup_rows=key_count).drop(name)
+    kept = lookup_join(keyed, keys.toDF(name), [name], "left_anti", lookup_rows=key_count)
+    return kept.drop(name)

@@ -82,9 +82,10 @@ class ConvNet:
     def _convolve(self, encoded: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Table rows, windows, responses and text bounds, with padding that keeps texts apart."""
         padding = np.full((_WIDEST, encoded[0].shape[1]), _PADDING, np.int32)
-        rows = np.concatenate([part for text in encoded for part in (padding, text)] + [padding[1:]])
-        vectors = sum(self.embeddings.take(view, axis=0) for view in rows.T)
-        windows = sliding_window_view(vectors.reshape(-1), _WIDEST * DIMENSIONS)[::DIMENSIONS].copy()
+        pieces = [piece for text in encoded for piece in (padding, text)]
+        rows = np.concatenate([*pieces, padding[1:]])
+        vectors = sum(self.embeddings.take(view, axis=0) for view in rows.T).reshape(-1)
+        windows = sliding_window_view(vectors, _WIDEST * DIMENSIONS)[::DIMENSIONS].copy()
         bounds = bounds_of(np.array([_WIDEST + len(text) for text in encoded]))
         return rows, windows, self.filters @ windows.T, bounds
 
@@ -92,7 +93,8 @@ class ConvNet:
         """The log odds that each of one or more texts is positive."""
         _, _, responses, bounds = self._convolve(encoded)
         pooled = np.maximum.reduceat(responses, bounds[:-1], axis=1).T
-        return np.maximum(pooled + self.biases, 0).astype(np.float64) @ self.outputs + self.intercept
+        features = np.maximum(pooled + self.biases, 0).astype(np.float64)
+        return features @ self.outputs + self.intercept
 
     def gradients(
         self, encoded: Sequence[np.ndarray], labels: np.ndarray

@@ -5,9 +5,9 @@ benchmark item is cut into half-overlapping *passages*, and a document *leaks* t
 one of them within an edit budget.
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with ``k`` edits leaves at least
-``m + 1 - (k + 1) * q`` of its q-grams intact, all within ``k + 1`` neighbouring diagonals. So shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are
-aligned, within the band. The filter loses no occurrence and the alignment admits no false one.
+``m + 1 - (k + 1) * q`` of its q-grams intact, all within ``k + 1`` neighbouring diagonals. So
+shared q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound
+are aligned, within the band. The filter loses no occurrence and the alignment admits no false one.
 """
 
 from __future__ import annotations
@@ -107,7 +107,8 @@ class PassageIndex:
         slots = RollingHash(self._codes.reshape(-1)).sliding(self._gram, self._bits)
         slots = slots[passage * self._width + offset]
         order = np.argsort(slots, kind="stable")
-        self._passage, self._offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
+        self._passage = passage[order].astype(np.int32)
+        self._offset = offset[order].astype(np.int32)
         sizes = np.bincount(slots, minlength=1 << self._bits)
         self._used, self._slot_bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
 
@@ -135,7 +136,8 @@ class PassageIndex:
             cells += self._passage[entry].astype(np.int64) * cells_each
             cells, counts = np.unique(cells, return_counts=True)
             counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-            passages, cells = np.divmod(cells[counts >= self._needed[cells // cells_each]], cells_each)
+            promising = cells[counts >= self._needed[cells // cells_each]]
+            passages, cells = np.divmod(promising, cells_each)
             rows = np.searchsorted(lowest, cells * self._stride, "right") - 1
             diagonals = cells * self._stride - shifts[rows]
             for start in range(0, len(rows), _BANDS_AT_ONCE):
@@ -152,9 +154,10 @@ class PassageIndex:
         """
         width = 4 * self._stride
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        lowest, first, last = diagonals - self._stride, texts.bounds[rows], texts.bounds[rows + 1] - 2
+        first, last = texts.bounds[rows], texts.bounds[rows + 1] - 2
+        lowest = diagonals - self._stride
         places = lowest + np.arange(self._width + width)[:, None]
-        text = np.where((first <= places) & (places <= last), texts.codes.take(places, mode="clip"), 0)
+        text = texts.codes.take(places, mode="clip") * ((first <= places) & (places <= last))
         codes, lengths = self._codes[passages].T, self._lengths[passages]
 
         costs = np.repeat(lanes, len(rows), axis=1)
@@ -167,7 +170,8 @@ class PassageIndex:
         edits, lane = np.divmod(costs.min(axis=0), width)
         start = texts.origins[np.clip(lowest + lane, first, last)]
         end = texts.origins[np.clip(lowest + costs.argmin(axis=0) + lengths - 1, first, last)] + 1
-        return np.stack([rows, passages, start, end, edits], axis=1)[edits <= self._budgets[passages]]
+        aligned = np.stack([rows, passages, start, end, edits], axis=1)
+        return aligned[edits <= self._budgets[passages]]
 
     def search(self, texts: Texts) -> pa.ListArray:
         """The occurrences of passages in each text, with their offsets into the original."""
@@ -194,7 +198,9 @@ def _search(docs: DataFrame, passages: DataFrame, rule: LeakRule) -> Iterator[Da
             yield from _search(docs, passages.where(block == number), rule)
     elif count:
         spark, block = docs.sparkSession, passages.toArrow().to_pydict()
-        index = spark.sparkContext.broadcast(PassageIndex(block["passage_id"], block["passage"], rule))
+        index = spark.sparkContext.broadcast(
+            PassageIndex(block["passage_id"], block["passage"], rule)
+        )
         found = map_texts(spark, lambda texts: index.value.search(texts), _OCCURRENCES)
         yield materialize(docs.select("key", F.inline(found))).rows
         index.unpersist()

@@ -1,7 +1,7 @@
 """The kinds of personal data: how each is spotted, when two mentions agree, and how one is faked.
 
-All of it is Spark expressions. A stand-in is drawn from a ``seed``; with ``spare`` above zero it may
-be that much longer than the original, for use when a format has run out of free values.
+All of it is Spark expressions. A stand-in is drawn from a ``seed``; with ``spare`` above zero it
+may be that much longer than the original, for use when a format has run out of free values.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ _ALPHABETS = (
 _HEX_ALPHABETS = (("[0-9]", string.digits), ("[a-f]", "abcdef"), ("[A-F]", "ABCDEF"))
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_DOMAIN = rf"(?:[{IN_WORD}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}"
 _HEX = "[0-9A-Fa-f]"
 
 
@@ -58,7 +59,9 @@ def _scramble(
         def drawn(letters: str) -> Column:
             return F.substr(F.lit(letters), _draw(seed, place, F.lit(len(letters))) + 1, F.lit(1))
 
-        choices = [F.when(character.rlike(pattern), drawn(letters)) for pattern, letters in alphabets]
+        choices = [
+            F.when(character.rlike(pattern), drawn(letters)) for pattern, letters in alphabets
+        ]
         return F.coalesce(*choices, character)
 
     widened = F.concat(F.repeat(F.lit("0"), spare), value)
@@ -160,7 +163,7 @@ def _with_case(mention: Column, value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Spelling:
-    """How a mention is reduced to the value that identifies its entity, and a value spelt like it."""
+    """How a mention is reduced to its entity's value, and how a value is spelt like a mention."""
 
     value_of: Callable[[Column], Column]
     spell_like: Callable[[Column, Column], Column]
@@ -201,7 +204,7 @@ KINDS = (
         "email",
         _fake_email,
         _ANY_CASE,
-        [("", rf"[{IN_WORD}][{IN_WORD}._%+-]{{0,63}}+@(?:[{IN_WORD}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}")],
+        [("", rf"[{IN_WORD}][{IN_WORD}._%+-]{{0,63}}+@{_DOMAIN}")],
     ),
     Kind(
         "iban",
@@ -221,7 +224,10 @@ KINDS = (
         "hex_address",
         partial(_scramble, alphabets=_HEX_ALPHABETS),
         _ANY_CASE,
-        [("", rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}"), ("", rf"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}")],
+        [
+            ("", rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}"),
+            ("", rf"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}"),
+        ],
     ),
     Kind(
         "phone",

@@ -108,7 +108,7 @@ class JaccardJoin:
 
     def originals(self) -> DataFrame:
         """Each ``doc_id`` with the ``original_id`` that stands for it in :meth:`pairs`."""
-        copied = self._originals.where("copies > 1").select("digest", F.col("doc_id").alias("first"))
+        copied = self._originals.where("copies > 1").selectExpr("digest", "doc_id AS first")
         original = F.coalesce("first", "doc_id").alias("original_id")
         return self._by_document(copied).select("doc_id", original)
 
@@ -122,7 +122,9 @@ class JaccardJoin:
         links = summaries.groupBy(F.col("src").alias("doc_id")).agg(F.sum("links").alias("links"))
         linked = _connect(summaries).rows.join(links, "doc_id")
         n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-        known = self._originals.join(linked, "doc_id", "left").select("digest", _class_id(), n_links)
+        known = self._originals.join(linked, "doc_id", "left").select(
+            "digest", _class_id(), n_links
+        )
         return self._by_document(known.where("n_links > 0")).select(
             "doc_id", _class_id(), F.zeroifnull("n_links").alias("n_links")
         )
@@ -167,7 +169,7 @@ class JaccardJoin:
         return self._originals.select("doc_id", "words", F.lit(False).alias("settled"), each)
 
     def _settle(self, buckets: Snapshot, classes: Snapshot) -> DataFrame:
-        """The members of the divided buckets, ``settled`` if their class is the bucket's largest."""
+        """The members of divided buckets, ``settled`` if their class is the bucket's largest."""
         divided, count = buckets.rows.where("open > 1"), buckets.measures["divided"]
         members = lookup_join(self._members(), divided, ["bucket"], "left_semi", lookup_rows=count)
         members = lookup_join(members, classes.rows, ["doc_id"], "left", lookup_rows=classes.count)
@@ -194,7 +196,8 @@ class JaccardJoin:
 
     def _summarize(self, tiles: DataFrame) -> DataFrame:
         """Per tile, each linked document as ``src``, one connected to it, and its ``links``."""
-        return materialize(self._compare(tiles, as_summaries, "src long, dst long, links long")).rows
+        summaries = self._compare(tiles, as_summaries, "src long, dst long, links long")
+        return materialize(summaries).rows
 
     def _by_document(self, by_digest: DataFrame) -> DataFrame:
         documents, known = self._sketches.select("doc_id", "digest"), materialize(by_digest)

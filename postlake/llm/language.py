@@ -39,7 +39,7 @@ _WHOLE_WORD = 0
 
 
 class _Vocabulary:
-    """The distinct words of some texts, and their n-grams with a space at either end of the word."""
+    """The distinct words of some texts, and their n-grams, with a space at either end."""
 
     def __init__(self, texts: Texts) -> None:
         words = texts.words(LETTER | MARK)

@@ -36,40 +36,92 @@ FAMILY_NAMES = (
 
 # Sentences from the licences' own texts and notices.
 _WORDINGS = (
-    ("0bsd", "distribute", "and or distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("0bsd", "fee", "for any purpose with or without fee is hereby granted the software"),
     ("afl-3.0", "academic", "this academic free license the license applies to any original work"),
-    ("agpl-3.0", "remotely", "offer all users interacting with it remotely through a computer network"),
-    ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
+    (
+        "agpl-3.0",
+        "remotely",
+        "offer all users interacting with it remotely through a computer network",
+    ),
+    (
+        "apache-1.1",
+        "apache",
+        "this product includes software developed by the apache software foundation",
+    ),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("apache-2.0", "apache", "(?:www )?apache org licenses license 2 0"),
     ("artistic-1.0", "semblance", "maintains some semblance of artistic control"),
-    ("artistic-2.0", "package", "establishes the terms under which a given free software package may be copied"),
+    (
+        "artistic-2.0",
+        "package",
+        "establishes the terms under which a given free software package may be copied",
+    ),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("blessing", "forgiveness", "may you find forgiveness for yourself and forgive others"),
-    ("blueoak-1.0.0", "permission", "gives everyone as much permission to work with this software as possible"),
+    (
+        "blueoak-1.0.0",
+        "permission",
+        "gives everyone as much permission to work with this software as possible",
+    ),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("bsd-3-clause", "endorse", "neither the names? of (?:[^ ]+ ){1,16}may be used to endorse or promote"),
-    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "neither the names? of (?:[^ ]+ ){1,16}may be used to endorse or promote",
+    ),
+    (
+        "bsd-4-clause",
+        "advertising",
+        "all advertising materials mentioning features or use of this software",
+    ),
     ("bsl-1.0", "organization", "to any person or organization obtaining a copy of the software"),
     ("busl-1.1", "production", "make non production use of the licensed work"),
     ("cc0-1.0", "waived", "waived all copyright and related or neighbou?ring rights"),
     ("cddl-1.0", "opensolaris", "(?:www )?opensolaris org os licensing"),
     ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
     ("curl", "curl", "curl (?:haxx )?se docs copyright html"),
-    ("elastic-2.0", "hosted", "may not provide the software to third parties as a hosted or managed service"),
+    (
+        "elastic-2.0",
+        "hosted",
+        "may not provide the software to third parties as a hosted or managed service",
+    ),
     ("epl-1.0", "eclipse", "(?:www )?eclipse org legal epl v10"),
     ("epl-2.0", "eclipse", "(?:www )?eclipse org legal epl (?:2 0|v20)"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
-    ("fsful", "unlimited", "gives unlimited permission to copy (?:distribute and modify|and or distribute) it"),
+    (
+        "fsfap",
+        "royalty",
+        "with or without modification are permitted in any medium without royalty",
+    ),
+    (
+        "fsful",
+        "unlimited",
+        "gives unlimited permission to copy (?:distribute and modify|and or distribute) it",
+    ),
     ("gfdl", "invariant", "with (?:no|the) invariant sections"),
-    ("gpl", "verbatim", "everyone is permitted to copy and distribute verbatim copies of this license document"),
-    ("hpnd", "documentation", "this software and its documentation for any purpose and without fee is hereby granted"),
+    (
+        "gpl",
+        "verbatim",
+        "everyone is permitted to copy and distribute verbatim copies of this license document",
+    ),
+    (
+        "hpnd",
+        "documentation",
+        "this software and its documentation for any purpose and without fee is hereby granted",
+    ),
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
-    ("isc", "distribute", "distribute this software for any purpose with or without fee is hereby granted provided"),
+    (
+        "isc",
+        "distribute",
+        "distribute this software for any purpose with or without fee is hereby granted provided",
+    ),
     ("json", "evil", "the software shall be used for good not evil"),
     ("libpng", "png", "the png reference library is supplied as is"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
     ("mit", "opensource", "opensource org licenses? mit(?: license)?"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("mpl-2.0", "mozilla", "mozilla org mpl 2 0"),
@@ -77,22 +129,35 @@ _WORDINGS = (
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("ofl-1.1", "font", "to any person obtaining a copy of the font software"),
     ("ogl-uk", "sector", "contains public sector information licensed under"),
-    ("openssl", "openssl", "software developed by the openssl project for use in the openssl toolkit"),
+    (
+        "openssl",
+        "openssl",
+        "software developed by the openssl project for use in the openssl toolkit",
+    ),
     ("php-3.01", "php", "this product includes php software freely available from"),
     ("postgresql", "agreement", "without fee and without a written agreement is hereby granted"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|use|reproduction) (?:[^ ]+ ){0,8}is strictly prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|use|reproduction) (?:[^ ]+ ){0,8}is strictly prohibited",
+    ),
     ("psf-2.0", "python", "this license agreement is between the python software foundation"),
-    ("sspl-1.0", "functionality", "make the functionality of the program or a modified version available to third parties as a service"),
+    ("sspl-1.0", "parties", "or a modified version available to third parties as a service"),
     ("unicode", "unicode", "obtaining a copy of the unicode data files"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
-    ("us-government-work", "government", "work of the (?:united states|u s) (?:federal )?government"),
+    (
+        "us-government-work",
+        "government",
+        "work of the (?:united states|u s) (?:federal )?government",
+    ),
     ("w3c", "w3", "w3 org consortium legal (?:[0-9]+ )?copyright (?:software|documents)"),
     ("wtfpl", "want", "do what the [^ ]+ you want to public license"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
 )
 
-# Licences that come in versions: label, keyword, name and the versions. The name alone is a rule too.
+# Licences that come in versions: label, keyword, name and the versions. The name alone is a rule
+# too.
 _VERSIONED_NAMES = (
     ("afl", "academic", f"academic free {_LICENSE}", "1.2 2.0 2.1 3.0"),
     ("apache", "apache", f"apache (?:software )?{_LICENSE}", "1.0 1.1 2.0"),
@@ -159,13 +224,21 @@ _NAMES = (
     ("beerware", "ware", f"beer ware {_LICENSE}"),
     ("blueoak-1.0.0", "oak", f"blue oak model {_LICENSE}"),
     ("bsd", "bsd", f"(?:bsd (?:style )?(?:{_LICENSE}d?|lizenz)|licen(?:ce|cia|za|ça) bsd)"),
-    ("bsd-2-clause", "bsd", f"(?:bsd 2 clause|(?:2 clause|two clause|simplified) bsd)(?: {_LICENSE})?"),
+    (
+        "bsd-2-clause",
+        "bsd",
+        f"(?:bsd 2 clause|(?:2 clause|two clause|simplified) bsd)(?: {_LICENSE})?",
+    ),
     ("bsd-2-clause", "freebsd", f"freebsd {_LICENSE}"),
     ("bsd-3-clause", "bsd", f"(?:bsd 3 clause|(?:3|three) clause bsd)(?: {_LICENSE})?"),
     ("bsd-3-clause", "bsd", f"(?:new|modified|revised) bsd {_LICENSE}"),
     ("bsd-3-clause", "eclipse", f"eclipse distribution {_LICENSE}"),
     ("bsd-3-clause-clear", "bsd", f"clear bsd {_LICENSE}"),
-    ("bsd-4-clause", "bsd", f"(?:bsd 4 clause|(?:4 clause|four clause|original) bsd)(?: {_LICENSE})?"),
+    (
+        "bsd-4-clause",
+        "bsd",
+        f"(?:bsd 4 clause|(?:4 clause|four clause|original) bsd)(?: {_LICENSE})?",
+    ),
     ("cc-pdm", "mark", "public domain mark(?: 1 0)?"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
     ("cc0-1.0", "commons", "creative commons zero"),
@@ -174,7 +247,11 @@ _NAMES = (
     ("dl-de", "datenlizenz", "datenlizenz deutschland"),
     ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}"),
     ("gfdl", "dokumentation", "gnu lizenz für freie dokumentation"),
-    ("gpl", "gpl", f"(?:gnu gpl|gpl (?:{_LICENSE}d?|lizenz)|licen(?:ce|cia|za|ça) gpl|under the gpl)"),
+    (
+        "gpl",
+        "gpl",
+        f"(?:gnu gpl|gpl (?:{_LICENSE}d?|lizenz)|licen(?:ce|cia|za|ça) gpl|under the gpl)",
+    ),
     ("gpl", "publique", "licence publique générale(?: gnu)?"),
     ("gpl", "pública", "licen(?:cia|ça) pública ge(?:ne)?ral(?: de)?(?: gnu)?"),
     ("gpl", "allgemeine", "allgemeine [öÖ]ffentliche gnu lizenz"),
@@ -197,8 +274,16 @@ _NAMES = (
     ("polyform-small-business", "polyform", "polyform small business"),
     ("postgresql", "postgresql", f"postgresql {_LICENSE}"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
-    ("proprietary", "confidential", "(?:proprietary and confidential|confidential and proprietary)"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
+    (
+        "proprietary",
+        "confidential",
+        "(?:proprietary and confidential|confidential and proprietary)",
+    ),
+    (
+        "public-domain",
+        "domain",
+        "(?:released|placed|dedicated|put) (?:in|into|to) the public domain",
+    ),
     ("ruby", "ruby", f"ruby {_LICENSE}"),
     ("sleepycat", "sleepycat", f"sleepycat (?:public )?{_LICENSE}"),
     ("unicode", "unicode", f"unicode (?:inc )?{_LICENSE}"),
@@ -221,8 +306,16 @@ _HINTS = (
     ("all-rights-reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("creative-commons", "commons", "creative commons"),
     ("creative-commons", "reserved", "some rights reserved"),
-    ("no-redistribution", "permission", "may not be (?:reproduced|copied|redistributed) without (?:[^ ]+ ){0,4}permission"),
-    ("non-commercial", "commercial", "(?:for non commercial (?:use|purposes) only|not for commercial use)"),
+    (
+        "no-redistribution",
+        "permission",
+        "may not be (?:reproduced|copied|redistributed) without (?:[^ ]+ ){0,4}permission",
+    ),
+    (
+        "non-commercial",
+        "commercial",
+        "(?:for non commercial (?:use|purposes) only|not for commercial use)",
+    ),
     ("public-domain", "domain", "in the public domain"),
     ("public-domain", "domaine", "dans le domaine public"),
     ("public-domain", "gemeinfrei", "gemeinfrei"),
@@ -240,7 +333,11 @@ _DENIALS = (
 )
 
 # The conditions that a Creative Commons licence adds to attribution, and their combinations.
-_CC_TERMS = {"nc": "non ?commercial", "nd": "no ?deriv(?:s|atives|ative works)", "sa": "share ?alike"}
+_CC_TERMS = {
+    "nc": "non ?commercial",
+    "nd": "no ?deriv(?:s|atives|ative works)",
+    "sa": "share ?alike",
+}
 _CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 

@@ -28,7 +28,9 @@ from postlake.llm.license_rules import SIGNATURES, Signature
 # tests listed characters with one lookup, but ranges one after another.
 _WORD = rf"[{string.digits}{string.ascii_lowercase}\x80-\x{{10FFFF}}]+"
 
-_RULES_BY_KEYWORD = "map<string, array<struct<rule: int, label: string, priority: int, regex: string>>>"
+_RULES_BY_KEYWORD = (
+    "map<string, array<struct<rule: int, label: string, priority: int, regex: string>>>"
+)
 
 
 def _gated_rules(words: Column, signatures: Sequence[Signature]) -> Column:
@@ -93,7 +95,9 @@ def _resolve(by_rule: Column) -> Column:
     rules times the longest match apart. Looking no further keeps a text of many matches linear.
     """
     found = F.flatten(by_rule)
-    ordered = F.transform(F.sort_array(found), lambda own: own.withField("suppressed", F.lit(False)))
+    ordered = F.transform(
+        F.sort_array(found), lambda own: own.withField("suppressed", F.lit(False))
+    )
 
     def in_two_steps(reach: Column) -> Column:
         outermost = let(ordered, lambda detections: _suppress(detections, reach, _contains))
@@ -131,5 +135,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
         detections = let(F.array_join(words, " "), lambda joined: detect(words, joined))
         return let(detections, lambda resolved: summarize(words, resolved))
 
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.translate(
+        F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     return with_fields(docs, let(F.regexp_extract_all(text, F.lit(_WORD), 0), scan))

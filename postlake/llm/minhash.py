@@ -91,7 +91,9 @@ class Similarity:
         shingles = shingles.astype(np.uint32)
         multipliers = mix(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         signatures = np.zeros((len(texts), self.hashes), np.uint16)
-        smallest = [np.minimum.reduceat(shingles * multiplier, starts) for multiplier in multipliers]
+        smallest = [
+            np.minimum.reduceat(shingles * multiplier, starts) for multiplier in multipliers
+        ]
         signatures[filled] = np.stack(smallest, axis=1)
         sequences = np.split(words.hashes, words.bounds[1:-1])
         return records(

@@ -62,7 +62,7 @@ class DomainModel:
     log_likelihoods: np.ndarray
 
     def classify(self, texts: Texts) -> pa.StructArray:
-        """Each text's number of tokens, and the mean over its tokens of their passage's posterior."""
+        """Each text's number of tokens, and the mean over them of their passage's posteriors."""
         words = texts.words(VISIBLE)
         tokens = np.diff(words.bounds)
         passages = -(-tokens // PASSAGE_TOKENS)
@@ -100,10 +100,14 @@ def train_domain_model(labelled: DataFrame) -> DomainModel:
     """Learn from every row of ``text`` and ``domain`` in which neither is null."""
     supply_library(labelled.sparkSession)
     examples = labelled.select(F.col("domain").cast("string"), valid_text()).dropna()
-    domains = sorted(row.domain for row in examples.select("domain").distinct().take(MAX_DOMAINS + 1))
+    domains = sorted(
+        row.domain for row in examples.select("domain").distinct().take(MAX_DOMAINS + 1)
+    )
     if len(domains) > MAX_DOMAINS:
         raise ValueError(f"cannot tell more than {MAX_DOMAINS} domains apart: group them first")
-    counted = examples.mapInArrow(partial(_count_features, domains=domains), "cell long, count long")
+    counted = examples.mapInArrow(
+        partial(_count_features, domains=domains), "cell long, count long"
+    )
     cells, totals = counted.groupBy("cell").sum("count").toArrow().columns
     counts = np.zeros((FEATURES, len(domains)))
     counts.reshape(-1)[cells.to_numpy()] = totals.to_numpy()
@@ -122,7 +126,7 @@ def _matrix(posteriors: pa.ListArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, as the steps that lead to them, with each domain's tokens wanted and expected."""
+    """Fitted rates, as the steps that lead to them, with the tokens wanted and expected."""
 
     model: DomainModel
     max_rate: float
@@ -170,10 +174,11 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates that share ``total_tokens``, by default the corpus's own, out by ``weights``.
 
-    A domain without a weight is to get nothing. Each domain's squared error is divided by the tokens
-    that it has; a step of length one is then safe, and exact when memberships are hard. Descent ends
-    once every domain is within ``tolerance`` of the total from its target, or has stopped moving
-    because the targets cannot all be met. ``expected_tokens`` tells how close it came.
+    A domain without a weight is to get nothing. Each domain's squared error is divided by the
+    tokens that it has; a step of length one is then safe, and exact when memberships are hard.
+    Descent ends once every domain is within ``tolerance`` of the total from its target, or has
+    stopped moving because the targets cannot all be met. ``expected_tokens`` tells how close it
+    came.
 
     Without any token or any positive weight there is nothing to aim at, and all rates are 1.
     """
@@ -206,7 +211,7 @@ def fit_mixture(
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add ``n_tokens``, ``posteriors`` in the order of the model's domains, ``rate`` and ``copies``.
+    """Add ``n_tokens``, ``posteriors`` in the order of the domains, ``rate`` and ``copies``.
 
     ``copies`` is the rate rounded up or down at random, so that it is right on average. The draw is
     a hash of ``doc_id``, ``text`` and ``seed``: a rerun repeats it, and so do repeated rows. A null

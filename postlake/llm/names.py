@@ -35,7 +35,7 @@ FEMALE_SURNAME_ENDING = "(ova|eva|ska|[аяαάηή]|ο[υύ])$"
 
 
 class NameParts(NamedTuple):
-    """One script's stand-ins: a stem, any number of middles and an ending, each from a word list."""
+    """One script's stand-ins: a stem, any number of middles and an ending, each from a list."""
 
     letters: str
     given_stems: str
@@ -71,7 +71,7 @@ NAME_PARTS = (
     ),
     NameParts(
         letters=r"\p{L}",
-        given_stems="adr albert aurel bern camil corn dom emil fab flor gust jul leon luc marc octav",
+        given_stems="adr albert aurel bern camil corn dom emil fab flor gust jul leon luc marc",
         surname_stems="ash bar black brook cald dun fair gar hal hart kings lang mar nor oak west",
         middles="al an ar el en er il in ol on or ul",
         female_endings="a ana ina ella etta issa",

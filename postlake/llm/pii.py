@@ -97,7 +97,7 @@ def _describe(found: Column, people: Column) -> Column:
 def find_mentions(docs: DataFrame) -> DataFrame:
     """The mentions in each distinct text: its ``digest``, and their ``place`` in it from 0.
 
-    Each has a ``kind``, the ``lead`` that introduces it, the ``mention`` and its entity's ``value``.
+    Each has a ``kind``, the ``lead`` before it, the ``mention`` and its entity's ``value``.
     """
 
     def mentions(people: Column) -> Column:

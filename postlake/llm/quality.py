@@ -162,7 +162,9 @@ def profile_rules(
     costs = F.array(*(F.median(steps[at + 1] - steps[at - 1]) for at in verdicts))
     rates = F.array(*(F.avg(steps[at]) for at in verdicts))
     measured = sample.select(_measured(trial).alias("steps")).agg(costs, rates).first()
-    return [RuleProfile(rule, cost or 1.0, rate or 0.0) for rule, cost, rate in zip(rules, *measured)]
+    return [
+        RuleProfile(rule, cost or 1.0, rate or 0.0) for rule, cost, rate in zip(rules, *measured)
+    ]
 
 
 def cascade_order(profiles: Sequence[RuleProfile]) -> list[Rule]:

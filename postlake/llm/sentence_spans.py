@@ -139,7 +139,9 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     identified = docs.where(F.col("doc_id").isNotNull()).select(*identity, "text")
     with held(identified.select("doc_id", "text_hash", F.inline(found))) as spans:
         by_document = _later_occurrences(spans.rows).groupBy("doc_id", "text_hash")
-        listed = by_document.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("all"))
+        listed = by_document.agg(
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("all")
+        )
         key = F.struct("doc_id", "text_hash").alias("key")
         merged = listed.select(key, _merged(F.col("all")).alias("cuts"))
         cuts = materialize(merged, size=F.sum(F.size("cuts")))

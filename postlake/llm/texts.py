@@ -50,7 +50,7 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words(NamedTuple):
-    """The words of some texts. Those of text ``i`` are numbers ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of some texts. Text ``i`` has numbers ``bounds[i]`` to ``bounds[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -107,7 +107,7 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 
 def valid_text() -> Column:
-    """The ``text`` column, with any bytes that are not UTF-8 replaced so that Python can read it."""
+    """The ``text`` column, with bytes that are not UTF-8 replaced so that Python can read it."""
     return F.make_valid_utf8("text").alias("text")
 
 

@@ -1,7 +1,7 @@
 """What a task of the Jaccard join does with its tiles: prune their pairs, and verify the rest.
 
-A tile holds the rows of blocks ``low`` and ``high`` of one ``bucket``, and stands for the pairs of a
-row from each. Rows arrive sorted by tile and then by ``block``.
+A tile holds the rows of blocks ``low`` and ``high`` of one ``bucket``, and stands for the pairs of
+a row from each. Rows arrive sorted by tile and then by ``block``.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def _leaders(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def as_summaries(batches: Batches, similarity: Similarity) -> Batches:
-    """Each linked document as ``src``, the smallest connected to it as ``dst``, and its ``links``."""
+    """Each linked document as ``src``, one connected to it as ``dst``, and its ``links``."""
     for rows, left, right, _ in _verified(batches, similarity):
         ids, nodes = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
         ends, others = np.concatenate((left, right)), np.concatenate((right, left))

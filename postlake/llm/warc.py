@@ -52,6 +52,7 @@ RECORD = pa.schema(
 _BLANK_LINE = b"\r\n\r\n"
 _NEXT_RECORD = "\nWARC/"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_REPLY = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20
 _RECORD_OVERHEAD_BYTES = 1_000
@@ -84,8 +85,7 @@ def _transaction(page: dict, date: str) -> bytes:
 
     answer = headers("response", 0, "application/http;msgtype=response")
     answer["WARC-Payload-Digest"] = f"sha256:{page['digest']}"
-    reply = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    reply %= len(page["payload"])
+    reply = _REPLY % len(page["payload"])
     if page["first"] and page["first"]["capture"] != page["capture"]:
         answer |= {
             "WARC-Type": "revisit",
@@ -149,7 +149,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: dt.datetime | Non
     )
 
     moment = (captured_at or dt.datetime.now()).astimezone(dt.timezone.utc)
-    lines = planned.mapInArrow(partial(_as_lines, date=f"{moment:%Y-%m-%dT%H:%M:%SZ}"), "line binary")
+    lines = planned.mapInArrow(
+        partial(_as_lines, date=f"{moment:%Y-%m-%dT%H:%M:%SZ}"), "line binary"
+    )
     lines.select(F.col("line").cast("string")).write.text(folder, "none", lineSep="\0")
 
     system, parts = files.resolve(spark, f"{folder}/part-*.txt")

@@ -32,7 +32,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def odd_documents(spark: SparkSession, text: str) -> DataFrame:
-    """``text`` under id 1 twice and under no id; a null, an empty and a blank text; extra columns."""
+    """``text`` under id 1 twice and under no id; null, empty and blank texts; extra columns."""
     rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, " \n\t"), (None, None)]
     docs = spark.createDataFrame([(*row, None, None, None) for row in rows], DOCUMENT).coalesce(2)
     return docs.withColumns({name: F.lit(name) for name in CLASHING})

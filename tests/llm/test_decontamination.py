@@ -71,16 +71,19 @@ def test_whole_reformatted_edited_and_partial_quotes_leak(spark, monkeypatch, bl
     ]
     found = by_id(mark_leaks(documents(spark, texts), benchmark(spark)))
 
-    assert [[leak.item_id for leak in row.leaks] for row in found] == [[0], [1], [2], [3, 4], [], [], []]
+    items = [[leak.item_id for leak in row.leaks] for row in found]
+    assert items == [[0], [1], [2], [3, 4], [], [], []]
     assert tuple(found[0].leaks[0]) == (0, 7, 7 + len(ITEMS[0]), 0)
 
 
 def test_a_text_and_an_item_of_one_repeated_letter(spark):
-    assert mark_leaks(documents(spark, ["a" * 50_000]), benchmark(spark, ["a" * 200])).first().contaminated
+    docs, items = documents(spark, ["a" * 50_000]), benchmark(spark, ["a" * 200])
+    assert mark_leaks(docs, items).first().contaminated
 
 
 def test_odd_rows(spark, either_size):
-    docs, items = odd_documents(spark, ITEMS[0]), benchmark(spark, [ITEMS[0], ITEMS[0], None, "", "ba"])
+    docs = odd_documents(spark, ITEMS[0])
+    items = benchmark(spark, [ITEMS[0], ITEMS[0], None, "", "ba"])
 
     for row in assert_extras_kept(mark_leaks(docs, items)):
         assert [leak.item_id for leak in row.leaks] == ([0, 1] if row.text == ITEMS[0] else [])

@@ -63,7 +63,9 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, block_do
     assert [tuple(row) for row in uncounted] == [row[:2] for row in counted]
 
 
-def test_a_large_group_of_near_copies_is_classed_without_comparing_all_its_blocks(spark, monkeypatch):
+def test_a_large_group_of_near_copies_is_classed_without_comparing_all_its_blocks(
+    spark, monkeypatch
+):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 20)
     summarize, tile_rows = JaccardJoin._summarize, []
 
@@ -83,21 +85,25 @@ def test_pairs_and_originals_hold_every_link_at_another_threshold(spark, as_if_l
     original = dict(join.originals().collect())
     links = all_links(TEXTS, 0.5)
 
-    wanted = [(a, b, score) for (a, b), score in links.items() if (original[a], original[b]) == (a, b)]
+    wanted = [
+        (a, b, score) for (a, b), score in links.items() if (original[a], original[b]) == (a, b)
+    ]
     assert sorted(map(tuple, join.pairs().collect())) == wanted
     assert all(first == copy or links[first, copy] == 1 for copy, first in original.items())
 
 
 def test_the_sample_corpus(corpus):
     texts = [row.text for row in by_id(corpus.documents)]
-    assert [tuple(row) for row in by_id(JaccardJoin(corpus.documents).classes_and_links())] == all_classes(texts)
+    found = by_id(JaccardJoin(corpus.documents).classes_and_links())
+    assert [tuple(row) for row in found] == all_classes(texts)
 
 
 def test_a_tie_with_the_threshold_links_and_very_long_texts_are_read_whole(spark):
     words, long = prose("tie", 15).split(), prose("long", 150_000)
     texts = [" ".join(words[:12]), " ".join(words[:14]), " ".join(words[4:])]
     texts += [long, f"{long} {prose('end', 10_000)}", f"{long} {prose('other end', 50_000)}"]
-    assert [row.doc_id for row in by_id(drop_near_duplicates(documents(spark, texts)))] == [0, 2, 3, 5]
+    kept = by_id(drop_near_duplicates(documents(spark, texts)))
+    assert [row.doc_id for row in kept] == [0, 2, 3, 5]
 
 
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
@@ -106,7 +112,8 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
         words = prose(n, 104).split()
         texts += [" ".join(words), " ".join(words[:84]), " ".join(words[:44])]
     sketches = similarity.sketch(Texts(texts)).field("signature").to_pylist()
-    signatures, whole = np.array([np.frombuffer(s, np.uint16) for s in sketches]), np.arange(0, 600, 3)
+    signatures = np.array([np.frombuffer(sketch, np.uint16) for sketch in sketches])
+    whole = np.arange(0, 600, 3)
 
     assert (signatures[whole] == signatures[whole + 1]).mean() == pytest.approx(0.8, abs=0.01)
     assert len(similarity.prune(signatures, whole, whole + 1)[0]) == 200
@@ -116,12 +123,17 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = np.linspace(0, 1, 200_001)
     density = grid**20 * (1 - grid) ** 12
-    assert Similarity().posterior(20, 32) == pytest.approx(density[grid >= 0.8].sum() / density.sum(), 1e-3)
+    assert Similarity().posterior(20, 32) == pytest.approx(
+        density[grid >= 0.8].sum() / density.sum(), 1e-3
+    )
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark, prose(0, 30))
 
-    assert [tuple(row) for row in by_id(JaccardJoin(docs).classes_and_links())] == [(n, n, 0) for n in (1, 2, 3, 4)]
-    assert [row.doc_id for row in assert_extras_kept(drop_near_duplicates(docs))] == [None, None, 1, 2, 3, 4]
+    assert [tuple(row) for row in by_id(JaccardJoin(docs).classes_and_links())] == [
+        (n, n, 0) for n in (1, 2, 3, 4)
+    ]
+    kept = assert_extras_kept(drop_near_duplicates(docs))
+    assert [row.doc_id for row in kept] == [None, None, 1, 2, 3, 4]
     assert drop_near_duplicates(docs.limit(0)).isEmpty()

@@ -34,7 +34,9 @@ def word_scores(word):
         counts = {lang: Counter() for lang in LANGUAGES}
         for lang, text in TRAINING:
             counts[lang].update(part for seen in words_of(text) for part in features(seen, size))
-        if known := [part for part in features(word, size) if any(c[part] for c in counts.values())]:
+        if known := [
+            part for part in features(word, size) if any(c[part] for c in counts.values())
+        ]:
             return [
                 sum(math.log1p(own[part] / own.total() / 1e-7) for part in known) / len(known)
                 for own in counts.values()
@@ -59,7 +61,9 @@ def test_the_whole_of_a_very_long_text_counts(spark, model):
 def test_odd_rows(spark, model):
     text = prose(9, 20, LANGUAGES["bb"])
     for row in assert_extras_kept(identify_language(odd_documents(spark, text), model)):
-        assert (row.lang_pred, row.score > 0) == (("bb", True) if row.text == text else ("und", False))
+        assert (row.lang_pred, row.score > 0) == (
+            ("bb", True) if row.text == text else ("und", False)
+        )
 
     found = by_id(identify_language(documents(spark, ["12 + 3 ́", "漢"]), model))
     assert [row.lang_pred in LANGUAGES for row in found] == [False, True]

@@ -46,7 +46,8 @@ def test_every_rule_gets_past_its_keyword_gate(spark):
     examples = [find(st.from_regex(p, fullmatch=True), bool, settings=quick) for p in patterns]
 
     for row in by_id(scan_licenses(documents(spark, examples))):
-        assert row.doc_id in [detection.rule for detection in row.detections], SIGNATURES[row.doc_id]
+        fired = [detection.rule for detection in row.detections]
+        assert row.doc_id in fired, SIGNATURES[row.doc_id]
     assert len(SIGNATURES) > 500
 
 
@@ -56,14 +57,26 @@ def plain_scan(text, rules):
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text)
     ]
-    outer = [a for a in found if not any(b[0] <= a[0] and a[1] <= b[1] and a[:2] != b[:2] for b in found)]
+    outer = [
+        a for a in found if not any(b[0] <= a[0] and a[1] <= b[1] and a[:2] != b[:2] for b in found)
+    ]
     rank = {a: (a[3], a[1] - a[0], -a[2]) for a in outer}
-    beaten = {a for a in outer for b in outer if b[0] <= a[1] and a[0] <= b[1] and rank[b] > rank[a]}
+    beaten = {
+        a for a in outer for b in outer if b[0] <= a[1] and a[0] <= b[1] and rank[b] > rank[a]
+    }
     return [(*a[:3], a not in outer or a in beaten) for a in sorted(found)]
 
 
 def test_suppression_equals_that_of_comparing_all_detections(spark):
-    patterns = [("a", 90), ("a b", 10), ("b c", 50), ("a(?: a)+", 20), ("c a", 50), ("b c", 50), ("b . . b", 5)]
+    patterns = [
+        ("a", 90),
+        ("a b", 10),
+        ("b c", 50),
+        ("a(?: a)+", 20),
+        ("c a", 50),
+        ("b c", 50),
+        ("b . . b", 5),
+    ]
     rules = [Signature(f"l{n}", p[0], p, priority) for n, (p, priority) in enumerate(patterns)]
     texts = [" ".join(random.Random(n).choices("abc", k=n)) for n in range(120)]
 
@@ -75,7 +88,8 @@ def test_suppression_equals_that_of_comparing_all_detections(spark):
 def test_a_very_long_text_full_of_statements(spark):
     text = prose("long", 100_000) + " MIT License" * 30_000
     row = scan_licenses(documents(spark, [text])).first()
-    assert (row.n_words, len(row.detections), row.detections[-1].first_word) == (160_000, 30_000, 159_998)
+    assert (row.n_words, len(row.detections)) == (160_000, 30_000)
+    assert row.detections[-1].first_word == 159_998
 
 
 def test_odd_rows(spark):
@@ -83,7 +97,9 @@ def test_odd_rows(spark):
     scanned = scan_licenses(docs)
 
     for row in assert_extras_kept(scanned):
-        assert (row.n_words, row.licenses) == ((2, ["mit"]) if row.text == "MIT license" else (0, []))
+        assert (row.n_words, row.licenses) == (
+            (2, ["mit"]) if row.text == "MIT license" else (0, [])
+        )
     assert scan_licenses(docs.limit(0)).isEmpty()
     assert "Exchange" not in physical_plan(scanned)
     assert_native(scanned)

@@ -23,7 +23,8 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    texts = [blend(n, news=64) for n in range(300)] + [blend(n, news=64, wiki=64) for n in range(60)]
+    texts = [blend(n, news=64) for n in range(300)]
+    texts += [blend(n, news=64, wiki=64) for n in range(60)]
     return documents(spark, texts + [blend(n, code=96, wiki=32) for n in range(40)])
 
 
@@ -33,7 +34,9 @@ def domain_tokens(rows, weight):
 
 def test_posteriors_follow_the_share_of_each_domain(spark, model):
     texts = [blend(1, news=64), blend(2, code=96, wiki=32), blend(3, code=50_000, wiki=150_000)]
-    rows = by_id(assign_rates(documents(spark, texts), fit_mixture(documents(spark, []), model, {})))
+    rows = by_id(
+        assign_rates(documents(spark, texts), fit_mixture(documents(spark, []), model, {}))
+    )
 
     wanted = [[0, 1, 0], [0.75, 0, 0.25], [0.25, 0, 0.75]]
     assert np.array([row.posteriors for row in rows]) == pytest.approx(np.array(wanted), abs=0.01)
@@ -44,7 +47,9 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, model):
     rows, targets = assign_rates(docs, mixture).collect(), np.array([9_000, 12_000, 9_000])
 
     assert domain_tokens(rows, lambda row: row.rate) == pytest.approx(targets, abs=30)
-    assert domain_tokens(rows, lambda row: row.rate) == pytest.approx(list(mixture.expected_tokens.values()))
+    assert domain_tokens(rows, lambda row: row.rate) == pytest.approx(
+        list(mixture.expected_tokens.values())
+    )
     drawn = mix(docs, mixture).collect()
     assert domain_tokens(drawn, lambda row: 1) == pytest.approx(targets, rel=0.12)
     assert len({(row.doc_id, row.copy) for row in drawn}) == sum(row.copies for row in rows)

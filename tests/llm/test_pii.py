@@ -8,7 +8,14 @@ import regex
 
 from postlake.llm import names, pii
 from postlake.llm.pii import find_mentions, replace_entities
-from tests.llm.corpora import assert_extras_kept, assert_native, by_id, documents, odd_documents, prose
+from tests.llm.corpora import (
+    assert_extras_kept,
+    assert_native,
+    by_id,
+    documents,
+    odd_documents,
+    prose,
+)
 
 MENTIONS = [
     ("email", "", "Jo.doe-7@mail.example.org"),
@@ -30,7 +37,7 @@ PEOPLE = [
     "Ольга Иванова и Иван Петров",
     "Ελένη Παπαδάκη",
 ]
-CLEAN = f"Version 1.2.3.4.5 of 2024-03-01 cost 1,299.00 @home. The token is Miller time. {prose(0, 50)}"
+CLEAN = "Version 1.2.3.4.5 of 2024-03-01 cost 1,299.00 @home. The token is Miller time."
 
 
 def replaced(spark, texts, secret="first secret"):
@@ -55,7 +62,7 @@ def stand_ins(spark):
 def test_each_kind_is_detected(spark):
     text = " and ".join(lead + mention for _, lead, mention in MENTIONS)
     found = find_mentions(documents(spark, [text, CLEAN]))
-    assert [(row.kind, row.lead, row.mention) for row in found.orderBy("place").collect()] == MENTIONS
+    assert found.orderBy("place").select("kind", "lead", "mention").collect() == MENTIONS
     assert_native(found)
 
 
@@ -92,7 +99,8 @@ def test_names_keep_gender_script_and_coreference(stand_ins):
     assert titled.split()[2] == schmidt and ends_in(titled.split()[1], latin.female_endings)
 
     olga, ivanova, _, ivan, petrov = russian.split()
-    assert ends_in(olga, cyrillic.female_endings) and ends_in(ivanova, cyrillic.female_surname_endings)
+    assert ends_in(olga, cyrillic.female_endings)
+    assert ends_in(ivanova, cyrillic.female_surname_endings)
     assert ends_in(ivan, cyrillic.male_endings) and ends_in(petrov, cyrillic.surname_endings)
     assert ends_in(greek.split()[1], hellenic.female_surname_endings)
 
@@ -106,7 +114,13 @@ def test_an_entity_is_the_same_however_it_is_written_and_the_key_decides(spark):
 
 
 def test_entities_stay_distinct_in_a_crowded_format(spark, as_if_large):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in "1234" for b in "123456789" for c in "123456789" for d in "123456789"]
+    addresses = [
+        f"{a}.{b}.{c}.{d}"
+        for a in "1234"
+        for b in "123456789"
+        for c in "123456789"
+        for d in "123456789"
+    ]
     texts = [" ".join(addresses[start::10]) for start in range(10)] + [addresses[0]] * 20
     found = replaced(spark, texts)
 

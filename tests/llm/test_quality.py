@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from postlake.llm import quality
 from postlake.llm.quality import COUNTS, RULES, Rule, RuleProfile, filter_quality, judge_quality
-from tests.llm.corpora import assert_extras_kept, assert_native, by_id, documents, odd_documents, prose
+from tests.llm.corpora import (
+    assert_extras_kept,
+    assert_native,
+    by_id,
+    documents,
+    odd_documents,
+    prose,
+)
 
 GOOD = prose("good", 64)
 
@@ -35,7 +42,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
 
 def test_counts_by_hand(spark):
     texts = ["a b c d e x a b c d e", "a a a a a a", "a a a a a", "é😀 #|\n \nx\nx\r\nx\n \n", "a b"]
-    assert [tuple(row)[1:] for row in by_id(judge_quality(documents(spark, texts)).select("doc_id", *COUNTS))] == [
+    assert judge_quality(documents(spark, texts)).orderBy("doc_id").select(*COUNTS).collect() == [
         (11, 11, 0, 0, 10),
         (6, 6, 0, 0, 6),
         (5, 5, 0, 0, 0),
@@ -62,7 +69,8 @@ def test_a_rejected_document_meets_no_further_rule(spark, monkeypatch):
     trap = Rule("trap", lambda m: F.assert_true(m.n_words >= 10).isNotNull())
     profiles = [RuleProfile(trap, 1, 0.0), RuleProfile(quality.TOO_FEW_WORDS, 1, 0.5)]
     monkeypatch.setattr(quality, "profile_rules", lambda *_: profiles)
-    assert [row.text for row in filter_quality(documents(spark, ["short", GOOD])).collect()] == [GOOD]
+    kept = filter_quality(documents(spark, ["short", GOOD]))
+    assert [row.text for row in kept.collect()] == [GOOD]
 
 
 def test_odd_rows(spark):

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postlake.llm import queries
-from tests.llm.corpora import DOCUMENT, assert_extras_kept, assert_matches_sql, by_id, odd_documents, prose
+from tests.llm.corpora import (
+    DOCUMENT,
+    assert_extras_kept,
+    assert_matches_sql,
+    by_id,
+    odd_documents,
+    prose,
+)
 
 ITEM = prose("item", 30)
 GOOD = prose("good", 200)
@@ -45,13 +52,24 @@ STATED = [
 
 def write_corpus(spark, folder, rows=None):
     tables = {
-        "documents": (DOCUMENT, [(n, t, t and "aa", None, None) for n, t in enumerate(AWKWARD_TEXTS)]),
-        "pages": ("page_id long, url string, html string", [(-n, None, h) for n, h in enumerate(AWKWARD_HTML)]),
+        "documents": (
+            DOCUMENT,
+            [(n, t, t and "aa", None, None) for n, t in enumerate(AWKWARD_TEXTS)],
+        ),
+        "pages": (
+            "page_id long, url string, html string",
+            [(-n, None, h) for n, h in enumerate(AWKWARD_HTML)],
+        ),
         "benchmark": ("item_id long, text string", [(1, ITEM), (None, None)]),
-        "labels": ("doc_id long, quality int, toxic int", [(0, 1, 1), (4, None, None), (5, 1, 0), (9, 1, 0)]),
+        "labels": (
+            "doc_id long, quality int, toxic int",
+            [(0, 1, 1), (4, None, None), (5, 1, 0), (9, 1, 0)],
+        ),
     }
     for name, (schema, content) in tables.items():
-        spark.createDataFrame(content[:rows], schema).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(content[:rows], schema).coalesce(2).write.parquet(
+            f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -73,7 +91,8 @@ def test_queries_match_their_sql(spark, corpus, awkward_dir, query, statement):
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
 def test_every_awkward_document_gets_one_row(spark, awkward_dir, query):
-    assert [row.doc_id for row in by_id(query(spark, awkward_dir))] == list(range(len(AWKWARD_TEXTS)))
+    ids = [row.doc_id for row in by_id(query(spark, awkward_dir))]
+    assert ids == list(range(len(AWKWARD_TEXTS)))
 
 
 @pytest.mark.parametrize("query", [*PER_DOCUMENT, queries.warc_captures, corpus_pipeline.run])
@@ -112,11 +131,16 @@ def test_stages_take_odd_rows(spark, awkward_dir, name, stage):
     docs = odd_documents(spark, GOOD).withColumn("n_replaced", F.lit("mine"))
     result = stage(spark, docs, awkward_dir)
 
-    assert len(assert_extras_kept(result)) == {"quality_rules": 3, "near_duplicates": 6}.get(name, 7)
+    kept = {"quality_rules": 3, "near_duplicates": 6}.get(name, 7)
+    assert len(assert_extras_kept(result)) == kept
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert name == "mixing" or result.columns == docs.columns
 
 
 def test_the_pipeline_balances_the_languages_of_the_sample(spark, corpus):
-    tokens = dict(corpus_pipeline.run(spark, corpus.folder).groupBy("lang").sum("n_tokens").collect())
-    assert [count / sum(tokens.values()) for count in tokens.values()] == pytest.approx([0.25] * 4, abs=0.05)
+    tokens = dict(
+        corpus_pipeline.run(spark, corpus.folder).groupBy("lang").sum("n_tokens").collect()
+    )
+    assert [count / sum(tokens.values()) for count in tokens.values()] == pytest.approx(
+        [0.25] * 4, abs=0.05
+    )

@@ -37,7 +37,8 @@ def test_ranges_portions_and_sums():
 
     assert (owners.tolist(), members.tolist()) == ([0, 0, 2, 2, 2], [5, 6, 2, 3, 4])
     assert list(portions(np.array([2, 2, 9, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 4)]
-    assert sum_between(np.array([1.0, 2.0, 4.0]), np.array([0, 0, 2, 3, 3])).tolist() == [0, 3, 4, 0]
+    sums = sum_between(np.array([1.0, 2.0, 4.0]), np.array([0, 0, 2, 3, 3]))
+    assert sums.tolist() == [0, 3, 4, 0]
 
 
 def test_bytes_that_are_not_utf8_do_not_stop_a_task(spark):
@@ -56,4 +57,5 @@ def test_the_sample_is_bounded_even_and_repeatable(spark):
     assert 80 <= sum(row.label == "big" for row in sample) <= 100
     assert sum(row.label == "small" for row in sample) == 5
     assert sample == sorted(training_sample(examples.repartition(5), 200, 10**6).collect())
-    assert 0 < sum(len(row.text) for row in training_sample(examples, 200, 4_000).collect()) <= 4_000
+    short = training_sample(examples, 200, 4_000).collect()
+    assert 0 < sum(len(row.text) for row in short) <= 4_000

@@ -69,7 +69,9 @@ def test_gradients_match_finite_differences():
 def test_wide_filters_learn_what_only_word_order_tells():
     def examples(ids):
         pairs = (["blue moon", "moon blue"][n % 2] for n in ids)
-        texts = [f"{prose(n, 3, 'ba bo')} {pair} {prose(-n, 3, 'ba bo')}" for n, pair in zip(ids, pairs)]
+        texts = [
+            f"{prose(n, 3, 'ba bo')} {pair} {prose(-n, 3, 'ba bo')}" for n, pair in zip(ids, pairs)
+        ]
         return encode(Texts(texts)), np.array(ids) % 2
 
     network = ConvNet()
@@ -94,7 +96,10 @@ def test_the_threshold_lies_midway_between_the_classes():
 def test_odd_rows(spark, model):
     docs = odd_documents(spark, "you grolsh, you plimth")
     for row in assert_extras_kept(score_toxicity(docs, model)):
-        assert (row.flagged, row.threshold) == ("grolsh" in (row.text or ""), model.default_threshold)
+        assert (row.flagged, row.threshold) == (
+            "grolsh" in (row.text or ""),
+            model.default_threshold,
+        )
 
     blank = train_toxicity_model(labelled(spark, []))
     assert not any(row.flagged for row in score_toxicity(docs, blank).collect())

@@ -23,7 +23,9 @@ def outline(assembled):
         return "".join(own.record_id for own in records)
 
     rows = assembled.collect()
-    return sorted((r.capture_id, r.response is not None, ids(r.requests), ids(r.metadata)) for r in rows)
+    return sorted(
+        (r.capture_id, r.response is not None, ids(r.requests), ids(r.metadata)) for r in rows
+    )
 
 
 def test_payloads_come_back_byte_for_byte(spark, tmp_path):
@@ -34,7 +36,9 @@ def test_payloads_come_back_byte_for_byte(spark, tmp_path):
 
     assembled = assemble_captures(read_records(spark, str(tmp_path / "out"))).collect()
     assembled.sort(key=lambda capture: capture.response.target_uri)
-    assert [bytes(c.response.payload) for c in assembled] == [(html or "").encode() for html in htmls]
+    assert [bytes(c.response.payload) for c in assembled] == [
+        (html or "").encode() for html in htmls
+    ]
     for n, capture in enumerate(assembled):
         assert [own.http_line for own in capture.requests] == [f"GET /{n}%20%C3%A9%0D%0A HTTP/1.1"]
         assert [own.fields for own in capture.metadata] == [[("page-id", str(n))]]
@@ -94,11 +98,18 @@ def test_damaged_records_are_reported_and_the_rest_is_read(spark, tmp_path):
 
 def test_odd_rows(spark, tmp_path, either_size):
     html = "x" * 100
-    rows = [(7, None, html), (7, None, html), (None, None, html), *((n, None, html) for n in range(8, 20))]
+    rows = [
+        (7, None, html),
+        (7, None, html),
+        (None, None, html),
+        *((n, None, html) for n in range(8, 20)),
+    ]
     pages = spark.createDataFrame(rows, PAGE).withColumns({"digest": F.lit(1), "first": F.lit(2)})
     write_archives(pages, str(tmp_path / "out"))
 
-    found = resolve_revisits(assemble_captures(read_records(spark, str(tmp_path / "out")))).collect()
+    found = resolve_revisits(
+        assemble_captures(read_records(spark, str(tmp_path / "out")))
+    ).collect()
     originals = [row.original.metadata[0].fields[0].value for row in found if row.original]
     assert (len(found), originals) == (14, ["7"] * 13)
     assert all((row.response.payload is None) == bool(row.original) for row in found)
