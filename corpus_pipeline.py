@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, with a Parquet table in shared space after each."""
+    """Apply the stages to the corpus's documents, writing Parquet to shared space after each."""
     docs, previous = Corpus(spark, sf_dir).documents, None
     for _, stage in STAGES:
         written = materialize(stage(spark, docs, sf_dir))
