@@ -68,7 +68,8 @@ class RawArchive:
             compared = written.union(_file_totals(lines)).groupBy(written.columns).count()
             compared.write.parquet(f"{run.path}/files")
             totals = F.count("*"), F.count_if(F.col("count") != 2), F.sum("lines")
-            count, differing, moved = self.spark.read.parquet(f"{run.path}/files").agg(*totals).first()
+            verdicts = self.spark.read.parquet(f"{run.path}/files")
+            count, differing, moved = verdicts.agg(*totals).first()
             if differing:
                 raise RuntimeError("the archived lines differ from those in the raw zone")
             if not count:

@@ -13,13 +13,14 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from postlake.functions.json_text import framed_sql, json_type, record_sql
 from postlake.functions.sql_text import literal, quoted
 from postlake.functions.times import partition_date
 from postlake.operators.parsing import is_record, object_members, parse_lines
 from postlake.runtime import files
-from postlake.schemas import LONG, RAW_POST, STRING, struct
+from postlake.schemas import INT, LONG, RAW_POST, STRING, struct
 from postlake.sources.keyed_table import KeyedTable
 from postlake.sources.raw_zone import FOLDERS, RawZone
 
@@ -44,7 +45,7 @@ class Field:
 
     @property
     def field_type(self) -> str:
-        """The one type of its non-null values; ``mixed`` if they differ, ``null`` if it has none."""
+        """The type of its non-null values; ``mixed`` if they differ, ``null`` if it has none."""
         return "mixed" if len(self.types) > 1 else "".join(self.types) or "null"
 
 
@@ -100,7 +101,7 @@ class RawCatalog:
         return [Field(**saved) for saved in self._folders.note().get("fields", [])]
 
     def crawl(self, zone: RawZone) -> int:
-        """Read the folders that are new or were landed again, save what they add, and count them."""
+        """Read the folders that are new or landed again, save what they add, and count them."""
         listed = zone.folders()
         fresh = listed.join(self._folders.read(), _FOLDER.names, "left_anti")
         crawls = self._folders.note().get("crawls", 0)
@@ -132,7 +133,9 @@ class RawCatalog:
         partitions = (partition(row.path) for row in self._folders.read().toLocalIterator())
         while some := " ".join(itertools.islice(partitions, _PARTITIONS_PER_STATEMENT)):
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {some}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {_records_query(table, self.fields())}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS {_records_query(table, self.fields())}"
+        )
         return self.spark.table(self.name)
 
 
@@ -152,7 +155,9 @@ def folder_summary(records: DataFrame, last_day: dt.date | None, days: int = 7)
 
 def field_usage(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """For each field and batch date, how many records there are and how many have a value."""
-    usage = "array<struct<field_name: string, field_type: string, first_crawl: int, value_count: long>>"
+    usage = ArrayType(
+        struct(field_name=STRING, field_type=STRING, first_crawl=INT, value_count=LONG)
+    )
     counted = ", ".join(
         f"struct({literal(field.name)}, '{field.field_type}', {field.first_crawl},"
         f" count({quoted(field.column)}))"

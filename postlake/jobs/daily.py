@@ -101,6 +101,7 @@ def run_backfill(
     for start in range(0, len(pending), days_per_commit):
         days = pending[start : start + days_per_commit]
         outcomes |= zip(days, _run_days(sightings, requests, lake, days, run_date), strict=True)
-    first, last = first or min(served, default=dt.date.max), last or max(served, default=dt.date.min)
+    first = first or min(served, default=dt.date.max)
+    last = last or max(served, default=dt.date.min)
     calendar = (first + dt.timedelta(days=offset) for offset in range((last - first).days + 1))
     return [outcomes.get(day, BatchOutcome(day, "empty")) for day in calendar]

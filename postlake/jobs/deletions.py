@@ -27,9 +27,13 @@ def _still_named(posts: DataFrame, orphans: Snapshot) -> DataFrame:
     return lookup_join(named, orphans.rows, ["id"], "left_semi", lookup_rows=orphans.count)
 
 
+def _correction_state(lake: Lake) -> SavedState:
+    return SavedState.load(lake.spark, f"{lake.root}/corrections/state")
+
+
 def _finish_correction(lake: Lake) -> None:
     """Put the saved copies of corrected folders in place, if a run has left any waiting."""
-    state = SavedState.load(lake.spark, f"{lake.root}/corrections/state")
+    state = _correction_state(lake)
     if waiting := state.value.get("waiting"):
         lake.curated.replace_folders(lake.spark.read.parquet(f"{lake.root}/corrections/{waiting}"))
         state.update({"waiting": None})
@@ -54,10 +58,11 @@ def _correct_snapshots(lake: Lake, orphans: Snapshot) -> dict[str, int]:
 
         copies = NewFolder(lake.spark, f"{lake.root}/corrections", "rows")
         write_snapshot(corrected.drop("folder", "stand_in"), copies)
-        SavedState.load(lake.spark, f"{lake.root}/corrections/state").update({"waiting": copies.name})
+        _correction_state(lake).update({"waiting": copies.name})
         _finish_correction(lake)
         copies.remove()
-        return {str(day): rows for day, rows in sorted(stale.rows.groupBy("ds").sum("count").collect())}
+        changed = stale.rows.groupBy("ds").sum("count").collect()
+    return {str(day): rows for day, rows in sorted(changed)}
 
 
 def _correct_warehouse(lake: Lake, orphans: Snapshot) -> int:

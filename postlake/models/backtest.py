@@ -31,9 +31,13 @@ class Backtest:
         """
         spark = self.predictions.sparkSession
         folder = folder or scratch_folder(spark, "metrics").path
-        rows = ({"model": name, "metric": key, "value": value} for key, value in self.metrics.items())
+        rows = (
+            {"model": name, "metric": key, "value": value} for key, value in self.metrics.items()
+        )
         save_report(spark, folder, rows)
-        saved = spark.read.json(folder, "model string, metric string, value double, reported_at string")
+        saved = spark.read.json(
+            folder, "model string, metric string, value double, reported_at string"
+        )
         saved.where(F.col("model") == name).createOrReplaceTempView(f"{name}_metrics")
         log.info("held-out metrics of %s: %s", name, self.metrics)
         return self.predictions

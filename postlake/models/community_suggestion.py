@@ -38,8 +38,9 @@ def predict(training: DataFrame, posts: DataFrame) -> DataFrame:
     """
     counts = materialize(_word_rows(training, "community").groupBy("word", "community").count())
     used = counts.rows.groupBy("community").agg(F.sum("count").alias("uses"))
+    sizes = training.groupBy("community").agg(F.count("*").alias("posts"))
     communities = materialize(
-        training.groupBy("community").agg(F.count("*").alias("posts")).join(used, "community", "left"),
+        sizes.join(used, "community", "left"),
         largest=F.min(F.struct(-F.col("posts"), "community"))["community"],
     )
     evidence = (F.log1p(F.col("count") / _SMOOTHING) * _UNITS).cast("long").alias("evidence")
@@ -48,7 +49,9 @@ def predict(training: DataFrame, posts: DataFrame) -> DataFrame:
 
     keyed = posts.withColumn("_text", F.xxhash64(_text()))
     texts = keyed.select("_text", "title", "selftext").dropDuplicates(["_text"])
-    known = lookup_join(_word_rows(texts, "_text"), vocabulary.rows, ["word"], lookup_rows=counts.count)
+    known = lookup_join(
+        _word_rows(texts, "_text"), vocabulary.rows, ["word"], lookup_rows=counts.count
+    )
     lengths = known.groupBy("_text").agg(F.count("*").alias("known_words"))
     offers = known.select("_text", F.inline("users")).groupBy("_text", "community")
     offers = offers.agg(F.sum("evidence").alias("evidence")).join(lengths, "_text")
@@ -56,7 +59,9 @@ def predict(training: DataFrame, posts: DataFrame) -> DataFrame:
 
     unseen = F.log(_SMOOTHING / (F.col("uses") + _SMOOTHING * vocabulary.count))
     score = F.log("posts") + F.col("known_words") * unseen + F.col("evidence") / _UNITS
-    best = offers.groupBy("_text").agg(F.min(F.struct(-score, "community"))["community"].alias("_best"))
+    best = offers.groupBy("_text").agg(
+        F.min(F.struct(-score, "community"))["community"].alias("_best")
+    )
     suggestion = F.coalesce("_best", F.lit(communities.measures["largest"]))
     joined = lookup_join(keyed, best, ["_text"], "left")
     return joined.select(*posts.columns, suggestion.alias(_SUGGESTION))

@@ -34,7 +34,7 @@ _Posterior = tuple[np.ndarray, np.ndarray, np.ndarray]
 class TopicModel:
     """Expected ``counts`` by feature and topic, and ``sizes`` of the topics in titles.
 
-    ``features`` lists, in ascending order, those that any title has: one for each row of ``counts``.
+    ``features`` lists, in ascending order, those that any title has: one per row of ``counts``.
     """
 
     features: np.ndarray
@@ -49,7 +49,8 @@ class TopicModel:
 
     def labels(self, posts: DataFrame, length: int = 5) -> list[str]:
         """For each topic, the title words that are both frequent in it and peculiar to it."""
-        best = self.features[np.argsort(-self.counts * self.log_lift(), axis=0, kind="stable")[:length]]
+        ranked = np.argsort(-self.counts * self.log_lift(), axis=0, kind="stable")
+        best = self.features[ranked[:length]]
         used = posts.select(F.explode(words(F.col("title"))).alias("word"))
         feature = _feature(F.col("word"))
         counted = used.where(feature.isin(best.ravel().tolist())).groupBy("word").count()

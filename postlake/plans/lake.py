@@ -49,8 +49,9 @@ def curate_posts(
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore and crawl the raw zone, and summarise its last seven days through the catalog."""
     lines, folder = Export(spark, data_dir).raw_lines, scratch_folder(spark, "raw")
-    zone, catalog = RawZone(spark, f"{folder.path}/raw"), RawCatalog(spark, folder.path, folder.name)
+    zone = RawZone(spark, f"{folder.path}/raw")
     zone.write_lines(lines)
+    catalog = RawCatalog(spark, folder.path, folder.name)
     catalog.crawl(zone)
     return folder_summary(catalog.register(), last_batch_date(lines))
 

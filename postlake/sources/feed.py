@@ -20,7 +20,7 @@ _MIN_FILE_ROWS = 5_000
 def file_stream(
     spark: SparkSession, folder: str, file_format: str, schema: StructType, deliveries: int
 ) -> DataFrame:
-    """The files in ``folder`` as a stream of about ``deliveries`` parts, or more if they are large."""
+    """The files in ``folder`` as a stream of about ``deliveries`` parts, or more if large."""
     if files.total_bytes(spark, folder) > deliveries * MAX_DELIVERY_BYTES:
         return spark.readStream.load(
             folder, file_format, schema, maxBytesPerTrigger=MAX_DELIVERY_BYTES

@@ -3,7 +3,9 @@
 Plain Parquet has no MERGE, and overwriting a folder that is being read destroys it. So each batch
 is written to a new folder under ``data``, and a small commit file then names the table's folders.
 Reading is an anti-join of the first folder against the later ones; once those grow many or large,
-all are rewritten as one. A folder that the commit does not name is never read. One writer at a time.
+all are rewritten as one. A folder that the commit does not name is never read.
+
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -80,7 +82,7 @@ class KeyedTable:
         return self._merge(self.parts())
 
     def register(self, name: str, columns: Sequence[str]) -> None:
-        """Offer some columns as the view ``name``, which is renewed whenever this session upserts."""
+        """Offer some columns as the view ``name``, renewed whenever this session upserts."""
         self.read().select(*columns).createOrReplaceTempView(name)
         _views.setdefault(self.spark, {})[name] = (self.root, columns)
 
@@ -123,7 +125,7 @@ class KeyedTable:
 
         They then replace all rows of their keys, and ``note``, which the block may add to, is saved
         in the same step. If anything fails before that, the table is as it was and the written
-        files are removed. With ``rewrite``, no file of the table holds the replaced rows afterwards.
+        files are removed. With ``rewrite``, the replaced rows stay in none of the table's files.
         """
         commit = self._commit()
         parts = _parts(commit)
@@ -146,13 +148,17 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """The folders that earlier runs left and the table does not need. Ask between loads."""
         used, data = {part.name for part in self.parts()}, f"{self.root}/data"
-        return [f"{data}/{name}" for name in files.list_folders(self.spark, data) if name not in used]
+        return [
+            f"{data}/{name}" for name in files.list_folders(self.spark, data) if name not in used
+        ]
 
     def _commit(self) -> SavedState:
         return SavedState.load(self.spark, f"{self.root}/versions")
 
     def _publish(self, commit: SavedState, parts: list[Part], note: Note) -> None:
-        commit.update({"parts": list(map(asdict, parts)), "note": commit.value.get("note", {}) | note})
+        commit.update(
+            {"parts": list(map(asdict, parts)), "note": commit.value.get("note", {}) | note}
+        )
         for name, (root, columns) in list(_views.get(self.spark, {}).items()):
             if root == self.root:
                 self.register(name, columns)

@@ -95,7 +95,7 @@ class RawZone:
         return read_lines(self.spark, self._everything(), *more)
 
     def folders(self) -> DataFrame:
-        """The ``path`` of each folder with files, and a hash of their names and sizes: ``contents``."""
+        """Each filled folder's ``path``, and ``contents``: a hash of its files' names and sizes."""
         folder = F.regexp_replace("path", "/[^/]*$", "").alias("path")
         contents = F.bit_xor(F.xxhash64("path", "length")).alias("contents")
         return list_files(self.spark, self._everything()).groupBy(folder).agg(contents)

@@ -66,7 +66,7 @@ class StreamingJob(ABC):
 def add_counts(
     table: KeyedTable, increments: DataFrame, delivery: int, maxima: Sequence[str] = ()
 ) -> None:
-    """Add one row of ``increments`` per key to a table of counts and ``maxima``, once a delivery."""
+    """Add one row of ``increments`` per key to its counts and ``maxima``, once per delivery."""
     if table.note().get("delivery", -1) >= delivery:
         return
     keys = list(table.keys)

@@ -88,7 +88,7 @@ class EarlyComments(StreamingJob):
         return comments.rows.unionByName(unchanged)
 
     def _with_posts(self, comments: Snapshot, changed: Snapshot) -> DataFrame:
-        """Add the post's ``community`` and the ``delay_seconds``; both null if it is yet to come."""
+        """Add the post's ``community`` and the ``delay_seconds``; null if it is yet to come."""
         stored = self.posts.candidates(comments.rows, comments.count)
         kept = delete_matching(stored, changed.rows, ["post_id"], changed.count, hot=[])
         posts = kept.unionByName(changed.rows).select(

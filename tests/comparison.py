@@ -33,10 +33,6 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def sql_rows(statement: str, data_dir: str) -> list[tuple]:
-    return tuples(run_sql(statement, data_dir))
-
-
 def _canonical(table: pa.Table) -> pa.Table:
     """Instants in UTC, and rows sorted with the inexact columns last."""
     instant = pa.timestamp("us", "UTC")

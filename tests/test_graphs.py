@@ -166,8 +166,11 @@ def test_grouping_goes_on_until_no_merger_raises_modularity(spark):
     generator = random.Random(3)
     edges = [(n, (n + generator.randint(1, 4)) % 300, 1) for n in range(300) for _ in range(2)]
 
-    label = dict(values(dense_groups(frame(spark, "src int, dst int, weight long", edges)).rows, "node", "label"))
+    found = dense_groups(frame(spark, "src int, dst int, weight long", edges))
+    label = dict(values(found.rows, "node", "label"))
 
     volumes = Counter(label[end] for *ends, _ in edges for end in ends)
-    between = Counter(tuple(sorted((label[a], label[b]))) for a, b, _ in edges if label[a] != label[b])
+    between = Counter(
+        tuple(sorted((label[a], label[b]))) for a, b, _ in edges if label[a] != label[b]
+    )
     assert all(ties <= volumes[a] * volumes[b] / 1200 for (a, b), ties in between.items())

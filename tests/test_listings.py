@@ -126,7 +126,9 @@ def test_only_full_pages_count(spark):
 def test_rankings_read_only_their_communities_and_a_long_one_spares_the_rest(spark, medium):
     requests = frame(spark, LISTING_REQUEST, [request(1), request(2, "dogs", post_limit=1001)])
 
-    steps = plan(listings.rank_requested(medium.source_posts, listings.check_requests(requests), day(1)))
+    steps = plan(
+        listings.rank_requested(medium.source_posts, listings.check_requests(requests), day(1))
+    )
 
     assert all(f"EqualTo(community,{name})" in steps for name in ("cats", "dogs"))
     assert "row_number(), 100, Partial" in steps

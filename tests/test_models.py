@@ -15,12 +15,7 @@ from postlake.models import (
     topics,
     volume_forecast,
 )
-from postlake.plans.predictions import (
-    FORECAST_START,
-    POST_CUTOFF,
-    SIGHTING_CUTOFF,
-    forecast_post_volume,
-)
+from postlake.plans.predictions import POST_CUTOFF, SIGHTING_CUTOFF, forecast_post_volume
 from postlake.schemas import SOURCE_POST, STORED_POST
 from tests.rows import START_SECONDS, at, day, frame, post, sighting, values
 
@@ -168,7 +163,7 @@ def test_posts_of_long_ago_still_move_the_forecast(posts):
 
     trial = volume_forecast.backtest(posts(*recent, old), day(1))
 
-    totals = dict(values(trial.predictions.groupBy("community").sum("forecast_posts").toDF("a", "b")))
+    totals = dict(trial.predictions.groupBy("community").sum("forecast_posts").collect())
     assert 0 < totals["quiet"] < 0.1 and 5 < totals["cats"] < 8
 
 

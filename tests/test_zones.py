@@ -173,9 +173,20 @@ def test_a_later_crawl_finds_new_folders_and_fields(spark, tmp_path):
 
 
 def test_every_field_gets_a_column_however_it_is_spelt(spark, lake):
-    odd = {"linkFlair": "a", "linkflair": "b", "post-hint": "c", "it's `a.b`": "d", "": "e", "ID": "f"}
+    odd = {
+        "linkFlair": "a",
+        "linkflair": "b",
+        "post-hint": "c",
+        "it's `a.b`": "d",
+        "": "e",
+        "ID": "f",
+    }
     many = {f"extra{number}": float(number) for number in range(210)}
-    records = [odd | many | {"day": True, "mixed": 1}, {"mixed": "one", "empty": None}, {"mixed": None}]
+    records = [
+        odd | many | {"day": True, "mixed": 1},
+        {"mixed": "one", "empty": None},
+        {"mixed": None},
+    ]
     lake.raw.write_lines(frame(spark, RAW_LINE, map(line, records)))
 
     catalog = RawCatalog(spark, lake.root, "spelt")
