@@ -38,6 +38,7 @@ FAMILY_NAMES = (
 _WORDINGS = (
     ("0bsd", "fee", "for any purpose with or without fee is hereby granted the software"),
     ("afl-3.0", "academic", "this academic free license the license applies to any original work"),
+    ("agpl", "gnu", "gnu org licenses agpl"),
     (
         "agpl-3.0",
         "remotely",
@@ -50,6 +51,7 @@ _WORDINGS = (
     ),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("apache-2.0", "apache", "(?:www )?apache org licenses license 2 0"),
+    ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("artistic-1.0", "semblance", "maintains some semblance of artistic control"),
     (
         "artistic-2.0",
@@ -76,8 +78,10 @@ _WORDINGS = (
     ),
     ("bsl-1.0", "organization", "to any person or organization obtaining a copy of the software"),
     ("busl-1.1", "production", "make non production use of the licensed work"),
+    ("cal-1.0", "autonomy", "the cryptographic autonomy license version 1 0"),
     ("cc0-1.0", "waived", "waived all copyright and related or neighbou?ring rights"),
     ("cddl-1.0", "opensolaris", "(?:www )?opensolaris org os licensing"),
+    ("cecill", "cecill", "governed by the cecill (?:[bc] )?license under french law"),
     ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
     ("curl", "curl", "curl (?:haxx )?se docs copyright html"),
     (
@@ -87,6 +91,8 @@ _WORDINGS = (
     ),
     ("epl-1.0", "eclipse", "(?:www )?eclipse org legal epl v10"),
     ("epl-2.0", "eclipse", "(?:www )?eclipse org legal epl (?:2 0|v20)"),
+    ("eupl", "eupl", "by the european commission subsequent versions of the eupl"),
+    ("fair", "instrument", "usage of the works is permitted provided that this instrument"),
     (
         "fsfap",
         "royalty",
@@ -97,12 +103,15 @@ _WORDINGS = (
         "unlimited",
         "gives unlimited permission to copy (?:distribute and modify|and or distribute) it",
     ),
+    ("gcc-exception", "runtime", "permissions described in the gcc runtime library exception"),
     ("gfdl", "invariant", "with (?:no|the) invariant sections"),
+    ("gfdl", "gnu", "gnu org (?:licenses|copyleft) fdl"),
     (
         "gpl",
         "verbatim",
         "everyone is permitted to copy and distribute verbatim copies of this license document",
     ),
+    ("gpl", "gnu", "gnu org (?:licenses|copyleft) gpl"),
     (
         "hpnd",
         "documentation",
@@ -115,7 +124,9 @@ _WORDINGS = (
         "distribute this software for any purpose with or without fee is hereby granted provided",
     ),
     ("json", "evil", "the software shall be used for good not evil"),
+    ("lgpl", "gnu", "gnu org (?:licenses lgpl|copyleft lesser)"),
     ("libpng", "png", "the png reference library is supplied as is"),
+    ("lppl", "lppl", "this work has the lppl maintenance status"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     (
         "mit",
@@ -127,6 +138,10 @@ _WORDINGS = (
     ("mpl-2.0", "mozilla", "mozilla org mpl 2 0"),
     ("ms-pl", "governs", "this license governs use of the accompanying software"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
+    ("ntp", "documentation", "and its documentation for any purpose with or without fee"),
+    ("odbl", "opendatacommons", "opendatacommons org licenses odbl"),
+    ("odc-by", "opendatacommons", "opendatacommons org licenses by"),
+    ("ofl", "reserved", "with reserved font names?"),
     ("ofl-1.1", "font", "to any person obtaining a copy of the font software"),
     ("ogl-uk", "sector", "contains public sector information licensed under"),
     (
@@ -134,15 +149,19 @@ _WORDINGS = (
         "openssl",
         "software developed by the openssl project for use in the openssl toolkit",
     ),
+    ("pddl", "opendatacommons", "opendatacommons org licenses pddl"),
     ("php-3.01", "php", "this product includes php software freely available from"),
     ("postgresql", "agreement", "without fee and without a written agreement is hereby granted"),
+    ("project-gutenberg", "gutenberg", "under the terms of the project gutenberg license"),
     (
         "proprietary",
         "prohibited",
         "unauthori[sz]ed (?:copying|use|reproduction) (?:[^ ]+ ){0,8}is strictly prohibited",
     ),
+    ("proprietary", "sold", "(?:software|product|application) is licensed not sold"),
     ("psf-2.0", "python", "this license agreement is between the python software foundation"),
     ("sspl-1.0", "parties", "or a modified version available to third parties as a service"),
+    ("tcl", "royalty", "no written agreement license or royalty fee is required"),
     ("unicode", "unicode", "obtaining a copy of the unicode data files"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     (
@@ -220,8 +239,11 @@ _ABBREVIATED = "afl agpl apache apsl busl cddl cecill epl eupl gfdl gpl lgpl lpp
 # Names without a version, in English and other languages.
 _NAMES = (
     ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)"),
+    ("aal", "assurance", f"attribution assurance {_LICENSE}"),
+    ("aladdin", "aladdin", f"aladdin free public {_LICENSE}"),
     ("apache", "apache", "(?:licen(?:ce|cia|za|ça) apache|apache lizenz)"),
     ("beerware", "ware", f"beer ware {_LICENSE}"),
+    ("bittorrent", "bittorrent", f"bittorrent open source {_LICENSE}"),
     ("blueoak-1.0.0", "oak", f"blue oak model {_LICENSE}"),
     ("bsd", "bsd", f"(?:bsd (?:style )?(?:{_LICENSE}d?|lizenz)|licen(?:ce|cia|za|ça) bsd)"),
     (
@@ -230,6 +252,7 @@ _NAMES = (
         f"(?:bsd 2 clause|(?:2 clause|two clause|simplified) bsd)(?: {_LICENSE})?",
     ),
     ("bsd-2-clause", "freebsd", f"freebsd {_LICENSE}"),
+    ("bsd-2-clause-patent", "patent", f"bsd (?:2 clause )?(?:plus )?patent {_LICENSE}"),
     ("bsd-3-clause", "bsd", f"(?:bsd 3 clause|(?:3|three) clause bsd)(?: {_LICENSE})?"),
     ("bsd-3-clause", "bsd", f"(?:new|modified|revised) bsd {_LICENSE}"),
     ("bsd-3-clause", "eclipse", f"eclipse distribution {_LICENSE}"),
@@ -239,12 +262,22 @@ _NAMES = (
         "bsd",
         f"(?:bsd 4 clause|(?:4 clause|four clause|original) bsd)(?: {_LICENSE})?",
     ),
+    ("bzip2", "bzip2", f"bzip2 (?:and libbzip2 )?{_LICENSE}"),
+    ("c-uda", "computational", "computational use of data agreement"),
     ("cc-pdm", "mark", "public domain mark(?: 1 0)?"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
     ("cc0-1.0", "commons", "creative commons zero"),
     ("cc0-1.0", "publicdomain", "creativecommons org publicdomain zero 1 0"),
+    ("cecill-b", "cecill", "cecill b"),
+    ("cecill-c", "cecill", "cecill c"),
+    ("classpath-exception", "classpath", "classpath exception"),
     ("commons-clause", "clause", "commons clause(?: license condition)?"),
+    ("condor", "condor", f"condor public {_LICENSE}"),
+    ("cpol", "project", f"code project open {_LICENSE}"),
     ("dl-de", "datenlizenz", "datenlizenz deutschland"),
+    ("dsl", "science", f"design science {_LICENSE}"),
+    ("entessa", "entessa", f"entessa public {_LICENSE}"),
+    ("fsl", "functional", f"functional source {_LICENSE}"),
     ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}"),
     ("gfdl", "dokumentation", "gnu lizenz für freie dokumentation"),
     (
@@ -257,19 +290,34 @@ _NAMES = (
     ("gpl", "allgemeine", "allgemeine [öÖ]ffentliche gnu lizenz"),
     ("icu", "icu", f"icu {_LICENSE}"),
     ("imagemagick", "imagemagick", f"imagemagick {_LICENSE}"),
+    ("info-zip", "zip", f"info zip {_LICENSE}"),
+    ("iodl", "italian", f"italian open data {_LICENSE}"),
+    ("ipa", "ipa", f"ipa font {_LICENSE}"),
     ("isc", "isc", f"isc {_LICENSE}d?"),
     ("lgpl", "lgpl", f"(?:gnu lgpl|lgpl {_LICENSE}d?|under the lgpl)"),
     ("libpng", "libpng", f"libpng {_LICENSE}"),
+    ("liliq", "québec", "licence libre du québec"),
+    ("llvm-exception", "llvm", "with llvm exceptions?"),
     ("miros", "miros", f"miros {_LICENSE}"),
     ("mit", "mit", f"(?:mit (?:licence|licen[cs]ed|style {_LICENSE})|licen(?:ce|cia|za|ça) mit)"),
     ("mit", "lizenz", "der mit lizenz"),
     ("mit", "expat", f"expat {_LICENSE}"),
     ("mit-0", "attribution", "mit no attribution"),
+    ("motosoto", "motosoto", f"motosoto open source {_LICENSE}"),
     ("ms-pl", "microsoft", f"microsoft public {_LICENSE}"),
     ("ms-rl", "microsoft", f"microsoft reciprocal {_LICENSE}"),
     ("ncsa", "ncsa", f"(?:university of illinois )?ncsa open source {_LICENSE}"),
+    ("ngpl", "nethack", f"nethack general public {_LICENSE}"),
+    ("nlod", "norwegian", f"norwegian {_LICENSE} for open government data"),
+    ("nokia", "nokia", f"nokia open source {_LICENSE}"),
+    ("nposl", "profit", f"non profit open software {_LICENSE}"),
+    ("o-uda", "agreement", "open use of data agreement"),
+    ("ogl-canada", "canada", f"open government {_LICENSE} canada"),
+    ("open-game", "game", f"open game {_LICENSE}"),
     ("openrail", "openrail", f"(?:creativeml |bigscience )?openrail (?:m|{_LICENSE})"),
     ("openssl", "openssl", f"openssl {_LICENSE}"),
+    ("opubl", "publication", f"open publication {_LICENSE}"),
+    ("parity", "parity", f"parity public {_LICENSE}"),
     ("polyform-noncommercial", "polyform", "polyform noncommercial"),
     ("polyform-small-business", "polyform", "polyform small business"),
     ("postgresql", "postgresql", f"postgresql {_LICENSE}"),
@@ -279,20 +327,31 @@ _NAMES = (
         "confidential",
         "(?:proprietary and confidential|confidential and proprietary)",
     ),
+    ("prosperity", "prosperity", f"prosperity public {_LICENSE}"),
     (
         "public-domain",
         "domain",
         "(?:released|placed|dedicated|put) (?:in|into|to) the public domain",
     ),
+    ("rpsl", "realnetworks", f"realnetworks public source {_LICENSE}"),
     ("ruby", "ruby", f"ruby {_LICENSE}"),
+    ("sendmail", "sendmail", f"sendmail {_LICENSE}"),
+    ("sgi-b", "sgi", f"sgi free software {_LICENSE} b"),
+    ("shl", "solderpad", f"solderpad hardware {_LICENSE}"),
+    ("sissl", "standards", f"sun industry standards source {_LICENSE}"),
     ("sleepycat", "sleepycat", f"sleepycat (?:public )?{_LICENSE}"),
+    ("tapr-ohl", "tapr", f"tapr open hardware {_LICENSE}"),
     ("unicode", "unicode", f"unicode (?:inc )?{_LICENSE}"),
     ("unlicense", "unlicense", "(?:the unlicense|unlicense org)"),
     ("vim", "vim", f"vim {_LICENSE}"),
     ("w3c", "w3c", f"w3c (?:software |document )?(?:notice and )?{_LICENSE}"),
+    ("watcom", "watcom", f"(?:sybase )?open watcom public {_LICENSE}"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("wxwindows", "wxwindows", f"wxwindows (?:library )?{_LICENSE}"),
     ("x11", "x11", f"(?:mit )?x11 {_LICENSE}"),
+    ("xfree86", "xfree86", f"xfree86 (?:1 1 )?{_LICENSE}"),
+    ("ypl", "yahoo", f"yahoo public {_LICENSE}"),
+    ("zimbra", "zimbra", f"zimbra public {_LICENSE}"),
     ("zlib", "zlib", f"zlib (?:libpng )?{_LICENSE}"),
 )
 

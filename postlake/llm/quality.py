@@ -79,7 +79,7 @@ RULES = (
     Rule("capitals", lambda m: m.matches(r"\p{Lu}") > 0.4 * m.word_chars),
     Rule("digits", lambda m: m.matches("[0-9]") > 0.5 * m.word_chars),
     Rule("exclamations", lambda m: m.matches("!") > 0.5 * m.n_words),
-    Rule("undecodable", lambda m: m.matches(r"[\x00-\x08�]") > 0.1 * m.n_words),
+    Rule("undecodable", lambda m: m.matches(r"[\x00-\x08\ufffd]") > 0.1 * m.n_words),
     Rule("bullet_list", lambda m: m.share_of_lines(r"^\s*[-*•‣▪]\s") > 0.9),
     Rule("cut_off_lines", lambda m: m.matches(r"(?m)[.…](?<=\.\.\.|…)$") > 0.5 * F.size(m.lines)),
     Rule("placeholder", lambda m: m.text.rlike("[Ll]orem [Ii]psum")),

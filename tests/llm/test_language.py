@@ -65,7 +65,7 @@ def test_odd_rows(spark, model):
             ("bb", True) if row.text == text else ("und", False)
         )
 
-    found = by_id(identify_language(documents(spark, ["12 + 3 ́", "漢"]), model))
+    found = by_id(identify_language(documents(spark, ["12 + 3 \u0301", "漢"]), model))
     assert [row.lang_pred in LANGUAGES for row in found] == [False, True]
 
 

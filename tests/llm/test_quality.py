@@ -27,7 +27,7 @@ JUNK = {
     "capitals": GOOD.upper(),
     "digits": " ".join(f"n{7919 * n}" for n in range(1, 30)),
     "exclamations": GOOD.replace(" ", "! "),
-    "undecodable": GOOD.replace("a", "�"),
+    "undecodable": GOOD.replace("a", "\ufffd"),
     "bullet_list": "- " + GOOD.replace(". ", "\n- "),
     "cut_off_lines": GOOD.replace(". ", "...\n"),
     "placeholder": f"Lorem ipsum {GOOD}",
