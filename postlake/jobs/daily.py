@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from postlake.jobs.extract import run_extract
 from postlake.jobs.handover import curate_landed
 from postlake.jobs.load import publish, stage
+from postlake.jobs.transform import CuratedBatch
+from postlake.runtime.state import SavedState
 from postlake.sources.export import batch_dates
 from postlake.sources.lake import Lake
 
@@ -32,9 +35,16 @@ class BatchOutcome:
 
 def batch_history(lake: Lake) -> dict[dt.date, BatchOutcome]:
     """The latest recorded outcome of every batch date that the job has finished."""
-    saved = lake.warehouse.post_table.note().get("batches", [])
-    outcomes = (BatchOutcome(**each | {"ds": dt.date.fromisoformat(each["ds"])}) for each in saved)
-    return {outcome.ds: outcome for outcome in outcomes}
+    return _restored(BatchOutcome, lake.warehouse.post_table.note().get("batches", []))
+
+
+def _restored(kind: type, saved: Sequence[dict[str, Any]]) -> dict[dt.date, Any]:
+    records = (kind(**each | {"ds": dt.date.fromisoformat(each["ds"])}) for each in saved)
+    return {record.ds: record for record in records}
+
+
+def _progress(lake: Lake) -> SavedState:
+    return SavedState.load(lake.spark, f"{lake.root}/progress")
 
 
 def _run_days(
@@ -43,10 +53,20 @@ def _run_days(
     lake: Lake,
     days: Sequence[dt.date],
     run_date: dt.date,
+    resume: bool = False,
 ) -> list[BatchOutcome]:
-    """Take ``days`` through the three stages together. Only paths and counts pass between them."""
-    manifest = run_extract(sightings.where(F.col("ds").isin(list(days))), requests, lake.raw)
-    curated = curate_landed(manifest, lake, run_date)
+    """Take ``days`` through the three stages together. Only paths and counts pass between them.
+
+    With ``resume``, those that a stopped run curated but did not load go straight to the load.
+    """
+    progress = _progress(lake)
+    saved = _restored(CuratedBatch, progress.value.get("curated", []) if resume else [])
+    ready = {day: saved[day] for day in days if day in saved and lake.curated.is_complete(day)}
+    if fresh := [day for day in days if day not in ready]:
+        manifest = run_extract(sightings.where(F.col("ds").isin(fresh)), requests, lake.raw)
+        ready |= {batch.ds: batch for batch in curate_landed(manifest, lake, run_date)}
+    curated = [ready[day] for day in sorted(ready)]
+    progress.update({"curated": list(map(asdict, curated))})
     staging = stage(lake.curated, [batch.ds for batch in curated])
 
     outcomes = {day: BatchOutcome(day, "empty") for day in days}
@@ -56,6 +76,7 @@ def _run_days(
         )
     history = batch_history(lake) | outcomes
     publish(lake.warehouse, staging, {"batches": list(map(asdict, history.values()))})
+    _progress(lake).update({"curated": []})
     for outcome in outcomes.values():
         log.log(logging.INFO if outcome.status == "loaded" else logging.WARNING, "%s", outcome)
     return list(outcomes.values())
@@ -94,13 +115,14 @@ def run_backfill(
     """
     lake = Lake(sightings.sparkSession, lake_root)
     outcomes = batch_history(lake)
-    in_range = F.col("ds").between(first or dt.date.min, last or dt.date.max)
+    in_range = F.col("ds").between(first or F.col("ds"), last or F.col("ds"))
     served = batch_dates(sightings.where(in_range))
     final = ("loaded",) if retry_rejected else ("loaded", "rejected")
     pending = [day for day in served if day not in outcomes or outcomes[day].status not in final]
     for start in range(0, len(pending), days_per_commit):
         days = pending[start : start + days_per_commit]
-        outcomes |= zip(days, _run_days(sightings, requests, lake, days, run_date), strict=True)
+        ended = _run_days(sightings, requests, lake, days, run_date, resume=True)
+        outcomes |= zip(days, ended, strict=True)
     first = first or min(served, default=dt.date.max)
     last = last or max(served, default=dt.date.min)
     calendar = (first + dt.timedelta(days=offset) for offset in range((last - first).days + 1))

@@ -14,12 +14,13 @@ TILE_ITEMS = 64
 def _tiles(sets: DataFrame, items: Column) -> DataFrame:
     """Cut each set's triangle of pairs into square tiles, and count equal tiles as one.
 
-    ``right`` is null for a tile on the diagonal, which pairs ``left`` with itself.
+    ``right`` is null for a tile on the diagonal, which pairs ``left`` with itself. A set that fits
+    in one tile is that tile, and is not shuffled.
     """
     length, step = F.size("items"), F.lit(TILE_ITEMS)
-    return (
-        sets.select(F.explode(F.array(F.sort_array(F.array_distinct(items)))).alias("items"))
-        .where(length > 0)
+    ordered = sets.select(F.explode(F.array(F.sort_array(F.array_distinct(items)))).alias("items"))
+    spread = (
+        ordered.where(length > step)
         .withColumn("row", F.explode(F.sequence(F.lit(1), length, step)))
         .withColumn("column", F.explode(F.sequence("row", length, step)))
         .groupBy(
@@ -28,6 +29,7 @@ def _tiles(sets: DataFrame, items: Column) -> DataFrame:
         )
         .agg(F.count("*").alias("sets"))
     )
+    return spread.union(ordered.where(length <= step).select("items", F.lit(None), F.lit(1)))
 
 
 def co_occurrences(sets: DataFrame, items: Column, min_sets: int = 1) -> DataFrame:
@@ -36,9 +38,9 @@ def co_occurrences(sets: DataFrame, items: Column, min_sets: int = 1) -> DataFra
     ``items`` is an array per row. The result has ``item_a`` < ``item_b``, the number of sets that
     hold ``both``, and ``sets_a`` and ``sets_b`` that hold each.
 
-    Nothing is joined to itself. Equal sets are counted once with a weight, a large set is spread
-    over many tasks as tiles of bounded size, and pairs are summed in the task that forms them. An
-    item paired with itself gives its own count in the same pass.
+    Nothing is joined to itself. A large set is spread over many tasks as tiles of bounded size, and
+    pairs are summed in the task that forms them. An item paired with itself gives its own count in
+    the same pass.
     """
     partners = F.coalesce("right", F.slice("left", F.col("offset") + 1, TILE_ITEMS))
     counts = materialize(
