@@ -46,6 +46,28 @@ class CuratedBatch:
         return "curated" if self.path else "empty"
 
 
+class _Tally:
+    """Counts each day's ``lines`` while a write reads them."""
+
+    def __init__(self, lines: DataFrame, days: Sequence[dt.date]) -> None:
+        self._plain, self._days, self._observation = lines, days, Observation()
+        self._by_day = [F.count_if(F.col("ds") == day).alias(str(day)) for day in days]
+        first_of_task = F.monotonically_increasing_id() % 2**33 == 0
+        marked = lines.withColumn("task", F.when(first_of_task, F.spark_partition_id()))
+        reruns = (F.count("task") - F.size(F.collect_set("task"))).alias("reruns")
+        self.lines = marked.observe(self._observation, reruns, *self._by_day).drop("task")
+
+    def counts(self, any_written: bool) -> dict[dt.date, int]:
+        """The counts, once the write is done.
+
+        They are taken again if a task was rerun and so counted twice, or if nothing was written:
+        Spark then discards the stage, and with it what was observed there.
+        """
+        sound = any_written and not self._observation.get["reruns"]
+        found = self._observation.get if sound else self._plain.agg(*self._by_day).first()
+        return {day: found[str(day)] for day in self._days}
+
+
 def run_transform(
     spark: SparkSession,
     input_paths: Sequence[str],
@@ -76,14 +98,13 @@ def run_transform(
     zone = CuratedZone(spark, output_path)
     outcomes = {day: CuratedBatch(day, 0, 0, None) for day in landed}
     for group in zone.write_groups(days):
-        own, read = lines.where(F.col("ds").isin(group)), Observation()
-        by_day = [F.count_if(F.col("ds") == day).alias(str(day)) for day in group]
-        posts = records(parse_lines(own.observe(read, *by_day), community_field), "ds")
+        own = lines.where(F.col("ds").isin(group))
+        tally = _Tally(own, group)
+        posts = records(parse_lines(tally.lines, community_field), "ds")
         kept = zone.replace_days(curate(posts, run_date), group)
-        # Spark discards a stage that passes nothing on, and with it what was observed there.
-        raw = read.get if any(kept.values()) else own.agg(*by_day).first()
+        raw = tally.counts(any_written=any(kept.values()))
         for day in group:
-            outcomes[day] = CuratedBatch(day, raw[str(day)], kept[day], zone.path(day))
+            outcomes[day] = CuratedBatch(day, raw[day], kept[day], zone.path(day))
 
     batches = list(outcomes.values())
     save_report(spark, f"{zone.root}_reports", (asdict(b) | {"status": b.status} for b in batches))
