@@ -87,10 +87,16 @@ RULES = (
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window of :data:`WINDOW_WORDS` words that occurs more than once."""
+    """How many words lie in a window of :data:`WINDOW_WORDS` words that occurs more than once.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
+    Windows are spelt out and sorted only if two of them hash alike, which in most texts none do.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(WINDOW_WORDS)]
+
+    def spelt_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -105,13 +111,12 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_twice, let(let(F.sort_array(numbered), repeated_starts), covered))
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, count)), F.lit(0))
+    every = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    hashes = F.array_distinct(F.transform(every, lambda start: F.xxhash64(*window(start))))
+    distinct = F.size(hashes) > F.size(words) - WINDOW_WORDS
+    ordered = F.sort_array(F.transform(every, spelt_out))
+    count = let(let(ordered, repeated_starts), covered)
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).when(distinct, 0).otherwise(count)
 
 
 def _measured(body: Callable[[Measures], Column]) -> Column:
