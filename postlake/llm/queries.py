@@ -250,3 +250,17 @@ def sentence_span_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     shortened = remove_repeated_spans(Corpus(spark, sf_dir).documents)
     n_removed = F.size("removed_spans").cast("long").alias("n_removed_spans")
     return shortened.select("doc_id", "text", n_removed, "removed_chars")
+
+
+ALL = (
+    quality_verdicts,
+    near_duplicate_classes,
+    sentence_span_dedup,
+    benchmark_leaks,
+    pii_surrogates,
+    language_id,
+    toxicity_scores,
+    license_scan,
+    mixture_rates,
+    warc_captures,
+)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postlake.llm import queries
+from postlake.llm.__main__ import main
 from tests.llm.corpora import (
     DOCUMENT,
     assert_extras_kept,
@@ -32,17 +33,7 @@ AWKWARD_TEXTS = [
 ]
 AWKWARD_HTML = [None, "", "é" * 49, "é" * 49, "é" * 50, "é" * 50, "x" * 99, "x" * 99, "é" * 50]
 
-PER_DOCUMENT = [
-    queries.pii_surrogates,
-    queries.license_scan,
-    queries.mixture_rates,
-    queries.language_id,
-    queries.benchmark_leaks,
-    queries.near_duplicate_classes,
-    queries.toxicity_scores,
-    queries.quality_verdicts,
-    queries.sentence_span_dedup,
-]
+PER_DOCUMENT = [query for query in queries.ALL if query is not queries.warc_captures]
 STATED = [
     (queries.warc_captures, queries.ARCHIVED_PAGES_SQL),
     (queries.license_scan, queries.LICENSE_FAMILY_PLACES_SQL),
@@ -95,7 +86,7 @@ def test_every_awkward_document_gets_one_row(spark, awkward_dir, query):
     assert ids == list(range(len(AWKWARD_TEXTS)))
 
 
-@pytest.mark.parametrize("query", [*PER_DOCUMENT, queries.warc_captures, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.ALL, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -144,3 +135,26 @@ def test_the_pipeline_balances_the_languages_of_the_sample(spark, corpus):
     assert [count / sum(tokens.values()) for count in tokens.values()] == pytest.approx(
         [0.25] * 4, abs=0.05
     )
+
+
+def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):
+    main(["benchmark_leaks", awkward_dir, f"{tmp_path}/leaks"], spark)
+    leaking = spark.read.parquet(f"{tmp_path}/leaks").where("contaminated")
+    assert leaking.select("doc_id", "items").collect() == [(8, "1")]
+
+
+def test_predictions_ignore_held_out_labels_and_the_columns_beside_the_text(
+    spark, corpus, tmp_path
+):
+    def in_fold(fold, folds):
+        return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+    masked = {"lang": F.when(~in_fold(0, 5), F.col("lang")), "source": F.lit("elsewhere")}
+    corpus.documents.withColumns(masked).write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = F.when(in_fold(2, 4), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = spark.read.parquet(f"{corpus.folder}/labels.parquet")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+
+    for query in (queries.language_id, queries.toxicity_scores):
+        before, after = (by_id(query(spark, folder)) for folder in (corpus.folder, str(tmp_path)))
+        assert [row.score for row in after] == pytest.approx([row.score for row in before])
