@@ -24,8 +24,8 @@ from postlake.llm.texts import (
     MARK,
     Texts,
     map_texts,
+    prepare_workers,
     records,
-    supply_library,
     text_portions,
     valid_text,
 )
@@ -145,7 +145,7 @@ def train_language_model(
     characters, shared evenly among the languages. That bounds its size. It keeps every word and
     n-gram of the sample.
     """
-    supply_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     examples = labelled.select(F.col("lang").alias("label"), "text")
     sample = training_sample(examples, max_rows, max_chars).select("label", valid_text())
     counts = sample.mapInArrow(_count_features, "label string, size byte, key long, count long")

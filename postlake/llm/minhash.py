@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from postlake.llm.arrays import RollingHash, bounds_of, expand, mix
-from postlake.llm.texts import VISIBLE, Texts, Words, records
+from postlake.llm.texts import VISIBLE, Texts, Words, records, text_portions
 
 SKETCH = "struct<digest: binary, words: long, signature: binary>"
 
@@ -117,8 +117,12 @@ class Similarity:
 class ShingleSets:
     """The sets of shingles of some texts, for exact comparison."""
 
-    def __init__(self, texts: Texts, similarity: Similarity) -> None:
-        rows, hashes = similarity.shingles(texts.words(VISIBLE))
+    def __init__(self, texts: pa.ChunkedArray, similarity: Similarity) -> None:
+        found = []
+        for some, portion in text_portions(texts):
+            rows, hashes = similarity.shingles(portion.words(VISIBLE))
+            found.append((rows + some.start, hashes))
+        rows, hashes = map(np.concatenate, zip(*found))
         distinct, numbers = np.unique(hashes, return_inverse=True)
         entries = np.sort(rows * len(distinct) + numbers)
         rows, self._shingles = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(distinct))

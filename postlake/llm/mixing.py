@@ -33,8 +33,8 @@ from postlake.llm.texts import (
     Texts,
     lists,
     map_texts,
+    prepare_workers,
     records,
-    supply_library,
     text_portions,
     valid_text,
 )
@@ -98,7 +98,7 @@ def _count_features(
 
 def train_domain_model(labelled: DataFrame) -> DomainModel:
     """Learn from every row of ``text`` and ``domain`` in which neither is null."""
-    supply_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     examples = labelled.select(F.col("domain").cast("string"), valid_text()).dropna()
     domains = sorted(
         row.domain for row in examples.select("domain").distinct().take(MAX_DOMAINS + 1)

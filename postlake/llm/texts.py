@@ -30,6 +30,11 @@ VISIBLE = ALPHANUMERIC | OTHER
 # Working arrays take some tens of bytes per character. At this size they stay in the CPU's cache.
 PORTION_BYTES = 1 << 18
 
+# Ten thousand texts, Spark's usual batch, are held several times over by the JVM and by the worker,
+# and neither gives that memory back.
+BATCH_BYTES = 1 << 21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # No letter or digit has a code point from here on.
 _CODE_POINTS = 0x34000
 
@@ -117,7 +122,7 @@ def map_texts(spark: SparkSession, function: Callable[[Texts], pa.Array], data_t
     def apply(strings: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts) for _, texts in text_portions(strings)])
 
-    supply_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(apply, data_type)(valid_text())
 
 
@@ -129,8 +134,13 @@ def _sources(folder, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, even where it is not installed.
+
+    Unless the session has its own bound on the size of Arrow batches, it also gets one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()

@@ -13,7 +13,6 @@ import pyarrow as pa
 
 from postlake.llm.arrays import expand, portions
 from postlake.llm.minhash import ShingleSets, Similarity
-from postlake.llm.texts import Texts
 
 TILE = ["bucket", "low", "high"]
 
@@ -80,7 +79,7 @@ def _verified(batches: Batches, similarity: Similarity) -> Iterator[tuple]:
     """Rows of tiles, with the left rows, right rows and similarities of their links."""
     for rows in _whole_tiles(batches):
         left, right = _candidates(rows, similarity)
-        jaccard = ShingleSets(Texts(rows["text"].to_pylist()), similarity).jaccard(left, right)
+        jaccard = ShingleSets(rows["text"], similarity).jaccard(left, right)
         linked = jaccard >= similarity.threshold
         yield rows, left[linked], right[linked], jaccard[linked]
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlake.llm.columns import with_lookup
-from postlake.llm.texts import supply_library
+from postlake.llm.texts import prepare_workers
 from postlake.runtime import files
 from postlake.runtime.scratch import materialize
 
@@ -133,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: dt.datetime | Non
     largest. Repeated rows are written again under the same record ids, and assemble to one capture.
     """
     spark = pages.sparkSession
-    supply_library(spark)
+    prepare_workers(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     hashed = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload)
     hashed = hashed.withColumn("digest", F.sha2("payload", 256))
@@ -241,7 +241,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     A compressed file of any size is streamed by one task. An uncompressed one is held in memory.
     """
-    supply_library(spark)
+    prepare_workers(spark)
 
     def contents(pattern: str, **options: object) -> DataFrame:
         lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
