@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,11 @@ from postlake.sources.keyed_table import KeyedTable
 from postlake.sources.raw_zone import FOLDERS, RawZone
 
 _FOLDER = struct(path=STRING, contents=LONG)
+_LINE = struct(payload=STRING)
 _POST_COLUMNS = [name for name in RAW_POST.names if name not in FOLDERS]
 _SQL_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
-_PARTITIONS_PER_STATEMENT = 1_000
+_FOLDERS_PER_SCAN = 50_000
+_FOLDERS_PER_STATEMENT = 1_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,13 @@ class Field:
         return "mixed" if len(self.types) > 1 else "".join(self.types) or "null"
 
 
+def _paths(folders: DataFrame, at_once: int) -> Iterator[list[str]]:
+    """The folders' paths, so many at a time."""
+    paths = (row.path for row in folders.select("path").toLocalIterator())
+    while some := list(itertools.islice(paths, at_once)):
+        yield some
+
+
 def _with_discoveries(fields: Sequence[Field], lines: DataFrame, crawl: int) -> list[Field]:
     """``fields`` and all that the records among ``lines`` add to them."""
     known = {field.name: field for field in fields}
@@ -108,11 +117,13 @@ class RawCatalog:
         note = {"location": files.qualified(self.spark, zone.root), "crawls": max(crawls, 1)}
         with self._folders.upserting(fresh, note) as found:
             if found.count:
-                paths = [row.path for row in found.rows.collect()]
-                lines = files.read_folders(self.spark, None, paths, "text", struct(payload=STRING))
-                fields = _with_discoveries(self.fields(), lines, crawls + 1)
+                fields = self.fields()
+                for paths in _paths(found.rows, _FOLDERS_PER_SCAN):
+                    lines = files.read_folders(self.spark, None, paths, "text", _LINE)
+                    fields = _with_discoveries(fields, lines, crawls + 1)
                 note |= {"crawls": crawls + 1, "fields": list(map(asdict, fields))}
                 note["subfolders"] = zone.levels()[len(FOLDERS) :]
+                note["renamed"] = zone.renamed_communities()
         return found.count
 
     def register(self) -> DataFrame:
@@ -126,13 +137,14 @@ class RawCatalog:
         )
 
         def partition(path: str) -> str:
-            names = (name.rpartition("=")[2] for name in path.split("/")[-len(levels) :])
+            folders = (name.rpartition("=")[2] for name in path.split("/")[-len(levels) :])
+            names = (saved["renamed"].get(folder, folder) for folder in folders)
             values = (f"{quoted(level)}={literal(name)}" for level, name in zip(levels, names))
             return f"PARTITION ({', '.join(values)}) LOCATION {literal(path)}"
 
-        partitions = (partition(row.path) for row in self._folders.read().toLocalIterator())
-        while some := " ".join(itertools.islice(partitions, _PARTITIONS_PER_STATEMENT)):
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {some}")
+        for paths in _paths(self._folders.read(), _FOLDERS_PER_STATEMENT):
+            partitions = " ".join(map(partition, paths))
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} AS {_records_query(table, self.fields())}"
         )

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,12 @@ def day_path(root: str, day: dt.date) -> str:
     return f"{root}/year={day.year:04}/month={day.month:02}/day={day.day:02}"
 
 
+def folder_name(name: Column) -> Column:
+    """A name as it is or, if no folder can have it, as when it is very long, a digest of it."""
+    digest = F.concat(F.lit("sha256-"), F.sha2(name, 256))
+    return F.when(name.rlike(r"\A\w{1,200}\z"), name).otherwise(digest)
+
+
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for reading or writing a partitioned zone, where the cost is per folder.
 

@@ -23,8 +23,6 @@ _FILE_SCHEMA = struct(CURATED_POST, full_community=STRING, **dict.fromkeys(DAY_F
 # The marker that Spark itself leaves in a folder that it has finished.
 _COMPLETE = "_SUCCESS"
 
-_FOLDER_NAME = r"\A\w{1,200}\z"
-
 _FEW_DAYS = 31
 # Spark would start a listing job for each day; for a few narrow days that costs more than it saves.
 _FEW_DAYS_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 128}
@@ -88,8 +86,8 @@ class CuratedZone:
 
     def _placed(self, posts: DataFrame) -> DataFrame:
         if "community" in self.split_by:
-            full = F.when(~F.col("community").rlike(_FOLDER_NAME), F.col("community"))
-            folder = F.coalesce(F.concat(F.lit("sha256-"), F.sha2(full, 256)), "community")
+            folder = files.folder_name(F.col("community"))
+            full = F.nullif("community", folder)
             posts = posts.withColumns({"full_community": full, "community": folder})
         return files.by_folder(posts, "ds", *self.split_by)
 

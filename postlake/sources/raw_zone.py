@@ -1,7 +1,8 @@
 """The raw zone: JSON Lines under ``community=<name>/year=<yyyy>/month=<MM>/day=<dd>``.
 
 A zone that another collector filled, with a bare ``<name>`` for a community's folder, can be read
-as well.
+as well. A community that no folder can be named after gets a digest, and its name is kept under
+``_names``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -17,6 +18,7 @@ from postlake.functions.json_text import encode_json
 from postlake.functions.times import date_partitions, day_folder, partition_date
 from postlake.runtime import files
 from postlake.runtime.files import DAY_FOLDERS
+from postlake.runtime.state import SavedState
 from postlake.schemas import LONG, RAW_POST, STRING, TIMESTAMP, struct
 
 FOLDERS = ["community", *DAY_FOLDERS]
@@ -25,6 +27,19 @@ _FILE = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=Bin
 _BELOW_ROOT = re.compile(r"/(community=[^/]*|[^/]+/year=\d+)(/.*)?\Z")
 
 
+def _saved_names(spark: SparkSession, root: str) -> SavedState:
+    return SavedState.load(spark, f"{root}/_names")
+
+
+def _community(spark: SparkSession, root: str) -> Column:
+    """The community that the folder in the column ``community`` stands for."""
+    folder, names = F.col("community"), _saved_names(spark, root).value
+    if not names:
+        return folder
+    known = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(F.try_element_at(known, folder), folder)
+
+
 def _with_folders(
     spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType
 ) -> DataFrame:
@@ -32,14 +47,15 @@ def _with_folders(
     roots = {_BELOW_ROOT.sub("", path) for path in paths if _BELOW_ROOT.search(path)}
     if len(roots) > 1:
         raise ValueError(f"expected paths of one raw zone, got paths of {sorted(roots)}")
-    rows = files.read_folders(spark, roots.pop() if roots else None, paths, file_format, schema)
+    root = roots.pop() if roots else None
+    rows = files.read_folders(spark, root, paths, file_format, schema)
     file = F.col("_metadata.file_path") if paths else F.lit("")
     if "day" not in rows.columns:
         community, ds = F.lit(None).cast("string"), F.lit(None).cast("date")
     elif "community" not in rows.columns:
         community, ds = F.regexp_extract(file, r".*/([^/]+)/year=", 1), partition_date()
     else:
-        community, ds = F.col("community"), partition_date()
+        community, ds = _community(spark, root or paths[0]), partition_date()
     return rows.withColumns({"community": community, "ds": ds, "file": file})
 
 
@@ -72,11 +88,20 @@ class RawZone:
         Only the folders that get lines are replaced. Each is written by one task, or by several
         if it is large.
         """
-        folders = [*FOLDERS, *subfolders]
+        folders, renamed = [*FOLDERS, *subfolders], Observation()
+        name, folder = F.col("community"), files.folder_name(F.col("community"))
         placed = lines.withColumns(date_partitions(F.col("ds"))).select("payload", *folders)
-        gathered = files.by_folder(placed, *FOLDERS)
+        gathered = (
+            files.by_folder(placed, *FOLDERS)
+            .observe(
+                renamed, F.collect_set(F.when(folder != name, F.array(folder, name))).alias("all")
+            )
+            .withColumn("community", folder)
+        )
         with files.many_folders(lines.sparkSession):
             files.replacing_folders(gathered, self.root).partitionBy(folders).text(self.root)
+        if names := dict(renamed.get["all"]):
+            _saved_names(self.spark, self.root).update(names)
 
     def land(self, posts: DataFrame, *subfolders: str) -> None:
         """Write raw posts with a ``ds``, replacing exactly the community days that they cover."""
@@ -84,9 +109,8 @@ class RawZone:
 
     def manifest(self, rows: DataFrame) -> DataFrame:
         """The ``path`` and ``record_count`` of each ``community`` and ``ds`` among ``rows``."""
-        path = F.format_string(
-            "%s/community=%s/%s", F.lit(self.root), "community", day_folder(F.col("ds"))
-        )
+        folders = files.folder_name(F.col("community")), day_folder(F.col("ds"))
+        path = F.format_string("%s/community=%s/%s", F.lit(self.root), *folders)
         counts = rows.groupBy("community", "ds").agg(F.count("*").alias("record_count"))
         return counts.select("community", "ds", path.alias("path"), "record_count")
 
@@ -109,8 +133,13 @@ class RawZone:
         schema = struct(RAW_POST, **dict.fromkeys(DAY_FOLDERS, STRING))
         paths = self._everything()
         posts = files.read_folders(self.spark, self.root, paths, "json", schema, mode="FAILFAST")
+        posts = posts.withColumn("community", _community(self.spark, self.root))
         return posts.select(partition_date().alias("ds"), *RAW_POST.names)
 
+    def renamed_communities(self) -> dict[str, str]:
+        """The communities whose folders are named by a digest, by that digest."""
+        return _saved_names(self.spark, self.root).value
+
     def levels(self) -> list[str | None]:
         """What each level of folders is named for, from the top; None for one of bare names."""
         levels, folder = [], self.root

@@ -14,7 +14,7 @@ from postlake.runtime import files
 from postlake.schemas import DATE, RAW_LINE, RAW_POST, struct
 from postlake.sources.curated_zone import CuratedZone
 from postlake.sources.lake import Lake
-from postlake.sources.raw_zone import RawZone
+from postlake.sources.raw_zone import RawZone, read_lines
 from tests.rows import RUN_DATE, data_files, day, frame, line, post, raw_post, values
 
 
@@ -211,6 +211,18 @@ def test_a_community_that_no_folder_can_be_named_after_is_curated_unchanged(spar
     assert values(reports, "status", "raw_count", "curated_count") == 2 * [("curated", 4, 4)]
 
 
+def test_a_very_long_community_can_be_landed_and_crawled(spark, lake, posts):
+    names = ["cats", "c" * 300]
+    landed = posts(*(post("a", community=name) for name in names))
+    lake.raw.land(landed)
+    catalog = RawCatalog(spark, lake.root, "long_named")
+    catalog.crawl(lake.raw)
+
+    listed = read_lines(spark, values(lake.raw.manifest(landed), "path"))
+    for rows in (lake.raw.posts(), lake.raw.lines(), listed, catalog.register()):
+        assert values(rows, "community") == names
+
+
 def test_curating_reads_the_raw_text_once(spark, lake):
     def bytes_read():
         system = spark._jvm.org.apache.hadoop.fs.FileSystem
