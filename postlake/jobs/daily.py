@@ -57,7 +57,8 @@ def _run_days(
 ) -> list[BatchOutcome]:
     """Take ``days`` through the three stages together. Only paths and counts pass between them.
 
-    With ``resume``, those that a stopped run curated but did not load go straight to the load.
+    With ``resume``, those that a stopped run curated but did not load go straight to the load,
+    and rows that later days have loaded already stay.
     """
     progress = _progress(lake)
     saved = _restored(CuratedBatch, progress.value.get("curated", []) if resume else [])
@@ -74,8 +75,10 @@ def _run_days(
         outcomes[batch.ds] = BatchOutcome(
             batch.ds, check.status, batch.raw_count, batch.curated_count, check.misfits
         )
-    history = batch_history(lake) | outcomes
-    publish(lake.warehouse, staging, {"batches": list(map(asdict, history.values()))})
+    history = batch_history(lake)
+    later = [day for day, past in history.items() if past.status == "loaded" and day > days[0]]
+    note = {"batches": list(map(asdict, (history | outcomes).values()))}
+    publish(lake.warehouse, staging, note, later if resume else [])
     _progress(lake).update({"curated": []})
     for outcome in outcomes.values():
         log.log(logging.INFO if outcome.status == "loaded" else logging.WARNING, "%s", outcome)
@@ -109,9 +112,10 @@ def run_backfill(
     None stands for the source's own first or last date. A day that was empty is never done, since
     its data may have arrived since; a rejected one is, unless ``retry_rejected`` is set.
 
-    The result is that of one :func:`run_day` after another, but ``days_per_commit`` days share each
-    Spark job. Their outcomes are published in the same step as their rows, so a run that follows a
-    stop neither loses nor repeats a batch. Returns the outcomes of the whole range.
+    The result is that of one :func:`run_day` after another in date order, even where a day's data
+    came late, but ``days_per_commit`` days share each Spark job. Their outcomes are published in
+    the same step as their rows, so a run that follows a stop neither loses nor repeats a batch.
+    Returns the outcomes of the whole range.
     """
     lake = Lake(sightings.sparkSession, lake_root)
     outcomes = batch_history(lake)

@@ -91,13 +91,9 @@ class RawZone:
         folders, renamed = [*FOLDERS, *subfolders], Observation()
         name, folder = F.col("community"), files.folder_name(F.col("community"))
         placed = lines.withColumns(date_partitions(F.col("ds"))).select("payload", *folders)
-        gathered = (
-            files.by_folder(placed, *FOLDERS)
-            .observe(
-                renamed, F.collect_set(F.when(folder != name, F.array(folder, name))).alias("all")
-            )
-            .withColumn("community", folder)
-        )
+        digests = F.collect_set(F.when(folder != name, F.array(folder, name))).alias("all")
+        gathered = files.by_folder(placed, *FOLDERS).observe(renamed, digests)
+        gathered = gathered.withColumn("community", folder)
         with files.many_folders(lines.sparkSession):
             files.replacing_folders(gathered, self.root).partitionBy(folders).text(self.root)
         if names := dict(renamed.get["all"]):
