@@ -21,14 +21,14 @@ from postlake.runtime.state import SavedState
 from postlake.schemas import DATE, LONG, STRING, struct
 from postlake.sources.raw_zone import RawZone
 
-_LINE = struct(community=STRING, ds=DATE, payload=STRING, file=STRING)
-_FILE = struct(file=STRING, lines=LONG)
+_LINE = struct(community=STRING, ds=DATE, payload=STRING, file=STRING, version=LONG)
+_FILE = struct(file=STRING, version=LONG)
 
 
 def _file_totals(lines: DataFrame) -> DataFrame:
     """Each file's number of lines, and a checksum of them that ignores their order."""
     checksum = F.sum(F.xxhash64("community", "ds", "payload").cast("decimal(38, 0)"))
-    return lines.groupBy("file").agg(F.count("*").alias("lines"), checksum.alias("checksum"))
+    return lines.groupBy(_FILE.names).agg(F.count("*").alias("lines"), checksum.alias("checksum"))
 
 
 class RawArchive:
@@ -46,16 +46,19 @@ class RawArchive:
 
     def lines(self) -> DataFrame:
         """Every archived line, with the ``community`` and ``ds`` of its original folder."""
-        return self._read("lines", _LINE).drop("file")
-
-    def retired_files(self) -> DataFrame:
-        """Each raw ``file`` whose ``lines`` are safely archived, and which may thus be expired."""
-        return self._read("files", _FILE)
+        return self._read("lines", _LINE).drop(*_FILE.names)
 
     def live_lines(self, zone: RawZone) -> DataFrame:
-        """The lines of the zone's other files, each with its ``file``."""
-        retired, count = self.retired_files(), sum(self._state().value.values())
-        return lookup_join(zone.lines("file"), retired, ["file"], "left_anti", lookup_rows=count)
+        """The lines of the zone's files that are not archived, with ``file`` and ``version``."""
+        return self._against_retired(zone.lines(*_FILE.names), "left_anti")
+
+    def retired_files(self, zone: RawZone) -> DataFrame:
+        """The ``path`` of each file in the zone that is archived as it stands, and may expire."""
+        return self._against_retired(zone.listing(), "left_semi").select("path")
+
+    def _against_retired(self, rows: DataFrame, how: str) -> DataFrame:
+        retired, count = self._read("files", _FILE), sum(self._state().value.values())
+        return lookup_join(rows, retired, _FILE.names, how, lookup_rows=count)
 
     def add(self, lines: DataFrame) -> int:
         """Write ``lines``, verify them, and only then publish them; return how many they are."""

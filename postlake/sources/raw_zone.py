@@ -43,36 +43,43 @@ def _community(spark: SparkSession, root: str) -> Column:
 def _with_folders(
     spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType
 ) -> DataFrame:
-    """Read ``paths``, adding each row's ``file`` and its folder's ``community`` and ``ds``."""
+    """Read ``paths``, adding each row's ``file`` and its folder's ``community`` and ``ds``.
+
+    ``version`` tells a file from a later one of the same name.
+    """
     roots = {_BELOW_ROOT.sub("", path) for path in paths if _BELOW_ROOT.search(path)}
     if len(roots) > 1:
         raise ValueError(f"expected paths of one raw zone, got paths of {sorted(roots)}")
     root = roots.pop() if roots else None
     rows = files.read_folders(spark, root, paths, file_format, schema)
-    file = F.col("_metadata.file_path") if paths else F.lit("")
+    file, size, modified = (
+        F.col(f"_metadata.file_{name}") if paths else F.lit("")
+        for name in ("path", "size", "modification_time")
+    )
     if "day" not in rows.columns:
         community, ds = F.lit(None).cast("string"), F.lit(None).cast("date")
     elif "community" not in rows.columns:
         community, ds = F.regexp_extract(file, r".*/([^/]+)/year=", 1), partition_date()
     else:
         community, ds = _community(spark, root or paths[0]), partition_date()
-    return rows.withColumns({"community": community, "ds": ds, "file": file})
+    version = F.xxhash64(file, size, modified)
+    return rows.withColumns({"community": community, "ds": ds, "file": file, "version": version})
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], *more: str) -> DataFrame:
     """The ``payload`` of every line under ``paths``, with its folder's ``community`` and ``ds``.
 
     The paths are a zone's root, or folders and files within it. Files that lie in no zone can be
-    read too, and have neither a community nor a date. Name ``file`` in ``more`` to get its path.
+    read too, and have neither a community nor a date. ``more`` may name ``file`` and ``version``.
     """
     lines = _with_folders(spark, paths, "text", struct(payload=STRING))
     return lines.select("community", "ds", "payload", *more)
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``path``, ``length`` and ``ds`` of every file under ``paths``. None is opened."""
+    """The ``path``, ``file``, ``version`` and ``ds`` of every file there. None is opened."""
     listed = _with_folders(spark, paths, "binaryFile", _FILE)
-    return listed.select("path", "length", "ds")
+    return listed.select("path", "file", "version", "ds")
 
 
 class RawZone:
@@ -114,11 +121,15 @@ class RawZone:
         """Every line in the zone, as :func:`read_lines` gives it."""
         return read_lines(self.spark, self._everything(), *more)
 
+    def listing(self) -> DataFrame:
+        """Every file in the zone, as :func:`list_files` gives it."""
+        return list_files(self.spark, self._everything())
+
     def folders(self) -> DataFrame:
-        """Each filled folder's ``path``, and ``contents``: a hash of its files' names and sizes."""
+        """Each filled folder's ``path``, and ``contents``: a hash of its files' versions."""
         folder = F.regexp_replace("path", "/[^/]*$", "").alias("path")
-        contents = F.bit_xor(F.xxhash64("path", "length")).alias("contents")
-        return list_files(self.spark, self._everything()).groupBy(folder).agg(contents)
+        contents = F.bit_xor("version").alias("contents")
+        return self.listing().groupBy(folder).agg(contents)
 
     def posts(self) -> DataFrame:
         """The posts that :meth:`land` wrote, with their ``ds``. A damaged line is an error here.

@@ -252,13 +252,26 @@ def test_archiving_takes_old_days_once_and_late_files_later(spark, lake):
     assert [run_archive(lake.raw, archive, day(31)) for _ in range(2)] == [3, 0]
     assert values(archive.lines(), "community", "payload") == [("007", ""), *2 * [("cats", "a")]]
     assert values(archive.live_lines(lake.raw), "payload") == ["young"]
-    assert values(archive.retired_files(), "lines") == [1, 2]
+    assert ["day=01" in path for path in values(archive.retired_files(lake.raw))] == [True, True]
     assert data_files(lake.raw.root) == before
 
     lake.raw.write_lines(frame(spark, RAW_LINE, [line("late", community="dogs")]))
     assert run_archive(lake.raw, archive, day(31)) == 1
 
 
+def test_a_file_rewritten_after_archiving_is_live_again(spark, lake, tmp_path):
+    file = tmp_path / "raw/cats/year=2024/month=03/day=01/posts.jsonl"
+    file.parent.mkdir(parents=True)
+    file.write_text("first")
+    archive = RawArchive(spark, f"{lake.root}/archive")
+    run_archive(lake.raw, archive, day(31))
+
+    file.write_text("second")
+
+    assert archive.retired_files(lake.raw).isEmpty()
+    assert values(archive.live_lines(lake.raw), "payload") == ["second"]
+
+
 def test_an_archive_that_lost_a_line_is_not_published(spark, lake, monkeypatch):
     lake.raw.write_lines(frame(spark, RAW_LINE, [line("a"), line("b")]))
     archive = RawArchive(spark, f"{lake.root}/archive")
