@@ -61,7 +61,7 @@ class DomainModel:
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
 
-    def classify(self, texts: Texts) -> pa.StructArray:
+    def classify(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the mean over them of their passage's posteriors."""
         words = texts.words(VISIBLE)
         tokens = np.diff(words.bounds)
@@ -71,15 +71,7 @@ class DomainModel:
         bounds = np.append(starts, len(words.hashes))
         evidence = sum_between(self.log_likelihoods.take(_features(words.hashes), axis=0), bounds)
         weighted = softmax(evidence + self.log_priors) * np.diff(bounds)[:, None]
-        posteriors = sum_between(weighted, bounds_of(passages)) / np.maximum(tokens, 1)[:, None]
-        offsets = np.arange(len(texts) + 1) * len(self.domains)
-        return records(n_tokens=tokens, posteriors=lists(offsets, posteriors.reshape(-1)))
-
-    def column(self, spark: SparkSession) -> Column:
-        """:meth:`classify` of the ``text`` column."""
-        shared = spark.sparkContext.broadcast(self)
-        result_type = "struct<n_tokens: long, posteriors: array<double>>"
-        return map_texts(spark, lambda texts: shared.value.classify(texts), result_type)
+        return tokens, sum_between(weighted, bounds_of(passages)) / np.maximum(tokens, 1)[:, None]
 
 
 def _count_features(
@@ -119,45 +111,54 @@ def train_domain_model(labelled: DataFrame) -> DomainModel:
     return DomainModel(domains, np.log1p(counts.sum(axis=0)), log_likelihoods)
 
 
-def _matrix(posteriors: pa.ListArray) -> np.ndarray:
-    values = posteriors.flatten().to_numpy()
-    return values.reshape(len(posteriors), len(values) // len(posteriors))
+@dataclass(frozen=True)
+class Descent:
+    """The rate that all documents started from, and the steps taken since."""
+
+    max_rate: float
+    first_rate: float = 1.0
+    steps: tuple[np.ndarray, ...] = ()
+
+    def rates(self, posteriors: np.ndarray) -> np.ndarray:
+        """Where the steps lead each document, projected back into the bounds after each."""
+        rates = np.full(len(posteriors), self.first_rate)
+        for step in self.steps:
+            rates = np.clip(rates - posteriors @ step, 0, self.max_rate)
+        return rates
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, as the steps that lead to them, with the tokens wanted and expected."""
+    """Fitted rates, with each domain's tokens as wanted and as expected under them."""
 
     model: DomainModel
-    max_rate: float
-    first_rate: float = 1.0
-    steps: tuple[np.ndarray, ...] = ()
+    descent: Descent
     target_tokens: dict[str, float] = field(default_factory=dict)
     expected_tokens: dict[str, float] = field(default_factory=dict)
 
-    def rate_function(self):
-        """From a column of posteriors to rates. It holds the steps but not the larger model."""
-        first_rate, steps, max_rate = self.first_rate, self.steps, self.max_rate
+    def column(self, spark: SparkSession) -> Column:
+        """The ``n_tokens``, ``posteriors`` and ``rate`` of the ``text`` column."""
+        shared = spark.sparkContext.broadcast(self)
 
-        def rates(posteriors: pa.Array) -> pa.Array:
-            memberships, found = _matrix(posteriors), np.full(len(posteriors), first_rate)
-            for step in steps:
-                found = np.clip(found - memberships @ step, 0, max_rate)
-            return pa.array(found)
+        def assess(texts: Texts) -> pa.StructArray:
+            tokens, posteriors = shared.value.model.classify(texts)
+            listed = lists(np.arange(len(texts) + 1) * posteriors.shape[1], posteriors.reshape(-1))
+            rates = shared.value.descent.rates(posteriors)
+            return records(n_tokens=tokens, posteriors=listed, rate=rates)
 
-        return rates
+        result_type = "struct<n_tokens: long, posteriors: array<double>, rate: double>"
+        return map_texts(spark, assess, result_type)
 
 
-def _expected_tokens(memberships: DataFrame, mixture: Mixture) -> np.ndarray:
-    """The tokens of each domain under the mixture's rates, summed per task and then overall."""
-    rates = mixture.rate_function()
-    names = [f"domain_{number}" for number in range(len(mixture.model.domains))]
+def _expected_tokens(memberships: DataFrame, descent: Descent, domains: int) -> np.ndarray:
+    """The tokens of each domain under the descent's rates, summed per task and then overall."""
+    names = [f"domain_{number}" for number in range(domains)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(names))
+        totals = np.zeros(domains)
         for batch in batches:
-            used = rates(batch["posteriors"]).to_numpy() * batch["n_tokens"].to_numpy()
-            totals += used @ _matrix(batch["posteriors"])
+            posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, domains)
+            totals += (descent.rates(posteriors) * batch["n_tokens"].to_numpy()) @ posteriors
         yield pa.record_batch(list(totals[:, None]), names)
 
     partial_sums = memberships.mapInArrow(add_up, ", ".join(f"{name} double" for name in names))
@@ -184,30 +185,27 @@ def fit_mixture(
     """
     if set(weights) - set(model.domains) or min(weights.values(), default=0) < 0:
         raise ValueError(f"weights must be at least 0 and name some of {model.domains}")
-    mixture = Mixture(model, max_rate)
+    unmixed = Mixture(model, Descent(max_rate))
     shares = np.array([weights.get(domain, 0.0) for domain in model.domains], float)
     if not shares.any():
-        return mixture
+        return unmixed
 
-    classified = docs.select(model.column(docs.sparkSession).alias("found")).select("found.*")
-    with held(classified, tokens=F.sum("n_tokens")) as memberships:
+    classified = with_fields(docs.select("text"), unmixed.column(docs.sparkSession))
+    with held(classified.select("n_tokens", "posteriors"), tokens=F.sum("n_tokens")) as memberships:
         if not memberships.measures["tokens"]:
-            return mixture
-        supply = _expected_tokens(memberships.rows, mixture)
+            return unmixed
+        supply = _expected_tokens(memberships.rows, unmixed.descent, len(shares))
         total = supply.sum() if total_tokens is None else total_tokens
         targets, slack = total * shares / shares.sum(), total * tolerance
-        mixture = replace(mixture, first_rate=min(max_rate, total / supply.sum()))
-        expected, moved = supply * mixture.first_rate, np.inf
+        descent = Descent(max_rate, float(min(max_rate, total / supply.sum())))
+        expected, moved = supply * descent.first_rate, np.inf
         while np.abs(expected - targets).max() > slack and moved > slack / 20:
             step = (expected - targets) / np.maximum(supply, slack)
-            mixture = replace(mixture, steps=(*mixture.steps, step))
-            before, expected = expected, _expected_tokens(memberships.rows, mixture)
+            descent = replace(descent, steps=(*descent.steps, step))
+            before, expected = expected, _expected_tokens(memberships.rows, descent, len(shares))
             moved = np.abs(expected - before).max()
-    return replace(
-        mixture,
-        target_tokens=dict(zip(model.domains, targets.tolist())),
-        expected_tokens=dict(zip(model.domains, expected.tolist())),
-    )
+    by_domain = (dict(zip(model.domains, tokens.tolist())) for tokens in (targets, expected))
+    return Mixture(model, descent, *by_domain)
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -218,10 +216,9 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     or empty text belongs to no domain and keeps the rate that all started from. Whole texts are
     read, and nothing is shuffled.
     """
-    classified = with_fields(docs, mixture.model.column(docs.sparkSession))
-    rate = F.arrow_udf(mixture.rate_function(), "double")("posteriors")
+    rated = with_fields(docs, mixture.column(docs.sparkSession))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 32) / float(1 << 32)
-    return classified.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw))
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw))
 
 
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
