@@ -4,8 +4,9 @@ Every sentence starts a *span* of several sentences. Spans are hashed and matche
 corpus; each keeps its first occurrence, by ``doc_id`` and then by position, and the sentences of
 all other occurrences are cut out. Spans are compared by their words, ignoring case and spacing.
 
-A sentence ends at a line break, or at a word that ends in ``.``, ``!``, ``?`` or their like, with
-or without a closing quote or bracket. Words are separated by white space.
+A sentence ends at a line break, or at a word that has ``.``, ``!``, ``?`` or their like after its
+last letter or digit. Words are separated by white space. Text that runs on without such ends, as
+transcripts do, is broken into sentences at places that its words decide.
 """
 
 from __future__ import annotations
@@ -14,17 +15,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.arrays import RollingHash
+from postlake.llm.arrays import RollingHash, expand
 from postlake.llm.columns import with_lookup
-from postlake.llm.texts import VISIBLE, Texts, Words, lists, map_texts, records, valid_text
+from postlake.llm.texts import (
+    ALPHANUMERIC,
+    OTHER,
+    VISIBLE,
+    Texts,
+    Words,
+    lists,
+    map_texts,
+    records,
+    valid_text,
+)
 from postlake.operators.joins import hot_keys, is_hot
 from postlake.runtime.scratch import held, materialize
 
 _STOPS = [ord(character) for character in ".!?…。！？؟।"]
-_CLOSERS = [ord(character) for character in "\"')]»”’"]
+
+# The pieces of a run-on sentence have at most so many words.
+_PIECE_WORDS = 10
 
 _SPANS = "array<struct<hash: long, words: int, start: int, end: int, again: boolean>>"
 _CUTS = "array<struct<start: int, end: int>>"
@@ -32,29 +46,54 @@ _CUTS = "array<struct<start: int, end: int>>"
 
 def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
     """The number of the first word of each sentence, and then the number of words."""
-    last, before = texts.codes[words.ends - 1], texts.codes[words.ends - 2]
-    stops = np.isin(last, _STOPS) | np.isin(last, _CLOSERS) & np.isin(before, _STOPS)
-    opens = np.concatenate(([True], stops))
-    opens[np.searchsorted(words.starts, np.flatnonzero(texts.codes == ord("\n")))] = True
+    signs = np.flatnonzero(texts.classes == OTHER)
+    stops = signs[np.isin(texts.codes[signs], _STOPS)]
+    after_signs = signs[texts.classes[signs + 1] != OTHER] + 1
+    following = texts.classes[after_signs[np.searchsorted(after_signs, stops)]]
+    ends = np.append(stops[following & ALPHANUMERIC == 0], np.flatnonzero(texts.codes == ord("\n")))
+    opens = np.zeros(len(words.starts) + 1, bool)
+    opens[0] = opens[np.searchsorted(words.starts, ends, "right")] = True
     return np.flatnonzero(opens)
 
 
+def _break_run_ons(bounds: np.ndarray, words: Words, longest: int) -> np.ndarray:
+    """Add bounds inside each sentence of over ``longest`` words.
+
+    Of any :data:`_PIECE_WORDS` words in a row, that with the smallest hash opens a piece
+    (Schleimer, Wilkerson and Aiken, 2003). A passage is thus broken alike wherever it stands.
+    """
+    lengths = np.diff(bounds)
+    runs_on = lengths > max(longest, _PIECE_WORDS)
+    if not runs_on.any():
+        return bounds
+    _, starts = expand(bounds[:-1][runs_on] + 1, lengths[runs_on] - _PIECE_WORDS)
+    smallest = sliding_window_view(words.hashes, _PIECE_WORDS)[starts].argmin(axis=1)
+    return np.union1d(bounds, starts + smallest)
+
+
 @dataclass(frozen=True)
 class SpanShape:
     """How long a span is: ``sentences`` sentences, adjusted to their length.
 
     It goes on until it has ``min_words``, since a few curt sentences recur by chance. It ends
     earlier with the sentence in which it reaches ``enough_words``, since long sentences do not.
+
+    A sentence of over ``run_on_words`` counts as several. By default, any repeat of over 50 words
+    within such sentences is found.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    run_on_words: int = 50
 
     def spans(self, texts: Texts) -> pa.ListArray:
-        """Each text's spans, with their character offsets and whether the text had them before."""
+        """Each text's spans, with their character offsets and whether the text had them before.
+
+        Those that it had are cut whatever other texts hold, so a run of them is given as one.
+        """
         words = texts.words(VISIBLE)
-        bounds = _sentence_bounds(texts, words)
+        bounds = _break_run_ons(_sentence_bounds(texts, words), words, self.run_on_words)
         first = bounds[:-1]
         after = np.arange(len(first)) + self.sentences
         after = np.minimum(after, np.searchsorted(bounds, first + self.enough_words))
@@ -67,6 +106,10 @@ class SpanShape:
         hashes = RollingHash(words.hashes).between(first, beyond)
         again = np.ones(len(rows), bool)
         again[np.unique(hashes + rows.astype(np.uint64), return_index=True)[1]] = False
+        continues = again & np.roll(again, 1)
+        beyond = beyond[~np.roll(continues, -1)]
+        rows, first, hashes, again = (each[~continues] for each in (rows, first, hashes, again))
+
         next_word = np.append(words.starts, len(texts.codes))[beyond]
         ends = np.minimum(next_word, texts.bounds[rows + 1] - 1)
         spans = records(

@@ -3,6 +3,7 @@
 import random
 
 from postlake.llm.sentence_spans import SpanShape, remove_repeated_spans
+from postlake.llm.texts import Texts
 from tests.llm.corpora import assert_extras_kept, by_id, documents, odd_documents, prose
 
 PASSAGE = prose("passage", 56)
@@ -44,6 +45,33 @@ def test_cuts_are_reported_and_lines_stay_apart(spark):
     assert [tuple(cut) for cut in second.removed_spans] == [(7, 8 + len(PASSAGE))]
 
 
+def test_a_stop_counts_before_closing_signs_but_not_inside_a_word(spark):
+    closed, inner = PASSAGE.replace(".", '.")**'), prose("short", 32).replace(".", ".org")
+    texts = [f"A. {closed}", f"B. {closed} End.", f"C {inner}", f"D {inner}"]
+    found = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert [row.text for row in found] == [texts[0], "B. End.", *texts[2:]]
+
+
+def test_every_long_repeat_in_text_without_sentence_ends_is_found(spark):
+    def spoken(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    around = [(spoken(f"before {n}", n % 23), spoken(f"after {n}", n % 17)) for n in range(400)]
+    texts = [f"{start} {spoken(n // 2, 51)} {end}" for n, (start, end) in enumerate(around)]
+    found = by_id(remove_repeated_spans(documents(spark, texts)))
+
+    assert [row.text for row in found[::2]] == texts[::2]
+    for row, text, (start, end) in list(zip(found, texts, around))[1::2]:
+        assert row.text.startswith(start) and row.text.endswith(end)
+        assert len(text.split()) - len(row.text.split()) >= 20
+
+
+def test_a_text_that_repeats_itself_gives_few_spans(spark):
+    text = f"{'again ' * 50_000}\n{PASSAGE}"
+    assert len(SpanShape().spans(Texts([text]))[0]) < 50
+    assert remove_repeated_spans(documents(spark, [text])).first().text == f"again\n{PASSAGE}"
+
+
 def test_a_passage_in_a_third_of_all_texts_and_at_the_end_of_a_very_long_one(spark, as_if_large):
     own = [prose(n, 16) for n in range(300)] + [prose("long", 200_000)]
     texts = [text if n % 3 else f"{text} {PASSAGE}" for n, text in enumerate(own)]
