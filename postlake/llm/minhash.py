@@ -29,8 +29,10 @@ class Similarity:
     """When two texts are alike: their sets of shingles have a Jaccard similarity of ``threshold``.
 
     A shingle is ``shingle_words`` consecutive lower-case words, separated by white space; a shorter
-    text is one shingle. ``tolerance`` bounds the posterior at which a pair is pruned, and also the
-    chance that a pair right at the threshold shares no band of its ``hashes`` MinHash values.
+    text is one shingle. Each letter of Chinese or Japanese counts as a word.
+
+    ``tolerance`` bounds the posterior at which a pair is pruned, and also the chance that a pair
+    right at the threshold shares no band of its ``hashes`` MinHash values.
     """
 
     threshold: float = 0.8

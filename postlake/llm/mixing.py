@@ -11,7 +11,7 @@ ceiling. The rates are found by projected gradient descent, with one Spark pass
 never stored or gathered: a rate follows from the document's posteriors and the steps taken so far,
 each of which is one number per domain.
 
-A token is a word between white space.
+A token is a word between white space, or one letter of Chinese or Japanese.
 """
 
 from __future__ import annotations

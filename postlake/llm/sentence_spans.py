@@ -5,8 +5,9 @@ corpus; each keeps its first occurrence, by ``doc_id`` and then by position, and
 all other occurrences are cut out. Spans are compared by their words, ignoring case and spacing.
 
 A sentence ends at a line break, or at a word that has ``.``, ``!``, ``?`` or their like after its
-last letter or digit. Words are separated by white space. Text that runs on without such ends, as
-transcripts do, is broken into sentences at places that its words decide.
+last letter or digit. Words are separated by white space; a Chinese or Japanese letter opens one
+too. Text that runs on without such ends, as transcripts do, is broken into sentences at places that
+its words decide.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from postlake.llm.columns import with_lookup
 from postlake.llm.texts import (
     ALPHANUMERIC,
     OTHER,
+    UNSPACED,
     VISIBLE,
     Texts,
     Words,
@@ -50,7 +52,8 @@ def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
     stops = signs[np.isin(texts.codes[signs], _STOPS)]
     after_signs = signs[texts.classes[signs + 1] != OTHER] + 1
     following = texts.classes[after_signs[np.searchsorted(after_signs, stops)]]
-    ends = np.append(stops[following & ALPHANUMERIC == 0], np.flatnonzero(texts.codes == ord("\n")))
+    final = ((following & ALPHANUMERIC) == 0) | ((following & UNSPACED) > 0)
+    ends = np.append(stops[final], np.flatnonzero(texts.codes == ord("\n")))
     opens = np.zeros(len(words.starts) + 1, bool)
     opens[0] = opens[np.searchsorted(words.starts, ends, "right")] = True
     return np.flatnonzero(opens)

@@ -27,6 +27,11 @@ LETTER, MARK, DIGIT, OTHER = 1, 2, 4, 8
 ALPHANUMERIC = LETTER | MARK | DIGIT
 VISIBLE = ALPHANUMERIC | OTHER
 
+# Chinese and Japanese are written without spaces. Their letters, known by how their Unicode names
+# start, have this bit too, and each of them opens a word.
+UNSPACED = 16
+_UNSPACED_NAMES = ("CJK ", "HIRAGANA", "KATAKANA")
+
 # Working arrays take some tens of bytes per character. At this size they stay in the CPU's cache.
 PORTION_BYTES = 1 << 18
 
@@ -50,6 +55,9 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
         0 if character.isspace() else by_category.get(unicodedata.category(character)[0], OTHER)
         for character in characters
     ]
+    for code, character in enumerate(characters):
+        if classes[code] == LETTER and unicodedata.name(character, "").startswith(_UNSPACED_NAMES):
+            classes[code] |= UNSPACED
     lowering = [ord(character.lower()[0]) - ord(character) for character in characters]
     return np.array(classes, np.uint8), np.array(lowering).astype(np.uint32)
 
@@ -87,8 +95,12 @@ class Texts:
         return RollingHash(self.codes)
 
     def words(self, classes: int) -> Words:
-        """The longest runs of characters of the given classes."""
-        edges = np.flatnonzero(np.diff((self.classes & classes) > 0, prepend=False))
+        """The longest runs of characters of the given classes, cut before unspaced letters."""
+        inside = (self.classes & classes) > 0
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        if len(unspaced := np.flatnonzero((self.classes & UNSPACED) > 0)):
+            cuts = unspaced[inside[unspaced] & inside[unspaced - 1]]
+            edges = np.sort(np.concatenate((edges, cuts, cuts)))
         starts, ends = edges[0::2], edges[1::2]
         hashes = self.hash.between(starts, ends)
         return Words(starts, ends, hashes, np.searchsorted(starts, self.bounds))

@@ -26,6 +26,12 @@ def prose(seed: object, words: int, syllables: str = SYLLABLES) -> str:
     return " ".join(word + "." * (place % 8 == 7) for place, word in enumerate(made))
 
 
+def unspaced_prose(seed: object, letters: int) -> str:
+    """Sentences of twelve random Chinese letters, without a space."""
+    made = map(chr, random.Random(str(seed)).choices(range(0x4E00, 0x5E00), k=letters))
+    return "".join(letter + "。" * (place % 12 == 11) for place, letter in enumerate(made))
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with ids from 0."""
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(3)

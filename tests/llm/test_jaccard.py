@@ -11,7 +11,14 @@ from postlake.llm.jaccard import JaccardJoin, drop_near_duplicates
 from postlake.llm.minhash import Similarity
 from postlake.llm.texts import Texts
 from postlake.runtime.session import settings
-from tests.llm.corpora import assert_extras_kept, by_id, documents, odd_documents, prose
+from tests.llm.corpora import (
+    assert_extras_kept,
+    by_id,
+    documents,
+    odd_documents,
+    prose,
+    unspaced_prose,
+)
 
 
 def shingles(text):
@@ -137,3 +144,9 @@ def test_odd_rows(spark):
     kept = assert_extras_kept(drop_near_duplicates(docs))
     assert [row.doc_id for row in kept] == [None, None, 1, 2, 3, 4]
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_near_copies_are_found_in_text_without_spaces(spark):
+    text = unspaced_prose("text", 240)
+    texts = [text, unspaced_prose("other", 240), f"{text[:100]}改{text[101:]}"]
+    assert [row.doc_id for row in by_id(drop_near_duplicates(documents(spark, texts)))] == [0, 1]

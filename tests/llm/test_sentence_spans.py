@@ -4,7 +4,14 @@ import random
 
 from postlake.llm.sentence_spans import SpanShape, remove_repeated_spans
 from postlake.llm.texts import Texts
-from tests.llm.corpora import assert_extras_kept, by_id, documents, odd_documents, prose
+from tests.llm.corpora import (
+    assert_extras_kept,
+    by_id,
+    documents,
+    odd_documents,
+    prose,
+    unspaced_prose,
+)
 
 PASSAGE = prose("passage", 56)
 
@@ -66,6 +73,12 @@ def test_every_long_repeat_in_text_without_sentence_ends_is_found(spark):
         assert len(text.split()) - len(row.text.split()) >= 20
 
 
+def test_sentences_without_spaces_are_cut_whole(spark):
+    first, shared, second, third = (unspaced_prose(n, 48) for n in range(4))
+    found = remove_repeated_spans(documents(spark, [first + shared, second + shared + third]))
+    assert [row.text for row in by_id(found)] == [first + shared, second + third]
+
+
 def test_a_text_that_repeats_itself_gives_few_spans(spark):
     text = f"{'again ' * 50_000}\n{PASSAGE}"
     assert len(SpanShape().spans(Texts([text]))[0]) < 50

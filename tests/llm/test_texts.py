@@ -23,6 +23,13 @@ def test_words_are_those_of_split(strings):
     assert len(set(zip(flat, words.hashes))) == len(set(flat)) == len(set(words.hashes))
 
 
+def test_each_chinese_or_japanese_letter_opens_a_word():
+    text = "東京の ok山。「カ 한국어"
+    words = Texts([text]).words(VISIBLE)
+    found = [text[start:end] for start, end in zip(words.starts, words.ends)]
+    assert found == ["東", "京", "の", "ok", "山。「", "カ", "한국어"]
+
+
 def test_a_stretch_hashes_alike_wherever_it_lies():
     values = np.tile(np.arange(7, dtype=np.uint32), 200_000)
     starts = np.array([0, 7, 1_399_993, 1])
