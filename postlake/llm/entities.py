@@ -36,6 +36,9 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _DOMAIN = rf"(?:[{IN_WORD}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}"
 _HEX = "[0-9A-Fa-f]"
 
+# The first group of a global, private or link-local IPv6 address, which no word in code is like.
+_IPV6_START = rf"(?:[23]{_HEX}{{3}}|(?i:fd\d{_HEX}|fe80))"
+
 
 def _characters(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("(?s)."), 0)
@@ -184,6 +187,16 @@ class Kind:
     patterns: Sequence[tuple[str, str]] = ()
 
 
+# Secrets that their issuer's prefix gives away. They are taken by it wherever they stand, so that
+# one is the same entity with and without a setting's name before it.
+_PREFIXED_SECRETS = (
+    ("A[KS]IA", "[A-Z0-9]{16}"),
+    ("(?:gh[pousr]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abp]-|AIza)", r"[\w-]{20,}"),
+    ("eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
+)
+_UNPREFIXED = rf"""(?!(?:{'|'.join(map(''.join, _PREFIXED_SECRETS))})[,;.]?(?![^\s"']))"""
+_SECRET_NAME = "(?i:pass(?:word|wd)|secret(?:_access_key)?|token|api[_-]?key)"
+
 # Where two patterns match at the same place, the earlier wins. Numbers are taken by their shape
 # alone: a mistyped card number fails its check digit and is personal data all the same.
 KINDS = (
@@ -192,12 +205,10 @@ KINDS = (
         _fake_secret,
         _EXACT,
         [
-            ("A[KS]IA", "[A-Z0-9]{16}"),
-            ("(?:gh[pousr]_|sk-|xox[abp]-)", "[A-Za-z0-9_-]{20,}"),
-            (
-                "(?i:pass(?:word|wd)|secret(?:_access_key)?|token|api[_-]?key)[\"']? ?[=:] ?[\"']?",
-                r"""[^\s"']{5,}[^\s"',;.]""",
-            ),
+            *_PREFIXED_SECRETS,
+            (f"Bearer {_UNPREFIXED}", r"[\w.~+/-]{19,}\w"),
+            (r"PRIVATE KEY-----\r?\n", r"[A-Za-z0-9+/\r\n]{40,}[A-Za-z0-9+/]"),
+            (f"{_SECRET_NAME}[\"']? ?[=:] ?[\"']?{_UNPREFIXED}", r"""[^\s"']{5,}[^\s"',;.]"""),
         ],
     ),
     Kind(
@@ -226,6 +237,7 @@ KINDS = (
         _ANY_CASE,
         [
             ("", rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}"),
+            ("", rf"{_IPV6_START}:(?:{_HEX}{{1,4}}:){{0,5}}(?::{_HEX}{{1,4}}){{1,6}}"),
             ("", rf"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}"),
         ],
     ),

@@ -29,6 +29,23 @@ FEMALE_TITLES = "Mrs Ms Miss Mme Mlle Madame Frau Sra Srta Señora Госпож
 MALE_TITLES = "Mr Sir Monsieur Herr Herrn Sr Señor Господин Κύριος".split()
 NEUTRAL_TITLES = "Dr Prof".split()
 
+# Phrases with which people are introduced. The capitalised words after one are a name.
+INTRODUCTIONS = (
+    "my name is",
+    "her name is",
+    "his name is",
+    "full name:",
+    "signed-off-by:",
+    "ich heiße",
+    "mein name ist",
+    "je m'appelle",
+    "je m’appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
 # Endings that mark a given name, or a Slavic or Greek surname, as a woman's.
 FEMALE_NAME_ENDING = "[aаяαη]$"
 FEMALE_SURNAME_ENDING = "(ova|eva|ska|[аяαάηή]|ο[υύ])$"

@@ -1,8 +1,8 @@
 """Replacing personal data and secrets by believable stand-ins, consistently across a corpus.
 
 1. One regular expression finds the mentions in a text (:mod:`postlake.llm.entities`). People are
-   recognised by a title or a known given name, and then every later or earlier use of their given
-   name or surname in that text is a mention too.
+   recognised by a title, a known given name or a phrase that introduces them, and then every later
+   or earlier use of their given name or surname in that text is a mention too.
 2. Mentions that differ only in case or separators are one *entity*, in whichever document.
 3. Each entity draws a stand-in of its kind, gender, script and format from a hash keyed with a
    secret. It draws again if the stand-in is a real value anywhere in the corpus or another entity
@@ -14,6 +14,8 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +36,24 @@ _START, _END = rf"(?<![{IN_WORD}])(?=\S)", rf"(?![{IN_WORD}])"
 _IDENTIFIER = "|".join(lead + mention for kind in KINDS for lead, mention in kind.patterns)
 
 
-def _one_of(*word_lists: list[str]) -> str:
+def _one_of(*word_lists: Sequence[str]) -> str:
     return f"(?:{'|'.join(word for words in word_lists for word in words)})"
 
 
 _NAME = r"(?:[OD]['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _TITLES = rf"(?:{_one_of(names.FEMALE_TITLES, names.MALE_TITLES, names.NEUTRAL_TITLES)}\.? ){{1,3}}"
 _GIVEN = _one_of(names.FEMALE_NAMES, names.MALE_NAMES)
-_PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:{_TITLES}(?:{_NAME} )?|{_GIVEN} )(?:{_GIVEN} )?"
-    rf"(?:\p{{Lu}}\. )?{_NAME}{_END}"
-)
+_SURNAME = rf"(?:{_GIVEN} )?(?:\p{{Lu}}\. )?{_NAME}"
+_KNOWN = rf"(?:{_TITLES}(?:{_NAME} )?|{_GIVEN} ){_SURNAME}"
+_INTRODUCED = rf"(?<=(?iu:{_one_of(names.INTRODUCTIONS)}) ){_NAME}(?: {_SURNAME})?"
+_PERSON = rf"(?=\p{{Lu}}){_START}(?:{_KNOWN}|{_INTRODUCED}){_END}"
 
 
 def _name_parts(person: Column) -> Column:
-    """The ``word`` and ``kind`` of each given name and the surname in the mention of a person."""
+    """The ``word`` and ``kind`` of each given name and the surname in the mention of a person.
+
+    A name that stands alone, without a title, is a given name.
+    """
     words = F.regexp_extract_all(F.regexp_replace(person, f"^{_TITLES}", ""), F.lit(_NAME), 0)
 
     def part(word: Column, place: Column) -> Column:
@@ -58,7 +63,8 @@ def _name_parts(person: Column) -> Column:
             .when(person.rlike(f"^{_one_of(names.MALE_TITLES)}[. ]"), False)
             .otherwise(word.rlike(names.FEMALE_NAME_ENDING))
         )
-        kind = F.when(place == 0, "surname").when(female, "female_name").otherwise("male_name")
+        surname = (place == 0) & person.contains(" ")
+        kind = F.when(surname, "surname").when(female, "female_name").otherwise("male_name")
         return F.struct(F.lower(word).alias("word"), kind.alias("kind"), word.alias("written"))
 
     return F.transform(F.reverse(words), part)

@@ -28,6 +28,11 @@ MENTIONS = [
     ("national_id", "", "078-05-1120"),
     ("ipv4", "", "192.0.2.17"),
     ("hex_address", "", "00:1b:44:11:3a:b7"),
+    ("hex_address", "", "2001:db8::8a2e:370:7334"),
+    ("secret", "glpat-", "EXAMPLE0example1EXAMPLE2"),
+    ("secret", "eyJ", "madeUpHeader.madeUpClaims0.madeUp-Signature"),
+    ("secret", "Bearer ", "madeUp.token0madeUp/token1"),
+    ("secret", "PRIVATE KEY-----\n", "MadeUp0Key+" * 5 + "\n" + "MadeUp1Key" * 2),
     ("secret", "AKIA", "EXAMPLE0EXAMPLE1"),
     ("secret", 'token = "', "0123456789abcdef0123"),
 ]
@@ -105,6 +110,24 @@ def test_names_keep_gender_script_and_coreference(stand_ins):
     assert ends_in(greek.split()[1], hellenic.female_surname_endings)
 
 
+def test_people_with_unknown_names_are_found_where_they_are_introduced(spark):
+    texts = ["My name is Zoraida Quill. Ask Quill.", "Меня зовут Ярополк", "The name is Face::add"]
+    found = find_mentions(documents(spark, texts)).select("mention", "kind").collect()
+    assert sorted(found) == [
+        ("Quill", "surname"),
+        ("Quill", "surname"),
+        ("Zoraida", "female_name"),
+        ("Ярополк", "male_name"),
+    ]
+
+
+def test_a_secret_is_one_entity_whatever_stands_before_it(spark):
+    key = "EXAMPLE0example1EXAMPLE2"
+    texts = [f"ghp_{key}", f'token="ghp_{key}"', f"Bearer ghp_{key}.", f"token=ghp_{key}!more"]
+    values = sorted(row.value for row in find_mentions(documents(spark, texts)).collect())
+    assert values == [key, key, key, f"ghp_{key}!more"]
+
+
 def test_an_entity_is_the_same_however_it_is_written_and_the_key_decides(spark):
     texts = ["702-555-0147 JO@EXAMPLE.ORG", "(702) 555.0147 jo@example.org"]
     first, second = replaced(spark, texts)
