@@ -1,13 +1,14 @@
 """Finding benchmark passages in documents, edited or not (Rasmussen, Stoye and Myers, 2006).
 
-Texts are compared in lower case, with every run of punctuation and spacing as one space. Each
-benchmark item is cut into half-overlapping *passages*, and a document *leaks* the item if it holds
-one of them within an edit budget.
+Texts are compared in lower case, with every run of punctuation and spacing as one space. A
+*passage* of fixed length starts at every character of a benchmark item, and a document *leaks* the
+item if it holds any of them within an edit budget.
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with ``k`` edits leaves at least
-``m + 1 - (k + 1) * q`` of its q-grams intact, all within ``k + 1`` neighbouring diagonals. So
-shared q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound
-are aligned, within the band. The filter loses no occurrence and the alignment admits no false one.
+``m + 1 - (k + 1) * q`` of its q-grams intact, all within ``k + 1`` neighbouring diagonals. So the
+q-grams shared with an item are counted in overlapping bands of diagonals, over a stretch of ``m``
+characters that slides along each band. Only passages that reach the bound are aligned, within the
+band. The filter loses no occurrence and the alignment admits no false one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,15 @@ from postlake.llm.texts import ALPHANUMERIC, Texts, lists, map_texts, records
 from postlake.operators.joins import fan_out_join, union_all
 from postlake.runtime.scratch import Snapshot, materialize
 
-# Passages that are indexed at a time. Their index, which is broadcast, takes under 100 MB.
+# Text as long as so many passages is indexed at a time. Its index, which is broadcast, takes under
+# 100 MB.
 BLOCK_PASSAGES = 20_000
 
+# An item with more passages is indexed in overlapping sections, so that it cannot outgrow a block.
+_SECTION_PASSAGES = 1 << 10
+
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
+_PASSAGES_AT_ONCE = 1 << 14
 _MAX_SLOT_BITS = 23
 _OCCURRENCES = "array<struct<passage_id: long, start: int, end: int, edits: int>>"
 
@@ -54,9 +60,10 @@ class _Normalized:
 class LeakRule:
     """What counts as a leak: ``passage_chars`` of an item with ``edit_rate`` edits per character.
 
-    A shorter item is one passage. An item under ``min_chars`` is a commonplace that clean documents
-    hold too, and is not searched for. The budget is never more than the lemma can filter with
-    q-grams of ``gram_chars``: just under one edit per q-gram.
+    They may start anywhere in the item, and a shorter item is one passage. An item under
+    ``min_chars`` is a commonplace that clean documents hold too, and is not searched for. The
+    budget is never more than the lemma can filter with q-grams of ``gram_chars``: just under one
+    edit per q-gram.
     """
 
     passage_chars: int = 96
@@ -75,112 +82,161 @@ class LeakRule:
         allowed = np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64)
         return np.minimum(allowed, lengths // self.gram_chars - 1)
 
-    def passages(self, items: Texts) -> pa.ListArray:
-        """The passages of each item; the last one ends where the item does."""
+    def passages(self, items: Texts, joined: int = 1) -> pa.ListArray:
+        """Every passage of each item. ``joined`` neighbours come as the section that they cover."""
 
         def cut(item: str) -> list[str]:
-            last = max(0, len(item) - self.passage_chars)
-            starts = [*range(0, last, math.ceil(self.passage_chars / 2)), last]
-            return [item[start : start + self.passage_chars] for start in starts]
+            starts = range(0, max(0, len(item) - self.passage_chars) + 1, joined)
+            return [item[start : start + self.passage_chars + joined - 1] for start in starts]
 
         strings = _Normalized(items).strings()
         passages = [cut(item) if len(item) >= self.min_chars else [] for item in strings]
         return pa.array(passages, pa.list_(pa.string()))
 
 
+def _extents(found: np.ndarray) -> np.ndarray:
+    """Rows of (text, section, start, end, edits), merged to one for each text and section."""
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    firsts = np.flatnonzero(np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1))
+    merged = np.minimum.reduceat(found, firsts)
+    merged[:, 3] = np.maximum.reduceat(found[:, 3], firsts)
+    return merged
+
+
 class PassageIndex:
-    """The q-grams of a block of passages in a hash table, and the search through it.
+    """The q-grams of a block of sections in a hash table, and the search for their passages.
 
     Different q-grams that share a slot add to the counts, which costs time but loses nothing.
     """
 
-    def __init__(self, ids: Sequence[int], passages: Sequence[str], rule: LeakRule) -> None:
+    def __init__(self, ids: Sequence[int], sections: Sequence[str], rule: LeakRule) -> None:
         self._ids, self._gram, self._width = np.array(ids), rule.gram_chars, rule.passage_chars
-        self._codes = np.array(passages, f"U{self._width}").view(np.uint32).reshape(-1, self._width)
-        self._lengths = np.array([len(passage) for passage in passages])
+        self._codes = np.frombuffer("".join(sections).encode("utf-32-le"), np.uint32)
+        chars = np.array([len(section) for section in sections])
+        self._bounds, self._longest = bounds_of(chars), int(chars.max())
+        self._lengths = np.minimum(chars, self._width)
+        self._passages = chars - self._lengths + 1
         self._budgets = rule.budget(self._lengths)
         self._needed = self._lengths + 1 - (self._budgets + 1) * self._gram
         self._stride = int(self._budgets.max()) + 1
 
-        passage, offset = expand(np.zeros_like(self._lengths), self._lengths - self._gram + 1)
-        self._bits = min(_MAX_SLOT_BITS, len(passage).bit_length() + 4)
-        slots = RollingHash(self._codes.reshape(-1)).sliding(self._gram, self._bits)
-        slots = slots[passage * self._width + offset]
+        section, offset = expand(np.zeros_like(chars), chars - self._gram + 1)
+        self._bits = min(_MAX_SLOT_BITS, len(section).bit_length() + 4)
+        slots = RollingHash(self._codes).sliding(self._gram, self._bits)
+        slots = slots[self._bounds[section] + offset]
         order = np.argsort(slots, kind="stable")
-        self._passage = passage[order].astype(np.int32)
+        self._section = section[order].astype(np.int32)
         self._offset = offset[order].astype(np.int32)
         sizes = np.bincount(slots, minlength=1 << self._bits)
         self._used, self._slot_bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
 
-    def _bands(self, texts: _Normalized) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The text, passage and first diagonal of every band with as many hits as the lemma asks.
+    def _candidates(self, texts: _Normalized) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text, section, offset and band of every passage with as many hits as the lemma asks.
 
         Diagonals are counted in cells one wider than the edit budget, and a band is two cells, so
-        some band holds all hits of an occurrence. Texts are moved apart so as to share no band.
+        some band holds all hits of an occurrence. A band is given as its first diagonal. Texts are
+        moved apart so as to share no band.
         """
         slots = RollingHash(texts.codes).sliding(self._gram, self._bits)
         places = np.flatnonzero(self._used.take(slots))
         slots = slots[places]
         entries = self._slot_bounds[slots]
         sizes = self._slot_bounds[slots + 1] - entries
-        gap = self._width + 4 * self._stride
+        gap, reach = self._longest + 4 * self._stride, self._width + self._stride
         shifts = gap * np.arange(1, len(texts.bounds))
         places += np.repeat(shifts, np.diff(np.searchsorted(places, texts.bounds)))
         cells_each = (len(texts.codes) + gap * len(texts.bounds)) // self._stride
-        lowest = texts.bounds[:-1] + shifts - self._width - self._stride
+        lowest = texts.bounds[:-1] + shifts - self._longest - self._stride
 
         for part in portions(sizes, _HITS_AT_ONCE):
-            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + gap))
+            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + reach))
             hits, entry = expand(entries[part], sizes[part])
-            cells = (places[part][hits] - self._offset[entry]) // self._stride
-            cells += self._passage[entry].astype(np.int64) * cells_each
-            cells, counts = np.unique(cells, return_counts=True)
-            counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-            promising = cells[counts >= self._needed[cells // cells_each]]
-            passages, cells = np.divmod(promising, cells_each)
+            hit_offsets = self._offset[entry]
+            hit_cells = (places[part][hits] - hit_offsets) // self._stride
+            hit_cells += self._section[entry].astype(np.int64) * cells_each
+            bands, counts = np.unique(hit_cells, return_counts=True)
+            counts[:-1] += np.where(np.diff(bands) == 1, counts[1:], 0)
+            bands = bands[counts >= self._needed[bands // cells_each]]
+            sections, cells = np.divmod(bands, cells_each)
             rows = np.searchsorted(lowest, cells * self._stride, "right") - 1
             diagonals = cells * self._stride - shifts[rows]
-            for start in range(0, len(rows), _BANDS_AT_ONCE):
-                some = slice(start, start + _BANDS_AT_ONCE)
-                yield rows[some], passages[some], diagonals[some]
+            hit_keys = np.sort(hit_cells * self._longest + hit_offsets)
+            for band, offsets in self._slide(hit_keys, bands, sections):
+                yield rows[band], sections[band], offsets, diagonals[band]
+
+    def _slide(
+        self, hit_keys: np.ndarray, bands: np.ndarray, sections: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Which of the bands have enough hits within a single passage, and at which offsets.
+
+        ``hit_keys`` holds each hit as ``cell * longest section + offset``, in rising order.
+        """
+        passages = self._passages[sections]
+        for some in portions(passages, _PASSAGES_AT_ONCE):
+            band, offsets = expand(np.zeros_like(passages[some]), passages[some])
+            band += some.start
+            first = (bands[band] + np.arange(2)[:, None]) * self._longest + offsets
+            beyond = first + self._lengths[sections[band]] - self._gram + 1
+            counts = np.searchsorted(hit_keys, beyond) - np.searchsorted(hit_keys, first)
+            enough = counts.sum(axis=0) >= self._needed[sections[band]]
+            if enough.any():
+                yield band[enough], offsets[enough]
 
     def _align(
-        self, texts: _Normalized, rows: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self,
+        texts: _Normalized,
+        rows: np.ndarray,
+        sections: np.ndarray,
+        offsets: np.ndarray,
+        diagonals: np.ndarray,
     ) -> np.ndarray:
-        """Rows of (text, passage, start, end, edits) for the bands that hold their passage.
+        """Rows of (text, section, start, end, edits) for the bands that hold their passage.
 
         This is the edit distance with a free start and end in the text, for all bands at once, over
         each band and one cell to either side. A cost is kept as ``edits * width + starting lane``.
+        Insertions are made in runs of 1, 2, 4 and so on, which add up to any within the budget.
+        Costs never fall, so passages are read in laps and given up once they are over budget.
         """
         width = 4 * self._stride
-        lanes = np.arange(width, dtype=np.int32)[:, None]
+        edit = np.min_scalar_type((self._width + self._stride + 1) * width).type(width)
+        runs = [1 << power for power in range((self._stride - 1).bit_length())]
+        lowest, lap = diagonals + offsets - self._stride, 2 * self._stride
+
+        costs = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(rows), axis=1)
+        for done in range(0, self._width, lap):
+            places = lowest + np.arange(done, done + lap + width)[:, None]
+            text = texts.codes.take(places, mode="clip")
+            text *= (texts.bounds[rows] <= places) & (places <= texts.bounds[rows + 1] - 2)
+            reads = np.arange(done, min(done + lap, self._width))[:, None]
+            codes = self._codes.take(self._bounds[sections] + offsets + reads, mode="clip")
+            for read, ended in enumerate(self._lengths[sections] <= reads):
+                step = costs + edit * (text[read : read + width] != codes[read])
+                np.minimum(step[:-1], costs[1:] + edit, out=step[:-1])
+                for run in runs:
+                    np.minimum(step[run:], step[:-run] + run * width, out=step[run:])
+                costs = np.where(ended, costs, step) if ended.any() else step
+            within = costs.min(axis=0) // width <= self._budgets[sections]
+            costs, rows, sections, offsets, lowest = (
+                each.compress(within, axis=-1) for each in (costs, rows, sections, offsets, lowest)
+            )
+            if not within.any():
+                break
+
         first, last = texts.bounds[rows], texts.bounds[rows + 1] - 2
-        lowest = diagonals - self._stride
-        places = lowest + np.arange(self._width + width)[:, None]
-        text = texts.codes.take(places, mode="clip") * ((first <= places) & (places <= last))
-        codes, lengths = self._codes[passages].T, self._lengths[passages]
-
-        costs = np.repeat(lanes, len(rows), axis=1)
-        for read in range(lengths.max()):
-            step = costs + np.int32(width) * (text[read : read + width] != codes[read])
-            np.minimum(step[:-1], costs[1:] + width, out=step[:-1])
-            step = np.minimum.accumulate(step - lanes * width) + lanes * width
-            costs = np.where(read < lengths, step, costs)
-
-        edits, lane = np.divmod(costs.min(axis=0), width)
+        edits, lane = np.divmod(costs.min(axis=0).astype(np.int64), width)
+        final = costs.argmin(axis=0) + self._lengths[sections] - 1
         start = texts.origins[np.clip(lowest + lane, first, last)]
-        end = texts.origins[np.clip(lowest + costs.argmin(axis=0) + lengths - 1, first, last)] + 1
-        aligned = np.stack([rows, passages, start, end, edits], axis=1)
-        return aligned[edits <= self._budgets[passages]]
+        end = texts.origins[np.clip(lowest + final, first, last)] + 1
+        return np.stack([rows, sections, start, end, edits], axis=1)
 
     def search(self, texts: Texts) -> pa.ListArray:
-        """The occurrences of passages in each text, with their offsets into the original."""
+        """Where each text holds passages of a section, as offsets into the original."""
         normalized = _Normalized(texts)
-        found = [self._align(normalized, *bands) for bands in self._bands(normalized)]
-        found = np.unique(np.concatenate([np.empty((0, 5), np.int64), *found]), axis=0)
-        rows, passages, starts, ends, edits = found.T
+        found = [_extents(self._align(normalized, *some)) for some in self._candidates(normalized)]
+        found = _extents(np.concatenate([np.empty((0, 5), np.int64), *found]))
+        rows, sections, starts, ends, edits = found.T
         occurrences = records(
-            passage_id=self._ids[passages],
+            passage_id=self._ids[sections],
             start=(starts - texts.bounds[rows]).astype(np.int32),
             end=(ends - texts.bounds[rows]).astype(np.int32),
             edits=edits.astype(np.int32),
@@ -189,13 +245,16 @@ class PassageIndex:
 
 
 def _search(docs: DataFrame, passages: DataFrame, rule: LeakRule) -> Iterator[DataFrame]:
-    """The occurrences of the passages, from one scan of the documents per block of passages."""
-    count = passages.count()
-    if count > BLOCK_PASSAGES:
-        blocks = math.ceil(1.1 * count / BLOCK_PASSAGES)
-        block = F.pmod(F.xxhash64("passage_id", F.lit(count)), F.lit(blocks))
-        for number in range(blocks):
-            yield from _search(docs, passages.where(block == number), rule)
+    """The occurrences of the passages, from one scan of the documents per block of sections."""
+    lengths = F.ceil(F.length("passage") / rule.passage_chars)
+    count, size = passages.agg(F.count("*"), F.sum(lengths)).first()
+    if count > 1 and size > BLOCK_PASSAGES:
+        # Ids are hashes, so equal ranges of them fill evenly, and the outermost two always part.
+        low, high = passages.agg(F.min("passage_id"), F.max("passage_id")).first()
+        step = (high - low) // math.ceil(1.1 * size / BLOCK_PASSAGES) + 1
+        for start in range(low, high + 1, step):
+            in_block = F.col("passage_id").between(start, min(high, start + step - 1))
+            yield from _search(docs, passages.where(in_block), rule)
     elif count:
         spark, block = docs.sparkSession, passages.toArrow().to_pydict()
         index = spark.sparkContext.broadcast(
@@ -208,7 +267,8 @@ def _search(docs: DataFrame, passages: DataFrame, rule: LeakRule) -> Iterator[Da
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Snapshot:
     """One row per distinct text, as ``key``, and item that it leaks."""
-    cut = map_texts(docs.sparkSession, rule.passages, "array<string>")
+    sections = partial(rule.passages, joined=_SECTION_PASSAGES)
+    cut = map_texts(docs.sparkSession, sections, "array<string>")
     listed = benchmark.select("item_id", F.explode(cut).alias("passage")).distinct()
     items = materialize(listed.withColumn("passage_id", F.xxhash64("passage")))
 

@@ -76,6 +76,29 @@ def test_whole_reformatted_edited_and_partial_quotes_leak(spark, monkeypatch, bl
     assert tuple(found[0].leaks[0]) == (0, 7, 7 + len(ITEMS[0]), 0)
 
 
+@pytest.mark.parametrize("words", [30, 190])
+def test_a_quote_of_one_passage_leaks_from_every_offset(spark, words):
+    item = prose("quoted", words).replace(".", "")
+    quotes = [item[start : start + 96] for start in range(len(item) - 95)]
+    texts = [f"{prose(n, 5)}{quote}{prose(-n, 5)}" for n, quote in enumerate(quotes)]
+    found = by_id(mark_leaks(documents(spark, texts), benchmark(spark, [item])))
+    assert [[leak.edits for leak in row.leaks] for row in found] == [[0]] * len(quotes)
+
+
+def test_edited_quotes_from_any_offset_leak_only_within_the_budget(spark):
+    draw, item = random.Random(2), prose("quoted", 22).replace(".", "")
+    passages = [item[start : start + 96] for start in range(len(item) - 95)]
+    # Made-up quotes, corrupted on purpose.
+    quotes = [edited(draw.choice(passages), 6 + n % 12, draw) for n in range(36)]
+    texts = [" ".join(f"{prose(n, n % 3)} {quote}".split()) for n, quote in enumerate(quotes)]
+    found = by_id(mark_leaks(documents(spark, texts), benchmark(spark, [item])))
+
+    distances = [min(fewest_edits(passage, text) for passage in passages) for text in texts]
+    wanted = [[edits] if edits <= 9 else [] for edits in distances]
+    assert [[leak.edits for leak in row.leaks] for row in found] == wanted
+    assert {9, 10} <= set(distances)
+
+
 def test_a_text_and_an_item_of_one_repeated_letter(spark):
     docs, items = documents(spark, ["a" * 50_000]), benchmark(spark, ["a" * 200])
     assert mark_leaks(docs, items).first().contaminated
