@@ -6,16 +6,18 @@ gets a *rate*, the expected number of times that it is used, such that
 
     sum over documents of rate * tokens * posterior
 
-comes as close to each domain's target as least squares can bring it with rates between 0 and a
-ceiling. The rates are found by projected gradient descent, with one Spark pass per step. They are
-never stored or gathered: a rate follows from the document's posteriors and the steps taken so far,
-each of which is one number per domain.
+comes as close to each domain's target as least squares can bring it with rates of at least 0. The
+rates are found by projected gradient descent, with one Spark pass per step. They are never stored
+or gathered: a rate follows from the document's posteriors and the steps taken so far, each of which
+is one number per domain.
 
 A token is a word between white space, or one letter of Chinese or Japanese.
 """
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -129,12 +131,16 @@ class Descent:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with each domain's tokens as wanted and as expected under them."""
+    """Fitted rates, with each domain's tokens as wanted and as expected under them.
+
+    ``missed`` names the domains that ended further from their target than the tolerance allows.
+    """
 
     model: DomainModel
     descent: Descent
     target_tokens: dict[str, float] = field(default_factory=dict)
     expected_tokens: dict[str, float] = field(default_factory=dict)
+    missed: tuple[str, ...] = ()
 
     def column(self, spark: SparkSession) -> Column:
         """The ``n_tokens``, ``posteriors`` and ``rate`` of the ``text`` column."""
@@ -170,7 +176,7 @@ def fit_mixture(
     model: DomainModel,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
 ) -> Mixture:
     """Fit rates that share ``total_tokens``, by default the corpus's own, out by ``weights``.
@@ -178,8 +184,11 @@ def fit_mixture(
     A domain without a weight is to get nothing. Each domain's squared error is divided by the
     tokens that it has; a step of length one is then safe, and exact when memberships are hard.
     Descent ends once every domain is within ``tolerance`` of the total from its target, or has
-    stopped moving because the targets cannot all be met. ``expected_tokens`` tells how close it
-    came.
+    all but stopped moving, as when the targets cannot all be met. ``expected_tokens`` tells how
+    close it came. Domains left outside the tolerance are named in ``missed`` and in a warning.
+
+    Rates have no ceiling unless ``max_rate`` sets one, so a rare domain is repeated as often as its
+    target takes.
 
     Without any token or any positive weight there is nothing to aim at, and all rates are 1.
     """
@@ -204,8 +213,12 @@ def fit_mixture(
             descent = replace(descent, steps=(*descent.steps, step))
             before, expected = expected, _expected_tokens(memberships.rows, descent, len(shares))
             moved = np.abs(expected - before).max()
-    by_domain = (dict(zip(model.domains, tokens.tolist())) for tokens in (targets, expected))
-    return Mixture(model, descent, *by_domain)
+    wanted, reached = (dict(zip(model.domains, tokens.tolist())) for tokens in (targets, expected))
+    missed = tuple(name for name in model.domains if abs(reached[name] - wanted[name]) > slack)
+    if missed:
+        gaps = (f"{name} gets {reached[name]:.0f} tokens for {wanted[name]:.0f}" for name in missed)
+        warnings.warn(f"targets missed: {', '.join(gaps)}", RuntimeWarning, stacklevel=2)
+    return Mixture(model, descent, wanted, reached, missed)
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

@@ -69,6 +69,25 @@ def test_targets_out_of_reach_get_the_least_squares_rates(docs, model):
     assert (min(row.rate for row in rows), max(row.rate for row in rows)) == (0, 2)
 
 
+@pytest.mark.parametrize("common", [49, 1_999])
+def test_a_rare_domain_is_repeated_until_it_meets_its_target(spark, model, common):
+    docs = documents(spark, [blend(0, code=64)] + [blend(n, news=64) for n in range(common)])
+    mixture = fit_mixture(docs, model, {"code": 1, "news": 3})
+    rows = by_id(assign_rates(docs, mixture))
+
+    shares = domain_tokens(rows, lambda row: row.rate) / (64 * len(rows))
+    assert shares == pytest.approx([0.25, 0.75, 0], abs=1e-3)
+    assert mix(docs, mixture).where("doc_id = 0").count() == pytest.approx(rows[0].rate, abs=1)
+    assert mixture.missed == ()
+
+
+def test_targets_missed_for_a_ceiling_or_for_want_of_text_are_reported(spark, model):
+    docs = documents(spark, [blend(0, code=64)] + [blend(n, news=64) for n in range(49)])
+    with pytest.warns(RuntimeWarning, match="code gets 256 tokens for 800, wiki gets 0 "):
+        mixture = fit_mixture(docs, model, {"code": 1, "news": 2, "wiki": 1}, max_rate=4.0)
+    assert mixture.missed == ("code", "wiki")
+
+
 def test_unknown_domains_and_negative_weights_are_refused(docs, model):
     for weights in ({"poetry": 1}, {"news": -1}):
         with pytest.raises(ValueError, match="weights"):
