@@ -1,8 +1,9 @@
 """Removing repeated passages by sliding spans of sentences.
 
-Every sentence starts a *span* of several sentences. Spans are hashed and matched across the whole
-corpus; each keeps its first occurrence, by ``doc_id`` and then by position, and the sentences of
-all other occurrences are cut out. Spans are compared by their words, ignoring case and spacing.
+Every sentence starts a *span* of several sentences, and ends one. Spans are hashed and matched
+across the whole corpus; each keeps its first occurrence, by ``doc_id`` and then by position, and
+the sentences of all other occurrences are cut out. Spans are compared by their words, ignoring case
+and spacing.
 
 A sentence ends at a line break, or at a word that has ``.``, ``!``, ``?`` or their like after its
 last letter or digit. Words are separated by white space; a Chinese or Japanese letter opens one
@@ -80,6 +81,7 @@ class SpanShape:
 
     It goes on until it has ``min_words``, since a few curt sentences recur by chance. It ends
     earlier with the sentence in which it reaches ``enough_words``, since long sentences do not.
+    The span that ends with a sentence is built backwards by the same rule.
 
     A sentence of over ``run_on_words`` counts as several. By default, any repeat of over 50 words
     within such sentences is found.
@@ -90,6 +92,24 @@ class SpanShape:
     enough_words: int = 30
     run_on_words: int = 50
 
+    def _extents(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the word beyond each distinct span, ordered by both at once."""
+        numbers = np.arange(len(bounds))
+
+        def onward(words: int) -> np.ndarray:
+            return np.searchsorted(bounds, bounds + words)
+
+        def back(words: int) -> np.ndarray:
+            return np.searchsorted(bounds, bounds - words, "right") - 1
+
+        after = np.minimum(numbers + self.sentences, onward(self.enough_words))
+        before = np.maximum(numbers - self.sentences, back(self.enough_words))
+        starts = np.append(numbers, np.minimum(before, back(self.min_words)))
+        ends = np.append(np.maximum(after, onward(self.min_words)), numbers)
+        pairs = (starts * len(bounds) + ends)[(starts >= 0) & (ends < len(bounds))]
+        starts, ends = np.divmod(np.unique(pairs), len(bounds))
+        return bounds[starts], bounds[ends]
+
     def spans(self, texts: Texts) -> pa.ListArray:
         """Each text's spans, with their character offsets and whether the text had them before.
 
@@ -97,11 +117,7 @@ class SpanShape:
         """
         words = texts.words(VISIBLE)
         bounds = _break_run_ons(_sentence_bounds(texts, words), words, self.run_on_words)
-        first = bounds[:-1]
-        after = np.arange(len(first)) + self.sentences
-        after = np.minimum(after, np.searchsorted(bounds, first + self.enough_words))
-        after = np.maximum(after, np.searchsorted(bounds, first + self.min_words))
-        beyond = np.append(bounds, len(words.starts) + 1)[after]
+        first, beyond = self._extents(bounds)
         rows = np.searchsorted(words.bounds, first, "right") - 1
         whole = beyond <= words.bounds[rows + 1]
         rows, first, beyond = rows[whole], first[whole], beyond[whole]

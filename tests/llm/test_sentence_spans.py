@@ -16,18 +16,29 @@ from tests.llm.corpora import (
 PASSAGE = prose("passage", 56)
 
 
+def plain_spans(sentences, shape):
+    def long_enough(first, beyond):
+        words = len(" ".join(sentences[first:beyond]).split())
+        enough = beyond - first >= shape.sentences or words >= shape.enough_words
+        return enough and words >= shape.min_words
+
+    spans = set()
+    for at in range(len(sentences)):
+        onward = [(at, beyond) for beyond in range(at + 1, len(sentences) + 1)]
+        back = [(first, at + 1) for first in range(at, -1, -1)]
+        for growing in (onward, back):
+            spans.update([span for span in growing if long_enough(*span)][:1])
+    return sorted(spans)
+
+
 def plain_removal(texts, shape):
     seen, results = set(), []
     for sentences in texts:
         doomed = set()
-        for first in range(len(sentences)):
-            for beyond in range(first + 1, len(sentences) + 1):
-                words = tuple(" ".join(sentences[first:beyond]).lower().split())
-                enough = beyond - first >= shape.sentences or len(words) >= shape.enough_words
-                if enough and len(words) >= shape.min_words:
-                    doomed.update(range(first, beyond) if words in seen else ())
-                    seen.add(words)
-                    break
+        for first, beyond in plain_spans(sentences, shape):
+            words = tuple(" ".join(sentences[first:beyond]).lower().split())
+            doomed.update(range(first, beyond) if words in seen else ())
+            seen.add(words)
         results.append(" ".join(s for at, s in enumerate(sentences) if at not in doomed).split())
     return results
 
@@ -43,6 +54,13 @@ def test_it_removes_what_the_plain_version_does(spark, either_size):
     assert 0 < sum(row.removed_chars > 0 for row in found) < len(texts)
 
 
+def test_a_repeat_with_uneven_sentences_is_cut_to_its_end(spark):
+    uneven = " ".join(prose(words, words).replace(".", "") + "." for words in (45, 17, 12))
+    texts = [uneven, uneven, f"Before. {uneven} After."]
+    found = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert [row.text for row in found] == [uneven, "", "Before. After."]
+
+
 def test_cuts_are_reported_and_lines_stay_apart(spark):
     texts = [f"First.\n{PASSAGE}", f"Ünï 😀. {PASSAGE.upper()}\nEnd.", f"A.\n{PASSAGE}\nB.", PASSAGE]
     first, second, third, copy = by_id(remove_repeated_spans(documents(spark, texts)))
