@@ -15,12 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.columns import constant
+from postlake.llm.columns import constant, text_digest, without_keys
 from postlake.llm.convnet import ConvNet, encode, sigmoid
 from postlake.llm.sampling import training_sample
 from postlake.llm.texts import Texts, map_texts, text_portions, valid_text
+from postlake.runtime.scratch import held
 
-# One labelled text in so many is kept from the classifier, to calibrate the thresholds.
+# At least one labelled text in so many is kept from the classifier, to calibrate the thresholds.
 CALIBRATION_FOLDS = 8
 
 # A language's own examples are pooled with so many typical ones, which steadies a rare language.
@@ -53,8 +54,8 @@ def best_threshold(counts: np.ndarray) -> float:
     return float(best[len(best) // 2] / counts.shape[1])
 
 
-def _fit_network(examples: DataFrame, max_rows: int, max_chars: int) -> ConvNet:
-    sample = training_sample(examples, max_rows, max_chars).select("label", valid_text()).toArrow()
+def _fit_network(examples: DataFrame) -> ConvNet:
+    sample = examples.select("label", valid_text()).toArrow()
     network = ConvNet()
     if sample:
         sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
@@ -71,20 +72,24 @@ def train_toxicity_model(
     """Learn from ``text`` and ``toxic`` (0 or 1), and calibrate a threshold for each ``lang``.
 
     The network is fitted on a sample of at most ``max_rows`` whole texts with ``max_chars``
-    characters, half for each label. The thresholds use every row of the calibration fold. Rows with
-    a null text or label teach nothing, and with no others the model finds nothing toxic.
+    characters, half for each label. The thresholds use every row whose text is not in that sample,
+    which is never drawn from the calibration fold. Rows with a null text or label teach nothing,
+    and with no others the model finds nothing toxic.
     """
     spark = labelled.sparkSession
     examples = labelled.select((F.col("toxic") > 0).cast("int").alias("label"), "text", "lang")
     examples = examples.dropna(subset=["label", "text"])
     calibrates = F.crc32(F.col("text").cast("binary")) % CALIBRATION_FOLDS == 0
-    fitted = _fit_network(examples.where(~calibrates), max_rows, max_chars)
-    network = spark.sparkContext.broadcast(fitted)
+    with held(training_sample(examples.where(~calibrates), max_rows, max_chars)) as sample:
+        network = spark.sparkContext.broadcast(_fit_network(sample.rows))
+        seen = sample.rows.select(text_digest())
+        unseen = without_keys(examples, text_digest(), seen, sample.count)
+        score_bin = F.least(F.floor(_score(spark, network) * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
+        scored = unseen.select("lang", "label", score_bin.alias("bin"))
+        binned = scored.groupBy(scored.columns).count().collect()
 
-    score_bin = F.least(F.floor(_score(spark, network) * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
-    scored = examples.where(calibrates).select("lang", "label", score_bin.alias("bin"))
     counts: dict[str | None, np.ndarray] = {}
-    for lang, label, place, count in scored.groupBy(scored.columns).count().collect():
+    for lang, label, place, count in binned:
         counts.setdefault(lang, np.zeros((2, _SCORE_BINS)))[label, place] = count
     pooled = sum(counts.values(), np.zeros((2, _SCORE_BINS)))
     typical = pooled * _BORROWED_EXAMPLES / max(1, pooled.sum())

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlake.llm import toxicity
 from postlake.llm.convnet import ConvNet, encode
 from postlake.llm.texts import Texts
 from postlake.llm.toxicity import best_threshold, score_toxicity, train_toxicity_model
@@ -40,6 +41,17 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert all(row.threshold == model.thresholds[row.lang] for row in rows)
 
 
+def test_every_row_either_fits_the_network_or_calibrates(spark, monkeypatch, either_size):
+    fitted, calibrated = [], []
+    monkeypatch.setattr(ConvNet, "fit", lambda self, encoded, labels: fitted.extend(labels))
+    monkeypatch.setattr(toxicity, "best_threshold", lambda counts: calibrated.append(counts))
+    train_toxicity_model(labelled(spark, [*range(300)] * 2).coalesce(2), max_rows=40)
+
+    pooled = calibrated[-1].sum(axis=1)
+    assert 0 < len(fitted) <= 40
+    assert (pooled + 2 * np.bincount(fitted)).tolist() == [480, 120]
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     long = prose("long", 200_000)
     docs = documents(spark, [long, f"{long} grolsh and snerkle"]).withColumn("lang", F.lit("aa"))
