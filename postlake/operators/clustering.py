@@ -2,6 +2,10 @@
 
 The method maximises modularity: the share of edge weight inside groups, less the share expected by
 chance. Unlike plain label propagation it does not let a few hubs flood the graph with one label.
+
+Each of the many sweeps makes a new table of all nodes. These are joined by shuffle, since a
+broadcast would take every one through the driver. Only the few rows that describe hubs and very
+large groups are broadcast, which keeps their edges and members spread over the tasks.
 """
 
 from __future__ import annotations
@@ -9,20 +13,28 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.components import relabel
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import Join, can_be_hot, hot_keys, lookup_join, repeated_join
 from postlake.runtime.scratch import Snapshot, held, materialize
 
 
+def _hot(table: Snapshot, key: str) -> list[int]:
+    return hot_keys(table.rows, [key]) if can_be_hot(table.count) else []
+
+
 @dataclass(frozen=True)
 class _Level:
-    """A graph with every edge in both directions, and its nodes, each in a group of its own."""
+    """A graph with every edge in both directions, and its nodes, each in a group of its own.
+
+    ``hubs`` are the hot keys of either end of the edges.
+    """
 
     edges: Snapshot
     nodes: Snapshot
+    hubs: list[int]
 
     @classmethod
     def of(cls, edges: DataFrame) -> _Level:
@@ -36,26 +48,32 @@ class _Level:
             .agg(F.sum("weight").cast("double").alias("degree"))
             .withColumn("label", F.col("node"))
         )
-        return cls(merged, materialize(nodes, squares=F.sum(F.col("degree") ** 2)))
+        squares = F.sum(F.col("degree") ** 2)
+        return cls(merged, materialize(nodes, squares=squares), _hot(merged, "src"))
 
     @property
     def ties(self) -> DataFrame:
-        """The edges between different nodes, each with the ``degree`` of its source."""
+        """The edges between different nodes, each with the ``degree`` of its source.
+
+        A loop of weight 0 at each node offers it the group that it is already in.
+        """
         degrees = self.nodes.rows.select(F.col("node").alias("src"), "degree")
         edges = self.edges.rows.where(F.col("src") != F.col("dst"))
-        return lookup_join(edges, degrees, ["src"], lookup_rows=self.nodes.count)
+        loops = degrees.withColumns({"dst": F.col("src"), "weight": F.lit(0)})
+        return lookup_join(edges, degrees, ["src"], hot=self.hubs, shuffle=True).unionByName(loops)
 
     @property
     def weight(self) -> float:
         return self.edges.measures["total"]
 
-    @property
-    def modularity(self) -> float:
-        inside, squares = self.edges.measures["inside"], self.nodes.measures["squares"]
+    def modularity(self, inside: int = 0, squares: float = 0.0) -> float:
+        """Of a grouping that adds this much to the weight inside groups and to squared volumes."""
+        inside += self.edges.measures["inside"]
+        squares += self.nodes.measures["squares"]
         return inside / self.weight - squares / self.weight**2
 
 
-def _sweep(level: _Level, ties: DataFrame, nodes: Snapshot, may_move: Column | None) -> Snapshot:
+def _sweep(level: _Level, join_ties: Join, nodes: Snapshot, may_move: Column | None) -> Snapshot:
     """Move nodes to the neighbouring group that raises modularity most.
 
     Neighbours that moved at the same time could swap groups for ever. So only those that
@@ -68,47 +86,66 @@ def _sweep(level: _Level, ties: DataFrame, nodes: Snapshot, may_move: Column | N
         may_move = heavier | tied
     else:
         volumes = nodes.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
-        members = lookup_join(nodes.rows, volumes, ["label"], lookup_rows=nodes.count)
-    neighbours = members.select(F.col("node").alias("dst"), "label", "volume")
-    offers = lookup_join(ties, neighbours, ["dst"], lookup_rows=nodes.count).where(may_move)
+        crowded = _hot(nodes, "label")
+        members = lookup_join(nodes.rows, volumes, ["label"], hot=crowded, shuffle=True)
+    offers = join_ties(members.select(F.col("node").alias("dst"), "label", "volume"))
 
     option = ["degree", "label", "volume"]
-    staying = members.select("node", *option, F.lit(0).alias("weight"), F.lit(1).alias("own"))
-    moving = offers.select(F.col("src").alias("node"), *option, "weight", F.lit(0).alias("own"))
+    staying = F.col("src") == F.col("dst")
     others = F.col("volume") - F.col("own") * F.col("degree")
     gain = F.col("weight") - F.col("degree") * others / level.weight
     return materialize(
-        moving.unionByName(staying)
-        .groupBy("node", *option)
-        .agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
+        offers.where(staying | may_move)
+        .groupBy(F.col("src").alias("node"), *option)
+        .agg(F.sum("weight").alias("weight"), F.max(staying.cast("int")).alias("own"))
         .groupBy("node", "degree")
         .agg(F.max(F.struct(gain, "own", "label"))["label"].alias("label"))
     )
 
 
+def _modularity(level: _Level, join_ties: Join, groups: Snapshot) -> float:
+    """The modularity of a grouping, found without building the graph of its groups."""
+    labels = groups.rows.select("node", "label")
+    one_way = join_ties(labels.toDF("dst", "dst_label")).where(F.col("src") < F.col("dst"))
+    inside = (
+        lookup_join(one_way, labels.toDF("src", "src_label"), ["src"], hot=level.hubs, shuffle=True)
+        .where(F.col("src_label") == F.col("dst_label"))
+        .select((2 * F.col("weight")).alias("inside"))
+    )
+    squares = groups.rows.groupBy("label").agg(
+        (F.sum("degree") ** 2 - F.sum(F.col("degree") ** 2)).alias("squares")
+    )
+    added = inside.unionByName(squares, allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(name)) for name in ("inside", "squares"))
+    return level.modularity(*added.agg(*sums).first())
+
+
 def _contract(level: _Level, groups: Snapshot) -> _Level:
     """The graph whose nodes are the groups. It has the modularity of that grouping."""
     edges = level.edges.rows
     for end in ("src", "dst"):
-        edges = relabel(edges, end, groups.rows, groups.count)
+        edges = relabel(edges, end, groups.rows, hot=level.hubs, shuffle=True)
     return _Level.of(edges)
 
 
-def _settle(level: _Level, tolerance: float) -> tuple[Snapshot, _Level]:
+def _settle(level: _Level, tolerance: float) -> tuple[Snapshot, float]:
     """Give every node a turn to move, in two random halves, until modularity stops rising."""
-    best, coarser = level.nodes, level
-    with held(level.ties) as ties:
-        groups = _sweep(level, ties.rows, level.nodes, None)
+    best, modularity = level.nodes, level.modularity()
+    with (
+        held(level.ties) as ties,
+        repeated_join(ties.rows, ["dst"], ties.count, level.hubs) as join_ties,
+    ):
+        groups = _sweep(level, join_ties, level.nodes, None)
         for turn in itertools.count():
             half = F.xxhash64("src", F.lit(turn)) < 0
             for may_move in (half, ~half):
-                groups = _sweep(level, ties.rows, groups, may_move)
-            trial = _contract(level, groups)
-            gain = trial.modularity - coarser.modularity
+                groups = _sweep(level, join_ties, groups, may_move)
+            trial = _modularity(level, join_ties, groups)
+            gain = trial - modularity
             if gain > 0:
-                best, coarser = groups, trial
+                best, modularity = groups, trial
             if gain <= tolerance:
-                return best, coarser
+                return best, modularity
 
 
 def dense_groups(edges: DataFrame, tolerance: float = 1e-4) -> Snapshot:
@@ -122,9 +159,10 @@ def dense_groups(edges: DataFrame, tolerance: float = 1e-4) -> Snapshot:
     level = _Level.of(edges.select("src", "dst", "weight").unionByName(backwards))
     labels = level.nodes
     while level.edges.count:
-        groups, coarser = _settle(level, tolerance)
-        labels = materialize(relabel(labels.rows, "label", groups.rows, groups.count))
-        if coarser.modularity - level.modularity <= tolerance:
+        groups, modularity = _settle(level, tolerance)
+        crowded = _hot(labels, "label")
+        labels = materialize(relabel(labels.rows, "label", groups.rows, hot=crowded, shuffle=True))
+        if modularity - level.modularity() <= tolerance:
             break
-        level = coarser
+        level = _contract(level, groups)
     return labels

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,23 @@ from postlake.operators.joins import lookup_join
 from postlake.runtime.scratch import Snapshot, materialize
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame, label_rows: int) -> DataFrame:
-    """Replace each node in ``column`` by its ``label``; a ``node`` without one stays as it is."""
+def relabel(
+    rows: DataFrame,
+    column: str,
+    labels: DataFrame,
+    label_rows: int | None = None,
+    *,
+    hot: Sequence[int] | None = None,
+    shuffle: bool = False,
+) -> DataFrame:
+    """Replace each node in ``column`` by its ``label``; a ``node`` without one stays as it is.
+
+    ``label_rows``, ``hot`` and ``shuffle`` route the rows as in :func:`lookup_join`.
+    """
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    joined = lookup_join(rows, lookup, [column], "left", lookup_rows=label_rows)
+    joined = lookup_join(
+        rows, lookup, [column], "left", lookup_rows=label_rows, hot=hot, shuffle=shuffle
+    )
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

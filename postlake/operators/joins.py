@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,12 @@ _PROBED_ROWS_PER_HOT_KEY = 100
 
 _SALTS = 64
 
+# Rows that are joined repeatedly are dealt to all cores, as far as these bounds allow.
+_MIN_ROWS_PER_TASK = 20_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+Join = Callable[[DataFrame], DataFrame]
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[int]:
     """Hashes of the keys that hold about ``min_rows`` or more; by default, too many for one task.
@@ -38,6 +46,11 @@ def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hot))
 
 
+def can_be_hot(rows: int) -> bool:
+    """Whether a counted side has enough rows to hold a hot key at all."""
+    return rows >= HOT_KEY_ROWS
+
+
 def can_broadcast(rows: int | None) -> bool:
     """Whether a side of narrow rows has been counted and found small."""
     return rows is not None and rows <= BROADCAST_ROWS
@@ -51,6 +64,7 @@ def lookup_join(
     *,
     lookup_rows: int | None = None,
     hot: Sequence[int] | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, with key columns of equal types.
 
@@ -59,22 +73,54 @@ def lookup_join(
     A lookup whose counted size ``lookup_rows`` is small is broadcast. Otherwise ordinary keys are
     shuffled, while the rows of hot keys stay where they are and get their few lookup rows by
     broadcast. Pass ``hot`` where the hot keys can be found more cheaply than by computing ``rows``.
+
+    Every broadcast passes through the driver, which adds up in a loop that makes a new lookup for
+    each pass. With ``shuffle``, ordinary keys are shuffled however small the lookup is.
     """
     keys = list(keys)
-    if can_broadcast(lookup_rows):
+    if can_broadcast(lookup_rows) and not shuffle:
         return rows.join(F.broadcast(lookup), keys, how)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(keys).distinct()
     if hot is None:
         hot = hot_keys(rows, keys)
+    ordinary = lookup.hint("shuffle_hash") if shuffle else lookup
     if not hot:
-        return rows.join(lookup, keys, how)
+        return rows.join(ordinary, keys, how)
     crowded = is_hot(keys, hot)
-    shuffled = rows.where(~crowded).join(lookup, keys, how)
+    shuffled = rows.where(~crowded).join(ordinary, keys, how)
     in_place = rows.where(crowded).join(F.broadcast(lookup.where(crowded)), keys, how)
     return shuffled.unionByName(in_place)
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, keys: Sequence[str], row_count: int, hot: Sequence[int]
+) -> Iterator[Join]:
+    """For the block, an inner :func:`lookup_join` of the same ``rows`` to one lookup after another.
+
+    The rows of ordinary keys are partitioned once and cached, so a join shuffles only its lookup.
+    Nothing is broadcast but the lookup rows of the ``hot`` keys.
+    """
+    keys, crowded = list(keys), is_hot(keys, hot)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = math.ceil(row_count / _MIN_ROWS_PER_TASK)
+    tasks = max(1, min(cores, worthwhile), math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    ordinary = rows.where(~crowded).repartition(tasks, *keys).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        shuffled = ordinary.join(lookup.hint("shuffle_hash"), keys)
+        if not hot:
+            return shuffled
+        in_place = rows.where(crowded).join(F.broadcast(lookup.where(crowded)), keys)
+        return shuffled.unionByName(in_place)
+
+    try:
+        yield join
+    finally:
+        ordinary.unpersist()
+
+
 def fan_out_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], other_rows: int
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from postlake.operators.clustering import dense_groups
 from postlake.operators.components import connected_components
 from postlake.operators.pagerank import pagerank
 from postlake.runtime.scratch import materialize
+from postlake.runtime.session import settings
 from postlake.schemas import SOURCE_COMMENT, STORED_POST
 from tests.rows import at, comment, frame, post, values
 
@@ -174,3 +175,27 @@ def test_grouping_goes_on_until_no_merger_raises_modularity(spark):
         tuple(sorted((label[a], label[b]))) for a, b, _ in edges if label[a] != label[b]
     )
     assert all(ties <= volumes[a] * volumes[b] / 1200 for (a, b), ties in between.items())
+
+
+def test_grouping_takes_no_table_of_nodes_through_the_driver(spark):
+    planted = [list(range(first, first + 5)) for first in (0, 5, 10)]
+    edges = [(*pair, 1) for group in planted for pair in permutations(group, 2)]
+    edges += [(0, 5, 1), (5, 10, 1)]
+
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "1b"}):
+        found = dense_groups(frame(spark, "src int, dst int, weight long", edges))
+
+    assert groups(values(found.rows, "node", "label")) == planted
+
+
+def test_hubs_and_crowded_groups_do_not_change_the_grouping(spark, request):
+    cliques = [pair for first in (0, 3, 6) for pair in permutations(range(first, first + 3), 2)]
+    star = [(20, leaf) for leaf in (0, 3, 6, *range(21, 29))]
+    rows = [(*pair, 1) for pair in [*cliques, *star, (20, 20), (30, 30)]]
+    edges = frame(spark, "src int, dst int, weight long", rows)
+
+    plain = values(dense_groups(edges).rows, "node", "label")
+    request.getfixturevalue("as_if_large")
+
+    assert values(dense_groups(edges).rows, "node", "label") == plain
+    assert groups(plain) == [[0, 1, 2], [3, 4, 5], [6, 7, 8], list(range(20, 29)), [30]]

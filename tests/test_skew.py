@@ -36,6 +36,16 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert bag(joined) == bag(rows.join(lookup, "key", how))
 
 
+def test_repeated_join_equals_plain_joins(spark, either_size):
+    rows = frame(spark, "n int, key string", enumerate(skewed_keys(90) + 6 * [None, "absent"]))
+    keys = ["hot", None, *(f"k{n}" for n in range(40))]
+
+    with joins.repeated_join(rows, ["key"], 102, joins.hot_keys(rows, ["key"])) as join:
+        for found in range(2):
+            lookup = frame(spark, "key string, found int", [(key, found) for key in keys])
+            assert bag(join(lookup)) == bag(rows.join(lookup, "key"))
+
+
 def test_fan_out_join_equals_a_plain_join(spark, either_size):
     rows = frame(spark, "n int, key string", enumerate([*skewed_keys(90), None]))
     other = frame(spark, "key string, found int", [("hot", 1), ("hot", 2), ("k5", 3), (None, 4)])
@@ -54,6 +64,15 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, no_automatic_broa
     assert not broadcasts(None)
 
 
+def test_a_shuffled_lookup_is_not_broadcast_however_small(spark):
+    rows = spark.range(10)
+
+    joined = joins.lookup_join(rows, rows, ["id"], lookup_rows=10, shuffle=True)
+
+    assert bag(joined) == bag(rows)
+    assert "Broadcast" not in plan(joined)
+
+
 def test_a_hot_key_stays_spread_over_the_tasks(spark, no_automatic_broadcast):
     rows = spark.range(0, 300_000, 1, 6).select(F.expr("if(id % 3 = 0, 0, id) AS key"))
     lookup = spark.range(300_000).toDF("key")
